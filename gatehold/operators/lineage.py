@@ -27,6 +27,6 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out over all cores, ahead of work that is heavy per row however few bytes the rows take."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows, or whole groups of them, out over all cores, ahead of work that is heavy for its few bytes."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

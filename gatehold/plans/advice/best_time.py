@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.clock import clock_hour
-from gatehold.functions.dates import flight_month, in_day_window, is_month_day, month_day
+from gatehold.functions.dates import DAYS_IN_LEAP_YEAR, day_number, flight_month, in_day_window, month_day
 from gatehold.functions.measures import named
 from gatehold.operators.filters import complete_rows, with_valid_schedule
 from gatehold.operators.joins import as_lookup
@@ -31,7 +31,7 @@ def best_time_to_fly(
 
     The window includes both ends and may wrap over New Year. Ties go to the earlier day, then hour.
     """
-    in_window = complete_rows(flights, by).where(in_day_window(month_day(), F.lit(start), F.lit(end)))
+    in_window = complete_rows(flights, by).where(in_day_window(month_day(), start, end))
     slots = _slot_totals(in_window, by).withColumn("avg_delay", F.expr("minutes / n_flights"))
     return top_per_group(slots, by, _BEST_FIRST, k, "slot_rank").selectExpr(*by, "slot_rank", *_SLOT)
 
@@ -42,9 +42,10 @@ def best_time_by_carrier(flights: DataFrame, k: int = 3) -> DataFrame:
 
 
 def _best_hour_calendars(flights: DataFrame) -> DataFrame:
-    """For every airport, airline, pair of both, and all flights: an array of each calendar day's best hour.
+    """For every airport, airline, pair of both, and all flights: each calendar day's best hour.
 
-    A null in ``scope`` means any, as it does in a request. An array has at most 366 entries.
+    A null in ``scope`` means any, as it does in a request. ``days`` holds at most 366 entries, best first.
+    ``places`` gives each day's place among them, for two years on end so that no window has to wrap.
     """
     slot = ["month_day", "dep_hour"]
     scopes = [["origin_id", "carrier"], ["origin_id"], ["carrier"], []]
@@ -61,10 +62,19 @@ def _best_hour_calendars(flights: DataFrame) -> DataFrame:
         )
         .where("(any_origin OR origin_id IS NOT NULL) AND (any_carrier OR carrier IS NOT NULL)")
     )
+    day = F.struct(*_BEST_FIRST, "n_flights", day_number("month_day").alias("number"))
+    in_calendar_order = "sort_array(transform(days, (day, i) -> struct(day.number, i AS place)))"
+    # Each day is preceded by a null for every flightless day since the one before; the last pair pads the year.
+    places = f"""slice(flatten(zip_with(listed, array_prepend(listed.number, 0), (day, before) -> array_append(
+        array_repeat(int(NULL), coalesce(day.number - before - 1, {DAYS_IN_LEAP_YEAR})), day.place
+    ))), 1, {DAYS_IN_LEAP_YEAR})"""
     return (
         first_per_group(slots, [*scopes[0], "month_day"], _BEST_FIRST)
         .groupBy(*named(scope="struct(origin_id, carrier)"))
-        .agg(F.collect_list(F.struct(*_BEST_FIRST, "n_flights")).alias("days"))
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .withColumn("listed", F.expr(in_calendar_order))
+        .withColumn("places", F.expr(f"flatten(array_repeat({places}, 2))"))
+        .drop("listed")
     )
 
 
@@ -73,11 +83,16 @@ def answer_requests(requests: DataFrame, flights: DataFrame) -> DataFrame:
 
     Each request meets one row, its scope's calendar, so popular airports do not multiply the join.
     """
-    scoped = requests.withColumn("scope", F.struct("origin_id", "carrier"))
-    open_days = F.filter("days", lambda day: in_day_window(day["month_day"], F.col("start_day"), F.col("end_day")))
+    scoped = requests.select(
+        "request_id",
+        F.struct("origin_id", "carrier").alias("scope"),
+        day_number("start_day").alias("first"),
+        day_number("end_day").alias("last"),
+    )
+    best_place = f"array_min(slice(places, first, pmod(last - first, {DAYS_IN_LEAP_YEAR}) + 1))"
     return (
         scoped.join(as_lookup(_best_hour_calendars(flights)), "scope", "left")
-        .withColumn("best", F.when(is_month_day("start_day") & is_month_day("end_day"), F.array_min(open_days)))
+        .withColumn("best", F.expr(f"get(days, {best_place})"))
         .selectExpr("request_id", *(f"best.{name}" for name in _SLOT))
         .fillna(0, ["n_flights"])
     )

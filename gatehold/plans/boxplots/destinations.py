@@ -30,7 +30,8 @@ def rank_destinations(counts: DataFrame, keys: Sequence[str], k: int = TOP_DESTI
 
 def keep_destinations(rows: DataFrame, top: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose destination is among their group's in ``top``."""
-    return rows.join(top, [*keys, "dest_id"], "left_semi")
+    # Spark would push a semi join below the aggregation that both sides share, and so compute it twice.
+    return rows.join(top.select(*keys, "dest_id"), [*keys, "dest_id"])
 
 
 def with_airport_names(rows: DataFrame, airports: DataFrame) -> DataFrame:

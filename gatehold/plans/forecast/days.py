@@ -1,6 +1,7 @@
 """Forecasts for chosen airports and days, and the day lists that choose them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,11 @@ def forecast_days(
     return predict(descend(wanted), year, hhmm).selectExpr(*MODEL_KEY, "variant", "n_points", "predicted_delay")
 
 
+def union_variants(**forecasts: DataFrame) -> DataFrame:
+    """Stack forecasts that were kept apart, each under its keyword as ``variant``."""
+    return reduce(DataFrame.unionByName, (rows.withColumn("variant", F.lit(v)) for v, rows in forecasts.items()))
+
+
 def side_by_side(forecasts: DataFrame) -> DataFrame:
     """One row per airport and day, with ``predicted_all`` and ``predicted_delayed``."""
     columns = {f"predicted_{v}": f"max(CASE WHEN variant = '{v}' THEN predicted_delay END)" for v in VARIANTS}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatehold.operators.lineage import checkpoint
 from gatehold.plans.defaults import FORECAST_TIME, FORECAST_YEAR
-from gatehold.plans.forecast.days import forecast_days, forecast_delay, side_by_side
+from gatehold.plans.forecast.days import forecast_days, forecast_delay, side_by_side, union_variants
 from gatehold.plans.forecast.trend import FORECAST_COLUMNS, MODEL_KEY, fit_trend, predict, training_points
 from gatehold.sources.files import entries, glob_escape
 from gatehold.sources.flight_csv import lines_naming, typed_flights
@@ -34,6 +34,20 @@ def run_day_job(
     return forecasts
 
 
+def read_day_runs(spark: SparkSession, out: str, origin: int) -> DataFrame:
+    """Read back what the one-day runs for an airport left under ``out``; the days come from the folders."""
+
+    def predictions(folder: str) -> DataFrame:
+        parts = spark.read.text(f"{glob_escape(out)}/*/{folder}", wholetext=True)
+        return parts.selectExpr(
+            f"{origin:d}L AS origin_id",
+            "split_part(_metadata.file_path, '/', -3) AS month_day",
+            "double(split_part(value, chr(10), 2)) AS predicted_delay",
+        )
+
+    return union_variants(**{variant: predictions(folder) for variant, folder in _DAY_RUN_FOLDERS.items()})
+
+
 def write_forecasts(forecasts: DataFrame, path: str, replace: bool = False) -> None:
     """Save forecasts in one folder per day and variant."""
     write_table(forecasts, path, _FORECAST_FOLDERS, replace)
@@ -60,12 +74,12 @@ def run_day_list_job(
         write_forecasts(forecasts, out, replace=True)
 
 
-def run_report_job(spark: SparkSession, forecasts_path: str, out: str) -> DataFrame:
+def run_report_job(saved: DataFrame, out: str) -> DataFrame:
     """Gather saved forecasts into one file of ``day,airport,all,delayed`` lines, in place of the last report.
 
     The report has at most 366 lines per airport, whatever the number of flights.
     """
-    report = checkpoint(side_by_side(read_forecasts(spark, forecasts_path)))
+    report = checkpoint(side_by_side(saved))
     line = F.to_csv(F.struct("month_day", "origin_id", "predicted_all", "predicted_delayed"))
     write_single_file(report, line, out, ["month_day", "origin_id"], replace=True)
     return report

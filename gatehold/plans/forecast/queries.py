@@ -78,4 +78,4 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = days.requested_days(read_table(spark, data_dir, "forecast_runs"))
     path = scratch_path(spark, "forecasts")
     jobs.run_day_list_job(read_table(spark, data_dir, "flights"), requests, path)
-    return jobs.run_report_job(spark, path, scratch_path(spark, "forecast-report"))
+    return jobs.run_report_job(jobs.read_forecasts(spark, path), scratch_path(spark, "forecast-report"))

@@ -20,7 +20,8 @@ def _points(flights: str = "flights", condition: str = "year(flight_date) != 201
 
 
 def _variants(points: str) -> str:
-    return f"(SELECT origin_id, month_day, x, y, unnest(if(y > 0, ['all', 'delayed'], ['all'])) AS variant FROM {points})"
+    variant = "unnest(if(y > 0, ['all', 'delayed'], ['all']))"
+    return f"(SELECT origin_id, month_day, x, y, {variant} AS variant FROM {points})"
 
 
 def _models(points: str, step_size: str = "0.001") -> str:

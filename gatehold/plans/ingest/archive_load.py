@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.functions.measures import named
-from gatehold.plans.profile.calendar_day import calendar_day_profile
+from gatehold.plans.profile.calendar_day import PROFILE_SCHEMA, calendar_day_profile
 from gatehold.schema import parsed_schema
 from gatehold.sources.archives import unpack
 from gatehold.sources.batches import AppendTable
-from gatehold.sources.flight_csv import typed_flights
-from gatehold.sources.sinks import BY_MONTH, store, write_table
+from gatehold.sources.flight_csv import typed_by_month, typed_flights
+from gatehold.sources.sinks import BY_MONTH
 
 _LINE = "archive_id bigint, member string, line_no bigint, line_text string"
 _UNPACKED = (
@@ -17,6 +17,7 @@ _UNPACKED = (
     " file_name string, digest string, n_csv_files bigint, damage string, zip_bytes binary"
 )
 _UNREADABLE = "archive_id bigint, digest string, damage string, zip_bytes binary"
+_SKIPPED = "archive_id bigint, file_name string, status string"
 _LEDGER = (
     "archive_id bigint, file_name string, digest string, status string, n_csv_files bigint,"
     " n_accepted bigint, n_rejected bigint, first_date date, last_date date, delay_minutes double"
@@ -72,8 +73,8 @@ class ArchiveStore:
     def _publish(self, load: int) -> None:
         unpacked = self._unpacked.read_batch(load)
         lines = unpacked.where("kind = 'line'")
-        accepted = lines.where("flight_date IS NOT NULL").select("archive_id", "line_text")
-        self.flights.append(typed_flights(accepted, keep=["archive_id"]), load)
+        accepted = typed_by_month(lines.where("flight_date IS NOT NULL"), keep=["archive_id"])
+        self.flights.append(accepted, load, arranged=True)
         self.rejected_lines.append(lines.where("flight_date IS NULL AND line_text != ''"), load)
         self.unreadable_archives.append(unpacked.where("damage IS NOT NULL"), load)
         self.ledger.append(_ledger_entries(unpacked, self._known_contents(load)), load)
@@ -119,17 +120,22 @@ def _ledger_entries(unpacked: DataFrame, known_contents: DataFrame) -> DataFrame
 
 def ingest_archives(archives: DataFrame, path: str) -> DataFrame:
     """Load archives into the store at ``path`` and return what became of each. A rerun adds nothing."""
-    archive_store = ArchiveStore(archives.sparkSession, path)
-    archive_store.ingest(archives)
-    return archive_store.ledger.read()
+    store = ArchiveStore(archives.sparkSession, path)
+    store.ingest(archives)
+    return store.ledger.read()
 
 
 def archives_to_profile(archives: DataFrame, path: str) -> DataFrame:
     """Load archives, then save the stored flights' profile and the skipped archives beside the store.
 
-    The run can be stopped and started again at any point.
+    Both are saved under the number of the last load, so the run can be stopped and started again at any
+    point, and repeats no step that it has finished.
     """
-    archive_store = ArchiveStore(archives.sparkSession, path)
-    archive_store.ingest(archives)
-    write_table(archive_store.skipped(), f"{path}/skipped_archives", replace=True)
-    return store(calendar_day_profile(archive_store.flights.read()), f"{path}/profile", replace=True)
+    spark = archives.sparkSession
+    store = ArchiveStore(spark, path)
+    store.ingest(archives)
+    load = max(store.ledger.batches())
+    AppendTable(spark, f"{path}/skipped_archives", _SKIPPED).append(store.skipped(), load)
+    profiles = AppendTable(spark, f"{path}/profiles", PROFILE_SCHEMA)
+    profiles.append(calendar_day_profile(store.flights.read()), load)
+    return profiles.read_batch(load)

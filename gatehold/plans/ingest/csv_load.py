@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gatehold.functions.parsing import field_count, value_sql
 from gatehold.operators.lineage import stage
 from gatehold.schema import FIELD_KINDS, FIELD_NAMES, FIELDS, Kind
-from gatehold.sources.flight_csv import typed_fields_sql, typed_flights, with_field_texts
-from gatehold.sources.sinks import BY_MONTH, with_layout, write_table
+from gatehold.sources.flight_csv import typed_by_month, typed_fields_sql, with_field_texts
+from gatehold.sources.sinks import BY_MONTH, write_table
 
 # The fields that analyses depend on. A line is only sound if these are readable or empty.
 CHECKED_FIELDS = (
@@ -92,8 +92,7 @@ def load_lines(
         raise DamagedInputError(f"unreadable {record.field} in line {record.line_no} of {record.file_path}")
 
     graded = stage(grade_lines(lines))
-    flights = typed_flights(graded.where("status = 'ok'").select("line_text"))
-    write_table(with_layout(flights, BY_MONTH), table, list(BY_MONTH), replace)
+    write_table(typed_by_month(graded.where("status = 'ok'")), table, list(BY_MONTH), replace, arranged=True)
     damaged = graded.where("status != 'ok'").select(*_LINE, "status")
     write_table(damaged.union(headers.selectExpr(*_LINE, "'bad_header'")), quarantine, replace=replace)
     return graded.drop("line_text")

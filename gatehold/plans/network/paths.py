@@ -36,12 +36,17 @@ def _cheapest_paths(routes: DataFrame, nonstop: str, onward: str) -> DataFrame:
 def delay_reach(flights: DataFrame) -> DataFrame:
     """The fewest delay-carrying routes from each airport to each other, and the lowest first stop on them."""
     carrying = flights.where("origin_id != dest_id AND dep_delay_minutes > 0 AND arr_delay_minutes > 0")
-    paths = _cheapest_paths(
-        as_lookup(carrying.select(*named(**_EDGE)).distinct()),
-        nonstop="struct(1 AS n_legs, next_node AS first_stop_id)",
-        onward="struct(label.n_legs + 1 AS n_legs, label.first_stop_id)",
+    stop_no = F.row_number().over(Window.partitionBy("node").orderBy("next_node"))
+    routes = as_lookup(carrying.select(*named(**_EDGE)).distinct().withColumn("stop_no", stop_no))
+    first_stops = routes.selectExpr("node AS from_id", "stop_no", "next_node AS first_stop_id")
+    # A leg costs more than any first stop's number, so one integer orders paths by length, then first stop.
+    leg = 1 << 32
+    return (
+        _cheapest_paths(routes, nonstop=f"{leg} + stop_no", onward=f"label + {leg}")
+        .withColumn("stop_no", F.expr(f"label % {leg}"))
+        .join(first_stops, ["from_id", "stop_no"])
+        .selectExpr("from_id", "node AS to_id", f"int(label DIV {leg}) AS n_legs", "first_stop_id")
     )
-    return paths.selectExpr("from_id", "node AS to_id", "label.*")
 
 
 def least_delay_paths(flights: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Every flight is a departure at its origin and an arrival at its destination, each with a ``planned`` and an
 ``actual`` minute. For an arrival these are when its passengers can board again. It connects to the
 departures planned within a span from its own planned minute, and misses those whose actual minute is
-before its own. The first count is a difference of running sums. For the second, the span is tiled with
-aligned stretches of time, and a running sum by actual minute is taken inside each tile.
+before its own. The first count is a sliding sum. For the second, the span is tiled with aligned
+stretches of time, and a running sum by actual minute is taken inside each tile.
 """
 
 import json
@@ -48,16 +48,13 @@ def _events(flights: DataFrame, min_layover: int) -> DataFrame:
 
 def _with_partners(events: DataFrame, span: int) -> DataFrame:
     """Add an arrival's number of onward flights, and whether an event can be part of a miss at all."""
-    bank = Window.partitionBy(*_BANK)
-    forwards, backwards = bank.orderBy("planned"), bank.orderBy(F.desc("planned"))
-    departures = F.expr("sum(if(departs, n, 0))")
-    up_to_last = departures.over(forwards.rangeBetween(Window.unboundedPreceding, span - 1))
-    before_first = departures.over(forwards.rangeBetween(Window.unboundedPreceding, -1))
+    by_plan = Window.partitionBy(*_BANK).orderBy("planned")
+    onward = by_plan.rangeBetween(0, span - 1)
     return events.withColumns(
         {
-            "n_onward": up_to_last - F.coalesce(before_first, F.lit(0)),
-            "latest_arrival": F.expr("max(if(departs, NULL, actual))").over(forwards),
-            "earliest_departure": F.expr("min(if(departs, actual, NULL))").over(backwards),
+            "n_onward": F.expr("sum(if(departs, n, 0))").over(onward),
+            "earliest_departure": F.expr("min(if(departs, actual, NULL))").over(onward),
+            "latest_arrival": F.expr("max(if(departs, NULL, actual))").over(by_plan),
         }
     ).withColumn("at_risk", F.expr("if(departs, actual < latest_arrival, earliest_departure < actual)"))
 
@@ -81,7 +78,7 @@ def _tiles(span: int) -> Column:
 def missed_connections(flights: DataFrame, min_layover: int = MIN_LAYOVER, max_layover: int = MAX_LAYOVER) -> DataFrame:
     """Per airport and airline: possible same-day connections, and those left under the minimum layover."""
     span = max_layover - min_layover + 1
-    tile = [*_BANK, "tile_start", "tile_width"]
+    tile = [*_BANK, "start", "width"]
     # At equal minutes an arrival sorts first, so a departure at that very minute is still caught.
     by_actual = Window.partitionBy(*tile).orderBy("actual", "departs").rowsBetween(Window.unboundedPreceding, 0)
     sign = "if(far_end IS NULL, 1, -1)"
@@ -89,7 +86,7 @@ def missed_connections(flights: DataFrame, min_layover: int = MIN_LAYOVER, max_l
         _with_partners(_events(flights, min_layover), span)
         .where("if(departs, at_risk, n_onward > 0)")
         .select("*", F.posexplode_outer(F.when(F.col("at_risk"), _tiles(span))).alias("tile_no", "tile"))
-        .selectExpr("*", f"planned - planned % {_TILE_WIDTHS[0]} + tile.start AS tile_start", "tile.width AS tile_width")
+        .selectExpr("*", f"planned - planned % {_TILE_WIDTHS[0]} + tile.start AS start", "tile.width")
         .repartition(*tile)
         .withColumn("n_gone", F.expr("sum(if(departs, n, 0))").over(by_actual))
         .where("NOT departs")

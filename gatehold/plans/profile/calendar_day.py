@@ -14,6 +14,10 @@ PROFILE_COLUMNS = (*DEPARTURE, "arr_delay_minutes", "dest_id", "dep_del15")
 DAY_KEY = ("origin_id", "flight_date")
 DAY_TOTALS = ("delay_minutes", "n_flights", "n_delayed")
 DAILY_SCHEMA = "origin_id bigint, flight_date date, delay_minutes double, n_flights bigint, n_delayed bigint"
+PROFILE_SCHEMA = (
+    "origin_id bigint, month_day string, delay_minutes double, n_flights bigint, n_delayed bigint,"
+    " avg_delay double, avg_delay_when_delayed double, n_days bigint, pct_delayed double"
+)
 
 
 def daily_totals(flights: DataFrame) -> DataFrame:

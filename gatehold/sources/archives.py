@@ -58,11 +58,25 @@ _DAMAGE = (
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ZIP files under a folder, shaped like ``flight_archives``. A file fetched again gets a new id."""
-    return spark.read.load(path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS).selectExpr(*_ARCHIVE_COLUMNS)
+    return _files(spark, path).selectExpr(*_ARCHIVE_COLUMNS).union(empty_archives(spark, path))
+
+
+def empty_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The downloads of no bytes under a folder, which Spark lists but gives no row for."""
+    files = _files(spark, path)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    with_rows = files.selectExpr("_metadata.file_path AS uri")
+    listed, with_rows = (uris.selectExpr("regexp_replace(uri, ':/+', ':/') AS path") for uris in (listed, with_rows))
+    empty = ("path", "timestamp(NULL) AS modificationTime", "0L AS length", "binary('') AS content")
+    return listed.subtract(with_rows).selectExpr(*empty).selectExpr(*_ARCHIVE_COLUMNS)
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
 
 
 def stream_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_archives``, as a stream that picks up new downloads."""
+    """Like ``read_archives``, as a stream that picks up new downloads, though not ``empty_archives``."""
     reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.load(path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS).selectExpr(*_ARCHIVE_COLUMNS)
 

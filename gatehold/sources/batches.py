@@ -71,9 +71,9 @@ class _BatchTable:
         rows = reader.parquet(*(f"{glob_escape(self.path)}/{name}" for name in folders))
         return rows.where(condition).selectExpr(*schema.names)
 
-    def _write(self, rows: DataFrame, batch: int) -> None:
+    def _write(self, rows: DataFrame, batch: int, arranged: bool = False) -> None:
         rows = with_layout(self._conform(rows), self.layout)
-        write_table(rows, f"{self.path}/batch={batch:08d}-{uuid.uuid4().hex}", list(self.layout))
+        write_table(rows, f"{self.path}/batch={batch:08d}-{uuid.uuid4().hex}", list(self.layout), arranged=arranged)
 
 
 class AppendTable(_BatchTable):
@@ -88,10 +88,10 @@ class AppendTable(_BatchTable):
         """The rows of one committed batch."""
         return self._scan([self.batches()[batch]], "true")
 
-    def append(self, rows: DataFrame, batch: int) -> None:
+    def append(self, rows: DataFrame, batch: int, arranged: bool = False) -> None:
         """Add the rows as a batch, unless that batch is already committed."""
         if batch not in self.batches():
-            self._write(rows, batch)
+            self._write(rows, batch, arranged)
 
     def append_unseen(self, rows: DataFrame, id_column: str, batch: int) -> Located:
         """Append the rows whose id no earlier batch holds, each once, and return them.

@@ -13,6 +13,7 @@ from gatehold.functions.measures import named
 from gatehold.functions.parsing import value_sql
 from gatehold.operators.joins import as_lookup
 from gatehold.schema import FIELD_KINDS, FIELD_NAMES
+from gatehold.sources.sinks import BY_MONTH, by_folder, with_layout
 from gatehold.sources.tables import BYTES_PER_BATCH
 
 _LINE_COLUMNS = ("_metadata.file_path AS file_path", "value AS line_text")
@@ -86,6 +87,16 @@ def typed_flights(lines: DataFrame, columns: Sequence[str] = FIELD_NAMES, keep:
     return with_field_texts(lines, columns).selectExpr(*keep, *typed_fields_sql(columns))
 
 
+def typed_by_month(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parse all fields of lines whose ``flight_date`` is known, arranged for writing by year and month.
+
+    The rows are shuffled while they are still text, which is less than half their parsed size.
+    """
+    months = list(BY_MONTH)
+    arranged = by_folder(with_layout(lines, BY_MONTH).select(*keep, *months, "line_text"), months)
+    return typed_flights(arranged, keep=[*keep, *months])
+
+
 def read_flights(
     spark: SparkSession, path: str, columns: Sequence[str] = FIELD_NAMES, year: int | None = None
 ) -> DataFrame:

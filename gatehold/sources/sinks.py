@@ -52,32 +52,37 @@ def with_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in layout.items()})
 
 
+def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together so that it gets few files, yet split a folder too large for one task."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def _write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options: str) -> None:
-    # Rebalancing gives each folder few files, yet splits a folder that is too large for one task.
-    clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = clustered.write.mode(mode).options(**options)
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     with session_settings(rows.sparkSession, _FOLDERS_IN_PARALLEL if partition_by else {}):
-        writer.parquet(path, partitionBy=list(partition_by))
+        writer.parquet(path, mode, list(partition_by))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> None:
-    """Write a Parquet table."""
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False, arranged: bool = False
+) -> None:
+    """Write a Parquet table. ``arranged`` says that the rows have already been through ``by_folder``."""
     mode = _save_mode(rows, path, replace, "parquet", partition_by)
+    rows = rows if arranged else by_folder(rows, partition_by)
     _write_parquet(rows, path, partition_by, mode, partitionOverwriteMode="static")
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
+def store(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write a Parquet table and return it as read back."""
-    write_table(rows, path, partition_by, replace)
-    return rows.sparkSession.read.schema(rows.schema).parquet(glob_escape(path)).selectExpr(*rows.columns)
+    write_table(rows, path, replace=replace)
+    return rows.sparkSession.read.schema(rows.schema).parquet(glob_escape(path))
 
 
 def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a Parquet table."""
-    _write_parquet(rows, path, partition_by, "append")
+    _write_parquet(by_folder(rows, partition_by), path, partition_by, "append")
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Put the rows in place of the partitions they fall into, leaving all other files as they are."""
-    _write_parquet(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
+    _write_parquet(by_folder(rows, partition_by), path, partition_by, "overwrite", partitionOverwriteMode="dynamic")

@@ -19,6 +19,8 @@ WINDOW_HOURS = 3
 BURST_GAP_MINUTES = 60
 
 _DEPARTURE = "record_id bigint, origin_id bigint, flight_date date, dep_delay_minutes int"
+_WINDOW = "origin_id bigint, window_date date, window_hour int, n_flights bigint, n_delayed bigint, minutes bigint"
+_RUN = "origin_id bigint, month_start date, first bigint, last bigint, n_flights bigint, delay_minutes bigint"
 
 
 def _timed_departures(flights: DataFrame) -> DataFrame:
@@ -32,21 +34,25 @@ class DepartureWindows(StreamJob):
     def __init__(self, spark: SparkSession, path: str, hours: int = WINDOW_HOURS):
         super().__init__(spark, path)
         self._hours = hours
-        windows = "origin_id bigint, window_date date, window_hour int, n_flights bigint, n_delayed bigint, minutes bigint"
         self._seen = AppendTable(spark, f"{path}/departures", f"{_DEPARTURE}, moment bigint", BY_MONTH)
-        self._windows = MergeTable(spark, f"{path}/windows", windows, {"year": "year(window_date)"})
+        self._windows = MergeTable(spark, f"{path}/windows", _WINDOW, {"year": "year(window_date)"})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _timed_departures(stream)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        keys, totals = ["origin_id", "window_date", "window_hour"], ["n_flights", "n_delayed", "minutes"]
+        keys = ["origin_id", "window_date", "window_hour"]
+        totals = {
+            "n_flights": "count(*)",
+            "n_delayed": "count_if(dep_delay_minutes > 0)",
+            "minutes": "sum(dep_delay_minutes)",
+        }
         additions = (
             self._seen.append_unseen(rows, "record_id", batch)
             .rows.selectExpr("*", "floor(moment / 60) AS hour")
             .selectExpr("*", f"explode(sequence(hour - {self._hours - 1}, hour)) AS start")
             .groupBy("origin_id", "start")
-            .agg(*named(n_flights="count(*)", n_delayed="count_if(dep_delay_minutes > 0)", minutes="sum(dep_delay_minutes)"))
+            .agg(*named(**totals))
             .withColumns({"window_date": moment_date("start * 60"), "window_hour": F.expr("int(pmod(start, 24))")})
             .drop("start")
         )
@@ -81,9 +87,8 @@ class DelayBursts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, gap: int = BURST_GAP_MINUTES):
         super().__init__(spark, path)
         self._gap = gap
-        runs = "origin_id bigint, month_start date, first bigint, last bigint, n_flights bigint, delay_minutes bigint"
         self._seen = AppendTable(spark, f"{path}/departures", f"{_DEPARTURE}, moment bigint", BY_MONTH)
-        self._runs = MergeTable(spark, f"{path}/runs", runs, {"year": "year(month_start)"})
+        self._runs = MergeTable(spark, f"{path}/runs", _RUN, {"year": "year(month_start)"})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _timed_departures(stream.where(f"dep_delay_minutes >= {LATE_MINUTES}"))

@@ -6,6 +6,7 @@ from gatehold.functions.dates import flight_month, flight_year
 from gatehold.functions.measures import delay_totals
 from gatehold.plans.ingest.archive_load import ArchiveStore
 from gatehold.plans.profile.calendar_day import DAILY_SCHEMA, DAY_KEY, PROFILE_COLUMNS, daily_totals
+from gatehold.sources.archives import empty_archives
 from gatehold.sources.batches import MergeTable
 from gatehold.sources.flight_csv import typed_flights
 from gatehold.sources.sinks import BY_YEAR
@@ -13,14 +14,18 @@ from gatehold.streaming.job import StreamJob
 
 
 class ArchiveIngest(StreamJob):
-    """Loads a stream of archives, each content once. Unreadable ones are quarantined and stop nothing."""
+    """Loads a stream of archives, each content once. Unreadable ones are quarantined and stop nothing.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A file stream has no row for a download of no bytes. Name the watched ``folder`` to account for those too.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, folder: str | None = None):
         super().__init__(spark, path)
+        self._folder = folder
         self.store = ArchiveStore(spark, path)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.store.ingest(rows)
+        self.store.ingest(rows.union(empty_archives(self.spark, self._folder)) if self._folder else rows)
 
     def result(self) -> DataFrame:
         """Flights, delayed flights and minutes of delay in each month of the stored table."""

@@ -6,7 +6,9 @@ from gatehold.plans.profile.sql import daily_totals_of
 from gatehold.plans.sql_parts import FLIGHT_KEY, KNOWN_DEPARTURE, MOMENT, RECORDS, clock
 from gatehold.plans.upkeep.sql import LATEST_CORRECTIONS
 
-_TIMED = f"(SELECT origin_id, dep_delay_minutes, {MOMENT} AS moment FROM {RECORDS} WHERE {KNOWN_DEPARTURE} AND {clock()})"
+_TIMED = f"""(
+SELECT origin_id, dep_delay_minutes, {MOMENT} AS moment FROM {RECORDS} WHERE {KNOWN_DEPARTURE} AND {clock()}
+)"""
 
 STREAM_CSV_DAILY_TOTALS = f"""
 SELECT origin_id, flight_date, n_flights, n_delayed, delay_minutes FROM ({daily_totals_of(f"({CSV_FLIGHTS})")})
