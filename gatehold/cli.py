@@ -2,7 +2,6 @@
 
 import argparse
 import datetime as dt
-from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,175 +11,252 @@ from gatehold.operators.filters import from_airport
 from gatehold.plans import defaults
 from gatehold.plans.boxplots.destinations import TOP_DESTINATIONS
 from gatehold.plans.boxplots.report import run_destination_job, run_route_job
-from gatehold.plans.forecast.jobs import read_day_runs, read_forecasts, run_day_job, run_day_list_job, run_report_job
+from gatehold.plans.forecast import jobs as forecast_jobs
 from gatehold.plans.forecast.trend import FORECAST_COLUMNS
-from gatehold.plans.ingest.archive_load import archives_to_profile, ingest_archives
+from gatehold.plans.ingest.archive_load import ArchiveStore, archives_to_profile, ingest_archives
 from gatehold.plans.ingest.csv_load import load_lines
+from gatehold.plans.profile.incremental import IncrementalProfile
 from gatehold.plans.profile.report import run_profile_job
+from gatehold.plans.quality.audit import audit_records
+from gatehold.plans.upkeep.corrections import CorrectedFlights
+from gatehold.plans.upkeep.records import as_records, dedupe_records, republish_months
 from gatehold.session import build_session
 from gatehold.sources.archives import read_archives, stream_archives
-from gatehold.sources.flight_csv import lines_naming, read_lines, read_numbered_lines, stream_lines, typed_flights
+from gatehold.sources.flight_csv import read_flights, read_lines, read_numbered_lines, stream_lines
 from gatehold.sources.lookups import read_airports, read_days
 from gatehold.sources.sinks import write_table
+from gatehold.sources.tables import read_table
+from gatehold.streaming.corrections import CorrectionMatch, LatestCorrections
+from gatehold.streaming.departures import DelayBursts, DepartureWindows, OutlierAlerts
+from gatehold.streaming.forecasts import ForecastRefresh
 from gatehold.streaming.loads import ArchiveIngest, DailyTotals
 
-_CSV_HELP = "folder or path pattern of headed monthly CSV files"
-_ZIP_HELP = "folder of monthly ZIP archives"
-_STORE_HELP = "folder of the job's tables; give the same one again to carry on"
+_TABLE_STREAMS = {
+    "forecasts": ForecastRefresh,
+    "latest-corrections": LatestCorrections,
+    "correction-match": CorrectionMatch,
+    "windows": DepartureWindows,
+    "bursts": DelayBursts,
+    "alerts": OutlierAlerts,
+}
 
+_parser = argparse.ArgumentParser(prog="gatehold", description="Flight-delay analytics on Apache Spark.")
+_commands = _parser.add_subparsers(required=True, metavar="command")
 
-def _show_statuses(rows: DataFrame) -> None:
-    rows.groupBy("status").count().orderBy("status").show()
 
+def _argument(name: str, meaning: str, **options) -> tuple[str, dict]:
+    return name, {"help": meaning + (" (default: %(default)s)" if "default" in options else ""), **options}
 
-def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load ZIP archives into a typed flight table, each content once."""
-    _show_statuses(ingest_archives(read_archives(spark, args.input), args.store))
-
-
-def ingest_and_profile(spark: SparkSession, args: Namespace) -> None:
-    """Load ZIP archives and save the calendar-day profile of all stored flights."""
-    archives_to_profile(read_archives(spark, args.input), args.store)
-
-
-def load_csv(spark: SparkSession, args: Namespace) -> None:
-    """Load CSV files into a typed flight table and quarantine their damaged lines."""
-    lines = read_numbered_lines(spark, args.input)
-    _show_statuses(load_lines(lines, args.table, args.quarantine, args.strict, args.trust_layout, args.replace))
 
+def _command(*arguments: tuple[str, dict]) -> Callable[[Callable], Callable]:
+    """Make a function a subcommand. It is called with a session, and with the arguments by name."""
 
-def profile(spark: SparkSession, args: Namespace) -> None:
-    """Write each airport's delays on each day of the year as a sorted text report."""
-    run_profile_job(read_lines(spark, args.input), args.output)
+    def register(run: Callable) -> Callable:
+        parser = _commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        parser.set_defaults(run=run)
+        for name, options in arguments:
+            parser.add_argument(name, **options)
+        return run
 
+    return register
 
-def route_boxplot(spark: SparkSession, args: Namespace) -> None:
-    """Write a year of daily box plots for one route."""
-    lines = read_lines(spark, args.input, args.year)
-    run_route_job(lines, args.output, args.origin, args.dest, args.year, args.replace)
 
-
-def destination_boxplot(spark: SparkSession, args: Namespace) -> None:
-    """Write box plots for one airport's busiest destinations on one date."""
-    lines, airports = read_lines(spark, args.input, args.date.year), read_airports(spark, args.lookup)
-    run_destination_job(lines, airports, args.output, args.origin, args.date, args.count, args.replace)
+def calendar_day(text: str) -> str:
+    """Check that an argument is the ``MM-DD`` of a day in a leap year."""
+    return dt.date.fromisoformat(f"2000-{text}").strftime("%m-%d")
 
 
-def forecast_day(spark: SparkSession, args: Namespace) -> None:
-    """Write one airport's predicted delay at noon on one day."""
-    run_day_job(read_lines(spark, args.input), args.day, args.output, args.origin, args.year, args.replace)
+def _show_counts(rows: DataFrame, column: str) -> None:
+    rows.groupBy(column).count().orderBy(column).show()
 
 
-def forecast_days(spark: SparkSession, args: Namespace) -> None:
-    """Save one airport's forecasts for every day in a day file."""
-    flights = typed_flights(lines_naming(read_lines(spark, args.input), args.origin), FORECAST_COLUMNS)
-    days = read_days(spark, args.days)
-    run_day_list_job(from_airport(flights, args.origin), days, args.output, args.year, args.resume)
+_CSV = _argument("csv", "folder or path pattern of headed monthly CSV files")
+_ZIPS = _argument("zips", "folder of monthly ZIP archives")
+_DATA = _argument("data", "folder of Parquet tables")
+_STORE = _argument("store", "folder of the job's tables; give the same one again to carry on")
+_TABLE = _argument("table", "flight table to write")
+_QUARANTINE = _argument("quarantine", "table to write for what is set aside")
+_OUT = _argument("out", "folder under which the job's subfolders are written")
+_ORIGIN = _argument("--origin", "origin airport id", type=int, default=defaults.DENVER)
+_FORECAST_YEAR = _argument("--year", "year to hold out and predict", type=int, default=defaults.FORECAST_YEAR)
+_REPLACE = _argument("--replace", "replace earlier output instead of failing", action="store_true")
+_EVERY = _argument("--every", "keep running and look for input this often, such as '5 minutes'")
 
 
-def forecast_report(spark: SparkSession, args: Namespace) -> None:
-    """Gather saved forecasts into one report file."""
-    if args.day_runs_of is None:
-        run_report_job(read_forecasts(spark, args.forecasts), args.output)
-    else:
-        run_report_job(read_day_runs(spark, args.forecasts, args.day_runs_of), args.output)
+@_command(_ZIPS, _STORE)
+def ingest(spark: SparkSession, zips: str, store: str) -> None:
+    """Load ZIP archives into a typed flight table, each content once."""
+    _show_counts(ingest_archives(read_archives(spark, zips), store), "status")
 
 
-def watch_archives(spark: SparkSession, args: Namespace) -> None:
-    """Load ZIP archives as they are downloaded."""
-    job = ArchiveIngest(spark, args.store, args.input)
-    job.start(stream_archives(spark, args.input), args.every).awaitTermination()
+@_command(_ZIPS, _STORE)
+def ingest_and_profile(spark: SparkSession, zips: str, store: str) -> None:
+    """Load ZIP archives and save the calendar-day profile of all stored flights."""
+    archives_to_profile(read_archives(spark, zips), store)
 
 
-def watch_csv(spark: SparkSession, args: Namespace) -> None:
-    """Keep daily delay totals current as CSV files arrive."""
-    DailyTotals(spark, args.store).start(stream_lines(spark, args.input), args.every).awaitTermination()
+@_command(_argument("store", "folder that archives were loaded into"), _DATA)
+def export_records(spark: SparkSession, store: str, data: str) -> None:
+    """Write the loaded flights as the flights table of a data folder, for the named queries to run on."""
+    write_table(as_records(ArchiveStore(spark, store).flights.read()), f"{data}/flights.parquet")
 
 
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a folder of Parquet tables, and save its result or show the first rows."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        write_table(result, args.output, replace=args.replace)
+@_command(
+    _CSV,
+    _TABLE,
+    _QUARANTINE,
+    _argument("--strict", "fail on any unreadable value", action="store_true"),
+    _argument("--trust-layout", "go on when a header has other field names", action="store_true"),
+)
+def load_csv(spark: SparkSession, csv: str, table: str, quarantine: str, strict: bool, trust_layout: bool) -> None:
+    """Load CSV files into a typed flight table and quarantine their damaged lines."""
+    _show_counts(load_lines(read_numbered_lines(spark, csv), table, quarantine, strict, trust_layout), "status")
+
+
+@_command(_CSV, _OUT)
+def profile(spark: SparkSession, csv: str, out: str) -> None:
+    """Write each airport's delays on each day of the year to out/profile, in place of the last report."""
+    run_profile_job(read_lines(spark, csv), out)
+
+
+@_command(
+    _CSV,
+    _OUT,
+    _ORIGIN,
+    _argument("--dest", "destination airport id", type=int, default=defaults.CHICAGO),
+    _argument("--year", "year of the files to read", type=int, default=defaults.REPORT_YEAR),
+    _REPLACE,
+)
+def route_boxplot(spark: SparkSession, csv: str, out: str, origin: int, dest: int, year: int, replace: bool) -> None:
+    """Write a year of daily box plots for one route to out/all and out/delayed."""
+    run_route_job(read_lines(spark, csv, year), out, origin, dest, year, replace)
+
+
+@_command(
+    _CSV,
+    _argument("lookup", "headed CSV file of airport ids and names"),
+    _OUT,
+    _ORIGIN,
+    _argument("--date", "flight date", type=dt.date.fromisoformat, default=defaults.REPORT_DATE),
+    _argument("--count", "number of destinations", type=int, default=TOP_DESTINATIONS),
+    _REPLACE,
+)
+def destination_boxplot(
+    spark: SparkSession, csv: str, lookup: str, out: str, origin: int, date: dt.date, count: int, replace: bool
+) -> None:
+    """Write box plots of one airport's busiest destinations on one date to out/all and out/delayed."""
+    lines, airports = read_lines(spark, csv, date.year), read_airports(spark, lookup)
+    run_destination_job(lines, airports, out, origin, date, count, replace)
+
+
+@_command(_CSV, _argument("day", "day as MM-DD", type=calendar_day), _OUT, _ORIGIN, _FORECAST_YEAR, _REPLACE)
+def forecast_day(spark: SparkSession, csv: str, day: str, out: str, origin: int, year: int, replace: bool) -> None:
+    """Write one airport's predicted delay at noon on one day under out/MM-DD."""
+    forecast_jobs.run_day_job(read_lines(spark, csv), day, out, origin, year, replace)
+
+
+@_command(
+    _CSV,
+    _OUT,
+    _argument("days", "file of MM-DD days between white space"),
+    _ORIGIN,
+    _FORECAST_YEAR,
+    _argument("--resume", "complete a stopped launch instead of starting afresh", action="store_true"),
+)
+def forecast_days(spark: SparkSession, csv: str, out: str, days: str, origin: int, year: int, resume: bool) -> None:
+    """Save one airport's forecasts for a file of days to out/forecasts, in place of the last launch's."""
+    flights = from_airport(read_flights(spark, csv, FORECAST_COLUMNS), origin)
+    forecast_jobs.run_day_list_job(flights, read_days(spark, days), out, year, resume)
+
+
+@_command(
+    _argument("saved", "output folder of forecast-days"),
+    _OUT,
+    _argument("--day-runs-of", "read what forecast-day wrote for this airport instead", type=int, metavar="ORIGIN"),
+)
+def forecast_report(spark: SparkSession, saved: str, out: str, day_runs_of: int | None) -> None:
+    """Gather saved forecasts into one file in out/report, in place of the last report."""
+    if day_runs_of is None:
+        forecasts = forecast_jobs.read_forecasts(spark, saved)
     else:
-        result.show(truncate=False)
+        forecasts = forecast_jobs.read_day_runs(spark, saved, day_runs_of)
+    forecast_jobs.run_report_job(forecasts, out)
 
 
-def calendar_day(text: str) -> str:
-    """Check that an argument is the ``MM-DD`` of a day in a leap year."""
-    return dt.date.fromisoformat(f"2000-{text}").strftime("%m-%d")
+@_command(_DATA, _QUARANTINE)
+def audit(spark: SparkSession, data: str, quarantine: str) -> None:
+    """Quarantine the flight records that break a rule of the data dictionary."""
+    _show_counts(audit_records(read_table(spark, data, "flights"), quarantine), "rule_name")
+
 
+@_command(_DATA, _TABLE, _QUARANTINE)
+def dedupe(spark: SparkSession, data: str, table: str, quarantine: str) -> None:
+    """Write a table with one record per flight."""
+    dedupe_records(read_table(spark, data, "flights"), table, quarantine)
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands; each sets ``run`` to its function."""
-    parser = argparse.ArgumentParser(prog="gatehold", description="Flight-delay analytics on Apache Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable[[SparkSession, Namespace], None], **paths: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
-        for name, meaning in paths.items():
-            sub.add_argument(name, help=meaning)
-        return sub
+@_command(_DATA, _STORE)
+def merge_corrections(spark: SparkSession, data: str, store: str) -> None:
+    """Merge corrections into a stored flight table, which the first run makes from the flights."""
+    table = CorrectedFlights(spark, store)
+    table.create(read_table(spark, data, "flights"))
+    table.merge(read_table(spark, data, "flight_corrections"))
 
-    def option(sub: argparse.ArgumentParser, flag: str, default: object, meaning: str, parse=int) -> None:
-        sub.add_argument(flag, type=parse, default=default, help=f"{meaning} (default: %(default)s)")
 
-    command(ingest, input=_ZIP_HELP, store=_STORE_HELP)
-    command(ingest_and_profile, input=_ZIP_HELP, store=_STORE_HELP)
+@_command(_argument("data", "folder whose flights table holds whole re-issued months"), _TABLE)
+def republish(spark: SparkSession, data: str, table: str) -> None:
+    """Put re-issued months in place of those in a table by year and month."""
+    republish_months(read_table(spark, data, "flights"), table)
 
-    load = command(load_csv, input=_CSV_HELP, table="flight table to write", quarantine="table of damaged lines")
-    load.add_argument("--strict", action="store_true", help="fail on any unreadable value")
-    load.add_argument("--trust-layout", action="store_true", help="go on when a header has other field names")
 
-    command(profile, input=_CSV_HELP, output="folder of the report; an earlier report is replaced")
+@_command(
+    _argument("data", "folder whose flights table holds the new load only"),
+    _STORE,
+    _argument("load_no", "number of the load, higher than all before", type=int),
+    _argument("--save", "table to write with the profile of all loads so far"),
+)
+def add_load(spark: SparkSession, data: str, store: str, load_no: int, save: str | None) -> None:
+    """Update the stored calendar-day profile from one new load of flights."""
+    state = IncrementalProfile(spark, store)
+    state.add_load(read_table(spark, data, "flights"), load_no)
+    if save:
+        write_table(state.profile(), save)
 
-    route = command(route_boxplot, input=_CSV_HELP, output="folder of the two reports")
-    option(route, "--dest", defaults.CHICAGO, "destination airport id")
-    option(route, "--year", defaults.REPORT_YEAR, "year of the files to read")
 
-    destinations = command(
-        destination_boxplot,
-        input=_CSV_HELP,
-        lookup="headed CSV file of airport ids and names",
-        output="folder of the two reports",
-    )
-    option(destinations, "--date", defaults.REPORT_DATE, "flight date", dt.date.fromisoformat)
-    option(destinations, "--count", TOP_DESTINATIONS, "number of destinations")
+@_command(_ZIPS, _STORE, _EVERY)
+def watch_archives(spark: SparkSession, zips: str, store: str, every: str | None) -> None:
+    """Load ZIP archives as they are downloaded."""
+    ArchiveIngest(spark, store, zips).start(stream_archives(spark, zips), every).awaitTermination()
 
-    day = command(forecast_day, input=_CSV_HELP, output="folder under which the day's folder is written")
-    option(day, "--day", defaults.FORECAST_DAY, "day as MM-DD", calendar_day)
 
-    days = command(
-        forecast_days,
-        input=_CSV_HELP,
-        days="file of MM-DD days between white space",
-        output="folder of the forecasts; an earlier launch's are replaced",
-    )
-    days.add_argument("--resume", action="store_true", help="complete a stopped launch instead")
+@_command(_CSV, _STORE, _EVERY)
+def watch_csv(spark: SparkSession, csv: str, store: str, every: str | None) -> None:
+    """Keep daily delay totals current as CSV files arrive."""
+    DailyTotals(spark, store).start(stream_lines(spark, csv), every).awaitTermination()
 
-    report = command(forecast_report, forecasts="folder written by forecast-days", output="folder of the report")
-    report.add_argument("--day-runs-of", type=int, metavar="ORIGIN", help="read forecast-day's folders instead")
 
-    for run, meaning in ((watch_archives, _ZIP_HELP), (watch_csv, _CSV_HELP)):
-        watch = command(run, input=meaning, store=_STORE_HELP)
-        watch.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
+@_command(_argument("job", "what to keep current", choices=_TABLE_STREAMS), _DATA, _STORE, _EVERY)
+def watch_tables(spark: SparkSession, job: str, data: str, store: str, every: str | None) -> None:
+    """Follow flight records or corrections as files are added to their tables."""
+    _TABLE_STREAMS[job](spark, store).follow(data, every)
 
-    named = command(query)
-    named.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
-    named.add_argument("data", help="folder of the Parquet tables")
-    named.add_argument("output", nargs="?", help="Parquet table to write")
 
-    for sub in (route, destinations, day, days):
-        option(sub, "--origin", defaults.DENVER, "origin airport id")
-    for sub in (day, days):
-        option(sub, "--year", defaults.FORECAST_YEAR, "year to hold out and predict")
-    for sub in (load, route, destinations, day, named):
-        sub.add_argument("--replace", action="store_true", help="replace earlier output instead of failing")
-    return parser
+@_command(
+    _argument("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="name"),
+    _DATA,
+    _argument("table", "Parquet table to write", nargs="?"),
+)
+def query(spark: SparkSession, name: str, data: str, table: str | None) -> None:
+    """Run a named query, and save its result or show the first rows."""
+    result = named_queries()[name](spark, data)
+    if table:
+        write_table(result, table)
+    else:
+        result.show(truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Wrong or missing arguments print the usage before Spark is started."""
-    args = build_parser().parse_args(argv)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    arguments = vars(_parser.parse_args(argv))
+    run = arguments.pop("run")
+    run(SparkSession.getActiveSession() or build_session(), **arguments)

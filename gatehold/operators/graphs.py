@@ -24,7 +24,7 @@ def spread_least(labels: DataFrame, edges: DataFrame, group: Sequence[str], offe
     edges = edges.selectExpr("*", "true AS moves")
     state = labels.selectExpr(*group, "node", "label", "true AS improved")
     while True:
-        state = spread(state, *group)
+        state = spread(state, group)
         for _ in range(_HOPS_PER_CHECKPOINT):
             state = (
                 state.selectExpr("*", "explode(if(improved, array(false, true), array(false))) AS moves")

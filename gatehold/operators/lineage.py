@@ -1,5 +1,6 @@
 """Computing a DataFrame once into the shared folder, where it survives the loss of any executor."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -27,6 +28,6 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows, or whole groups of them, out over all cores, ahead of work that is heavy for its few bytes."""
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal groups of rows out over all cores, ahead of work that is heavy for the few bytes they take."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -29,7 +29,7 @@ def _write_reports(plots: DataFrame, label: str, out: str, replace: bool) -> Dat
     plots = checkpoint(plots.withColumn("outliers", outlier_text("outliers")))
     for variant in VARIANTS:
         rows = plots.where(F.col("variant") == variant)
-        write_single_file(rows, report_line(label), f"{out}/{variant}", [label], replace)
+        write_single_file(rows, report_line(label), out, variant, [label], replace)
     return plots
 
 

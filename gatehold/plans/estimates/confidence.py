@@ -56,7 +56,7 @@ def delay_mean_confidence(flights: DataFrame, level: float = 0.95, resamples: in
         )
         .withColumn("airport_mean", F.sum("minutes").over(airport) / F.sum("n_flights").over(airport))
     )
-    estimated = spread(days).withColumn("estimate", estimate(F.expr(group)))
+    estimated = spread(days, ["origin_id", "month_day"]).withColumn("estimate", estimate(F.expr(group)))
     return estimated.selectExpr("origin_id", "month_day", "n_flights", "estimate.*")
 
 

@@ -9,11 +9,12 @@ from gatehold.plans.forecast.days import forecast_days, forecast_delay, side_by_
 from gatehold.plans.forecast.trend import FORECAST_COLUMNS, MODEL_KEY, fit_trend, predict, training_points
 from gatehold.sources.files import entries, glob_escape
 from gatehold.sources.flight_csv import lines_naming, typed_flights
-from gatehold.sources.sinks import append_table, write_single_file, write_table, write_text
+from gatehold.sources.sinks import append_table, write_folders, write_single_file, write_table, write_text
 
 # The folder, under its day's, in which a one-day run leaves each variant.
 _DAY_RUN_FOLDERS = {"all": "withZerosStats", "delayed": "withoutZerosStats"}
 
+_FORECASTS = "forecasts"
 _FORECAST_FOLDERS = ("month_day", "variant")
 _FORECAST_SCHEMA = "origin_id bigint, n_points bigint, predicted_delay double, month_day string, variant string"
 
@@ -30,7 +31,7 @@ def run_day_job(
     two_lines = F.concat_ws("\n", "month_day", F.col("predicted_delay").cast("string"))
     for variant, folder in _DAY_RUN_FOLDERS.items():
         rows = forecasts.where(F.col("variant") == variant)
-        write_single_file(rows, two_lines, f"{out}/{day}/{folder}", ["month_day"], replace)
+        write_single_file(rows, two_lines, f"{out}/{day}", folder, ["month_day"], replace)
     return forecasts
 
 
@@ -48,14 +49,14 @@ def read_day_runs(spark: SparkSession, out: str, origin: int) -> DataFrame:
     return union_variants(**{variant: predictions(folder) for variant, folder in _DAY_RUN_FOLDERS.items()})
 
 
-def write_forecasts(forecasts: DataFrame, path: str, replace: bool = False) -> None:
-    """Save forecasts in one folder per day and variant."""
-    write_table(forecasts, path, _FORECAST_FOLDERS, replace)
+def write_forecasts(forecasts: DataFrame, out: str, replace: bool = False) -> None:
+    """Save forecasts under ``out/forecasts``, in one folder per day and variant."""
+    write_folders(forecasts, out, _FORECASTS, _FORECAST_FOLDERS, replace)
 
 
-def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
+def read_forecasts(spark: SparkSession, out: str) -> DataFrame:
     """Read every part of saved forecasts; day and variant come from the folder names, as text."""
-    return spark.read.schema(_FORECAST_SCHEMA).parquet(glob_escape(path))
+    return spark.read.schema(_FORECAST_SCHEMA).parquet(f"{glob_escape(out)}/{_FORECASTS}")
 
 
 def run_day_list_job(
@@ -66,35 +67,35 @@ def run_day_list_job(
     A fresh launch replaces earlier output. With ``resume``, what a stopped launch saved is kept and only the
     missing forecasts are added.
     """
-    forecasts = forecast_days(flights, days, year)
-    if resume and entries(flights.sparkSession, out):
+    forecasts, path = forecast_days(flights, days, year), f"{out}/{_FORECASTS}"
+    if resume and entries(flights.sparkSession, path):
         saved = read_forecasts(flights.sparkSession, out)
-        append_table(forecasts.join(saved, [*MODEL_KEY, "variant"], "left_anti"), out, _FORECAST_FOLDERS)
+        append_table(forecasts.join(saved, [*MODEL_KEY, "variant"], "left_anti"), path, _FORECAST_FOLDERS)
     else:
         write_forecasts(forecasts, out, replace=True)
 
 
 def run_report_job(saved: DataFrame, out: str) -> DataFrame:
-    """Gather saved forecasts into one file of ``day,airport,all,delayed`` lines, in place of the last report.
+    """Gather saved forecasts into one file of ``day,airport,all,delayed`` lines in ``out/report``.
 
-    The report has at most 366 lines per airport, whatever the number of flights.
+    It takes the place of the last report, and has at most 366 lines per airport however many flights there are.
     """
     report = checkpoint(side_by_side(saved))
     line = F.to_csv(F.struct("month_day", "origin_id", "predicted_all", "predicted_delayed"))
-    write_single_file(report, line, out, ["month_day", "origin_id"], replace=True)
+    write_single_file(report, line, out, "report", ["month_day", "origin_id"], replace=True)
     return report
 
 
 def export_training_points(flights: DataFrame, out: str, year: int = FORECAST_YEAR) -> DataFrame:
-    """Write every training point as a ``(y,[x])`` line, and return the points with their records."""
+    """Write every training point as a ``(y,[x])`` line in ``out/points``, and return the points."""
     points = training_points(flights, year, keep=["record_id"])
-    write_text(points, F.expr("concat('(', string(y), ',[', string(x), '])')"), out)
+    write_text(points, F.expr("concat('(', string(y), ',[', string(x), '])')"), out, "points")
     return points.selectExpr("*", "y > 0 AS is_delayed")
 
 
-def save_models(flights: DataFrame, path: str, held_out_year: int = FORECAST_YEAR, replace: bool = False) -> None:
+def save_models(flights: DataFrame, path: str, held_out_year: int = FORECAST_YEAR) -> None:
     """Fit every airport, calendar day and variant, and save the models as a table."""
-    write_table(fit_trend(training_points(flights, held_out_year)), path, replace=replace)
+    write_table(fit_trend(training_points(flights, held_out_year)), path)
 
 
 def predict_from_saved(

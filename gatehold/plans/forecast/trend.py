@@ -77,7 +77,7 @@ def descend(groups: DataFrame, step_size: str = f"{STEP_SIZE}D", max_steps: int
             fit,
             named_struct('n_steps', t, 'weight', fit.weight - {change}, 'change', {change})))"""
     # Behind a generator the fold is evaluated once, however many later expressions use its fields.
-    fitted = spread(groups).selectExpr("*", f"inline(array({fit}))", "0D AS intercept")
+    fitted = spread(groups, MODEL_KEY).selectExpr("*", f"inline(array({fit}))", "0D AS intercept")
     return fitted.drop("mean_xx", "mean_xy", "change")
 
 

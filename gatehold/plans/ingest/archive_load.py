@@ -65,7 +65,8 @@ class ArchiveStore:
             .agg(*named(archive_id="min(archive_id)", zip_bytes="any_value(zip_bytes)"))
             .join(self._known_contents(load), "digest", "left_anti")
         )
-        found = unpack(contents)
+        # An archive cannot be split, so its task only inflates it and the parsing is shared out.
+        found = unpack(contents).hint("rebalance")
         found = typed_flights(found, ["flight_date", "dep_delay_minutes"], keep=found.columns)
         arrivals = archives.selectExpr("'arrival' AS kind", "archive_id", "file_name", "digest")
         self._unpacked.append(found.unionByName(arrivals, allowMissingColumns=True), load)

@@ -73,12 +73,7 @@ def unreadable_values(lines: DataFrame) -> DataFrame:
 
 
 def load_lines(
-    lines: DataFrame,
-    table: str,
-    quarantine: str,
-    strict: bool = False,
-    trust_layout: bool = False,
-    replace: bool = False,
+    lines: DataFrame, table: str, quarantine: str, strict: bool = False, trust_layout: bool = False
 ) -> DataFrame:
     """Load numbered CSV lines into a table by year and month, and return each record's grade.
 
@@ -92,7 +87,7 @@ def load_lines(
         raise DamagedInputError(f"unreadable {record.field} in line {record.line_no} of {record.file_path}")
 
     graded = stage(grade_lines(lines))
-    write_table(typed_by_month(graded.where("status = 'ok'")), table, list(BY_MONTH), replace, arranged=True)
+    write_table(typed_by_month(graded.where("status = 'ok'")), table, list(BY_MONTH), arranged=True)
     damaged = graded.where("status != 'ok'").select(*_LINE, "status")
-    write_table(damaged.union(headers.selectExpr(*_LINE, "'bad_header'")), quarantine, replace=replace)
+    write_table(damaged.union(headers.selectExpr(*_LINE, "'bad_header'")), quarantine)
     return graded.drop("line_text")

@@ -74,11 +74,9 @@ def adjusted_effects(
     )
 
 
-def save_delay_probability_model(
-    flights: DataFrame, path: str, year: int = FORECAST_YEAR, replace: bool = False
-) -> None:
+def save_delay_probability_model(flights: DataFrame, path: str, year: int = FORECAST_YEAR) -> None:
     """Fit the chance of a delayed departure on the years before ``year``, and save the model."""
-    write_table(_fit(known_departures(flights), year, was_delayed="dep_delay_minutes > 0"), path, replace=replace)
+    write_table(_fit(known_departures(flights), year, was_delayed="dep_delay_minutes > 0"), path)
 
 
 def delay_probabilities(flights: DataFrame, model_path: str, year: int = FORECAST_YEAR) -> DataFrame:

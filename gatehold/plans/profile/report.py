@@ -26,8 +26,8 @@ def report_line() -> Column:
 
 
 def run_profile_job(lines: DataFrame, out: str) -> DataFrame:
-    """Turn CSV lines into the profile report, written to ``out`` in place of the previous run's."""
+    """Turn CSV lines into the profile report, written to ``out/profile`` in place of the previous run's."""
     profile = calendar_day_profile(typed_flights(lines, PROFILE_COLUMNS))
     report = sort_profile(profile).select("origin_id", "month_day", "line_no", report_line())
-    write_text(report, "report_line", out, replace=True)
+    write_text(report, "report_line", out, "profile", replace=True)
     return report

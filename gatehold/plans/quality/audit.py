@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.clock import is_clock
+from gatehold.operators.ranking import first_per_group
 from gatehold.schema import CAUSES, FLIGHT_KEY, LATE_MINUTES
 from gatehold.sources.sinks import store
 
@@ -36,11 +37,12 @@ def rules() -> dict[str, Column]:
 def failing_records(flights: DataFrame) -> DataFrame:
     """Each record that breaks a rule, once and whole, with the array ``broken_rules``."""
     broken = F.concat_ws(",", *(F.when(breaks, name) for name, breaks in rules().items()))
-    failing = flights.withColumn("broken_rules", broken).where("broken_rules != ''").distinct()
-    return failing.withColumn("broken_rules", F.split("broken_rules", ","))
+    failing = flights.withColumn("broken_rules", broken).where("broken_rules != ''")
+    once = first_per_group(failing, ["record_id"], ["loaded_at"])
+    return once.withColumn("broken_rules", F.split("broken_rules", ","))
 
 
-def audit_records(flights: DataFrame, quarantine: str, replace: bool = False) -> DataFrame:
+def audit_records(flights: DataFrame, quarantine: str) -> DataFrame:
     """Quarantine the failing records, and return a row per ``record_id`` and ``rule_name`` that it breaks."""
-    quarantined = store(failing_records(flights), quarantine, replace=replace)
+    quarantined = store(failing_records(flights), quarantine)
     return quarantined.selectExpr("record_id", "explode(broken_rules) AS rule_name")

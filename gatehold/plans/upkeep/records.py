@@ -7,12 +7,23 @@ from gatehold.functions.dates import flight_month, flight_year, utc_date
 from gatehold.functions.measures import named
 from gatehold.operators.filters import complete_rows, incomplete_rows
 from gatehold.operators.ranking import first_per_group
-from gatehold.schema import FLIGHT_KEY
+from gatehold.schema import FIELDS, FLIGHT_KEY, Kind
 from gatehold.sources.sinks import BY_MONTH, replace_partitions, with_layout, write_table
 
 LATE_AFTER_DAYS = 60
 
 
+def as_records(parsed: DataFrame) -> DataFrame:
+    """Shape flights parsed from CSV like the ``flights`` table: whole numbers, an id and a loading time.
+
+    The ids are only fixed once the result has been written.
+    """
+    fields = (
+        f"try_cast(rint({name}) AS int) AS {name}" if kind is Kind.NUMBER else name for _, name, kind in FIELDS
+    )
+    return parsed.selectExpr("monotonically_increasing_id() AS record_id", *fields, "current_timestamp() AS loaded_at")
+
+
 def latest_records(flights: DataFrame) -> DataFrame:
     """The most recently loaded record of each flight, with all its columns; ties go to the highest id."""
     newest_first = [F.desc("loaded_at"), F.desc("record_id")]
@@ -40,10 +51,10 @@ def repeated_flights(flights: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_records(flights: DataFrame, table: str, quarantine: str, replace: bool = False) -> DataFrame:
+def dedupe_records(flights: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Write one record per flight, quarantine rows that name no whole flight, and list the repeated ones."""
-    write_table(latest_records(flights), table, replace=replace)
-    write_table(incomplete_rows(flights, FLIGHT_KEY), quarantine, replace=replace)
+    write_table(latest_records(flights), table)
+    write_table(incomplete_rows(flights, FLIGHT_KEY), quarantine)
     return repeated_flights(flights)
 
 

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gatehold.sources.tables import BYTES_PER_BATCH
+from gatehold.sources.tables import STREAM_OPTIONS
 
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -77,7 +77,7 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_archives(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_archives``, as a stream that picks up new downloads, though not ``empty_archives``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.options(**STREAM_OPTIONS)
     return reader.load(path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS).selectExpr(*_ARCHIVE_COLUMNS)
 
 

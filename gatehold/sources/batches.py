@@ -18,12 +18,8 @@ from gatehold.sources.files import find, glob_escape
 from gatehold.sources.sinks import with_layout, write_table
 
 
-def _is_in(text: str, values: Collection[str]) -> str:
-    return f"{text} IN ({', '.join(map(repr, sorted(values)))})" if values else "false"
-
-
 class Located(NamedTuple):
-    """Rows, and the names of the partitions that they fall into, such as ``2018/3``."""
+    """Rows, and the partitions that they fall into, such as ``year=2018/month=3``."""
 
     rows: DataFrame
     partitions: set[str]
@@ -40,53 +36,52 @@ class _BatchTable:
     def batches(self) -> dict[int, str]:
         """The committed batch numbers, ascending, each with its folder."""
         folders = (marker.split("/")[0] for marker in find(self.spark, self.path, "batch=*/_SUCCESS"))
-        return dict(sorted((int(name.removeprefix("batch=").split("-")[0]), name) for name in folders))
+        return {int(name.removeprefix("batch=").split("-")[0]): name for name in folders}
 
     def next_batch(self) -> int:
         """The number after the last committed batch."""
         return max(self.batches(), default=-1) + 1
 
-    def locate(self, rows: DataFrame) -> Located:
-        """Compute the rows once, and find the partitions that they fall into."""
-        rows, found = checkpoint_measured(rows, names=f"collect_set({self._partition(self.layout.values())})")
-        return Located(rows, set(found["names"]))
+    def _locate(self, rows: DataFrame) -> Located:
+        levels = "".join(f", '{name}=' || {sql}" for name, sql in self.layout.items())
+        rows, found = checkpoint_measured(rows, partitions=f"collect_set(concat_ws('/'{levels}))")
+        return Located(rows, set(found["partitions"]))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*StructType.fromDDL(self.schema).names)
+    def _committed(self, before: int | None) -> list[str]:
+        return [folder for number, folder in self.batches().items() if before is None or number < before]
 
-    @staticmethod
-    def _partition(parts: Collection[str]) -> str:
-        return f"array_join(cast(array({', '.join(parts)}) AS array<string>), '/')"
+    def _copies(self, before: int | None, partitions: Collection[str] | None) -> list[str]:
+        """The committed ``<batch folder>/<partition>`` paths of the given or of all partitions, oldest first."""
+        committed = set(self._committed(before))
+        wanted = ["/".join(f"{name}=*" for name in self.layout)] if partitions is None else partitions
+        found = find(self.spark, self.path, *(f"batch=*/{partition}" for partition in wanted)) if committed else []
+        return [copy for copy in found if copy.split("/")[0] in committed]
 
-    def _folders(self, before: int | None) -> list[str]:
-        return [name for number, name in self.batches().items() if before is None or number < before]
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*StructType.fromDDL(self.schema).names)
 
-    def _scan(self, folders: Collection[str], condition: str) -> DataFrame:
-        schema = StructType.fromDDL(self.schema)
-        if not folders:
-            nulls = (f"cast(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
-            return self.spark.range(0).where("false").selectExpr(*nulls)
-        stored = ", ".join([self.schema, "batch string", *(f"{name} int" for name in self.layout)])
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        rows = reader.parquet(*(f"{glob_escape(self.path)}/{name}" for name in folders))
-        return rows.where(condition).selectExpr(*schema.names)
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        rows = reader.parquet(*(f"{glob_escape(self.path)}/{folder}" for folder in folders))
+        # Told that there are no rows, the optimiser drops the joins and unions that this side takes part in.
+        return rows if folders else rows.where("false")
 
     def _write(self, rows: DataFrame, batch: int, arranged: bool = False) -> None:
-        rows = with_layout(self._conform(rows), self.layout)
-        write_table(rows, f"{self.path}/batch={batch:08d}-{uuid.uuid4().hex}", list(self.layout), arranged=arranged)
+        folder = f"{self.path}/batch={batch:012d}-{uuid.uuid4().hex}"
+        write_table(with_layout(self._conform(rows), self.layout), folder, list(self.layout), arranged=arranged)
 
 
 class AppendTable(_BatchTable):
     """A table that holds the rows of all its batches."""
 
     def read(self, before: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table now, or as it was before a batch; optionally only partitions named by ``locate``."""
-        condition = "true" if partitions is None else _is_in(self._partition(self.layout), partitions)
-        return self._scan(self._folders(before), condition)
+        """The table now, or as it was before a batch; optionally only partitions like ``year=2018/month=*``."""
+        whole = partitions is None or not self.layout
+        return self._scan(self._committed(before) if whole else self._copies(before, partitions))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one committed batch."""
-        return self._scan([self.batches()[batch]], "true")
+        return self._scan([self.batches()[batch]])
 
     def append(self, rows: DataFrame, batch: int, arranged: bool = False) -> None:
         """Add the rows as a batch, unless that batch is already committed."""
@@ -99,7 +94,7 @@ class AppendTable(_BatchTable):
         Rows with one id must be copies. They then share a partition, so only the partitions that the new
         rows fall into are searched, however long the history is.
         """
-        rows, partitions = self.locate(self._conform(rows).distinct())
+        rows, partitions = self._locate(self._conform(rows).distinct())
         unseen = rows.join(self.read(batch, partitions), id_column, "left_anti")
         self.append(unseen, batch)
         return Located(unseen, partitions)
@@ -109,11 +104,9 @@ class MergeTable(_BatchTable):
     """A table in which a batch restates the partitions it touches; the newest copy of each is current."""
 
     def read(self, before: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table now, or as it was before a batch; optionally only partitions named by ``locate``."""
-        newest = self._newest_copies(before, partitions)
-        copies = [f"{folder}/{partition}" for partition, folder in newest.items()]
-        copy = f"concat('batch=', batch, '/', {self._partition(self.layout)})"
-        return self._scan(set(newest.values()), _is_in(copy, copies))
+        """The table now, or as it was before a batch; optionally only partitions like ``year=2018/month=*``."""
+        newest = {copy.split("/", 1)[1]: copy for copy in self._copies(before, partitions)}
+        return self._scan(newest.values())
 
     def merge(self, changes: DataFrame, batch: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Restate the touched partitions as ``combine(stored, changes)``, unless the batch is committed.
@@ -125,7 +118,7 @@ class MergeTable(_BatchTable):
             return
         if batch < max(committed, default=batch):
             raise ValueError(f"batch {batch} cannot follow batch {max(committed)} in {self.path}")
-        changes, partitions = self.locate(changes)
+        changes, partitions = self._locate(changes) if committed else Located(changes, set())
         self._write(combine(self.read(batch, partitions), changes), batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: int) -> None:
@@ -135,15 +128,3 @@ class MergeTable(_BatchTable):
             return stored.join(new, list(keys), "left_anti").unionByName(new)
 
         self.merge(self._conform(rows), batch, replace_by_key)
-
-    def _newest_copies(self, before: int | None, partitions: Collection[str] | None) -> dict[str, str]:
-        newest: dict[str, str] = {}
-        pattern = "/".join(f"{name}=*" for name in self.layout)
-        for folder in reversed(self._folders(before)):
-            if partitions is not None and len(newest) == len(partitions):
-                break
-            for found in find(self.spark, f"{self.path}/{folder}", pattern):
-                partition = "/".join(level.split("=")[1] for level in found.split("/"))
-                if partitions is None or partition in partitions:
-                    newest.setdefault(partition, folder)
-        return newest

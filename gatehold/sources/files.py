@@ -15,10 +15,12 @@ def _open(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under a folder that match a wildcard pattern, relative to the folder and sorted."""
-    file_system, path = _open(spark, f"{glob_escape(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
+def find(spark: SparkSession, folder: str, *patterns: str) -> list[str]:
+    """The paths under a folder that match any of the equally deep wildcard patterns, relative and sorted."""
+    if not patterns:
+        return []
+    file_system, path = _open(spark, f"{glob_escape(folder)}/{{{','.join(patterns)}}}")
+    depth = patterns[0].count("/") + 1
     matches = (status.getPath().toString() for status in file_system.globStatus(path) or ())
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 

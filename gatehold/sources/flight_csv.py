@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from gatehold.functions.measures import named
 from gatehold.functions.parsing import value_sql
 from gatehold.operators.joins import as_lookup
+from gatehold.operators.lineage import stage
 from gatehold.schema import FIELD_KINDS, FIELD_NAMES
 from gatehold.sources.sinks import BY_MONTH, by_folder, with_layout
-from gatehold.sources.tables import BYTES_PER_BATCH
+from gatehold.sources.tables import STREAM_OPTIONS
 
 _LINE_COLUMNS = ("_metadata.file_path AS file_path", "value AS line_text")
 
@@ -30,27 +31,25 @@ def read_lines(spark: SparkSession, path: str, year: int | None = None) -> DataF
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the CSV files under a folder, as a stream that picks up new files."""
-    reader = spark.readStream.options(**_file_options(), maxBytesPerTrigger=BYTES_PER_BATCH)
+    reader = spark.readStream.options(**_file_options(), **STREAM_OPTIONS)
     return reader.text(path).selectExpr(*_LINE_COLUMNS)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_lines``, with ``line_no`` counting from 1 in each file.
 
-    Large files are still read in parallel splits: a first pass counts each split's lines, which gives every
-    split its offset.
+    Large files are still read in parallel splits, whose line counts give every split its offset. The lines
+    are staged first, because a second read might be split differently if the cluster has changed size.
     """
-    lines = spark.read.options(**_file_options()).text(path)
-    lines = lines.selectExpr(
-        *_LINE_COLUMNS, "_metadata.file_block_start AS split", "monotonically_increasing_id() AS row_id"
-    )
+    position = ("_metadata.file_block_start AS split", "monotonically_increasing_id() AS row_id")
+    lines = stage(spark.read.options(**_file_options()).text(path).selectExpr(*_LINE_COLUMNS, *position))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split"))
     offsets = (
         lines.groupBy("file_path", "split")
         .agg(*named(n_lines="count(*)", last_id="max(row_id)"))
         .select("file_path", "split", (last_line_no - F.col("last_id")).alias("shift"))
     )
-    numbered = lines.join(as_lookup(offsets), ["file_path", "split"], "left")
+    numbered = lines.join(as_lookup(offsets), ["file_path", "split"])
     return numbered.selectExpr("file_path", "row_id + shift AS line_no", "line_text")
 
 

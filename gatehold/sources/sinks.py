@@ -1,7 +1,8 @@
 """Writers for text reports and Parquet tables.
 
-A write fails if its path exists, unless the caller asks to ``replace`` earlier output. Even then the path
-must hold nothing but output of the same kind, so that a mistyped path cannot cost anyone their data.
+Tables are only written to new paths. Reports go into a subfolder that the job names, under the folder that it
+is given. Only that subfolder can be replaced, and only while it holds nothing but output of the same kind, so a
+mistyped path cannot cost anyone their data.
 """
 
 import re
@@ -24,27 +25,34 @@ _FOLDERS_IN_PARALLEL = {
 }
 
 
-def _save_mode(rows: DataFrame, path: str, replace: bool, suffix: str, partition_by: Sequence[str] = ()) -> str:
+def _report_mode(rows: DataFrame, path: str, replace: bool, own_entry: str) -> str:
     if not replace:
         return "errorifexists"
-    data = rf"{partition_by[0]}=.*" if partition_by else rf"part-.*\.{suffix}"
-    own = re.compile(rf"{data}|_SUCCESS|_temporary|\..*\.crc")
+    own = re.compile(rf"{own_entry}|_SUCCESS|_temporary|\..*\.crc")
     foreign = [name for name in entries(rows.sparkSession, path) if not own.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output, so it is not replaced")
     return "overwrite"
 
 
-def write_text(rows: DataFrame, line: Column | str, path: str, replace: bool = False) -> None:
-    """Write one line per row into part files. Sorted rows stay sorted across the parts."""
-    rows.select(line).write.mode(_save_mode(rows, path, replace, "txt")).text(path)
+def write_text(rows: DataFrame, line: Column | str, out: str, name: str, replace: bool = False) -> None:
+    """Write one line per row into part files in ``out/name``. Sorted rows stay sorted across the parts."""
+    path = f"{out}/{name}"
+    rows.select(line).write.mode(_report_mode(rows, path, replace, r"part-.*\.txt")).text(path)
 
 
 def write_single_file(
-    rows: DataFrame, line: Column | str, path: str, order: Sequence[str], replace: bool = False
+    rows: DataFrame, line: Column | str, out: str, name: str, order: Sequence[str], replace: bool = False
 ) -> None:
-    """Write a report that is small by construction as one sorted part file."""
-    write_text(rows.repartition(1).sortWithinPartitions(*order), line, path, replace)
+    """Write a report that is small by construction as one sorted part file in ``out/name``."""
+    write_text(rows.repartition(1).sortWithinPartitions(*order), line, out, name, replace)
+
+
+def write_folders(rows: DataFrame, out: str, name: str, partition_by: Sequence[str], replace: bool = False) -> None:
+    """Write results as Parquet in ``out/name``, with one folder per value of the partition columns."""
+    path = f"{out}/{name}"
+    mode = _report_mode(rows, path, replace, f"{partition_by[0]}=.*")
+    _write_parquet(by_folder(rows, partition_by), path, partition_by, mode, partitionOverwriteMode="static")
 
 
 def with_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
@@ -63,18 +71,14 @@ def _write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str], mode
         writer.parquet(path, mode, list(partition_by))
 
 
-def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False, arranged: bool = False
-) -> None:
-    """Write a Parquet table. ``arranged`` says that the rows have already been through ``by_folder``."""
-    mode = _save_mode(rows, path, replace, "parquet", partition_by)
-    rows = rows if arranged else by_folder(rows, partition_by)
-    _write_parquet(rows, path, partition_by, mode, partitionOverwriteMode="static")
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), arranged: bool = False) -> None:
+    """Write a new Parquet table. ``arranged`` says that the rows have already been through ``by_folder``."""
+    _write_parquet(rows if arranged else by_folder(rows, partition_by), path, partition_by, "errorifexists")
 
 
-def store(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
-    """Write a Parquet table and return it as read back."""
-    write_table(rows, path, replace=replace)
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as read back."""
+    write_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(glob_escape(path))
 
 

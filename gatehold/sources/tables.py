@@ -26,8 +26,12 @@ SCHEMAS = {
     ),
 }
 
-# A backlog larger than this is worked off in several micro-batches, each of which commits on its own.
-BYTES_PER_BATCH = 256 * 1024**3
+STREAM_OPTIONS = {
+    # A larger backlog is worked off in several micro-batches, each of which commits on its own.
+    "maxBytesPerTrigger": str(256 * 1024**3),
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    "maxFileAge": "36500d",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,4 +43,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of its files, present and future."""
     # A file stream takes a folder or a pattern. The braces make a pattern, so a one-file table works too.
     pattern = f"{glob_escape(data_dir)}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(pattern)

@@ -7,7 +7,7 @@ from gatehold.plans.upkeep.corrections import latest_corrections
 from gatehold.schema import FLIGHT_KEY, record_schema
 from gatehold.sources.batches import AppendTable, MergeTable
 from gatehold.sources.sinks import BY_MONTH
-from gatehold.sources.tables import SCHEMAS
+from gatehold.sources.tables import SCHEMAS, stream_table
 from gatehold.streaming.job import StreamJob
 
 MATCH_DAYS = 30
@@ -18,6 +18,8 @@ _MICROS_PER_DAY = 86_400_000_000
 class LatestCorrections(StreamJob):
     """Holds each flight's deciding correction. A withdrawal keeps its row, so nothing older revives it."""
 
+    input_table = "flight_corrections"
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._latest = MergeTable(spark, f"{path}/latest", SCHEMAS["flight_corrections"], BY_MONTH)
@@ -34,15 +36,6 @@ class LatestCorrections(StreamJob):
         return self._latest.read().selectExpr(*FLIGHT_KEY, *values)
 
 
-def records_and_corrections(flights: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Combine the two streams that ``CorrectionMatch`` follows, so that one checkpoint tracks both."""
-    records = flights.selectExpr(*FLIGHT_KEY, "record_id", "loaded_at", "dep_delay_minutes AS reported_delay")
-    corrections = corrections.selectExpr(
-        *FLIGHT_KEY, "correction_id", "issued_at", "withdrawn", "dep_delay_minutes AS corrected_delay"
-    )
-    return complete_rows(records.unionByName(corrections, allowMissingColumns=True), FLIGHT_KEY)
-
-
 class CorrectionMatch(StreamJob):
     """Pairs each record with the corrections issued for its flight within ``days`` of its loading.
 
@@ -60,6 +53,16 @@ class CorrectionMatch(StreamJob):
         self._corrections = AppendTable(spark, f"{path}/corrections", corrections, BY_MONTH)
         self._pairs = AppendTable(spark, f"{path}/pairs", pairs)
 
+    def open_input(self, data_dir: str) -> DataFrame:
+        """Records and corrections as one stream, so that one checkpoint tracks both."""
+        records = stream_table(self.spark, data_dir, "flights").selectExpr(
+            *FLIGHT_KEY, "record_id", "loaded_at", "dep_delay_minutes AS reported_delay"
+        )
+        corrections = stream_table(self.spark, data_dir, "flight_corrections").selectExpr(
+            *FLIGHT_KEY, "correction_id", "issued_at", "withdrawn", "dep_delay_minutes AS corrected_delay"
+        )
+        return complete_rows(records.unionByName(corrections, allowMissingColumns=True), FLIGHT_KEY)
+
     def process(self, rows: DataFrame, batch: int) -> None:
         records = self._records.append_unseen(rows.where("record_id IS NOT NULL"), "record_id", batch)
         corrections = self._corrections.append_unseen(rows.where("record_id IS NULL"), "correction_id", batch)

@@ -13,6 +13,7 @@ from gatehold.plans.defaults import FORECAST_YEAR
 from gatehold.schema import LATE_MINUTES
 from gatehold.sources.batches import AppendTable, MergeTable
 from gatehold.sources.sinks import BY_MONTH
+from gatehold.sources.tables import read_table
 from gatehold.streaming.job import StreamJob
 
 WINDOW_HOURS = 3
@@ -123,6 +124,11 @@ class OutlierAlerts(StreamJob):
         counts = value_counts(delayed_only(known_departures(before_year(history, self._year))), ["origin_id"])
         self._fences.append(quartiles(counts, ["origin_id"]), 0)
 
+    def open_input(self, data_dir: str) -> DataFrame:
+        """The folder's flights as a stream, once fences have been stored from the history among them."""
+        self.store_fences(read_table(self.spark, data_dir, "flights"))
+        return super().open_input(data_dir)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self._fences.batches():
             raise RuntimeError("store the fences before starting the stream")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gatehold.operators.lineage import checkpoint
+from gatehold.sources.tables import stream_table
 
 
 class StreamJob(ABC):
@@ -15,12 +16,17 @@ class StreamJob(ABC):
     that number and read them as they stood before it, so a replay neither loses nor doubles anything.
     """
 
+    input_table = "flights"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def open_input(self, data_dir: str) -> DataFrame:
+        """The stream that the job follows in a data folder."""
+        return stream_table(self.spark, data_dir, self.input_table)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs inside the streaming query."""
         return stream
@@ -39,9 +45,9 @@ class StreamJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.path}/checkpoint").foreachBatch(self._on_batch).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all input that is there now, and return the result."""
-        self.start(stream).awaitTermination()
+    def follow(self, data_dir: str, interval: str | None = None) -> DataFrame:
+        """Run on the tables of a data folder until the query ends, and return the result."""
+        self.start(self.open_input(data_dir), interval).awaitTermination()
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:

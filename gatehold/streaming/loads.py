@@ -19,6 +19,8 @@ class ArchiveIngest(StreamJob):
     A file stream has no row for a download of no bytes. Name the watched ``folder`` to account for those too.
     """
 
+    input_table = "flight_archives"
+
     def __init__(self, spark: SparkSession, path: str, folder: str | None = None):
         super().__init__(spark, path)
         self._folder = folder
@@ -35,6 +37,7 @@ class ArchiveIngest(StreamJob):
 class DailyTotals(StreamJob):
     """Keeps each airport's daily delay totals current from a stream of CSV lines."""
 
+    input_table = "flight_lines"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):

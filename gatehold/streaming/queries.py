@@ -3,55 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehold.session import scratch_path
-from gatehold.sources.tables import read_table, stream_table
-from gatehold.streaming import corrections, departures, forecasts, loads
+from gatehold.streaming.corrections import CorrectionMatch, LatestCorrections
+from gatehold.streaming.departures import DelayBursts, DepartureWindows, OutlierAlerts
+from gatehold.streaming.forecasts import ForecastRefresh
+from gatehold.streaming.loads import ArchiveIngest, DailyTotals
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of the flight table that arriving archives are loaded into."""
-    job = loads.ArchiveIngest(spark, scratch_path(spark, "archive-stream"))
-    return job.catch_up(stream_table(spark, data_dir, "flight_archives"))
+    return ArchiveIngest(spark, scratch_path(spark, "archive-stream")).follow(data_dir)
 
 
 def stream_csv_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's daily delay totals, kept current from arriving CSV lines."""
-    job = loads.DailyTotals(spark, scratch_path(spark, "daily-totals"))
-    return job.catch_up(stream_table(spark, data_dir, "flight_lines"))
+    return DailyTotals(spark, scratch_path(spark, "daily-totals")).follow(data_dir)
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport's calendar-day forecast, refreshed as records arrive."""
-    job = forecasts.ForecastRefresh(spark, scratch_path(spark, "forecast-refresh"))
-    return job.catch_up(stream_table(spark, data_dir, "flights"))
+    return ForecastRefresh(spark, scratch_path(spark, "forecast-refresh")).follow(data_dir)
 
 
 def stream_latest_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every corrected flight."""
-    job = corrections.LatestCorrections(spark, scratch_path(spark, "latest-corrections"))
-    return job.catch_up(stream_table(spark, data_dir, "flight_corrections"))
+    return LatestCorrections(spark, scratch_path(spark, "latest-corrections")).follow(data_dir)
 
 
 def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records paired with the corrections issued for them within 30 days."""
-    streams = (stream_table(spark, data_dir, name) for name in ("flights", "flight_corrections"))
-    job = corrections.CorrectionMatch(spark, scratch_path(spark, "correction-match"))
-    return job.catch_up(corrections.records_and_corrections(*streams))
+    return CorrectionMatch(spark, scratch_path(spark, "correction-match")).follow(data_dir)
 
 
 def stream_departure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's delay in sliding three-hour windows of scheduled departure."""
-    job = departures.DepartureWindows(spark, scratch_path(spark, "departure-windows"))
-    return job.catch_up(stream_table(spark, data_dir, "flights"))
+    return DepartureWindows(spark, scratch_path(spark, "departure-windows")).follow(data_dir)
 
 
 def stream_delay_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of late departures at most an hour apart."""
-    job = departures.DelayBursts(spark, scratch_path(spark, "delay-bursts"))
-    return job.catch_up(stream_table(spark, data_dir, "flights"))
+    return DelayBursts(spark, scratch_path(spark, "delay-bursts")).follow(data_dir)
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each recent record whose delay is an outlier against its airport's history."""
-    job = departures.OutlierAlerts(spark, scratch_path(spark, "outlier-alerts"))
-    job.store_fences(read_table(spark, data_dir, "flights"))
-    return job.catch_up(stream_table(spark, data_dir, "flights"))
+    return OutlierAlerts(spark, scratch_path(spark, "outlier-alerts")).follow(data_dir)

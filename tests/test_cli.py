@@ -1,14 +1,20 @@
 """The jobs from files to files, through the command line."""
 
+import os
 from pathlib import Path
 
 import pytest
 
 from gatehold.cli import main
 from gatehold.plans.ingest.archive_load import ArchiveStore
+from gatehold.plans.profile.sql import CALENDAR_DAY_PROFILE
+from gatehold.plans.upkeep.corrections import CorrectedFlights
+from gatehold.streaming.departures import DelayBursts
 from gatehold.streaming.loads import DailyTotals
-from tests import test_forecast, test_profile
-from tests.made_up import HUB, csv_text, flight, part_lines, write_csv, zip_bytes
+from gatehold.streaming.sql import STREAM_DELAY_BURSTS
+from tests import made_up, test_forecast, test_profile
+from tests.compare import assert_matches_sql
+from tests.made_up import HUB, correction, csv_text, flight, part_lines, write_csv, zip_bytes
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -22,7 +28,7 @@ def single_part(folder: Path) -> list[str]:
     return part_lines(folder)
 
 
-@pytest.mark.parametrize("arguments", [[], ["profile"], ["forecast-day", "in", "out", "--day", "../x"]])
+@pytest.mark.parametrize("arguments", [[], ["profile"], ["forecast-day", "in", "../x", "out"]])
 def test_usage_is_printed_for_missing_or_wrong_arguments(capsys, arguments):
     with pytest.raises(SystemExit):
         main(arguments)
@@ -32,7 +38,7 @@ def test_usage_is_printed_for_missing_or_wrong_arguments(capsys, arguments):
 def test_profile_is_sorted_as_text_and_replaces_the_previous_report(tmp_path):
     run("profile", write_csv(tmp_path / "old", "m_2018_1.csv", [flight(origin_id=1)]), tmp_path / "out")
     run("profile", write_csv(tmp_path / "in", "m_2018_3.csv", test_profile.EXAMPLE), tmp_path / "out")
-    assert part_lines(tmp_path / "out") == [
+    assert part_lines(tmp_path / "out" / "profile") == [
         "((11292,02-29),List(5.00, 1.00, 1.00, 5.00, 5.00, 1.00, 100.00))",
         "((11292,03-10),List(90.00, 5.00, 3.00, 23.33, 25.00, 3.00, 60.00))",
         "((9999,03-10),List(0.00, 1.00, 0.00, 0.00, 0.00, 1.00, 0.00))",
@@ -65,12 +71,12 @@ def test_destination_boxplot(tmp_path):
 def test_forecast_day_runs_and_their_report(tmp_path):
     write_csv(tmp_path / "in", "m.csv", [*test_forecast.EXAMPLE, flight("2016-02-29", 0)])
     for day in ("03-10", "02-29"):
-        run("forecast-day", tmp_path / "in", tmp_path / "out", "--day", day)
+        run("forecast-day", tmp_path / "in", day, tmp_path / "out")
     march = [single_part(tmp_path / "out" / "03-10" / name) for name in ("withZerosStats", "withoutZerosStats")]
     assert [day for day, _ in march] == ["03-10", "03-10"]
     assert [float(prediction) for _, prediction in march] == pytest.approx([16.454767726, 21.887290653])
 
-    run("forecast-report", tmp_path / "out", tmp_path / "report", "--day-runs-of", HUB)
+    run("forecast-report", tmp_path / "out", tmp_path, "--day-runs-of", HUB)
     assert single_part(tmp_path / "report") == ["02-29,11292,0.0,", f"03-10,11292,{march[0][1]},{march[1][1]}"]
 
 
@@ -79,10 +85,10 @@ def test_a_fresh_launch_replaces_forecasts_and_report(tmp_path):
     write_csv(tmp_path / "in", "m.csv", rows)
     for days in ("07-04", "03-10 12-25\n02-29 3-10 03-10"):
         (tmp_path / "days").write_text(days)
-        run("forecast-days", tmp_path / "in", tmp_path / "days", tmp_path / "out", "--origin", HUB)
-        run("forecast-report", tmp_path / "out", tmp_path / "report")
+        run("forecast-days", tmp_path / "in", tmp_path / "out", tmp_path / "days", "--origin", HUB)
+        run("forecast-report", tmp_path / "out", tmp_path)
 
-    assert sorted(path.name for path in tmp_path.glob("out/month_day=*")) == ["month_day=02-29", "month_day=03-10"]
+    assert sorted(path.name for path in tmp_path.glob("out/*/month_day=*")) == ["month_day=02-29", "month_day=03-10"]
     leap_day, march = (line.split(",") for line in single_part(tmp_path / "report"))
     assert leap_day == ["02-29", "11292", "0.0", ""]
     assert [march[0], *map(float, march[1:])] == pytest.approx(["03-10", HUB, 16.454767726, 21.887290653])
@@ -107,12 +113,42 @@ def test_archives_in_a_folder_are_loaded_once(spark, tmp_path, command):
     assert sorted(row.status for row in store.ledger.read().collect()) == ["duplicate", "loaded", "unreadable"]
 
 
-def test_watch_csv_picks_up_new_files(spark, tmp_path):
-    for delay in (10, 5):
-        run("watch-csv", write_csv(tmp_path / "in", f"m{delay}.csv", [flight(delay=delay)]), tmp_path / "store")
+def test_watch_csv_picks_up_new_files_however_old_their_time_stamps(spark, tmp_path):
+    for delay, modified in ((10, 1_700_000_000), (5, 1_000_000_000)):
+        write_csv(tmp_path / "in", f"m{delay}.csv", [flight(delay=delay)])
+        os.utime(tmp_path / "in" / f"m{delay}.csv", (modified, modified))
+        run("watch-csv", tmp_path / "in", tmp_path / "store")
     assert DailyTotals(spark, f"{tmp_path}/store").result().select("n_flights", "delay_minutes").collect() == [(2, 15)]
 
 
-def test_named_query(spark, awkward_dir, tmp_path):
-    run("query", "airport_count", awkward_dir, tmp_path / "out")
-    assert spark.read.parquet(f"{tmp_path}/out").collect() == [(5, 5, 5)]
+def test_from_archives_to_a_named_query(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    legs = [flight(delay=30, tail_number="N1"), flight(delay=20, tail_number="N1", origin_id=13930, crs_dep_time=1500)]
+    (tmp_path / "in" / "a_2018_3.zip").write_bytes(zip_bytes({"m.csv": csv_text(legs)}))
+    run("ingest", tmp_path / "in", tmp_path / "store")
+    run("export-records", tmp_path / "store", tmp_path / "data")
+    run("query", "aircraft_turnarounds", tmp_path / "data", tmp_path / "out")
+    assert [row[2:] for row in spark.read.parquet(f"{tmp_path}/out").collect()] == [(13930, 30, 20, 20)]
+
+
+def test_upkeep_commands(spark, tmp_path):
+    flights = made_up.records([flight(delay=1), flight(delay=2), flight(carrier=None)])
+    data = made_up.write_tables(tmp_path, flights=flights, flight_corrections=[correction(1, 1, 9)])
+    run("audit", data, tmp_path / "failing")
+    run("dedupe", data, tmp_path / "deduped", tmp_path / "keyless")
+    for _ in range(2):
+        run("republish", data, tmp_path / "months")
+        run("merge-corrections", data, tmp_path / "merged")
+    sizes = {"failing": 1, "deduped": 1, "keyless": 1, "months": 3}
+    assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in sizes} == sizes
+    assert CorrectedFlights(spark, f"{tmp_path}/merged").read().select("dep_delay_minutes").collect() == [(9,)]
+
+
+def test_add_load(spark, awkward_dir, tmp_path):
+    run("add-load", awkward_dir, tmp_path / "state", 1, "--save", tmp_path / "out")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), CALENDAR_DAY_PROFILE, awkward_dir)
+
+
+def test_watch_tables(spark, awkward_dir, tmp_path):
+    run("watch-tables", "bursts", awkward_dir, tmp_path)
+    assert_matches_sql(DelayBursts(spark, str(tmp_path)).result(), STREAM_DELAY_BURSTS, awkward_dir)

@@ -61,7 +61,7 @@ def test_saved_models_predict_any_year_and_time(spark, tmp_path):
 
 
 def test_training_points_are_exported_as_text(spark, tmp_path):
-    jobs.export_training_points(made_up.flights(spark, EXAMPLE), f"{tmp_path}/points")
+    jobs.export_training_points(made_up.flights(spark, EXAMPLE), str(tmp_path))
     assert part_lines(tmp_path / "points") == ["(10.0,[16.21])", "(0.0,[17.42])", "(30.0,[17.63])", "(20.0,[18.84])"]
 
 

@@ -53,24 +53,27 @@ def test_a_day_file_gives_its_distinct_tokens(spark, tmp_path):
     assert sorted(read_days(spark, str(tmp_path / "list")).collect()) == [("03-10",), ("11-20",)]
 
 
-def test_output_is_only_replaced_on_request(spark, tmp_path):
-    out = str(tmp_path / "out")
-    write_text(spark.range(20).selectExpr("'old' AS line"), "line", out)
+def test_a_report_is_only_replaced_on_request_and_its_neighbours_stay(spark, tmp_path):
+    out = write_csv(tmp_path, "m_2018_1.csv", [flight()])
+    write_text(spark.range(20).selectExpr("'old' AS line"), "line", out, "report")
     new = spark.range(1).selectExpr("'new' AS line")
     with pytest.raises(Exception, match="already exists"):
-        write_text(new, "line", out)
-    write_text(new, "line", out, replace=True)
-    assert part_lines(out) == ["new"]
+        write_text(new, "line", out, "report")
+    write_text(new, "line", out, "report", replace=True)
+    assert part_lines(tmp_path / "report") == ["new"]
+    assert (tmp_path / "m_2018_1.csv").exists()
 
 
 def test_nothing_but_earlier_output_of_the_same_kind_is_ever_replaced(spark, tmp_path):
     rows = spark.range(1).selectExpr("'x' AS line")
-    csv_folder = write_csv(tmp_path / "in", "m_2018_1.csv", [flight()])
+    write_csv(tmp_path / "in", "m_2018_1.csv", [flight()])
     write_table(rows, str(tmp_path / "table"))
     before = sorted(tmp_path.rglob("*"))
-    for path in (csv_folder, f"{csv_folder}/m_2018_1.csv", str(tmp_path / "table"), str(tmp_path)):
+    for name in ("in", "in/m_2018_1.csv", "table"):
         with pytest.raises(FileExistsError):
-            write_text(rows, "line", path, replace=True)
+            write_text(rows, "line", str(tmp_path), name, replace=True)
+    with pytest.raises(Exception, match="already exists"):
+        write_table(rows, str(tmp_path / "table"))
     assert sorted(tmp_path.rglob("*")) == before
 
 

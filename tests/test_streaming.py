@@ -3,12 +3,13 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from gatehold.sources.tables import read_table, stream_table
 from gatehold.streaming import sql
-from gatehold.streaming.corrections import CorrectionMatch, LatestCorrections, records_and_corrections
+from gatehold.streaming.corrections import CorrectionMatch, LatestCorrections
 from gatehold.streaming.departures import DelayBursts, DepartureWindows, OutlierAlerts
 from gatehold.streaming.forecasts import ForecastRefresh
 from gatehold.streaming.loads import ArchiveIngest, DailyTotals
@@ -19,40 +20,29 @@ from tests.made_up import HUB, correction, flight
 from tests.stops import stop_at
 
 
-class Feed:
-    """A data folder whose tables grow file by file."""
+def deliver(feed: Path, table: str, rows: pa.Table) -> None:
+    """Add one file to a table of a data folder."""
+    folder = feed / f"{table}.parquet"
+    folder.mkdir(exist_ok=True)
+    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
 
-    def __init__(self, spark, folder: Path, *tables: str):
-        self._spark, self._folder, self._tables = spark, folder, tables
 
-    def deliver(self, table: str, rows) -> None:
-        folder = self._folder / f"{table}.parquet"
-        folder.mkdir(exist_ok=True)
-        pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+def _run_with_stops(spark, job, source_dir: str, feed: Path, tables: list[str], last_table: str):
+    """Feed shuffled thirds. The first is stopped just after its last commit, and the second just before."""
 
-    def deliver_third(self, data_dir: str, third: int) -> None:
-        for table in self._tables:
-            rows = pq.read_table(f"{data_dir}/{table}.parquet")
+    def restart(third: int | None = None):
+        for table in tables if third is not None else []:
+            rows = pq.read_table(f"{source_dir}/{table}.parquet")
             shuffled = random.Random(table).sample(range(rows.num_rows), rows.num_rows)
-            self.deliver(table, rows.take(shuffled[third::3]))
+            deliver(feed, table, rows.take(shuffled[third::3]))
+        return job(spark, f"{feed}/job").follow(str(feed))
 
-    def stream(self):
-        streams = [stream_table(self._spark, str(self._folder), table) for table in self._tables]
-        return streams[0] if len(streams) == 1 else records_and_corrections(*streams)
-
-
-def _run_with_stops(make_job, feed: Feed, data_dir: str, last_table: str):
-    """The first batch is stopped just after its last write is committed, and the second just before."""
-    feed.deliver_third(data_dir, 0)
     with stop_at(last_table, committed=True):
-        make_job().catch_up(feed.stream())
-    feed.deliver_third(data_dir, 1)
+        restart(0)
     with stop_at(last_table, committed=False):
-        make_job().catch_up(feed.stream())
-        make_job().catch_up(feed.stream())
-    feed.deliver_third(data_dir, 2)
-    make_job().catch_up(feed.stream())
-    return make_job().catch_up(feed.stream())
+        restart(1)
+    restart(2)
+    return restart()
 
 
 @pytest.mark.parametrize(
@@ -68,8 +58,7 @@ def _run_with_stops(make_job, feed: Feed, data_dir: str, last_table: str):
     ids=lambda value: value.__name__ if isinstance(value, type) else "",
 )
 def test_order_batches_and_restarts_do_not_matter(spark, awkward_dir, tmp_path, job, tables, last_table, expected):
-    feed = Feed(spark, tmp_path, *tables)
-    result = _run_with_stops(lambda: job(spark, f"{tmp_path}/job"), feed, awkward_dir, last_table)
+    result = _run_with_stops(spark, job, awkward_dir, tmp_path, tables, last_table)
     assert_matches_sql(result, expected, awkward_dir)
 
 
@@ -78,35 +67,33 @@ def test_alerts_need_stored_fences_and_are_raised_once(spark, awkward_dir, tmp_p
     with pytest.raises(RuntimeError, match="fences"):
         job.start(stream_table(spark, awkward_dir, "flights"))
     job.store_fences(read_table(spark, awkward_dir, "flights"))
-    feed = Feed(spark, tmp_path, "flights")
-    alerts = _run_with_stops(lambda: OutlierAlerts(spark, job.path), feed, awkward_dir, "alerts")
+    alerts = _run_with_stops(spark, OutlierAlerts, awkward_dir, tmp_path, ["flights"], "alerts")
     assert_matches_sql(alerts, sql.STREAM_OUTLIER_ALERTS, awkward_dir)
 
 
 def test_each_archive_content_is_loaded_once(spark, awkward_dir, tmp_path):
-    feed = Feed(spark, tmp_path, "flight_archives")
-    totals = _run_with_stops(lambda: ArchiveIngest(spark, f"{tmp_path}/job"), feed, awkward_dir, "ledger")
+    totals = _run_with_stops(spark, ArchiveIngest, awkward_dir, tmp_path, ["flight_archives"], "ledger")
     assert_same_rows(totals, stream_archive_ingest(spark, awkward_dir))
 
 
 def test_a_late_record_bridges_two_bursts_across_new_year(spark, tmp_path):
     times = [("2018-12-31", 2200), ("2018-12-31", 2300), ("2019-01-01", 100), ("2019-01-01", 130), ("2018-12-31", 2400)]
     rows = made_up.records(flight(date, 20, crs_dep_time=hhmm) for date, hhmm in times)
-    feed, job = Feed(spark, tmp_path, "flights"), DelayBursts(spark, f"{tmp_path}/job")
-    feed.deliver("flights", made_up.arrow_table("flights", rows[:4]))
-    assert job.catch_up(feed.stream()).count() == 2
-    feed.deliver("flights", made_up.arrow_table("flights", rows[3:]))
-    assert job.catch_up(feed.stream()).collect() == [(HUB, "2018-12-31 22:00", "2019-01-01 01:30", 5, 100)]
+    job = DelayBursts(spark, f"{tmp_path}/job")
+    deliver(tmp_path, "flights", made_up.arrow_table("flights", rows[:4]))
+    assert job.follow(str(tmp_path)).count() == 2
+    deliver(tmp_path, "flights", made_up.arrow_table("flights", rows[3:]))
+    assert job.follow(str(tmp_path)).collect() == [(HUB, "2018-12-31 22:00", "2019-01-01 01:30", 5, 100)]
 
 
 def test_a_keyless_correction_is_quarantined_once_while_the_stream_keeps_running(spark, tmp_path):
-    feed, job = Feed(spark, tmp_path, "flight_corrections"), LatestCorrections(spark, f"{tmp_path}/job")
+    job = LatestCorrections(spark, f"{tmp_path}/job")
     keyless = correction(9, 0, carrier=None)
-    feed.deliver("flight_corrections", made_up.arrow_table("flight_corrections", [keyless, correction(1, 1)]))
-    query = job.start(feed.stream(), "200 milliseconds")
+    deliver(tmp_path, "flight_corrections", made_up.arrow_table("flight_corrections", [keyless, correction(1, 1)]))
+    query = job.start(job.open_input(str(tmp_path)), "200 milliseconds")
     try:
         query.processAllAvailable()
-        feed.deliver("flight_corrections", made_up.arrow_table("flight_corrections", [keyless, correction(2, 2)]))
+        deliver(tmp_path, "flight_corrections", made_up.arrow_table("flight_corrections", [keyless, correction(2, 2)]))
         query.processAllAvailable()
     finally:
         query.stop()
