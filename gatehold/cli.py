@@ -4,6 +4,7 @@ import argparse
 import datetime as dt
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehold.catalog import named_queries
@@ -14,7 +15,7 @@ from gatehold.plans.boxplots.report import run_destination_job, run_route_job
 from gatehold.plans.forecast import jobs as forecast_jobs
 from gatehold.plans.forecast.trend import FORECAST_COLUMNS
 from gatehold.plans.ingest.archive_load import ArchiveStore, archives_to_profile, ingest_archives
-from gatehold.plans.ingest.csv_load import load_lines
+from gatehold.plans.ingest.csv_load import DamagedInputError, load_lines
 from gatehold.plans.profile.incremental import IncrementalProfile
 from gatehold.plans.profile.report import run_profile_job
 from gatehold.plans.quality.audit import audit_records
@@ -259,4 +260,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Wrong or missing arguments print the usage before Spark is started."""
     arguments = vars(_parser.parse_args(argv))
     run = arguments.pop("run")
-    run(SparkSession.getActiveSession() or build_session(), **arguments)
+    try:
+        run(SparkSession.getActiveSession() or build_session(), **arguments)
+    except (AnalysisException, DamagedInputError, FileExistsError, FileNotFoundError) as error:
+        _parser.exit(1, f"gatehold: {error}\n")

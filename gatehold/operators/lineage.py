@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, Observation
 from gatehold.functions.measures import named
 from gatehold.session import scratch_path, shared_folder
 
+# Beyond this, more tasks on a table of airports or routes would only make more tiny files.
+_MAX_SPREAD = 512
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, keeping partitions and row order."""
@@ -29,5 +32,5 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal groups of rows out over all cores, ahead of work that is heavy for the few bytes they take."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Deal the groups of an aggregated table out over the cores, ahead of work that is heavy for its size."""
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD), *keys)

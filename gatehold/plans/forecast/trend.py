@@ -68,17 +68,17 @@ def descend(groups: DataFrame, step_size: str = f"{STEP_SIZE}D", max_steps: int
 
     ``step_size`` is SQL, so it may differ from row to row. Every row stops on its own.
     """
-    change = f"{step_size} / sqrt(t) * (fit.weight * mean_xx - mean_xy)"
+    gradient = "(fit.weight * mean_xx - mean_xy)"
     fit = f"""aggregate(
         sequence(1, {max_steps:d}),
-        named_struct('n_steps', 0, 'weight', 0D, 'change', 0D),
+        struct(0 AS n_steps, 0D AS weight, 0D AS previous),
         (fit, t) -> if(
-            fit.n_steps >= 2 AND abs(fit.change) < {TOLERANCE}D * greatest(abs(fit.weight), 1D),
+            abs(fit.weight - fit.previous) < {TOLERANCE}D * greatest(abs(fit.weight), 1D) AND t > 2,
             fit,
-            named_struct('n_steps', t, 'weight', fit.weight - {change}, 'change', {change})))"""
+            struct(t AS n_steps, fit.weight - {step_size} / sqrt(t) * {gradient} AS weight, fit.weight AS previous)))"""
     # Behind a generator the fold is evaluated once, however many later expressions use its fields.
     fitted = spread(groups, MODEL_KEY).selectExpr("*", f"inline(array({fit}))", "0D AS intercept")
-    return fitted.drop("mean_xx", "mean_xy", "change")
+    return fitted.drop("mean_xx", "mean_xy", "previous")
 
 
 def summarise(points: DataFrame, variants: Sequence[str] = VARIANTS, aggregates=moments) -> DataFrame:

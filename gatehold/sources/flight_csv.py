@@ -24,9 +24,18 @@ def _file_options(year: int | None = None) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv" if year is None else f"*_{year:d}_*.csv"}
 
 
+def _read_text(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    options = _file_options(year)
+    text = spark.read.options(**options).text(path)
+    # Going on would put an empty report in place of a good one.
+    if text.isEmpty():
+        raise FileNotFoundError(f"no {options['pathGlobFilter']} file with any line under {path}")
+    return text
+
+
 def read_lines(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
     """The lines of the CSV files under a folder or pattern. With a year, other files are never opened."""
-    return spark.read.options(**_file_options(year)).text(path).selectExpr(*_LINE_COLUMNS)
+    return _read_text(spark, path, year).selectExpr(*_LINE_COLUMNS)
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +51,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     are staged first, because a second read might be split differently if the cluster has changed size.
     """
     position = ("_metadata.file_block_start AS split", "monotonically_increasing_id() AS row_id")
-    lines = stage(spark.read.options(**_file_options()).text(path).selectExpr(*_LINE_COLUMNS, *position))
+    lines = stage(_read_text(spark, path).selectExpr(*_LINE_COLUMNS, *position))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split"))
     offsets = (
         lines.groupBy("file_path", "split")

@@ -26,13 +26,14 @@ _FOLDERS_IN_PARALLEL = {
 
 
 def _report_mode(rows: DataFrame, path: str, replace: bool, own_entry: str) -> str:
-    if not replace:
-        return "errorifexists"
+    present = entries(rows.sparkSession, path)
     own = re.compile(rf"{own_entry}|_SUCCESS|_temporary|\..*\.crc")
-    foreign = [name for name in entries(rows.sparkSession, path) if not own.fullmatch(name)]
+    foreign = [name for name in present if not own.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output, so it is not replaced")
-    return "overwrite"
+    if present and not replace:
+        raise FileExistsError(f"{path} holds earlier output; ask for it to be replaced, or write elsewhere")
+    return "overwrite" if replace else "errorifexists"
 
 
 def write_text(rows: DataFrame, line: Column | str, out: str, name: str, replace: bool = False) -> None:

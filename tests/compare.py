@@ -57,11 +57,10 @@ def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_close, got, wanted)), f"{got} instead of {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
-    """Require a result to equal what DuckDB computes from the folder's tables; return its number of rows."""
-    rows = result.toArrow()
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    """Require a result to equal what DuckDB computes from the folder's tables."""
+    rows = result if isinstance(result, pa.Table) else result.toArrow()
     assert_same_tables(rows, connect(data_dir).sql(sql).to_arrow_table())
-    return rows.num_rows
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:

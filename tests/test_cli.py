@@ -45,6 +45,14 @@ def test_profile_is_sorted_as_text_and_replaces_the_previous_report(tmp_path):
     ]
 
 
+def test_an_input_without_csv_files_is_an_error_that_leaves_the_last_report(tmp_path, capsys):
+    run("profile", write_csv(tmp_path / "in", "m_2018_1.csv", [flight()]), tmp_path / "out")
+    with pytest.raises(SystemExit, match="1"):
+        run("profile", tmp_path / "out", tmp_path / "out")
+    assert "gatehold: no *.csv file" in capsys.readouterr().err
+    assert len(part_lines(tmp_path / "out" / "profile")) == 1
+
+
 def test_route_boxplot(tmp_path):
     rows = [flight("2017-05-01", d, origin_id=7, dest_id=8) for d in (0, 0, 0, 0, 0, 0, 0, 30, 120)]
     write_csv(tmp_path / "in", "m_2017_5.csv", [*rows, flight("2017-05-02", 0, origin_id=7, dest_id=8)])

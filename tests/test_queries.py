@@ -1,5 +1,7 @@
 """Every query against its SQL on realistic and on awkward tables, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gatehold.catalog import named_queries
@@ -110,24 +112,45 @@ SQL = {
 }
 
 
-def _name(query) -> str:
-    return query.__name__
+def _cases(queries, tables: str):
+    return pytest.mark.parametrize(("query", "tables"), [pytest.param(q, tables, id=q.__name__) for q in queries])
+
+
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """Start the selected cases several at a time, since a query on small tables leaves most cores idle."""
+
+    def run(query, session, data_dir):
+        return query(session, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (query, tables): pool.submit(run, query, spark.newSession(), request.getfixturevalue(tables))
+        for query, tables in ((case["query"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running, query, tables):
+    return running[query, tables].result()
 
 
-@pytest.mark.parametrize("query", SQL, ids=_name)
-def test_matches_sql_on_the_sample(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL[query], sample_dir)
+@_cases(SQL, "sample_dir")
+def test_matches_sql_on_the_sample(result, query, sample_dir):
+    assert_matches_sql(result, SQL[query], sample_dir)
 
 
-@pytest.mark.parametrize("query", SQL, ids=_name)
-def test_matches_sql_on_awkward_tables(spark, awkward_dir, query):
-    assert assert_matches_sql(query(spark, awkward_dir), SQL[query], awkward_dir) > 0
+@_cases(SQL, "awkward_dir")
+def test_matches_sql_on_awkward_tables(result, query, awkward_dir):
+    assert_matches_sql(result, SQL[query], awkward_dir)
+    assert result.num_rows > 0
 
 
-@pytest.mark.parametrize("query", named_queries().values(), ids=_name)
-def test_handles_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
+@_cases(named_queries().values(), "empty_dir")
+def test_handles_empty_tables(result, query, empty_dir):
     if query in SQL:
         assert_matches_sql(result, SQL[query], empty_dir)
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0

@@ -57,7 +57,7 @@ def test_a_report_is_only_replaced_on_request_and_its_neighbours_stay(spark, tmp
     out = write_csv(tmp_path, "m_2018_1.csv", [flight()])
     write_text(spark.range(20).selectExpr("'old' AS line"), "line", out, "report")
     new = spark.range(1).selectExpr("'new' AS line")
-    with pytest.raises(Exception, match="already exists"):
+    with pytest.raises(FileExistsError, match="earlier output"):
         write_text(new, "line", out, "report")
     write_text(new, "line", out, "report", replace=True)
     assert part_lines(tmp_path / "report") == ["new"]
