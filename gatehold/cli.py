@@ -23,7 +23,7 @@ from gatehold.plans.upkeep.corrections import CorrectedFlights
 from gatehold.plans.upkeep.records import as_records, dedupe_records, republish_months
 from gatehold.session import build_session
 from gatehold.sources.archives import read_archives, stream_archives
-from gatehold.sources.flight_csv import read_flights, read_lines, read_numbered_lines, stream_lines
+from gatehold.sources.flight_csv import lines_naming, read_lines, read_numbered_lines, stream_lines, typed_flights
 from gatehold.sources.lookups import read_airports, read_days
 from gatehold.sources.sinks import write_table
 from gatehold.sources.tables import read_table
@@ -166,8 +166,8 @@ def forecast_day(spark: SparkSession, csv: str, day: str, out: str, origin: int,
 )
 def forecast_days(spark: SparkSession, csv: str, out: str, days: str, origin: int, year: int, resume: bool) -> None:
     """Save one airport's forecasts for a file of days to out/forecasts, in place of the last launch's."""
-    flights = from_airport(read_flights(spark, csv, FORECAST_COLUMNS), origin)
-    forecast_jobs.run_day_list_job(flights, read_days(spark, days), out, year, resume)
+    flights = typed_flights(lines_naming(read_lines(spark, csv), origin), FORECAST_COLUMNS)
+    forecast_jobs.run_day_list_job(from_airport(flights, origin), read_days(spark, days), out, year, resume)
 
 
 @_command(

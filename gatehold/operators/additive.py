@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.measures import named, summed
+from gatehold.operators.joins import as_lookup
 from gatehold.operators.lineage import checkpoint_measured
 
 OVERALL = "overall"
@@ -107,7 +108,7 @@ def fit_additive(
 def apply_additive(rows: DataFrame, model: DataFrame, factors: Sequence[str], targets: Sequence[str]) -> DataFrame:
     """Add ``expected_<target>`` columns. A level that the model has not seen has no effect."""
     means = model.where(F.col("factor") == OVERALL).first()
-    scored = rows
+    model, scored = as_lookup(model), rows
     for factor in factors:
         effects = model.where(F.col("factor") == factor).select(F.struct("level", *targets).alias(f"_{factor}"))
         scored = scored.join(effects, F.expr(f"{_level(factor)} = _{factor}.level"), "left")

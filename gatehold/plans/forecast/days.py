@@ -61,7 +61,7 @@ def union_variants(**forecasts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, (rows.withColumn("variant", F.lit(v)) for v, rows in forecasts.items()))
 
 
-def side_by_side(forecasts: DataFrame) -> DataFrame:
+def forecast_report(forecasts: DataFrame) -> DataFrame:
     """One row per airport and day, with ``predicted_all`` and ``predicted_delayed``."""
     columns = {f"predicted_{v}": f"max(CASE WHEN variant = '{v}' THEN predicted_delay END)" for v in VARIANTS}
     return forecasts.groupBy(*MODEL_KEY).agg(*named(**columns))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from gatehold.operators.lineage import checkpoint
 from gatehold.plans.defaults import FORECAST_TIME, FORECAST_YEAR
-from gatehold.plans.forecast.days import forecast_days, forecast_delay, side_by_side, union_variants
-from gatehold.plans.forecast.trend import FORECAST_COLUMNS, MODEL_KEY, fit_trend, predict, training_points
-from gatehold.sources.files import entries, glob_escape
+from gatehold.plans.forecast.days import forecast_days, forecast_delay, forecast_report, union_variants
+from gatehold.plans.forecast.trend import FORECAST_COLUMNS, fit_trend, predict, training_points
+from gatehold.sources.batches import AppendTable
+from gatehold.sources.files import glob_escape
 from gatehold.sources.flight_csv import lines_naming, typed_flights
-from gatehold.sources.sinks import append_table, write_folders, write_single_file, write_table, write_text
+from gatehold.sources.sinks import write_folders, write_single_file, write_table, write_text
 
 # The folder, under its day's, in which a one-day run leaves each variant.
 _DAY_RUN_FOLDERS = {"all": "withZerosStats", "delayed": "withoutZerosStats"}
@@ -64,15 +65,15 @@ def run_day_list_job(
 ) -> None:
     """Save both forecasts for every listed day. Days without points are passed over.
 
-    A fresh launch replaces earlier output. With ``resume``, what a stopped launch saved is kept and only the
-    missing forecasts are added.
+    A launch notes its days, commits its forecasts as one table, and only then lays them out by day in place of
+    earlier output. ``resume`` takes up the last launch at the step where it stopped.
     """
-    forecasts, path = forecast_days(flights, days, year), f"{out}/{_FORECASTS}"
-    if resume and entries(flights.sparkSession, path):
-        saved = read_forecasts(flights.sparkSession, out)
-        append_table(forecasts.join(saved, [*MODEL_KEY, "variant"], "left_anti"), path, _FORECAST_FOLDERS)
-    else:
-        write_forecasts(forecasts, out, replace=True)
+    started = AppendTable(flights.sparkSession, f"{out}/launches/days", "month_day string")
+    computed = AppendTable(flights.sparkSession, f"{out}/launches/computed", _FORECAST_SCHEMA)
+    launch = max(started.batches(), default=0) if resume else started.next_batch()
+    started.append(days.select("month_day").distinct(), launch)
+    computed.append(forecast_days(flights, days, year), launch)
+    write_forecasts(computed.read_batch(launch), out, replace=True)
 
 
 def run_report_job(saved: DataFrame, out: str) -> DataFrame:
@@ -80,7 +81,7 @@ def run_report_job(saved: DataFrame, out: str) -> DataFrame:
 
     It takes the place of the last report, and has at most 366 lines per airport however many flights there are.
     """
-    report = checkpoint(side_by_side(saved))
+    report = checkpoint(forecast_report(saved))
     line = F.to_csv(F.struct("month_day", "origin_id", "predicted_all", "predicted_delayed"))
     write_single_file(report, line, out, "report", ["month_day", "origin_id"], replace=True)
     return report

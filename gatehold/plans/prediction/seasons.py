@@ -45,8 +45,10 @@ def season_clusters(flights: DataFrame, k: int = 5) -> DataFrame:
     A cluster is named after its lowest airport id, and its centre is the plain mean of its members.
     """
     patterns = checkpoint(monthly_shares(flights)).withColumn("features", array_to_vector("monthly_shares"))
-    k = min(k, patterns.select("monthly_shares").distinct().count())
-    members = _fit(patterns, k).transform(patterns) if k > 1 else patterns.selectExpr("*", "0 AS prediction")
+    if patterns.select("monthly_shares").distinct().count() > k:
+        members = _fit(patterns, k).transform(patterns)
+    else:
+        members = patterns.selectExpr("*", "monthly_shares AS prediction")
     centre = ", ".join(f"avg(monthly_shares[{month - 1}])" for month in _MONTHS)
     clusters = members.groupBy("prediction").agg(*named(cluster_id="min(origin_id)", centre=f"array({centre})"))
     squares = "zip_with(monthly_shares, centre, (a, b) -> (a - b) * (a - b))"

@@ -83,11 +83,6 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(glob_escape(path))
 
 
-def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows to a Parquet table."""
-    _write_parquet(by_folder(rows, partition_by), path, partition_by, "append")
-
-
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Put the rows in place of the partitions they fall into, leaving all other files as they are."""
     _write_parquet(by_folder(rows, partition_by), path, partition_by, "overwrite", partitionOverwriteMode="dynamic")

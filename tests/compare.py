@@ -1,9 +1,11 @@
-"""Comparing query results with DuckDB's, whatever the row order and up to floating-point error."""
+"""Comparing query results with independent ones, whatever the row order and up to floating-point error."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -66,3 +68,10 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     """Require two results to be equal."""
     assert_same_tables(actual.toArrow(), expected.toArrow())
+
+
+def ridge_effects(rows: pd.DataFrame, factors: list[str], target: str, penalty: float) -> dict[str, float]:
+    """The exact effects of a ridge regression, from the full design matrix."""
+    design = pd.get_dummies(rows[factors].astype(str), prefix_sep="=", dtype=float)
+    x, y = design.to_numpy(), (rows[target] - rows[target].mean()).to_numpy()
+    return dict(zip(design.columns, np.linalg.solve(x.T @ x + penalty * np.eye(x.shape[1]), x.T @ y)))

@@ -12,8 +12,9 @@ from gatehold.plans.upkeep.corrections import CorrectedFlights
 from gatehold.streaming.departures import DelayBursts
 from gatehold.streaming.loads import DailyTotals
 from gatehold.streaming.sql import STREAM_DELAY_BURSTS
-from tests import made_up, test_forecast, test_profile
+from tests import made_up
 from tests.compare import assert_matches_sql
+from tests.examples import FORECAST_EXAMPLE, PROFILE_EXAMPLE
 from tests.made_up import HUB, correction, csv_text, flight, part_lines, write_csv, zip_bytes
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -37,7 +38,7 @@ def test_usage_is_printed_for_missing_or_wrong_arguments(capsys, arguments):
 
 def test_profile_is_sorted_as_text_and_replaces_the_previous_report(tmp_path):
     run("profile", write_csv(tmp_path / "old", "m_2018_1.csv", [flight(origin_id=1)]), tmp_path / "out")
-    run("profile", write_csv(tmp_path / "in", "m_2018_3.csv", test_profile.EXAMPLE), tmp_path / "out")
+    run("profile", write_csv(tmp_path / "in", "m_2018_3.csv", PROFILE_EXAMPLE), tmp_path / "out")
     assert part_lines(tmp_path / "out" / "profile") == [
         "((11292,02-29),List(5.00, 1.00, 1.00, 5.00, 5.00, 1.00, 100.00))",
         "((11292,03-10),List(90.00, 5.00, 3.00, 23.33, 25.00, 3.00, 60.00))",
@@ -77,7 +78,7 @@ def test_destination_boxplot(tmp_path):
 
 
 def test_forecast_day_runs_and_their_report(tmp_path):
-    write_csv(tmp_path / "in", "m.csv", [*test_forecast.EXAMPLE, flight("2016-02-29", 0)])
+    write_csv(tmp_path / "in", "m.csv", [*FORECAST_EXAMPLE, flight("2016-02-29", 0)])
     for day in ("03-10", "02-29"):
         run("forecast-day", tmp_path / "in", day, tmp_path / "out")
     march = [single_part(tmp_path / "out" / "03-10" / name) for name in ("withZerosStats", "withoutZerosStats")]
@@ -89,7 +90,7 @@ def test_forecast_day_runs_and_their_report(tmp_path):
 
 
 def test_a_fresh_launch_replaces_forecasts_and_report(tmp_path):
-    rows = [*test_forecast.EXAMPLE, flight("2016-02-29", 0), flight("2016-07-04", 0), flight(delay=9, origin_id=5)]
+    rows = [*FORECAST_EXAMPLE, flight("2016-02-29", 0), flight("2016-07-04", 0), flight(delay=9, origin_id=5)]
     write_csv(tmp_path / "in", "m.csv", rows)
     for days in ("07-04", "03-10 12-25\n02-29 3-10 03-10"):
         (tmp_path / "days").write_text(days)

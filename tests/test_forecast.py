@@ -9,20 +9,13 @@ from gatehold.plans.forecast import jobs, trend
 from gatehold.plans.forecast.days import forecast_days, forecast_delay
 from tests import made_up
 from tests.compare import assert_same_rows
+from tests.examples import FORECAST_EXAMPLE
 from tests.made_up import HUB, flight, part_lines
-
-EXAMPLE = [
-    flight("2016-03-10", 10, dep_time=600),
-    flight("2017-03-10", 0, dep_time=1200),
-    flight("2017-03-10", 30, dep_time=1800),
-    flight("2018-03-10", 20, dep_time=2400),
-    flight("2019-03-10", 500),
-    flight("2018-03-10", 500, dep_time=None),
-]
+from tests.stops import stop_at
 
 
 def test_the_descent_stops_early_and_least_squares_does_not(spark):
-    points = trend.training_points(made_up.flights(spark, EXAMPLE))
+    points = trend.training_points(made_up.flights(spark, FORECAST_EXAMPLE))
     fitted = trend.predict(trend.fit_trend(points)).select("variant", "n_steps", "weight", "predicted_delay")
     assert sorted(map(tuple, fitted.collect())) == [
         pytest.approx(("all", 42, 0.847310387561, 16.454767726)),
@@ -55,24 +48,26 @@ def test_a_variant_without_points_gives_no_row(spark):
 
 
 def test_saved_models_predict_any_year_and_time(spark, tmp_path):
-    jobs.save_models(made_up.flights(spark, EXAMPLE), f"{tmp_path}/models")
+    jobs.save_models(made_up.flights(spark, FORECAST_EXAMPLE), f"{tmp_path}/models")
     row = jobs.predict_from_saved(spark, f"{tmp_path}/models", 2021, 600).where("variant = 'all'").first()
     assert row.predicted_delay == pytest.approx(0.847310387561 * 21.21)
 
 
 def test_training_points_are_exported_as_text(spark, tmp_path):
-    jobs.export_training_points(made_up.flights(spark, EXAMPLE), str(tmp_path))
+    jobs.export_training_points(made_up.flights(spark, FORECAST_EXAMPLE), str(tmp_path))
     assert part_lines(tmp_path / "points") == ["(10.0,[16.21])", "(0.0,[17.42])", "(30.0,[17.63])", "(20.0,[18.84])"]
 
 
-def test_a_resumed_launch_adds_only_what_is_missing(spark, tmp_path):
-    flights = made_up.flights(spark, [*EXAMPLE, flight("2018-11-20", 5), flight("2016-02-29", 0)])
-    days = spark.createDataFrame([("03-10",), ("11-20",), ("02-29",), ("07-04",)], "month_day string")
-    whole, out = forecast_days(flights, days), tmp_path / "out"
-    jobs.write_forecasts(whole.where("month_day = '11-20' AND variant = 'all'"), str(out))
-    saved_first = set(out.rglob("part-*"))
+@pytest.mark.parametrize("computed", [False, True])
+def test_a_resumed_launch_completes_its_output_and_doubles_nothing(spark, tmp_path, computed):
+    flights = made_up.flights(spark, [*FORECAST_EXAMPLE, flight("2018-11-20", 5), flight("2016-02-29", 0)])
+    days = spark.createDataFrame([("03-10",), ("02-29",), ("07-04",)], "month_day string")
+    jobs.run_day_list_job(flights, spark.createDataFrame([("11-20",)], days.schema), str(tmp_path))
+    with stop_at("computed", computed):
+        jobs.run_day_list_job(flights, days, str(tmp_path))
+    # What a task of a killed write leaves behind.
+    whole = forecast_days(flights, days)
+    whole.write.parquet(f"{tmp_path}/forecasts/_temporary/0/task_1_m_0", partitionBy=["month_day", "variant"])
 
-    for _ in range(2):
-        jobs.run_day_list_job(flights, days, str(out), resume=True)
-    assert_same_rows(jobs.read_forecasts(spark, str(out)).select(*whole.columns), whole)
-    assert saved_first < set(out.rglob("part-*"))
+    jobs.run_day_list_job(flights.limit(0) if computed else flights, days, str(tmp_path), resume=True)
+    assert_same_rows(jobs.read_forecasts(spark, str(tmp_path)).select(*whole.columns), whole)

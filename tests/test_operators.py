@@ -23,15 +23,10 @@ from gatehold.operators.sequences import (
 )
 from gatehold.session import session_settings
 from tests import made_up
+from tests.compare import ridge_effects
+from tests.execution import KEEP_PARTITIONS, final_plan
 from tests.made_up import flight
 
-KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
-
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
 
 def test_year_filters_split_at_new_year(spark):
     flights = made_up.flights(spark, map(flight, ["2018-12-31", "2019-01-01", "2019-12-31", "2020-01-01"]))
@@ -91,13 +86,6 @@ def test_labels_spread_along_a_path_longer_than_any_one_checkpoint(spark):
     assert reached == [(0, n, n) for n in range(15)] + [(1, 12, 100), (1, 13, 101), (1, 14, 102)]
 
 
-def ridge_effects(rows: pd.DataFrame, factors: list[str], target: str, penalty: float) -> dict[str, float]:
-    """The exact minimiser, from the full design matrix."""
-    design = pd.get_dummies(rows[factors].astype(str), prefix_sep="=", dtype=float)
-    x, y = design.to_numpy(), (rows[target] - rows[target].mean()).to_numpy()
-    return dict(zip(design.columns, np.linalg.solve(x.T @ x + penalty * np.eye(x.shape[1]), x.T @ y)))
-
-
 @pytest.mark.parametrize("max_local_pairs", [0, 1000])
 def test_additive_fit_is_the_exact_minimiser_wherever_the_products_are_taken(spark, max_local_pairs):
     rng = np.random.default_rng(2)

@@ -11,9 +11,8 @@ from gatehold.plans.sql_parts import DEP_HOUR, KNOWN_DEPARTURE, RECORDS, clock
 from gatehold.schema import CAUSES
 from gatehold.sources.tables import read_table
 from tests import made_up
-from tests.compare import assert_same_rows, connect
+from tests.compare import assert_same_rows, connect, ridge_effects
 from tests.made_up import flight
-from tests.test_operators import ridge_effects
 
 
 @pytest.fixture(scope="module")

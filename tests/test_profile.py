@@ -6,24 +6,13 @@ from gatehold.plans.profile.calendar_day import calendar_day_profile
 from gatehold.plans.profile.incremental import IncrementalProfile
 from tests import made_up
 from tests.compare import assert_same_rows
-from tests.made_up import HUB, flight
+from tests.examples import PROFILE_EXAMPLE
+from tests.made_up import HUB
 from tests.stops import stop_at
 
-EXAMPLE = [
-    flight("2016-02-29", 5),
-    flight("2016-03-10", 0),
-    flight("2016-03-10", 10),
-    flight("2016-03-10", 20),
-    flight("2017-03-10", 60),
-    flight("2017-03-10", 90, arr_delay_minutes=None),
-    flight("2018-03-10", 0),
-    flight("2018-03-10", None),
-    flight("2018-03-10", -3, origin_id=9999),
-]
-
 
 def test_averages_are_means_of_daily_means_over_flights_that_arrived(spark):
-    assert sorted(calendar_day_profile(made_up.flights(spark, EXAMPLE)).collect()) == [
+    assert sorted(calendar_day_profile(made_up.flights(spark, PROFILE_EXAMPLE)).collect()) == [
         (9999, "03-10", 0, 1, 0, 0, 0, 1, 0),
         (HUB, "02-29", 5, 1, 1, 5, 5, 1, 100),
         (HUB, "03-10", 90, 5, 3, pytest.approx(70 / 3), 25, 3, 60),
@@ -32,7 +21,7 @@ def test_averages_are_means_of_daily_means_over_flights_that_arrived(spark):
 
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_date_split_over_loads_is_one_date_and_a_replay_counts_once(spark, tmp_path, committed):
-    first, second = made_up.flights(spark, EXAMPLE[:3]), made_up.flights(spark, EXAMPLE[3:])
+    first, second = made_up.flights(spark, PROFILE_EXAMPLE[:3]), made_up.flights(spark, PROFILE_EXAMPLE[3:])
     state = IncrementalProfile(spark, f"{tmp_path}/state")
     state.add_load(first, 1)
     with stop_at("state", committed):

@@ -18,7 +18,7 @@ from gatehold.plans.upkeep import queries as upkeep
 from gatehold.session import session_settings
 from gatehold.sources.tables import read_table
 from tests.compare import assert_matches_sql
-from tests.test_operators import KEEP_PARTITIONS, final_plan
+from tests.execution import KEEP_PARTITIONS, final_plan
 from tests.test_queries import SQL
 
 NOTHING_IS_SMALL = {
