@@ -1,5 +1,7 @@
 """Strict readers for CSV text. Spark's casts alone would also accept ``1e3``, `` 12`` or ``2018-3``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ _COMPACT_DATE = r"^(?!0000)[0-9]{8}\z"
 
 # A quote that opens a field, up to its closing quote or, on a line cut short, the end of the line.
 _QUOTED_TEXT = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"?'
+_FIELD = f"(?:{_QUOTED_TEXT})?+[^,]*+"
+_PARSER_FIELD_LIMIT = 20_480
 
 
 def value_sql(text: str, kind: Kind) -> str:
@@ -35,3 +39,11 @@ def field_count(line: str) -> Column:
     """The number of fields in a CSV line; commas inside quotes separate nothing."""
     unquoted = F.regexp_replace(line, _QUOTED_TEXT, "")
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+
+
+def split_fields(line: str, names: Sequence[str]) -> Column:
+    """A struct with the unquoted text of a CSV line's first fields; empty and missing ones are null."""
+    # One line with more fields than Spark's parser allows would fail the job, so it loses its surplus first.
+    wanted = F.regexp_extract(line, f"^(?:{_FIELD},?+){{0,{len(names)}}}", 0)
+    parsable = F.when(F.octet_length(line) < _PARSER_FIELD_LIMIT, F.col(line)).otherwise(wanted)
+    return F.from_csv(parsable, ", ".join(f"{name} string" for name in names), {"escape": '"'})

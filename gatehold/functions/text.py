@@ -10,7 +10,7 @@ def two_decimals(number: str) -> Column:
     The small nudge keeps a mean that is a half on paper from printing differently depending on the order
     in which Spark added its terms.
     """
-    return F.expr(f"format_string('%.2f', double({number}) + 1e-9)")
+    return F.expr(f"string(cast(double({number}) + 1e-9 AS decimal(38, 2)))")
 
 
 def outlier_text(values: str) -> Column:

@@ -63,18 +63,16 @@ def _best_hour_calendars(flights: DataFrame) -> DataFrame:
         .where("(any_origin OR origin_id IS NOT NULL) AND (any_carrier OR carrier IS NOT NULL)")
     )
     day = F.struct(*_BEST_FIRST, "n_flights", day_number("month_day").alias("number"))
-    in_calendar_order = "sort_array(transform(days, (day, i) -> struct(day.number, i AS place)))"
-    # Each day is preceded by a null for every flightless day since the one before; the last pair pads the year.
-    places = f"""slice(flatten(zip_with(listed, array_prepend(listed.number, 0), (day, before) -> array_append(
-        array_repeat(int(NULL), coalesce(day.number - before - 1, {DAYS_IN_LEAP_YEAR})), day.place
-    ))), 1, {DAYS_IN_LEAP_YEAR})"""
+    flightless = f"array_except(sequence(1, {DAYS_IN_LEAP_YEAR}), days.number)"
+    places = f"""sort_array(concat(
+        transform(days, (day, place) -> struct(day.number AS number, place AS place)),
+        transform({flightless}, number -> struct(number AS number, int(NULL) AS place))
+    )).place"""
     return (
         first_per_group(slots, [*scopes[0], "month_day"], _BEST_FIRST)
         .groupBy(*named(scope="struct(origin_id, carrier)"))
         .agg(F.sort_array(F.collect_list(day)).alias("days"))
-        .withColumn("listed", F.expr(in_calendar_order))
         .withColumn("places", F.expr(f"flatten(array_repeat({places}, 2))"))
-        .drop("listed")
     )
 
 

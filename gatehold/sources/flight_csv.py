@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehold.functions.measures import named
-from gatehold.functions.parsing import value_sql
+from gatehold.functions.parsing import split_fields, value_sql
 from gatehold.operators.joins import as_lookup
 from gatehold.operators.lineage import stage
 from gatehold.schema import FIELD_KINDS, FIELD_NAMES
@@ -76,10 +76,8 @@ def lines_naming(lines: DataFrame, *airport_ids: int) -> DataFrame:
 def with_field_texts(lines: DataFrame, columns: Sequence[str] = FIELD_NAMES) -> DataFrame:
     """Add the struct ``raw`` with the unquoted text of every field up to the last of ``columns``."""
     width = max(map(FIELD_NAMES.index, columns)) + 1
-    schema = ", ".join(f"{name} string" for name in FIELD_NAMES[:width])
-    fields = F.from_csv("line_text", schema, {"escape": '"'})
     # A filter pushed through a projection would parse the line again per field. A generator stops that.
-    return lines.withColumn("raw", F.explode(F.array(fields)))
+    return lines.withColumn("raw", F.explode(F.array(split_fields("line_text", FIELD_NAMES[:width]))))
 
 
 def typed_fields_sql(columns: Sequence[str]) -> list[str]:
@@ -92,7 +90,11 @@ def typed_flights(lines: DataFrame, columns: Sequence[str] = FIELD_NAMES, keep:
 
     Empty, missing and unreadable fields are null, so a header has no date and drops out of every analysis.
     """
-    return with_field_texts(lines, columns).selectExpr(*keep, *typed_fields_sql(columns))
+    values = typed_fields_sql(columns)
+    if len(columns) < len(FIELD_NAMES):
+        # Chosen columns will all be used, so a generator spares filters from converting them a second time.
+        values = [f"inline(array(struct({', '.join(values)})))"]
+    return with_field_texts(lines, columns).selectExpr(*keep, *values)
 
 
 def typed_by_month(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -78,6 +78,13 @@ def test_field_count_agrees_with_the_standard_library(spark, lines):
     assert evaluate(spark, parsing.field_count("v"), "string", lines) == [len(next(csv.reader([x]))) for x in lines]
 
 
+def test_lines_of_any_length_are_split(spark):
+    many = "x," * 30_000
+    lines = ['a,"b,""c"""' + "," * 30_000, f'"{many}",b,c', "," * 20_479, "," * 20_480, 'a,"cut, he']
+    expected = [("a", 'b,"c"'), (many, "b"), (None, None), (None, None), ("a", "cut, he")]
+    assert evaluate(spark, parsing.split_fields("v", ["first", "second"]), "string", lines) == expected
+
+
 def test_number_formats(spark):
     assert_maps(spark, text.two_decimals("v"), "double", {1.005: "1.01", 0.125: "0.13", 1234567.0: "1234567.00"})
     assert evaluate(spark, text.outlier_text("v"), "array<double>", [[30.0, 120.0], []]) == ["30.0 120.0", ""]
