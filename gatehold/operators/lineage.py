@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 
 from gatehold.functions.measures import named
 from gatehold.session import scratch_path, shared_folder
+from gatehold.sources.sinks import store
 
 # Beyond this, more tasks on a table of airports or routes would only make more tiny files.
 _MAX_SPREAD = 512
@@ -26,9 +27,7 @@ def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 def stage(rows: DataFrame) -> DataFrame:
     """Cut lineage with a Parquet table, so that later steps prune columns and are planned on true sizes."""
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return store(rows, scratch_path(rows.sparkSession, "stage"))
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from gatehold.operators.filters import in_year
 from gatehold.plans.defaults import REPORT_YEAR
 from gatehold.plans.upkeep import airports, corrections, records
 from gatehold.session import scratch_path
+from gatehold.sources.files import glob_escape
 from gatehold.sources.sinks import store
 from gatehold.sources.tables import SCHEMAS, read_table
 
@@ -35,7 +36,7 @@ def republish_months(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
     flights, table = read_table(spark, data_dir, "flights"), scratch_path(spark, "months")
     records.publish_months(flights.where(~records.is_late_load()), table)
     records.republish_months(in_year(flights, year), table)
-    return records.month_inventory(spark.read.schema(SCHEMAS["flights"]).parquet(table))
+    return records.month_inventory(spark.read.schema(SCHEMAS["flights"]).parquet(glob_escape(table)))
 
 
 def flight_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:

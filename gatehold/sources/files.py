@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def glob_escape(path: str) -> str:
     """Quote the characters of a path that Spark's readers would take for wildcards."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 def _open(spark: SparkSession, path: str):

@@ -1,8 +1,8 @@
 """Writers for text reports and Parquet tables.
 
-Tables are only written to new paths. Reports go into a subfolder that the job names, under the folder that it
-is given. Only that subfolder can be replaced, and only while it holds nothing but output of the same kind, so a
-mistyped path cannot cost anyone their data.
+The folder that a caller names is never replaced. Tables are written to new paths, or partition by partition.
+Reports go into a subfolder that the job names, which is only replaced while it holds nothing but output of the
+same kind.
 """
 
 import re

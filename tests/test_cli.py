@@ -1,4 +1,4 @@
-"""The jobs from files to files, through the command line."""
+"""The jobs from files to files, through the command line. All input, sound or damaged, is made up."""
 
 import os
 from pathlib import Path

@@ -1,4 +1,4 @@
-"""Column expressions at their edges."""
+"""Column expressions at their edges. The damaged values and lines are made up for the tests."""
 
 import csv
 import datetime as dt

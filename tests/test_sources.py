@@ -103,6 +103,7 @@ def test_an_append_table_takes_each_id_once(spark, tmp_path):
     for _ in range(2):
         assert table.append_unseen(_rows(spark, (1, "a"), (2, "c")), "id", 1).rows.collect() == [(2, "c")]
     assert sorted(table.read().collect()) == [(1, "a"), (2, "c"), (11, "b")]
+    assert table.read(partitions=["tens=1*"]).collect() == [(11, "b")]
 
 
 def test_scratch_paths_are_fresh_and_lie_in_the_configured_folder(spark):
