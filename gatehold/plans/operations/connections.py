@@ -48,7 +48,9 @@ def _events(flights: DataFrame, min_layover: int) -> DataFrame:
 
 def _with_partners(events: DataFrame, span: int) -> DataFrame:
     """Add an arrival's number of onward flights, and whether an event can be part of a miss at all."""
-    by_plan = Window.partitionBy(*_BANK).orderBy("planned")
+    # Sorts decide fastest on their first column, and a hash tells far more banks apart than the date does.
+    events = events.withColumn("bank_hash", F.xxhash64(*_BANK))
+    by_plan = Window.partitionBy("bank_hash", *_BANK).orderBy("planned")
     onward = by_plan.rangeBetween(0, span - 1)
     return events.withColumns(
         {
@@ -78,7 +80,7 @@ def _tiles(span: int) -> Column:
 def missed_connections(flights: DataFrame, min_layover: int = MIN_LAYOVER, max_layover: int = MAX_LAYOVER) -> DataFrame:
     """Per airport and airline: possible same-day connections, and those left under the minimum layover."""
     span = max_layover - min_layover + 1
-    tile = [*_BANK, "start", "width"]
+    tile = ["bank_hash", *_BANK, "start", "width"]
     # At equal minutes an arrival sorts first, so a departure at that very minute is still caught.
     by_actual = Window.partitionBy(*tile).orderBy("actual", "departs").rowsBetween(Window.unboundedPreceding, 0)
     sign = "if(far_end IS NULL, 1, -1)"
