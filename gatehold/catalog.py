@@ -1,4 +1,4 @@
-"""The named queries: the public functions of every ``queries`` module in the package."""
+"""The named flight queries: the public functions of the ``queries`` modules in ``plans`` and ``streaming``."""
 
 import importlib
 import inspect
@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import gatehold
+from gatehold import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
     """Every query by name. Each takes a session and a data folder."""
-    modules = (m.name for m in pkgutil.walk_packages(gatehold.__path__, "gatehold."))
+    modules = (m.name for p in (plans, streaming) for m in pkgutil.walk_packages(p.__path__, f"{p.__name__}."))
     return {
         name: function
         for module in map(importlib.import_module, (name for name in modules if name.endswith(".queries")))
