@@ -45,9 +45,7 @@ class SumOfSquaresPacker:
         change = np.where(leaving > 0, np.iinfo(np.int64).max, leaving + entering)
         return highest - int(change[::-1].argmin())
 
-    def place(self, length: int) -> tuple[int, int]:
-        """Place a piece of 1 to ``capacity`` tokens, and return its window and its offset there."""
-        level = self._best_level(length) if length < self._capacity else 0
+    def _add(self, level: int, length: int) -> tuple[int, int]:
         if level:
             window = self._windows[level].pop()
             self._counts[level] -= 1
@@ -60,9 +58,15 @@ class SumOfSquaresPacker:
         self.spare += self._room[level + length] - self._room[level]
         return window, level
 
-    def widest_gap(self) -> int:
-        """The widest gap that counts as spare, or else the room in a new window."""
-        return self._room[int(np.flatnonzero(self._counts)[0])] if self.spare else self._capacity
+    def place(self, length: int) -> tuple[int, int]:
+        """Place a piece of 1 to ``capacity`` tokens, and return its window and its offset there."""
+        return self._add(self._best_level(length) if length < self._capacity else 0, length)
+
+    def top_up(self, length: int) -> tuple[int, tuple[int, int]]:
+        """Place as much of a piece as the widest spare gap, or else a new window, takes. Says how much and where."""
+        level = int(np.flatnonzero(self._counts)[0]) if self.spare else 0
+        length = min(length, self._capacity - level)
+        return length, self._add(level, length)
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,10 +108,10 @@ def _top_up(last: pa.RecordBatch, packer: SumOfSquaresPacker) -> pa.RecordBatch:
     for piece in last.to_pylist():
         done = 0
         while done < piece["length"]:
-            length = min(piece["length"] - done, packer.widest_gap())
+            length, place = packer.top_up(piece["length"] - done)
             ids = piece["token_ids"][done * _ID.itemsize : (done + length) * _ID.itemsize]
             parts.append(piece | {"start": piece["start"] + done, "length": length, "token_ids": ids})
-            places.append(packer.place(length))
+            places.append(place)
             done += length
     return _with_places(pa.RecordBatch.from_pylist(parts, last.schema), places)
 
