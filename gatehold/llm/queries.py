@@ -1,29 +1,63 @@
 """Each corpus operator applied, with production settings, to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.llm.documents import text_bytes
+from gatehold.llm.jaccard import near_duplicate_groups
+from gatehold.llm.language import identify_languages, train_language_model
 from gatehold.llm.mixing import plan_mix
 from gatehold.llm.packing import pack_documents
+from gatehold.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from gatehold.llm.quality_rules import SIGNALS, apply_quality_rules
+from gatehold.llm.repeats import remove_repeats
+from gatehold.llm.search import quantise, top_inner_products
 from gatehold.llm.tables import read_table
 from gatehold.llm.token_counts import count_tokens
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 2048
+QUALITY_THRESHOLD = 0.5
 SOURCE_WEIGHTS = (3, 1, 2)
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+
+
+def _held_out() -> Column:
+    """Whether a document is in the third whose labels are kept for evaluation."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def _n_bytes() -> Column:
+    return F.length(text_bytes()).cast("long").alias("n_bytes")
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """The classifier fitted to those of the documents whose label in the folder is not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return train_quality_model(docs, labels.selectExpr("doc_id", "quality AS label"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it is over the token limit."""
-    return count_tokens(read_table(spark, data_dir, "documents"), COUNTING_TOKENIZER).select(
-        "doc_id",
-        F.length(text_bytes()).cast("long").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
-    )
+    counted = count_tokens(read_table(spark, data_dir, "documents"), COUNTING_TOKENIZER)
+    return counted.select("doc_id", _n_bytes(), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, with the text model learnt from all documents."""
+    model = train_language_model(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and predicted label, and whether its true label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    scored = score_quality(docs, quality_model(spark, docs, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +73,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the five quantised embeddings with the highest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantise(F.col("embedding"), VECTOR_SCALE).alias("vector"))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to repeats of 400 bytes or more, with a digest of what it keeps."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        _n_bytes(),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, named by its least id."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality signals, and whether enough of it is left without its source's boilerplate."""
     judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
