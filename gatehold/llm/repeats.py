@@ -26,11 +26,11 @@ from gatehold.llm.arrays import (
     run_starts,
     words_at_every_byte,
 )
-from gatehold.llm.documents import attach, document_key, text_bytes
+from gatehold.llm.documents import attach, document_key, text_bytes, unused_name
 from gatehold.llm.suffix_array import permuted_common_prefixes, suffix_array
 from gatehold.llm.tables import shard_count, stage, stage_measured
 
-_SEGMENTS = "key binary, start long, length long, anchor long, digest long"
+_SEGMENTS = "key binary, start long, length long, anchor long, digest long, periodic boolean"
 _SPANS = "key binary, start long, end long"
 _SEGMENT_ID = ["anchor", "digest"]
 
@@ -61,7 +61,11 @@ def _anchors(data: np.ndarray, window: int, anchor_length: int) -> np.ndarray:
 
 
 def _cut_segments(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """Where the segments of the texts lie, with their anchors and a hash of their bytes. None is two windows long."""
+    """Where the segments of the texts lie, with their anchors and a hash of their bytes. None is two windows long.
+
+    All windows of a segment hold the start of its last one. Two of them can only be equal, and the segment
+    ``periodic``, if that start occurs again further on.
+    """
     most_windows = window - anchor_length + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,15 +79,17 @@ def _cut_segments(texts: DataFrame, window: int, anchor_length: int) -> DataFram
                 run, number = expand(np.maximum(-((firsts - stops) // most_windows), 0))
                 starts = firsts[run] + number * most_windows
                 ends = np.minimum(starts + most_windows, stops[run]) + window - 1
-                view = memoryview(data)
-                digests = hash_each([view[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
+                joined = data.tobytes()
+                segments = [joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+                periodic = [one.find(one[-window:][:anchor_length], 1 - window) >= 0 for one in segments]
                 yield pa.record_batch(
                     {
                         "key": batch["key"][part].take(text[run]),
                         "start": starts - offsets[text[run]],
                         "length": ends - starts,
                         "anchor": anchors[starts].view(np.int64),
-                        "digest": digests.view(np.int64),
+                        "digest": hash_each(segments).view(np.int64),
+                        "periodic": np.array(periodic, bool),
                     }
                 )
 
@@ -121,7 +127,7 @@ def _sort_shards(segments: DataFrame, n_shards: int, window: int) -> DataFrame:
 def _repeated_spans(texts: DataFrame, window: int, anchor_length: int, shard_bytes: int) -> DataFrame:
     """Overlapping ``_SPANS`` that cover exactly the repeated windows of rows of ``key`` and ``bytes``."""
     segments = stage(_cut_segments(texts, window, anchor_length), "segments")
-    common = segments.groupBy("anchor").count().where("count > 1").select("anchor")
+    common = segments.groupBy("anchor").agg(*named(n="sum(if(periodic, 2, 1))")).where("n > 1").select("anchor")
     segments = stage(segments.join(stage(common, "anchors"), "anchor", "left_semi"), "shared-segments")
     example = named(copies="count(*)", length="max(length)", example="min(struct(key, start))")
     distinct = stage(segments.groupBy(*_SEGMENT_ID).agg(*example), "distinct-segments")
