@@ -1,4 +1,4 @@
-"""Identifying the language of web pages by Bayesian fusion of their text, their markup and their address.
+"""Identifying the language of pages and documents by Bayesian fusion of their text, markup and address.
 
 The posterior is the text's likelihood, times that of the declared language, times a prior for the host. The
 last two are learnt from the pages themselves, by summing what each page's text alone says. The prior is
@@ -6,7 +6,7 @@ smoothed from the whole crawl through the address suffix and the domain down to
 """
 
 import html
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,23 +86,33 @@ def _normalised(log_weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per page: its ``host``, ``declared_lang``, and its text's ``log_likelihoods`` and ``votes``, which sum to 1 or 0."""
+def with_page_content(pages: DataFrame) -> DataFrame:
+    """Add what ``identify_languages`` needs from ``url`` and ``html``: ``host``, ``declared_lang`` and ``text``.
+
+    The text is the whole page without tags, scripts, styles, comments, navigation, asides and footers.
+    """
+    return pages.withColumns(
+        {
+            "host": url_host(F.col("url")),
+            "declared_lang": F.nullif(F.lower(F.regexp_extract("html", _DECLARED, 1)), F.lit("")),
+            "text": F.regexp_replace("html", _NOT_CONTENT, " "),
+        }
+    )
+
+
+def _evidence(rows: DataFrame, model: LanguageModel, ids: Sequence[str]) -> DataFrame:
+    """Per row: its ``ids``, host and declaration, and its text's ``log_likelihoods`` and ``votes`` (summing to 1 or 0)."""
 
     @F.arrow_udf("log_likelihoods array<double>, votes array<double>")
     def read(texts: pa.Array) -> pa.Array:
         silent = np.zeros(len(model.languages))
         found = (model.log_likelihoods(text.as_py()) if model.languages else None for text in texts)
-        rows = [(silent, silent) if scores is None else (scores, _normalised(scores)) for scores in found]
-        return pa.array(rows, pa.struct([(name, pa.list_(pa.float64())) for name in ("log_likelihoods", "votes")]))
+        pairs = [(silent, silent) if scores is None else (scores, _normalised(scores)) for scores in found]
+        return pa.array(pairs, pa.struct([(name, pa.list_(pa.float64())) for name in ("log_likelihoods", "votes")]))
 
-    markup = F.coalesce("html", F.lit(""))
-    return pages.select(
-        "page_id",
-        url_host(F.col("url")).alias("host"),
-        F.nullif(F.lower(F.regexp_extract(markup, _DECLARED, 1)), F.lit("")).alias("declared_lang"),
-        read(F.regexp_replace(markup, _NOT_CONTENT, " ").cast("binary")).alias("text"),
-    ).select("page_id", "host", "declared_lang", "text.*")
+    host = F.coalesce("host", F.lit("")).alias("host")
+    evidence = rows.select(F.struct(*ids).alias("ids"), host, "declared_lang", read(text_bytes()).alias("text"))
+    return evidence.select("ids", "host", "declared_lang", "text.*")
 
 
 def _summed(votes: str, n_languages: int) -> Column:
@@ -141,13 +151,13 @@ def smoothed_prior(levels: list[np.ndarray], smoothing: float) -> np.ndarray:
     return prior
 
 
-def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float = 5.0) -> DataFrame:
-    """The language of each row of ``page_id``, ``url`` and ``html``. Pages are read once and never shuffled.
+def identify_languages(rows: DataFrame, model: LanguageModel, ids: Sequence[str], smoothing: float = 5.0) -> DataFrame:
+    """The language of each row of ``text``, ``declared_lang`` and ``host``. Texts are read once and never shuffled.
 
-    Returns ``page_id``, ``lang``, its posterior ``confidence``, ``text_lang`` (by the text alone), ``declared_lang``
-    and ``host``. The text is the whole page without scripts, styles, comments, navigation, asides and footers.
+    Returns the ``ids`` columns, ``lang``, its posterior ``confidence``, ``text_lang`` (by the whole text alone),
+    ``declared_lang`` and ``host``.
 
-    What a page lacks is no evidence: without text, ``text_lang`` is null and markup and address decide; without
+    What a row lacks is no evidence: without text, ``text_lang`` is null and markup and address decide; without
     any of them, the crawl's commonest language does. Ties go to the first language by name. Every row is
     judged and counted, also with a null id or repeated. Other columns are ignored. No rows give no rows,
     and a model without languages gives nulls.
@@ -155,10 +165,10 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
     n = len(model.languages)
-    evidence = stage(_evidence(pages, model), "language-evidence")
+    evidence = stage(_evidence(rows, model, ids), "language-evidence")
     if not n:
         unknown = ("string(NULL) AS lang", "double(NULL) AS confidence", "string(NULL) AS text_lang")
-        return evidence.selectExpr("page_id", *unknown, "declared_lang", "host")
+        return evidence.selectExpr("ids.*", *unknown, "declared_lang", "host")
 
     # Declarations are numbered as the languages are, followed by any other language and by none.
     known = F.nullif(F.array_position(F.lit(model.languages), F.col("declared_lang")), F.lit(0)) - 1
@@ -180,7 +190,7 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     levels = (F.coalesce(f"{level}_votes", "votes") for level in ("suffix", "domain", "host"))
     fused = evidence.join(_address_votes(evidence, n), "host", "left")
     return fused.withColumn("posterior", fuse("declared", F.concat("log_likelihoods", *levels, "votes"))).select(
-        "page_id",
+        "ids.*",
         likeliest("posterior").alias("lang"),
         F.array_max("posterior").alias("confidence"),
         F.when(F.array_max("votes") > 0, likeliest("votes")).alias("text_lang"),

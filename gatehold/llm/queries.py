@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatehold.llm.documents import text_bytes
 from gatehold.llm.jaccard import near_duplicate_groups
-from gatehold.llm.language import identify_languages, train_language_model
+from gatehold.llm.language import identify_languages, train_language_model, with_page_content
 from gatehold.llm.mixing import plan_mix
 from gatehold.llm.packing import pack_documents
 from gatehold.llm.quality_classifier import QualityModel, score_quality, train_quality_model
@@ -46,10 +46,15 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", _n_bytes(), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every page, with the text model learnt from all documents."""
-    model = train_language_model(read_table(spark, data_dir, "documents"))
-    return identify_languages(read_table(spark, data_dir, "pages"), model)
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page and every document. A document has no markup, and its source stands for its host.
+
+    The text model is learnt from the documents' own language labels, which play no other part.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    plain = docs.selectExpr("doc_id", "text", "source AS host")
+    both = plain.unionByName(with_page_content(read_table(spark, data_dir, "pages")), allowMissingColumns=True)
+    return identify_languages(both, train_language_model(docs), ["doc_id", "page_id"])
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

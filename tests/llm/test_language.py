@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatehold.llm import queries
-from gatehold.llm.language import identify_languages, smoothed_prior, train_language_model
+from gatehold.llm.language import identify_languages, smoothed_prior, train_language_model, with_page_content
 from gatehold.llm.tables import SCHEMAS, read_table
-from tests.llm.corpus import stored, with_clashing
+from tests.llm.corpus import bag, stored, with_clashing
 
 # Made-up sentences and addresses.
 _ENGLISH = "the weather through the whole of this week was worse than they thought"
@@ -25,7 +25,8 @@ def _page(text, declared=None):
 
 
 def _identify(spark, model, rows):
-    return identify_languages(with_clashing(spark.createDataFrame(rows, SCHEMAS["pages"])), model).collect()
+    pages = with_clashing(spark.createDataFrame(rows, SCHEMAS["pages"]))
+    return identify_languages(with_page_content(pages), model, ["page_id"]).collect()
 
 
 def test_each_level_of_the_prior_counts_only_votes_from_outside_the_next():
@@ -70,10 +71,17 @@ def test_empty_tables(spark, model):
     assert [row.lang for row in _identify(spark, untrained, [(1, None, _page(_GERMAN))])] == [None]
 
 
-def test_the_sample_is_identified_with_or_without_its_markup(spark, sample_dir):
-    truth = {i: re.search('lang="(..)', page)[1] for i, page in stored(sample_dir, "pages", "page_id", "html")}
-    bare = read_table(spark, sample_dir, "pages").withColumn("html", F.regexp_replace("html", ' lang="..."?', ""))
-    blind = identify_languages(bare, train_language_model(read_table(spark, sample_dir, "documents"))).collect()
-    assert {row.declared_lang for row in blind} == {None}
-    for rows in (blind, queries.page_languages(spark, sample_dir).collect()):
-        assert sum(row.lang == truth[row.page_id] for row in rows) > 0.98 * len(truth)
+def test_held_out_documents_are_identified_by_their_text(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    unseen = docs.where("doc_id % 3 = 0").selectExpr("lang AS truth", "text", "source AS host", "string(NULL) AS declared_lang")
+    found = identify_languages(unseen, train_language_model(docs.where("doc_id % 3 > 0")), ["truth"]).collect()
+    assert np.mean([row.lang == row.truth for row in found]) > 0.98
+
+
+def test_the_query_covers_all_pages_and_documents_and_their_texts_agree_with_the_markup(spark, sample_dir):
+    rows = queries.languages(spark, sample_dir).collect()
+    pages = {i: re.search('lang="(..)', page)[1] for i, page in stored(sample_dir, "pages", "page_id", "html")}
+    docs = [(doc_id, None) for (doc_id,) in stored(sample_dir, "documents", "doc_id")]
+    assert bag(row[:2] for row in rows) == bag(docs + [(None, page_id) for page_id in pages])
+    agreeing = [row.lang == row.text_lang == pages[row.page_id] for row in rows if row.page_id is not None]
+    assert np.mean(agreeing) > 0.98
