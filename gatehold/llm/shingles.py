@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gatehold.llm.arrays import binary_array, byte_slices, flat_bytes, hash_each, hash_ngrams, run_starts, sorted_distinct
 from gatehold.llm.documents import document_key, text_bytes
 from gatehold.llm.tables import shard_count, stage
+from gatehold.operators.joins import as_lookup
 
 _BATCH_BYTES = 8 << 20
 _FIELDS = {"tokens": np.uint32, "owners": np.int64, "weights": np.int64}
@@ -115,7 +116,7 @@ def shingle_documents(docs: DataFrame, width: int, percent: int, shard_bytes: in
     """
     texts = docs.select(document_key("text").alias("key"), F.col("doc_id").cast("long"), text_bytes().alias("text"))
     texts = texts.withColumn("owner", F.xxhash64("text"))
-    passed = stage(_screen(texts, width, percent, shard_bytes), "screened").withColumn("passed", F.lit(True))
+    passed = as_lookup(stage(_screen(texts, width, percent, shard_bytes), "screened")).withColumn("passed", F.lit(True))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
