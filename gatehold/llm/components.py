@@ -1,30 +1,30 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by hooking nodes to their least neighbours and moving edges up (Liu and Tarjan, 2019)."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gatehold.llm.tables import stage_measured
+from gatehold.functions.measures import named
+from gatehold.llm.tables import stage, stage_measured
 
 
-def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+def _ordered(links: DataFrame) -> DataFrame:
+    return links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between ``a`` and ``b``: each ``node`` but the least of its component, with that ``component``.
 
-    Rounds grow with the logarithm of the longest path. Neighbours are only ever reduced to their minimum and
-    joined, so a node with very many of them is spread over tasks like any hot join key.
+    Rounds go on until the edges form stars, and grow about with the logarithm of the longest path. Neighbours
+    are only reduced to their minimum and joined, so a node with very many is split like any hot join key.
     """
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = _ordered(links)
+    summary = named(parent="min(lower)", unsettled="min(lower) < max(lower) OR count(lower) BETWEEN 1 AND count(*) - 1")
     while True:
-        # Each edge moves on to the least neighbour of its low end.
-        edges = edges.join(_least_neighbours(edges, "low"), "low", "left")
-        edges = edges.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
-        # A node keeps only its least neighbour, and hands the others over to it.
-        edges = edges.join(_least_neighbours(edges, "high"), "high")
-        edges = edges.selectExpr("if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved")
-        edges = edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, last_round = stage_measured(edges, "stars", n_moved="count_if(moved)")
-        if not last_round["n_moved"]:
-            return edges.selectExpr("high AS node", "low AS component")
+        ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)")
+        nodes, left = stage_measured(ends.groupBy("node").agg(*summary), "parents", n="count_if(unsettled)")
+        parents = nodes.where("parent IS NOT NULL").select("node", "parent")
+        if not left["n"]:
+            return parents.toDF("node", "component")
+        hooked = edges.join(parents.toDF("high", "of_high"), "high").join(parents.toDF("low", "of_low"), "low", "left")
+        # The edge to a node's parent moves on to its grandparent. Any other moves to the parents of both ends.
+        moved = hooked.selectExpr("if(low = of_high, high, of_high) AS a", "coalesce(of_low, low) AS b")
+        edges = stage(_ordered(moved).distinct(), "edges")

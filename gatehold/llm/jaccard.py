@@ -26,14 +26,15 @@ MAX_MATCHES = 8
 # Verifying this many shingles of a candidate takes about as long as joining one entry of a list.
 _SHINGLES_PER_ENTRY = 16
 # From the second round on, each lets this many times more sets per list look for partners.
-_QUOTA_GROWTH = 12
+_QUOTA_GROWTH = 32
 
 
 def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The prefix entries of sets (``set_id``, ``shingles``), leaving out shingles that no other set has.
 
     An entry has its ``token``, the set's size ``n``, the ``rest`` of the set after it, the ``matches`` that the
-    set demands, and how ``typical`` the set is. Entries reach to ``MAX_MATCHES``, for partners that demand more.
+    set demands, the most shingles it can share with a partner (``reach``), and how ``typical`` the set is. Entries go
+    on to ``MAX_MATCHES``, for partners that demand more.
     """
     entries = sets.selectExpr("set_id", "bigint(size(shingles)) AS n", "explode(shingles) AS token")
     others = entries.groupBy("token").agg((F.count("*") - 1).alias("others")).where("others > 0")
@@ -53,48 +54,60 @@ def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     prefixes = prefixes.where(f"shared >= needed AND level <= {MAX_MATCHES}")
     cost = F.expr(f"if(level > 0, struct(scanned * (1 + n / level / {_SHINGLES_PER_ENTRY}) AS cost, level), NULL)")
     matches = F.min(cost).over(whole)["level"].alias("matches")
-    return prefixes.select("token", "set_id", "n", "rest", matches, F.col("typical").cast("float"))
+    reach, typical = F.col("shared").alias("reach"), F.col("typical").cast("float")
+    return prefixes.select("token", "set_id", "n", "rest", matches, reach, typical)
 
 
 def _can_be_smaller(percent: int) -> str:
     """SQL for whether an entry is in the shorter prefix that suffices against partners at least as large."""
-    return f"{100 + percent:d} * (rest + {MAX_MATCHES}) >= {2 * percent:d} * n"
+    return f"{100 + percent:d} * least(rest + {MAX_MATCHES}, reach) >= {2 * percent:d} * n"
 
 
 def _contested(entries: DataFrame, percent: int, quota: int) -> DataFrame:
     """The entries whose lists span several components, with whether their set ``seeks`` partners in this round.
 
-    A set seeks if it is the most typical on its longest list, or one of about ``quota`` drawn from that list.
+    Every pair on a list has an outsider, a set that is not in its largest component. An outsider seeks if it is
+    the most typical one, or one of about ``quota`` drawn, on the list where there are most.
     """
-    lists = entries.groupBy("token").agg(
+    sides = entries.groupBy("token", "component").agg(
+        *named(size="count(*)", first="max(struct(typical, set_id))", low=f"bool_or({_can_be_smaller(percent)})")
+    )
+    lists = sides.groupBy("token").agg(
         *named(
-            length="count(*)",
-            leader="max(struct(typical, set_id)).set_id",
-            open=f"min(component) < max(component) AND bool_or({_can_be_smaller(percent)})",
+            outsiders="sum(size) - max(size)",
+            inside="min(struct(-size, first, component)).component",
+            leader="max(first).set_id",
+            low="bool_or(low)",
         )
     )
-    entries = entries.join(stage(lists.where("open").drop("open"), "lists"), "token")
-    turn = F.expr(f"struct(length, set_id = leader OR (set_id / pow(2, 64) + 0.5) * length < {quota:d}D AS seeks)")
-    return entries.withColumn("seeks", F.max(turn).over(Window.partitionBy("set_id"))["seeks"]).drop("length", "leader")
+    entries = entries.join(stage(lists.where("low AND outsiders > 0").drop("low"), "lists"), "token")
+    chosen = f"set_id = leader OR (set_id / pow(2, 64) + 0.5) * outsiders < {quota:d}D"
+    turn = F.expr(f"if(component != inside, struct(outsiders, {chosen} AS seeks), NULL)")
+    own = Window.partitionBy("set_id")
+    updates = {"seeks": F.max(turn).over(own)["seeks"].eqNullSafe(True), "reach": F.max("rest").over(own) + 1}
+    return entries.withColumns(updates).where(f"100 * reach >= {percent:d} * n").drop("outsiders", "inside", "leader")
 
 
 def _candidates(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` from different components that share as many prefix shingles as the seeking one demands."""
-    roles = entries.selectExpr("*", f"explode(if({_can_be_smaller(percent)}, array(true, false), array(false))) AS smaller")
+    role = f"explode(if({_can_be_smaller(percent)}, array(true, false), array(false))) AS smaller"
+    roles = entries.selectExpr("*", role)
     seekers = roles.where(f"seeks AND 100 * (rest + matches) >= {percent:d} * n")
     partners = roles.selectExpr(
-        "token", "NOT smaller AS smaller", "component AS other", "set_id AS b", "n AS b_n", "rest AS b_rest"
+        "token", "NOT smaller AS smaller", "component AS other", "struct(set_id, n, rest, reach) AS b"
     )
-    # Going through the components on a list passes over the seeker's own without meeting its members.
+    # Going through a list's components passes over the seeker's own, and those out of reach, without meeting members.
     cell = ["token", "smaller", "other"]
-    foreign = seekers.join(partners.select(*cell).distinct(), cell[:2]).where("component != other")
+    cells = partners.groupBy(*cell).agg(*named(least_n="min(b.n)", most_reach="max(b.reach)"))
+    foreign = seekers.join(cells, cell[:2]).where(
+        f"component != other AND {100 + percent:d} * least(reach, most_reach) >= {percent:d} * (n + least_n)"
+    )
     met = foreign.join(partners, cell).where(
-        f"""smaller = (n < b_n OR n = b_n AND set_id < b)
-        AND 100 * least(n, b_n) >= {percent:d} * greatest(n, b_n)
-        AND {100 + percent:d} * (least(rest, b_rest) + matches) >= {percent:d} * (n + b_n)"""
+        f"""smaller = (n < b.n OR n = b.n AND set_id < b.set_id)
+        AND {100 + percent:d} * least(least(rest, b.rest) + matches, reach, b.reach) >= {percent:d} * (n + b.n)"""
     )
-    enough = met.groupBy("set_id", "matches", "b").count().where("count >= matches")
-    return enough.selectExpr("least(set_id, b) AS a", "greatest(set_id, b) AS b").distinct()
+    enough = met.groupBy("set_id", "matches", F.col("b.set_id").alias("partner")).count().where("count >= matches")
+    return enough.selectExpr("least(set_id, partner) AS a", "greatest(set_id, partner) AS b").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -120,8 +133,8 @@ def similar_set_components(sets: DataFrame, percent: int) -> DataFrame:
         if found["n"]:
             components = connected_components(links.union(components))
             labels = components.selectExpr("node AS set_id", "component AS label")
-            entries = entries.join(labels, "set_id", "left").withColumn("component", F.coalesce("label", "set_id"))
-            entries = stage(entries.drop("label"), "relabelled")
+            entries = entries.join(labels, "set_id", "left")
+            entries = entries.withColumn("component", F.coalesce("label", "set_id")).drop("label")
 
 
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
