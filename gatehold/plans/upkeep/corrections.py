@@ -1,7 +1,5 @@
 """Later restatements of flights: merging them into the stored table, and keeping their history."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +32,8 @@ class CorrectedFlights:
     and takes effect all at once or not at all.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = FIELD_NAMES):
-        self._fields = list(dict.fromkeys([*FLIGHT_KEY, *CORRECTED_VALUES, *fields]))
-        values = record_schema(self._fields)
+    def __init__(self, spark: SparkSession, path: str):
+        values = record_schema()
         history = "in_base boolean, correction_id bigint, issued_at timestamp, withdrawn boolean"
         self._table = MergeTable(spark, f"{path}/flights", f"{values}, {history}", BY_MONTH)
         self.keyless_records = AppendTable(spark, f"{path}/keyless_records", f"record_id bigint, {values}")
@@ -45,8 +42,7 @@ class CorrectedFlights:
     def create(self, flights: DataFrame) -> None:
         """Store each flight's latest record as the base, unless that has been done already."""
         self.keyless_records.append(incomplete_rows(flights, FLIGHT_KEY), _BASE_BATCH)
-        base = latest_records(project(flights, ["record_id", "loaded_at", *self._fields]))
-        base = base.selectExpr(*self._fields, "true AS in_base")
+        base = latest_records(flights).selectExpr(*FIELD_NAMES, "true AS in_base")
         self._table.merge(base, _BASE_BATCH, lambda empty, rows: empty.unionByName(rows, allowMissingColumns=True))
 
     def merge(self, corrections: DataFrame) -> None:
@@ -59,7 +55,7 @@ class CorrectedFlights:
     def read(self) -> DataFrame:
         """The current flights, each with its ``outcome``: 'kept', 'updated' or 'inserted'."""
         outcome = "CASE WHEN correction_id IS NULL THEN 'kept' WHEN in_base THEN 'updated' ELSE 'inserted' END"
-        return self._table.read().where("withdrawn IS NOT TRUE").selectExpr(*self._fields, f"{outcome} AS outcome")
+        return self._table.read().where("withdrawn IS NOT TRUE").selectExpr(*FIELD_NAMES, f"{outcome} AS outcome")
 
 
 def _apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatehold.operators.filters import in_year
 from gatehold.plans.defaults import REPORT_YEAR
 from gatehold.plans.upkeep import airports, corrections, records
+from gatehold.schema import FLIGHT_KEY
 from gatehold.session import scratch_path
 from gatehold.sources.files import glob_escape
 from gatehold.sources.sinks import store
@@ -13,10 +14,10 @@ from gatehold.sources.tables import SCHEMAS, read_table
 
 def merge_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correctable values of every flight, read back from a stored table after merging all corrections."""
-    table = corrections.CorrectedFlights(spark, scratch_path(spark, "corrected"), corrections.CORRECTED_VALUES)
+    table = corrections.CorrectedFlights(spark, scratch_path(spark, "corrected"))
     table.create(read_table(spark, data_dir, "flights"))
     table.merge(read_table(spark, data_dir, "flight_corrections"))
-    return table.read()
+    return table.read().select(*FLIGHT_KEY, *corrections.CORRECTED_VALUES, "outcome")
 
 
 def correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
