@@ -4,7 +4,6 @@ Edges have ``source``, ``target`` and ``weight``. Every non-null end is a node,
 ends and a positive weight carry score. A node without such an edge shares its score among all nodes.
 """
 
-import math
 import sys
 from collections.abc import Sequence
 
@@ -16,13 +15,12 @@ from pyspark.sql import functions as F
 
 from gatehold.functions.measures import named
 from gatehold.operators.joins import as_lookup
-from gatehold.operators.lineage import checkpoint, checkpoint_measured
+from gatehold.operators.lineage import checkpoint, spread
 
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DAMPING = 0.85
-MAX_EDGES_PER_TASK = 1_000_000
 
 _ITERATIONS_PER_CHECKPOINT = 6
 
@@ -73,41 +71,27 @@ def pagerank(edges: DataFrame, iterations: int, keys: Sequence[str] = (), dampin
 
 
 def settled_pagerank(
-    edges: DataFrame,
-    keys: Sequence[str],
-    damping: float = DAMPING,
-    tolerance: float = 1e-13,
-    max_edges_per_task: int = MAX_EDGES_PER_TASK,
+    edges: DataFrame, keys: Sequence[str], damping: float = DAMPING, tolerance: float = 1e-13
 ) -> DataFrame:
-    """The scores of many networks, each within ``tolerance`` of where the iteration settles.
+    """The scores of many networks, each iterated until it is within ``tolerance`` of where it settles.
 
-    That takes well over a hundred iterations, so networks of a checked size are spread over tasks and
-    iterated there. Larger ones go through ``pagerank`` with the same result.
+    Edges must be distinct, so a network's size is bounded by its nodes and not by the traffic behind it.
+    The networks are spread over tasks, and each stops on its own.
     """
-    iterations = math.ceil(math.log(tolerance) / math.log(damping))
     schema = edges.selectExpr(*keys, "source AS node", "double(weight) AS score").schema
+    return spread(edges, keys).groupBy(*keys).applyInPandas(lambda one: _settle(one, keys, damping, tolerance), schema)
 
-    def in_tasks(networks: DataFrame) -> DataFrame:
-        return networks.groupBy(*keys).applyInPandas(lambda one: _iterate(one, keys, damping, iterations), schema)
 
-    edges, size = checkpoint_measured(edges, n_edges="count(*)")
-    if size["n_edges"] <= max_edges_per_task:
-        return in_tasks(edges)
-    large = as_lookup(edges.groupBy(*keys).count().where(f"count > {max_edges_per_task:d}"))
-    scores = in_tasks(edges.join(large, list(keys), "left_anti"))
-    if large.isEmpty():
-        return scores
-    return scores.unionByName(pagerank(edges.join(large, list(keys), "left_semi"), iterations, keys, damping))
-
-
-def _iterate(edges: pd.DataFrame, keys: Sequence[str], damping: float, iterations: int) -> pd.DataFrame:
+def _settle(edges: pd.DataFrame, keys: Sequence[str], damping: float, tolerance: float) -> pd.DataFrame:
     ends, nodes = pd.factorize(pd.concat([edges["source"], edges["target"]]))
     ends, weights = ends.reshape(2, -1), edges["weight"].to_numpy(float)
     carrying = (ends >= 0).all(axis=0) & (weights > 0)
     (sources, targets), weights = ends[:, carrying], weights[carrying]
     shares = damping * weights / np.bincount(sources, weights)[sources]
-    scores = np.ones(len(nodes)) / len(nodes)
-    for _ in range(iterations):
+    scores, distance = np.ones(len(nodes)) / len(nodes), 2.0
+    while distance > tolerance:
         received = np.bincount(targets, scores[sources] * shares, len(nodes))
-        scores = received + (1 - received.sum()) / len(nodes)
+        previous, scores = scores, received + (1 - received.sum()) / len(nodes)
+        # Every round shrinks the distance by the damping at least, so the last change also bounds what is left.
+        distance = damping * min(distance, np.abs(scores - previous).sum() / (1 - damping))
     return pd.DataFrame({**{key: edges[key].iloc[0] for key in keys}, "node": nodes, "score": scores})

@@ -40,13 +40,17 @@ def test_ranks_by_carrier_and_year_are_the_settled_ones(spark, data_dir):
     assert actual == pytest.approx(expected, abs=1e-11)
 
 
-def test_a_network_too_large_for_a_task_gets_the_same_scores(spark):
-    networks = {"large": [(1, 2, 3), (2, 1, 1), (2, 3, 5), (3, 3, 1), (3, 4, 2), (5, 1, -1)], "small": [(1, 2, 1)]}
+def test_networks_that_settle_at_very_different_speeds_all_reach_their_scores(spark):
+    networks = {
+        "mixed": [(1, 2, 3), (2, 1, 1), (2, 3, 5), (3, 3, 1), (3, 4, 2), (5, 1, -1)],
+        "swinging": [(1, 2, 1), (2, 1, 1), (3, 1, 1)],
+        "even": [(1, 1, 1)],
+    }
     rows = [(name, *edge) for name, edges in networks.items() for edge in edges]
     edges = spark.createDataFrame(rows, "name string, source bigint, target bigint, weight bigint")
-    scores = settled_pagerank(edges, ["name"], damping=0.3, tolerance=1e-7, max_edges_per_task=3)
-    expected = {(name, n): s for name in networks for n, s in solved_scores(networks[name], 0.3).items()}
-    assert {row[:2]: row.score for row in scores.collect()} == pytest.approx(expected, abs=1e-7)
+    expected = {(name, n): s for name in networks for n, s in solved_scores(networks[name]).items()}
+    scores = settled_pagerank(edges, ["name"]).collect()
+    assert {row[:2]: row.score for row in scores} == pytest.approx(expected, abs=1e-12)
 
 
 def test_planted_communities_are_found(spark):
