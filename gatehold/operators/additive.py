@@ -1,11 +1,12 @@
 """Ridge regression on categorical factors: a prediction is the overall mean plus one effect per factor.
 
 The fit depends on the rows only through how often each two levels occur together and each level's sum of
-the target. One aggregation gives both, for any number of targets. The normal equations are then solved by
-conjugate gradients, which hold nothing larger than the model itself outside Spark unless it is small.
+the target. One aggregation gives both, for any number of targets. That table grows with the levels and not
+with the rows, so once its size is checked the normal equations are solved from it by conjugate gradients.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import cache
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -19,88 +20,113 @@ from gatehold.operators.joins import as_lookup
 from gatehold.operators.lineage import checkpoint_measured
 
 OVERALL = "overall"
-MAX_LOCAL_PAIRS = 1_000_000
+MAX_LEVEL_PAIRS = 10_000_000
+MAX_STEPS = 10_000
 
-# The largest error left in any effect.
+# The largest error left in any effect of a model, and of one that is only fitted to compare penalties.
 _TOLERANCE = 1e-7
-
-Product = Callable[[np.ndarray], np.ndarray]
+_TRIAL_TOLERANCE = 1e-3
 
 
 def _level(factor: str) -> str:
     return f"coalesce(string({factor}), '')"
 
 
-def _level_pairs(rows: DataFrame, factors: Sequence[str], targets: Sequence[str]) -> DataFrame:
+def _level_pairs(rows: DataFrame, factors: Sequence[str], targets: Sequence[str], validation: str) -> pd.DataFrame:
     """For each two levels ``a`` and ``b`` (``factor=value``), and each level with itself: rows and sums."""
     labels = [f"concat('{factor}=', {_level(factor)}) AS {factor}" for factor in factors]
-    pairs = [f"{a}, {b}" for a, b in combinations_with_replacement(factors, 2)]
-    return (
-        rows.groupBy(*factors)
+    stacked = [f"{a}, {b}" for a, b in combinations_with_replacement(factors, 2)]
+    pairs, size = checkpoint_measured(
+        rows.groupBy(*factors, *named(validates=validation))
         .agg(*named(n="count(*)", **{name: f"sum(double({name}))" for name in targets}))
-        .selectExpr(*labels, "n", *targets)
-        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b)", "n", *targets)
-        .groupBy("a", "b")
-        .agg(*summed("n", *targets))
+        .selectExpr(*labels, "validates", "n", *targets)
+        .selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (a, b)", "validates", "n", *targets)
+        .groupBy("a", "b", "validates")
+        .agg(*summed("n", *targets)),
+        n_pairs="count(*)",
     )
-
-
-def _local_product(entries: DataFrame, labels: pd.Index) -> Product:
-    matrix = entries.toArrow().to_pandas()
-    rows, columns, n = labels.get_indexer(matrix["a"]), labels.get_indexer(matrix["b"]), matrix["n"].to_numpy()
-    return lambda vectors: np.column_stack([np.bincount(rows, n * v[columns], len(labels)) for v in vectors.T])
-
-
-def _distributed_product(entries: DataFrame, labels: pd.Index) -> Product:
-    def product(vectors: np.ndarray) -> np.ndarray:
-        columns = {f"v{i}": vector for i, vector in enumerate(vectors.T)}
-        values = entries.sparkSession.createDataFrame(pa.table({"b": labels.to_numpy(), **columns}))
-        sums = entries.join(values, "b").groupBy("a").agg(*named(**{v: f"sum(n * {v})" for v in columns}))
-        return sums.toArrow().to_pandas().set_index("a").loc[labels].to_numpy()
-
-    return product
-
-
-def _solve(product: Product, counts: np.ndarray, right_sides: np.ndarray, penalty: float) -> np.ndarray:
-    """Solve ``(G + penalty * I) x = b`` for each column ``b``; ``counts`` is the diagonal of ``G``."""
-    solution, residual = np.zeros_like(right_sides), right_sides.copy()
-    direction, last_size = np.zeros_like(right_sides), 1.0
-    tiny = np.finfo(float).tiny
-    # No eigenvalue is below the penalty, so the residual divided by it bounds the error.
-    while np.linalg.norm(residual, axis=0).max() > penalty * _TOLERANCE:
-        scaled = residual / (counts + penalty)
-        size = (residual * scaled).sum(axis=0)
-        direction = scaled + size / (last_size + tiny) * direction
-        image = product(direction) + penalty * direction
-        step = size / ((direction * image).sum(axis=0) + tiny)
-        solution, residual, last_size = solution + step * direction, residual - step * image, size
-    return solution
+    if size["n_pairs"] > MAX_LEVEL_PAIRS:
+        raise ValueError(f"the factors have {size['n_pairs']} pairs of levels; at most {MAX_LEVEL_PAIRS} can be fitted")
+    return pairs.toArrow().sort_by([(name, "ascending") for name in ("a", "b", "validates")]).to_pandas()
+
+
+class _NormalEquations:
+    """What some rows say about the effects: the matrix ``G`` of joint counts, and each level's rows and sums."""
+
+    def __init__(self, pairs: pd.DataFrame, levels: pd.Index, targets: Sequence[str]):
+        a, b, n = levels.get_indexer(pairs["a"]), levels.get_indexer(pairs["b"]), pairs["n"].to_numpy(float)
+        self._rows, self._columns, self._n = (np.append(x, y[a != b]) for x, y in ((a, b), (b, a), (n, n)))
+        totals = pairs[a == b].groupby("a")[["n", *targets]].sum().reindex(levels, fill_value=0)
+        self.counts, self._sums = totals[["n"]].to_numpy(), totals[list(targets)].to_numpy(float)
+        self.means = self._sums.sum(axis=0) / max(self.counts.sum(), 1)
+
+    def _times(self, vectors: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.bincount(self._rows, self._n * v[self._columns], len(v)) for v in vectors.T])
+
+    def solve(self, penalties: np.ndarray, tolerance: float) -> np.ndarray:
+        """The effects on each target, given a column with each level's penalty."""
+        residual = self._sums - self.counts * self.means
+        solution, direction, last_size = np.zeros_like(residual), np.zeros_like(residual), 1.0
+        tiny = np.finfo(float).tiny
+        for _ in range(MAX_STEPS):
+            # No eigenvalue is below the least penalty, so the residual divided by it bounds the error.
+            if np.linalg.norm(residual, axis=0).max() <= penalties.min(initial=np.inf) * tolerance:
+                return solution
+            scaled = residual / (self.counts + penalties)
+            size = (residual * scaled).sum(axis=0)
+            direction = scaled + size / (last_size + tiny) * direction
+            image = self._times(direction) + penalties * direction
+            step = size / ((direction * image).sum(axis=0) + tiny)
+            solution, residual, last_size = solution + step * direction, residual - step * image, size
+        raise ArithmeticError(f"the effects have not converged after {MAX_STEPS} steps")
+
+    def squared_error(self, means: np.ndarray, effects: np.ndarray) -> float:
+        """A model's squared error on these rows, less that of its means alone."""
+        return float((effects * (self._times(effects) - 2 * (self._sums - self.counts * means))).sum())
+
+
+def _choose_penalties(
+    training: _NormalEquations, validation: _NormalEquations, factor_of_level: np.ndarray, choices: Sequence[float]
+) -> np.ndarray:
+    """Each level's penalty: the best one for all factors together, then improved for one factor at a time."""
+
+    @cache
+    def error(by_factor: tuple[float, ...]) -> float:
+        effects = training.solve(np.array(by_factor)[factor_of_level, None], _TRIAL_TOLERANCE)
+        return validation.squared_error(training.means, effects)
+
+    n_factors = factor_of_level.max() + 1
+    best = min(((choice,) * n_factors for choice in choices), key=error)
+    for i in range(n_factors):
+        best = min((best, *((*best[:i], choice, *best[i + 1 :]) for choice in choices)), key=error)
+    return np.array(best)[factor_of_level, None]
 
 
 def fit_additive(
     rows: DataFrame,
     factors: Sequence[str],
     targets: Sequence[str],
-    penalty: float,
-    max_local_pairs: int = MAX_LOCAL_PAIRS,
+    penalties: Sequence[float],
+    validation: str = "false",
 ) -> DataFrame:
-    """Fit effects that minimise the squared error plus ``penalty`` (above 0) times their sum of squares.
+    """Fit effects that minimise the squared error plus their sum of squares, weighted by each factor's penalty.
 
-    The model has a row per ``factor`` and ``level``, with ``n_rows`` and the effect on each target, and a
+    Each factor gets that of the ``penalties`` (all above 0) with which the rows outside the SQL condition
+    ``validation`` best predict those inside it, or the first if either part is empty. The model is then fitted
+    on all rows. It has a row per ``factor`` and ``level``, with ``n_rows`` and the effect on each target, and a
     row of the factor 'overall' with the targets' means. An unknown value is a level like any other.
     """
-    pairs, size = checkpoint_measured(_level_pairs(rows, factors, targets), n_pairs="count(*)")
-    levels = pairs.where("a = b").toArrow().to_pandas().set_index("a").sort_index()
-    counts, sums = levels[["n"]].to_numpy(), levels[list(targets)].to_numpy(float)
-    means = sums.sum(axis=0) / max(counts.sum(), 1)
-
-    entries = pairs.select("a", "b", "n").union(pairs.where("a != b").select("b", "a", "n"))
-    make_product = _local_product if size["n_pairs"] <= max_local_pairs else _distributed_product
-    effects = _solve(make_product(entries, levels.index), counts, sums - counts * means, penalty)
-
-    factor, level = zip((OVERALL, ""), *(label.split("=", 1) for label in levels.index))
-    n_rows = np.append(counts.sum() // len(factors), counts)
-    per_target = dict(zip(targets, np.vstack([means, effects]).T))
+    pairs = _level_pairs(rows, factors, targets, validation)
+    levels = pd.Index(pairs["a"].unique())
+    factor, level = zip((OVERALL, ""), *(label.split("=", 1) for label in levels))
+    chosen = np.full((len(levels), 1), float(penalties[0]))
+    if pairs["validates"].nunique() == 2:
+        parts = (_NormalEquations(part, levels, targets) for _, part in pairs.groupby("validates"))
+        chosen = _choose_penalties(*parts, pd.Index(factors).get_indexer(factor[1:]), list(map(float, penalties)))
+
+    equations = _NormalEquations(pairs, levels, targets)
+    n_rows = np.append(equations.counts.sum() // len(factors), equations.counts)
+    per_target = dict(zip(targets, np.vstack([equations.means, equations.solve(chosen, _TOLERANCE)]).T))
     model = pa.table({"factor": factor, "level": level, "n_rows": n_rows, **per_target})
     return rows.sparkSession.createDataFrame(model)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehold.plans.prediction import outlook, seasons, timetable
+from gatehold.plans.prediction import next_day, outlook, seasons, timetable
 from gatehold.session import scratch_path
 from gatehold.sources.tables import read_table
 
@@ -44,6 +44,11 @@ def monthly_delay_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.monthly_delay_outlook(read_table(spark, data_dir, "flights"))
 
 
+def next_day_airport_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every airport's mean delay on each date of the held-out year, predicted one day ahead."""
+    return next_day.next_day_delays(read_table(spark, data_dir, "flights"))
+
+
 def airport_season_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of airports with similar seasonal patterns of delay."""
     return seasons.season_clusters(read_table(spark, data_dir, "flights"))

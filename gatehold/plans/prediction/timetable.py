@@ -1,7 +1,8 @@
 """Per-flight predictions from what the timetable says: airports, airline, date and scheduled hour.
 
 All of them train on the records dated before ``year`` and score each record of ``year`` once. They share
-one additive model, which trains in a single pass over the flights and is stored as a small table.
+one additive model, which trains in a single pass over the flights and is stored as a small table. How far
+to trust each factor is chosen in that same pass, by how well the earlier years predict the last training year.
 """
 
 from collections.abc import Sequence
@@ -25,10 +26,10 @@ from gatehold.schema import CAUSES, ROUTE
 from gatehold.sources.files import glob_escape
 from gatehold.sources.sinks import write_table
 
-FACTORS = ("airport", "route", "carrier", "month", "weekday", "hour")
+FACTORS = ("airport", "destination", "route", "carrier", "month", "weekday", "hour")
 
-# A level's effect is shrunk as if it also had this many perfectly average flights.
-PENALTY = 50.0
+# A level's effect is shrunk as if it also had this many perfectly average flights. The last leaves a factor out.
+PENALTIES = (100, 10, 30, 300, 1_000, 1e15)
 
 # Buffers are proportional to the expected delay plus this, so that punctual flights still get one.
 _BUFFER_BASE_MINUTES = 5
@@ -40,6 +41,7 @@ def _factors() -> list[Column]:
     return [
         *named(
             airport="origin_id",
+            destination="dest_id",
             route="concat_ws('>', origin_id, dest_id)",
             carrier="carrier",
             month="month(flight_date)",
@@ -52,11 +54,12 @@ def _factors() -> list[Column]:
 def _examples(flights: DataFrame, **outcomes: str) -> DataFrame:
     """Each record once, with its factors and the named outcomes."""
     records = distinct_records(flights.select("record_id", *_TIMETABLE, *named(**outcomes)), [*_TIMETABLE, *outcomes])
-    return records.select("record_id", *_factors(), *outcomes)
+    return records.select("record_id", "flight_date", *_factors(), *outcomes)
 
 
 def _fit(flights: DataFrame, year: int, **outcomes: str) -> DataFrame:
-    return fit_additive(_examples(before_year(flights, year), **outcomes), FACTORS, list(outcomes), PENALTY)
+    examples = _examples(before_year(flights, year), **outcomes)
+    return fit_additive(examples, FACTORS, list(outcomes), PENALTIES, f"year(flight_date) = {year - 1:d}")
 
 
 def _score(flights: DataFrame, model: DataFrame, **outcomes: str) -> DataFrame:
@@ -68,7 +71,7 @@ def adjusted_effects(
 ) -> DataFrame:
     """The minutes that each level of each factor adds to departure delay, the other factors held equal."""
     scheduled = with_valid_schedule(complete_rows(known_departures(flights), ["carrier"]))
-    model = fit_additive(scheduled.select(*_factors(), "dep_delay_minutes"), factors, ["dep_delay_minutes"], penalty)
+    model = fit_additive(scheduled.select(*_factors(), "dep_delay_minutes"), factors, ["dep_delay_minutes"], [penalty])
     return model.where(F.col("factor") != OVERALL).selectExpr(
         "factor", "level AS factor_value", "n_rows AS n_flights", "dep_delay_minutes AS effect_minutes"
     )
@@ -88,11 +91,15 @@ def delay_probabilities(flights: DataFrame, model_path: str, year: int = FORECAS
     )
 
 
+def with_expected_delay(scheduled: DataFrame, history: DataFrame, year: int) -> DataFrame:
+    """Each scheduled record's date, factors, ``delay`` and ``expected_delay``, learnt from history before ``year``."""
+    model = _fit(known_departures(history), year, delay="dep_delay_minutes")
+    return _score(scheduled, model, delay="dep_delay_minutes")
+
+
 def expected_delays(flights: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     """Each flight's expected departure delay in minutes, beside the actual one."""
-    departures = known_departures(flights)
-    model = _fit(departures, year, delay="dep_delay_minutes")
-    return _score(in_year(departures, year), model, delay="dep_delay_minutes").selectExpr(
+    return with_expected_delay(in_year(known_departures(flights), year), flights, year).selectExpr(
         "record_id", "delay AS actual_delay", "greatest(expected_delay, 0D) AS predicted_delay"
     )
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gatehold.plans.prediction import outlook, queries, timetable
+from gatehold.plans.prediction import next_day, outlook, queries, timetable
 from gatehold.plans.prediction.seasons import season_clusters
 from gatehold.plans.sql_parts import DEP_HOUR, KNOWN_DEPARTURE, RECORDS, clock
 from gatehold.schema import CAUSES
@@ -123,6 +123,34 @@ def test_monthly_outlook_beats_the_overall_mean(spark, sample_dir, departures):
     assert _error(tested["predicted_delay"], actual["mean"], actual["size"]) < 0.95 * baseline
 
 
+def test_next_day_forecasts_beat_each_airports_own_mean(spark, sample_dir, departures):
+    past, held_out = departures
+    days = queries.next_day_airport_delay(spark, sample_dir).toPandas()
+    assert days["n_flights"].sum() == len(held_out)
+    assert days["n_flights"] @ days["actual_delay"] == pytest.approx(held_out["delay"].sum())
+    own_mean = days["origin_id"].map(past.groupby("origin_id")["delay"].mean()).fillna(past["delay"].mean())
+    baseline = _error(own_mean, days["actual_delay"], days["n_flights"])
+    assert _error(days["predicted_delay"], days["actual_delay"], days["n_flights"]) < 0.99 * baseline
+
+
+def test_a_days_outcome_moves_the_next_days_forecast_but_not_its_own(spark):
+    def forecasts(delay_on_the_day: str) -> dict[str, float]:
+        flights = spark.range(20 * 800).selectExpr(
+            "id AS record_id",
+            "date_add(DATE '2017-01-01', int(id DIV 20)) AS flight_date",
+            "'Q1' AS carrier",
+            "1L AS origin_id",
+            "2L AS dest_id",
+            "int(id % 20) * 100 AS crs_dep_time",
+            f"if(flight_date = '2019-02-10', {delay_on_the_day}, id DIV 460 % 2 * 30 + id % 20) AS dep_delay_minutes",
+        )
+        return {str(row.flight_date): row.predicted_delay for row in next_day.next_day_delays(flights).collect()}
+
+    calm, stormy = forecasts("0"), forecasts("if(id % 20 < 10, 200, NULL)")
+    assert all(stormy[date] == pytest.approx(calm[date]) for date in calm if date <= "2019-02-10")
+    assert stormy["2019-02-11"] > calm["2019-02-11"] + 20
+
+
 def test_monthly_outlook_follows_a_clear_trend_and_season(spark):
     flights = spark.range(240_000).selectExpr("id AS record_id", "int(id DIV 24000) AS y", "int(id % 12) + 1 AS m")
     flights = flights.selectExpr(
