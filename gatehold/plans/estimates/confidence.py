@@ -1,78 +1,78 @@
 """Confidence intervals for the profile's mean delay, by the Bayesian bootstrap (Rubin, 1981).
 
-The profile's mean is a mean of daily means, so each resample reweights the flights within every date and
-then the dates. Flights with equal delay are reweighted together, which makes the cost depend on the number
-of distinct delays and not on traffic.
+The profile's mean is a mean of daily means, and flights of one date share their weather, so it is the dates
+that each resample reweights. The cost then depends on airports and dates, and not on traffic.
 """
 
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.dates import month_day
-from gatehold.functions.measures import named
-from gatehold.operators.filters import complete_rows
-from gatehold.operators.lineage import spread
-from gatehold.operators.quantiles import value_counts
-from gatehold.plans.profile.calendar_day import DAY_KEY, PROFILE_COLUMNS
+from gatehold.functions.measures import named, summed
+from gatehold.operators.joins import as_lookup
+from gatehold.operators.lineage import checkpoint, spread
+from gatehold.plans.profile.calendar_day import daily_totals
 
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ESTIMATE = {"n_days": "bigint", "avg_delay": "double", "ci_low": "double", "ci_high": "double"}
+# Daily means are kept as this many evenly spaced quantiles, and an airport needs this many dates to have its own.
+_POOL_SIZE = 100
+_MIN_OWN_DATES = 30
 
 
-def delay_mean_confidence(flights: DataFrame, level: float = 0.95, resamples: int = 400, seed: int = 0) -> DataFrame:
-    """Per airport and calendar day, the profile's ``avg_delay`` and an interval ``ci_low`` to ``ci_high``.
+def _with_pools(days: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add the ``pool`` of observed daily means: the airport's, or the nation's if those are few or nearly all alike."""
+    pool = F.percentile("mean", [(i + 0.5) / _POOL_SIZE for i in range(_POOL_SIZE)]).alias("pool")
+    # Whole minutes bound the nation's exact quantiles by the distinct delays, however many airports there are.
+    national = F.lit(daily.selectExpr("rint(mean) AS mean").agg(pool).first().pool).cast("array<double>")
+    own = daily.groupBy("origin_id").agg(pool, *named(n_dates="count(*)"))
+    varied = f"element_at(pool, {_POOL_SIZE // 10}) < element_at(pool, -{_POOL_SIZE // 10})"
+    own = own.where(f"n_dates >= {_MIN_OWN_DATES} AND {varied}").drop("n_dates")
+    return days.join(as_lookup(own), "origin_id", "left").withColumn("pool", F.coalesce("pool", national))
 
-    Resampling one flight, or a few equal ones, would show no uncertainty at all. So every resample also gets
-    one unseen date, drawn around the airport's overall mean, whose weight fades as real dates add up. The
-    intervals depend on the seed and the data, but not on how the data is partitioned.
-    """
 
-    @F.pandas_udf(", ".join(map(" ".join, _ESTIMATE.items())))
-    def estimate(groups: pd.DataFrame) -> pd.DataFrame:
-        estimates = [_resample(*group, level, resamples) for group in groups.itertuples(index=False)]
-        return pd.DataFrame(estimates, columns=list(_ESTIMATE))
+def _resampled_bounds(means: pa.Array, pools: pa.Array, level: float, resamples: int, seed: int) -> np.ndarray:
+    """The low and high bound of each row. A row's n-th date gets the same weights in every batch."""
+    lengths = means.value_lengths().to_numpy()
+    present = np.arange(lengths.max()) < lengths[:, None]
+    values = np.zeros(present.shape)
+    values[present] = means.flatten().to_numpy()
+    extra = pools.flatten().to_numpy().reshape(-1, _POOL_SIZE)[:, np.arange(resamples) * _POOL_SIZE // resamples]
+    extra_weights, *weights = np.random.default_rng(seed).standard_exponential((lengths.max() + 1, resamples))
+    resampled = (values @ weights + extra * extra_weights) / (present @ weights + extra_weights)
+    return np.quantile(resampled, [(1 - level) / 2, (1 + level) / 2], axis=1)
 
-    airport = Window.partitionBy("origin_id")
-    group = (
-        "struct(cells.day, cells.value, cells.n, airport_mean,"
-        f" shiftrightunsigned(xxhash64({seed:d}, origin_id, month_day), 1) AS seed)"
-    )
-    days = (
-        value_counts(complete_rows(flights, PROFILE_COLUMNS), DAY_KEY, "double(greatest(dep_delay_minutes, 0))")
-        .groupBy("origin_id", month_day())
-        .agg(
-            *named(
-                n_flights="sum(n)",
-                minutes="sum(value * n)",
-                cells="sort_array(collect_list(struct(unix_date(flight_date) AS day, value, n)))",
-            )
-        )
-        .withColumn("airport_mean", F.sum("minutes").over(airport) / F.sum("n_flights").over(airport))
-    )
-    estimated = spread(days, ["origin_id", "month_day"]).withColumn("estimate", estimate(F.expr(group)))
-    return estimated.selectExpr("origin_id", "month_day", "n_flights", "estimate.*")
 
+def delay_mean_confidence(flights: DataFrame, level: float = 0.95, resamples: int = 1000, seed: int = 0) -> DataFrame:
+    """Per airport and calendar day, the profile's ``avg_delay`` and an interval ``ci_low`` to ``ci_high``.
 
-def _resample(
-    days: np.ndarray, delays: np.ndarray, counts: np.ndarray, airport_mean: float, seed: int, level: float, n: int
-) -> tuple[int, float, float, float]:
-    random = np.random.default_rng(seed)
-    _, day_starts = np.unique(days, return_index=True)
+    Resampling one date, or a few equal ones, would show no uncertainty at all. So every resample also gets
+    one more, drawn from observed daily means, whose weight fades as the day's own dates add up. With one or
+    two dates the interval errs on the wide side. If even the nation's daily means never differ, nothing can be
+    said and the bounds are null. The result does not depend on how the data is partitioned.
+    """
 
-    def daily_means(weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(weights * delays, day_starts, -1) / np.add.reduceat(weights, day_starts, -1)
+    @F.arrow_udf("low double, high double")
+    def bounds(means: pa.Array, pools: pa.Array) -> pa.Array:
+        low, high = _resampled_bounds(means, pools, level, resamples, seed)
+        return pa.StructArray.from_arrays([low, high], ["low", "high"])
 
-    mean = daily_means(counts).mean()
-    seen = daily_means(random.standard_gamma(counts, (n, len(counts))))
-    dates = np.column_stack([seen, random.exponential(airport_mean, n)])
-    date_weights = random.standard_exponential(dates.shape)
-    means = np.sort((dates * date_weights).sum(axis=1) / date_weights.sum(axis=1))
-    tail = int((n - 1) * (1 - level) / 2)
-    return len(day_starts), mean, min(means[tail], mean), max(means[-1 - tail], mean)
+    daily = checkpoint(daily_totals(flights).withColumn("mean", F.expr("delay_minutes / n_flights")))
+    measures = named(n_days="count(*)", avg_delay="avg(mean)", means="sort_array(collect_list(mean))")
+    days = _with_pools(daily.groupBy("origin_id", month_day()).agg(*summed("n_flights"), *measures), daily)
+    has_width = "bounds.high - bounds.low > 1e-9"
+    return (
+        spread(days, ["origin_id", "month_day"])
+        .withColumn("bounds", bounds("means", "pool"))
+        .selectExpr(
+            "* EXCEPT (means, pool, bounds)",
+            f"if({has_width}, least(bounds.low, avg_delay), NULL) AS ci_low",
+            f"if({has_width}, greatest(bounds.high, avg_delay), NULL) AS ci_high",
+        )
+    )

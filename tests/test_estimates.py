@@ -83,19 +83,27 @@ def test_intervals_do_not_depend_on_partitioning(spark, awkward_dir):
 
 
 def test_intervals_cover_the_true_mean_and_are_wide_for_thin_days(spark):
-    rng, true_mean = np.random.default_rng(5), 12
+    rng = np.random.default_rng(5)
+    true_means = {f"{month:02d}-{day:02d}": rng.lognormal(2.5, 0.5) for month in range(1, 13) for day in range(1, 29)}
     traffic = {1: (1, 1), 2: (3, 2), 3: (10, 12)}
     rows = [
-        flight(f"{2009 + year}-{month:02d}-{day:02d}", int(delay), origin_id=origin)
+        flight(f"{2009 + year}-{month_day}", int(delay), origin_id=origin)
         for origin, (n_years, per_day) in traffic.items()
-        for month in range(1, 13)
-        for day in range(1, 16)
+        for month_day, true_mean in true_means.items()
         for year in range(n_years)
         for delay in np.rint(rng.exponential(true_mean / 0.4, per_day)) * (rng.random(per_day) < 0.4)
     ]
     intervals = delay_mean_confidence(made_up.flights(spark, rows)).toPandas()
-    intervals["covers"] = (intervals["ci_low"] <= true_mean) & (true_mean <= intervals["ci_high"])
+    intervals["covers"] = intervals["month_day"].map(true_means).between(intervals["ci_low"], intervals["ci_high"])
     intervals["width"] = intervals["ci_high"] - intervals["ci_low"]
     by_traffic = intervals.groupby("origin_id")[["covers", "width"]].mean()
-    assert (by_traffic["covers"] > 0.85).all()
+    # Three standard errors around 95%. A day with a single flight is meant to err on the wide side.
+    assert by_traffic["covers"][[2, 3]].between(0.914, 0.986).all() and by_traffic["covers"][1] > 0.95
     assert by_traffic["width"].is_monotonic_decreasing and intervals["width"].min() > 0
+
+
+def test_one_punctual_flight_never_gives_an_interval_of_no_width(spark):
+    lone, others = flight(origin_id=1), [flight(f"2018-03-{day:02d}", day) for day in range(1, 21)]
+    among_others = delay_mean_confidence(made_up.flights(spark, [lone, *others])).where("origin_id = 1").first()
+    assert among_others.ci_low == 0 and 10 < among_others.ci_high < 20
+    assert delay_mean_confidence(made_up.flights(spark, [lone])).select("ci_low", "ci_high").collect() == [(None, None)]
