@@ -65,16 +65,21 @@ def latest(value: Column) -> Scan:
     )
 
 
-def position() -> Scan:
-    """The row's number in its group, from 1."""
+def running_count(condition: Column) -> Scan:
+    """How many rows up to and including this one meet a condition."""
     return Scan(
-        within=lambda rows: F.row_number().over(rows).cast("bigint"),
-        summary=lambda _: F.count("*"),
+        within=lambda rows: F.count_if(condition).over(_up_to(rows, 0)),
+        summary=lambda _: F.count_if(condition),
         across=lambda size, blocks: F.sum(size).over(_up_to(blocks, -1)),
         merge=lambda number, earlier: number + F.coalesce(earlier, F.lit(0)),
     )
 
 
+def position() -> Scan:
+    """The row's number in its group, from 1."""
+    return running_count(F.lit(True))
+
+
 def split_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Lay out the distinct rows for ``scan``. Keys must be non-null, and ``order`` must leave no ties."""
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))

@@ -1,8 +1,11 @@
 """Following the feed of corrections, which arrives out of order and with repeats."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatehold.operators.filters import complete_rows, incomplete_rows
+from gatehold.operators.joins import as_lookup
+from gatehold.operators.ranges import points_in_ranges
 from gatehold.plans.upkeep.corrections import latest_corrections
 from gatehold.schema import FLIGHT_KEY, record_schema
 from gatehold.sources.batches import AppendTable, MergeTable
@@ -13,6 +16,7 @@ from gatehold.streaming.job import StreamJob
 MATCH_DAYS = 30
 
 _MICROS_PER_DAY = 86_400_000_000
+_MATCH_KEY = [*FLIGHT_KEY, "new_record"]
 
 
 class LatestCorrections(StreamJob):
@@ -66,20 +70,27 @@ class CorrectionMatch(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         records = self._records.append_unseen(rows.where("record_id IS NOT NULL"), "record_id", batch)
         corrections = self._corrections.append_unseen(rows.where("record_id IS NULL"), "correction_id", batch)
-        all_corrections = self._corrections.read(batch, records.partitions).unionByName(corrections.rows)
         earlier_records = self._records.read(batch, corrections.partitions)
-        pairs = self._match(records.rows, all_corrections).unionByName(self._match(earlier_records, corrections.rows))
-        self._pairs.append(pairs, batch)
+        earlier_corrections = self._corrections.read(batch, records.partitions)
+        # New records meet all corrections, and earlier records only the new ones.
+        ranges = self._ranges(records.rows, True).union(self._ranges(earlier_records, False))
+        points = self._points(corrections.rows, [True, False]).union(self._points(earlier_corrections, [True]))
+        # Most flights are never corrected, and need not be sorted.
+        corrected = ranges.join(as_lookup(points.select(*_MATCH_KEY).distinct()), _MATCH_KEY, "left_semi")
+        self._pairs.append(points_in_ranges(corrected, points, _MATCH_KEY).select("range.*", "point.*"), batch)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
-    def _match(self, records: DataFrame, corrections: DataFrame) -> DataFrame:
-        # Joining on the stretch of time as well keeps a much-corrected flight from pairing all its rows.
-        loaded, issued = (f"unix_micros({instant}) DIV {self._span}" for instant in ("loaded_at", "issued_at"))
-        candidates = corrections.selectExpr("*", f"explode(array({issued} - 1, {issued})) AS stretch")
-        return (
-            records.selectExpr("*", f"{loaded} AS stretch")
-            .join(candidates, [*FLIGHT_KEY, "stretch"])
-            .where(f"unix_micros(issued_at) - unix_micros(loaded_at) BETWEEN 0 AND {self._span}")
+    def _ranges(self, records: DataFrame, new: bool) -> DataFrame:
+        low, record = "unix_micros(loaded_at)", "struct(record_id, reported_delay) AS range"
+        ends = f"{low} AS low", f"{low} + {self._span} AS high"
+        return records.selectExpr(*FLIGHT_KEY, f"{new} AS new_record", *ends, record)
+
+    def _points(self, corrections: DataFrame, for_new: list[bool]) -> DataFrame:
+        return corrections.select(
+            *FLIGHT_KEY,
+            F.explode(F.lit(for_new)).alias("new_record"),
+            F.unix_micros("issued_at").alias("at"),
+            F.struct("correction_id", "withdrawn", "corrected_delay").alias("point"),
         )

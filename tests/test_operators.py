@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gatehold.operators import filters
+from gatehold.operators import additive, filters
 from gatehold.operators.additive import OVERALL, apply_additive, fit_additive
 from gatehold.operators.graphs import spread_least
 from gatehold.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup
+from gatehold.operators.ranges import points_in_ranges
 from gatehold.operators.ranking import number_rows
 from gatehold.operators.sequences import (
     GROUP_LIMIT_SETTING,
@@ -86,12 +87,23 @@ def test_labels_spread_along_a_path_longer_than_any_one_checkpoint(spark):
     assert reached == [(0, n, n) for n in range(15)] + [(1, 12, 100), (1, 13, 101), (1, 14, 102)]
 
 
-@pytest.mark.parametrize("max_local_pairs", [0, 1000])
-def test_additive_fit_is_the_exact_minimiser_wherever_the_products_are_taken(spark, max_local_pairs):
+@pytest.mark.parametrize("limit", [10, 10_000])
+def test_points_in_ranges_equal_a_plain_loop_whether_or_not_groups_are_split(spark, limit):
+    rng = random.Random(4)
+    ranges = [(rng.choice("aab"), i, rng.randrange(20), rng.randrange(20)) for i in range(60)]
+    points = [(rng.choice("aac"), i, rng.randrange(20)) for i in range(60)]
+    tables = map(spark.createDataFrame, (ranges, points), (["k", "range", "low", "high"], ["k", "point", "at"]))
+    with session_settings(spark, {GROUP_LIMIT_SETTING: str(limit), **KEEP_PARTITIONS}):
+        found = points_in_ranges(*tables, ["k"]).collect()
+    expected = [(r, p) for k, r, low, high in ranges for key, p, at in points if k == key and low <= at <= high]
+    assert sorted(found) == expected
+
+
+def test_additive_fit_is_the_exact_minimiser(spark):
     rng = np.random.default_rng(2)
     rows = pd.DataFrame({"a": rng.choice(["x", "y=z", "w"], 200), "b": rng.integers(0, 2, 200), "c": "same"})
     rows["y"], rows["flat"] = rng.exponential(10, 200) + 5 * rows["b"], 3.0
-    model = fit_additive(spark.createDataFrame(rows), ["a", "b", "c"], ["y", "flat"], 10, max_local_pairs)
+    model = fit_additive(spark.createDataFrame(rows), ["a", "b", "c"], ["y", "flat"], [10])
 
     fitted = {f"{row.factor}={row.level}": row for row in model.where(F.col("factor") != OVERALL).collect()}
     assert {k: row.y for k, row in fitted.items()} == pytest.approx(ridge_effects(rows, list("abc"), "y", 10), abs=1e-6)
@@ -100,3 +112,18 @@ def test_additive_fit_is_the_exact_minimiser_wherever_the_products_are_taken(spa
     unseen = spark.createDataFrame([("new", 1, None)], "a string, b int, c string")
     expected = rows["y"].mean() + fitted["b=1"].y
     assert apply_additive(unseen, model, list("abc"), ["y"]).first().expected_y == pytest.approx(expected)
+
+
+def test_validation_keeps_a_lasting_factor_and_drops_one_that_does_not_carry_over(spark):
+    rows = spark.range(400).selectExpr("id % 2 AS lasting", "id DIV 2 % 2 AS passing", "id >= 300 AS later")
+    rows = rows.withColumn("y", F.expr("10 * lasting + if(later, -2, 10) * passing"))
+    model = fit_additive(rows, ["lasting", "passing"], ["y"], [100, 1e-3, 1e15], validation="later")
+    effects = dict(model.where("level = '1'").select("factor", "y").collect())
+    assert effects == pytest.approx({"lasting": 5, "passing": 0}, abs=1e-3)
+
+
+@pytest.mark.parametrize(("limit", "error"), [("MAX_STEPS", "not converged"), ("MAX_LEVEL_PAIRS", "pairs of levels")])
+def test_an_additive_fit_fails_rather_than_run_on_or_outgrow_its_memory(spark, monkeypatch, limit, error):
+    monkeypatch.setattr(additive, limit, 1)
+    with pytest.raises((ArithmeticError, ValueError), match=error):
+        fit_additive(spark.range(10).selectExpr("id % 3 AS a", "id AS y"), ["a"], ["y"], [1])
