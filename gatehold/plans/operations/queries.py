@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehold.plans.operations import aircraft, congestion, connections, diversions
+from gatehold.plans.operations import aircraft, cancellations, congestion, connections, diversions
 from gatehold.sources.tables import read_table
 
 
@@ -21,6 +21,11 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.missed_connections(read_table(spark, data_dir, "flights"))
 
 
+def cancelled_flight_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long travellers on each cancelled flight wait for the next departure on their route."""
+    return cancellations.cancelled_flight_waits(read_table(spark, data_dir, "flights"))
+
+
 def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay and taxi time against the number of departures scheduled around the same time."""
     return congestion.departure_congestion(read_table(spark, data_dir, "flights"))

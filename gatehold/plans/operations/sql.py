@@ -95,3 +95,20 @@ SELECT dest_id, div_airport_id, sum(len(here))::BIGINT AS n_landings, sum(list_s
 FROM visits
 GROUP BY ALL
 """
+
+CANCELLED_FLIGHT_WAITS = f"""
+WITH scheduled AS (
+    SELECT record_id, carrier, origin_id, dest_id, cancelled, diverted, dep_delay,
+           (epoch({MOMENT}) / 60)::BIGINT AS due
+    FROM {RECORDS} WHERE {known("flight_date, carrier, origin_id, dest_id")} AND {clock()}
+), later AS (
+    SELECT c.record_id, o.record_id AS other, o.due + o.dep_delay - c.due AS wait, o.carrier = c.carrier AS same
+    FROM (FROM scheduled WHERE cancelled = 1) c LEFT JOIN (FROM scheduled WHERE cancelled = 0 AND diverted = 0) o
+      ON o.origin_id = c.origin_id AND o.dest_id = c.dest_id AND o.due + o.dep_delay >= c.due
+)
+SELECT record_id, first(other ORDER BY wait, other) AS next_record_id, min(wait) AS wait_minutes,
+       first(other ORDER BY wait, other) FILTER (same) AS same_carrier_record_id,
+       min(wait) FILTER (same) AS same_carrier_wait_minutes
+FROM later
+GROUP BY record_id
+"""

@@ -11,6 +11,11 @@ def carrier_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.carrier_scorecard(read_table(spark, data_dir, "flights"))
 
 
+def schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slack in each airline's timetable, and its on-time record with and without it."""
+    return scorecards.schedule_padding(read_table(spark, data_dir, "flights"))
+
+
 def delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay totals from the whole country down through year and state to airport."""
     return scorecards.delay_rollup(read_table(spark, data_dir, "flights"))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from gatehold.functions.clock import clock_hour
 from gatehold.functions.dates import day_of_week, flight_year
 from gatehold.functions.measures import delay_totals, named, percent, summed
-from gatehold.operators.filters import complete_rows, known_departures, with_valid_schedule
-from gatehold.operators.quantiles import order_statistic, sorted_delays, value_counts
-from gatehold.schema import LATE_MINUTES
+from gatehold.operators.filters import complete_rows, distinct_records, known_departures, with_valid_schedule
+from gatehold.operators.joins import as_lookup
+from gatehold.operators.lineage import checkpoint
+from gatehold.operators.quantiles import order_statistic, quartiles, sorted_delays, value_counts
+from gatehold.schema import LATE_MINUTES, ROUTE
 
 
 def carrier_scorecard(flights: DataFrame) -> DataFrame:
@@ -33,6 +35,33 @@ def carrier_scorecard(flights: DataFrame) -> DataFrame:
     )
 
 
+def schedule_padding(flights: DataFrame) -> DataFrame:
+    """Per airline and year: the minutes it schedules beyond its routes' median times, and what that hides.
+
+    Records are counted by time flown and by ``taken``, the minutes from scheduled departure to arrival. Without
+    padding a flight is on time if it takes less than the median plus a quarter of an hour.
+    """
+    times = ["arr_delay", "crs_elapsed_time", "actual_elapsed_time"]
+    columns, route = ["flight_date", "carrier", *ROUTE, *times], [*ROUTE, "flight_year"]
+    timed = complete_rows(flights, columns).where("crs_elapsed_time > 0 AND actual_elapsed_time > 0")
+    cell = named(value="actual_elapsed_time", taken="bigint(arr_delay) + crs_elapsed_time")
+    counts = checkpoint(
+        distinct_records(timed, columns)
+        .groupBy("carrier", *ROUTE, flight_year(), *cell)
+        .agg(*named(n="count(*)", scheduled="sum(crs_elapsed_time)", n_on_time=f"count_if(arr_delay < {LATE_MINUTES})"))
+    )
+    usual = quartiles(counts.groupBy(*route, "value").agg(*summed("n")), route).select(*route, "median")
+    return (
+        counts.join(as_lookup(usual), route)
+        .groupBy("carrier", "flight_year")
+        .agg(
+            *named(n_flights="sum(n)", avg_padding="sum(scheduled - n * median) / sum(n)"),
+            percent("sum(n_on_time)", "sum(n)").alias("pct_on_time"),
+            percent(f"sum(if(taken - median < {LATE_MINUTES}, n, 0))", "sum(n)").alias("pct_on_time_unpadded"),
+        )
+    )
+
+
 def delay_rollup(flights: DataFrame) -> DataFrame:
     """Delay totals at four grains: everything, year, state and airport."""
     levels = ["flight_year", "origin_state", "origin_id"]

@@ -1,6 +1,6 @@
 """The trend results in DuckDB's SQL."""
 
-from gatehold.plans.sql_parts import DEP_HOUR, KNOWN_DEPARTURE, POSITIVE_MINUTES, clock, known
+from gatehold.plans.sql_parts import DEP_HOUR, KNOWN_DEPARTURE, POSITIVE_MINUTES, RECORDS, clock, known
 
 _TOTALS = f"""count(*) AS n_flights, count(*) FILTER (dep_delay_minutes > 0) AS n_delayed,
        {POSITIVE_MINUTES} AS delay_minutes, {POSITIVE_MINUTES} / count(*) AS avg_delay"""
@@ -97,3 +97,21 @@ FROM {_DAILY} a JOIN {_DAILY} b ON a.flight_date = b.flight_date AND a.origin_id
 GROUP BY 1, 2
 HAVING count(*) >= 30
 """
+
+SCHEDULE_PADDING = f"""
+WITH timed AS (
+    SELECT carrier, year(flight_date)::INT AS flight_year, origin_id, dest_id, arr_delay::BIGINT AS arr_delay,
+           crs_elapsed_time, actual_elapsed_time
+    FROM {RECORDS}
+    WHERE {known("flight_date, carrier, origin_id, dest_id, arr_delay")}
+      AND crs_elapsed_time > 0 AND actual_elapsed_time > 0
+), routes AS (
+    SELECT flight_year, origin_id, dest_id, list_sort(list(actual_elapsed_time))[count(*) // 2 + 1] AS usual
+    FROM timed GROUP BY ALL
+)
+SELECT carrier, flight_year, count(*) AS n_flights, avg(crs_elapsed_time - usual) AS avg_padding,
+       100 * avg((arr_delay < 15)::INT) AS pct_on_time,
+       100 * avg((arr_delay + crs_elapsed_time - usual < 15)::INT) AS pct_on_time_unpadded
+FROM timed JOIN routes USING (flight_year, origin_id, dest_id)
+GROUP BY ALL
+"""
