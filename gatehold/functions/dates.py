@@ -52,6 +52,25 @@ def is_month_day(text: str) -> Column:
     return day_number(text).isNotNull()
 
 
+def window_days(start: str, end: str) -> Column:
+    """Every ``MM-DD`` from one column's through another's, wrapping over New Year; null unless both are days."""
+    first, length = day_number(start) - 1, F.pmod(day_number(end) - day_number(start), DAYS_IN_LEAP_YEAR)
+    new_year = F.expr(f"DATE '{_LEAP_YEAR}-01-01'")
+    numbers = F.sequence(first, first + length)
+    return F.transform(numbers, lambda number: F.date_format(new_year + number % DAYS_IN_LEAP_YEAR, "MM-dd"))
+
+
 def in_day_window(day: Column, start: str, end: str) -> Column:
     """Whether an ``MM-DD`` lies from start to end inclusive, wrapping over New Year if start is later."""
     return day.between(start, end) if start <= end else (day >= start) | (day <= end)
+
+
+def months_of_window(start: str, end: str) -> list[int]:
+    """The months, 1 to 12, that hold a day for which ``in_day_window`` can be true."""
+    reaches = all if start <= end else any
+    return [month for month in range(1, 13) if reaches([f"{month:02d}-31" >= start, f"{month:02d}-01" <= end])]
+
+
+def utc_new_year(year: int) -> Column:
+    """The instant at which a year begins in UTC, as a literal that a Parquet scan can compare with."""
+    return F.expr(f"TIMESTAMP_LTZ '{year:04d}-01-01 00:00:00Z'")

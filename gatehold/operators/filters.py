@@ -1,13 +1,17 @@
-"""Row and column selections on flights, written so that they reach the Parquet scan where they can."""
+"""Row and column selections on flights, written so that they reach the Parquet scan where they can.
+
+Selections by date also name the folders they need, on tables that are laid out by ``year`` and ``month``.
+"""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.clock import is_clock
-from gatehold.functions.dates import month_day
+from gatehold.functions.dates import in_day_window, month_day, months_of_window
+from gatehold.sources.sinks import BY_MONTH
 
 DEPARTURE = ("origin_id", "flight_date", "dep_delay_minutes")
 
@@ -61,14 +65,34 @@ def on_route(flights: DataFrame, origin: int, dest: int) -> DataFrame:
     return from_airport(flights, origin).where(F.col("dest_id") == dest)
 
 
+def is_by_month(flights: DataFrame) -> bool:
+    """Whether the flights come with the folder columns of a table by year and month."""
+    return set(BY_MONTH) <= set(flights.columns)
+
+
+def _in_folders(flights: DataFrame, condition: str) -> DataFrame:
+    return flights.where(condition) if is_by_month(flights) else flights
+
+
+def in_month_folders(flights: DataFrame, months: Collection[int]) -> DataFrame:
+    """Pass over the folders of all other months of the year. Flights without such folders all stay."""
+    return _in_folders(flights, f"month IN ({', '.join(map(str, months)) or 'NULL'})")
+
+
 def on_date(flights: DataFrame, date: dt.date) -> DataFrame:
     """Keep the flights of one date."""
-    return flights.where(f"flight_date = DATE '{date.isoformat()}'")
+    in_month = _in_folders(flights, f"year = {date.year} AND month = {date.month}")
+    return in_month.where(f"flight_date = DATE '{date.isoformat()}'")
+
+
+def on_calendar_days(flights: DataFrame, start: str, end: str) -> DataFrame:
+    """Keep the flights from one ``MM-DD`` through another in every year, wrapping over New Year if need be."""
+    return in_month_folders(flights, months_of_window(start, end)).where(in_day_window(month_day(), start, end))
 
 
 def on_calendar_day(flights: DataFrame, day: str) -> DataFrame:
     """Keep the flights of one ``MM-DD`` in every year."""
-    return flights.where(month_day() == day)
+    return in_month_folders(flights, months_of_window(day, day)).where(month_day() == day)
 
 
 def in_year(flights: DataFrame, year: int) -> DataFrame:
@@ -78,17 +102,18 @@ def in_year(flights: DataFrame, year: int) -> DataFrame:
 
 def before_year(flights: DataFrame, year: int) -> DataFrame:
     """Keep the flights dated before a year."""
-    return flights.where(f"flight_date < make_date({year:d}, 1, 1)")
+    return _in_folders(flights, f"year < {year:d}").where(f"flight_date < make_date({year:d}, 1, 1)")
 
 
 def since_year(flights: DataFrame, year: int) -> DataFrame:
     """Keep the flights dated in a year or later."""
-    return flights.where(f"flight_date >= make_date({year:d}, 1, 1)")
+    return _in_folders(flights, f"year >= {year:d}").where(f"flight_date >= make_date({year:d}, 1, 1)")
 
 
 def exclude_year(flights: DataFrame, year: int) -> DataFrame:
     """Hold out exactly one year; later years stay."""
-    return flights.where(f"flight_date < make_date({year:d}, 1, 1) OR flight_date > make_date({year:d}, 12, 31)")
+    others = _in_folders(flights, f"year != {year:d}")
+    return others.where(f"flight_date < make_date({year:d}, 1, 1) OR flight_date > make_date({year:d}, 12, 31)")
 
 
 def delayed_only(flights: DataFrame) -> DataFrame:

@@ -90,9 +90,9 @@ def matching_airports(texts: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def search_airports(requests: DataFrame, airports: DataFrame, flights: DataFrame) -> DataFrame:
-    """For every request's typed place: how many airports it matches, and the one with most departures."""
-    searches = requests.selectExpr("request_id", "lower(trim(place_text)) AS text")
+def with_airports(requests: DataFrame, airports: DataFrame, flights: DataFrame) -> DataFrame:
+    """Add how many airports each typed ``place_text`` matches (``n_matches``), and the busiest (``airport_id``)."""
+    searches = requests.withColumn("text", F.expr("lower(trim(place_text))"))
     departures = flights.groupBy(*named(airport_id="origin_id")).agg(*named(n_departures="count(*)"))
     answers = (
         matching_airports(searches.select("text").distinct(), airports)
@@ -100,5 +100,9 @@ def search_airports(requests: DataFrame, airports: DataFrame, flights: DataFrame
         .groupBy("text")
         .agg(*named(n_matches="count(*)", airport_id="min(struct(-coalesce(n_departures, 0), airport_id)).airport_id"))
     )
-    answered = searches.join(as_lookup(answers), "text", "left")
-    return answered.selectExpr("request_id", "coalesce(n_matches, 0) AS n_matches", "airport_id")
+    return searches.join(as_lookup(answers), "text", "left").fillna(0, ["n_matches"]).drop("text")
+
+
+def search_airports(requests: DataFrame, airports: DataFrame, flights: DataFrame) -> DataFrame:
+    """For every request's typed place: how many airports it matches, and the one with most departures."""
+    return with_airports(requests, airports, flights).select("request_id", "n_matches", "airport_id")

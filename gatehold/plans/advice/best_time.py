@@ -6,24 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.clock import clock_hour
-from gatehold.functions.dates import DAYS_IN_LEAP_YEAR, day_number, flight_month, in_day_window, month_day
-from gatehold.functions.measures import named
-from gatehold.operators.filters import complete_rows, with_valid_schedule
+from gatehold.functions.dates import DAYS_IN_LEAP_YEAR, day_number, flight_month, month_day
+from gatehold.functions.measures import named, summed
+from gatehold.operators.filters import complete_rows, on_calendar_days, with_valid_schedule
 from gatehold.operators.joins import as_lookup
 from gatehold.operators.ranking import first_per_group, top_per_group
 
+SCOPE = ("origin_id", "carrier")
+
 _BEST_FIRST = ("avg_delay", "month_day", "dep_hour")
 _SLOT = ("month_day", "dep_hour", "avg_delay", "n_flights")
 
 
-def _slot_totals(flights: DataFrame, by: Sequence[str]) -> DataFrame:
+def slot_totals(flights: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
+    """``minutes`` of delay, ``n_flights`` and any ``more`` aggregates per group, calendar day and scheduled hour."""
     return (
         with_valid_schedule(complete_rows(flights, ["flight_date", "dep_delay_minutes"]))
         .groupBy(*by, month_day(), clock_hour().alias("dep_hour"))
-        .agg(*named(minutes="sum(dep_delay_minutes)", n_flights="count(*)"))
+        .agg(*named(minutes="sum(dep_delay_minutes)", n_flights="count(*)", **more))
     )
 
 
+def in_every_scope(totals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum totals by airport and airline for each of the two, for both and for neither; a null means any."""
+    scopes = [SCOPE, SCOPE[:1], SCOPE[1:], ()]
+    named_or_any = " AND ".join(f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in SCOPE)
+    return (
+        totals.groupingSets([[*scope, *keys] for scope in scopes], *SCOPE, *keys)
+        .agg(*summed(*measures), *named(can_be_asked=named_or_any))
+        .where("can_be_asked")
+        .drop("can_be_asked")
+    )
+
+
+def request_scopes(requests: DataFrame, *keep: str) -> DataFrame:
+    """Each request's ``scope``, and the numbers of its ``first`` and ``last`` day in a leap year."""
+    days = day_number("start_day").alias("first"), day_number("end_day").alias("last")
+    return requests.select("request_id", *keep, F.struct(*SCOPE).alias("scope"), *days)
+
+
 def best_time_to_fly(
     flights: DataFrame, by: Sequence[str], start: str = "01-01", end: str = "12-31", k: int = 1
 ) -> DataFrame:
@@ -31,8 +52,8 @@ def best_time_to_fly(
 
     The window includes both ends and may wrap over New Year. Ties go to the earlier day, then hour.
     """
-    in_window = complete_rows(flights, by).where(in_day_window(month_day(), start, end))
-    slots = _slot_totals(in_window, by).withColumn("avg_delay", F.expr("minutes / n_flights"))
+    in_window = on_calendar_days(complete_rows(flights, by), start, end)
+    slots = slot_totals(in_window, by).withColumn("avg_delay", F.expr("minutes / n_flights"))
     return top_per_group(slots, by, _BEST_FIRST, k, "slot_rank").selectExpr(*by, "slot_rank", *_SLOT)
 
 
@@ -41,27 +62,14 @@ def best_time_by_carrier(flights: DataFrame, k: int = 3) -> DataFrame:
     return best_time_to_fly(flights.withColumn("flight_month", flight_month()), ["carrier", "flight_month"], k=k)
 
 
-def _best_hour_calendars(flights: DataFrame) -> DataFrame:
+def _best_hour_calendars(slots: DataFrame) -> DataFrame:
     """For every airport, airline, pair of both, and all flights: each calendar day's best hour.
 
     A null in ``scope`` means any, as it does in a request. ``days`` holds at most 366 entries, best first.
     ``places`` gives each day's place among them, for two years on end so that no window has to wrap.
     """
-    slot = ["month_day", "dep_hour"]
-    scopes = [["origin_id", "carrier"], ["origin_id"], ["carrier"], []]
-    slots = (
-        _slot_totals(flights, scopes[0])
-        .groupingSets([scope + slot for scope in scopes], *scopes[0], *slot)
-        .agg(
-            *named(
-                avg_delay="sum(minutes) / sum(n_flights)",
-                n_flights="sum(n_flights)",
-                any_origin="grouping(origin_id) = 1",
-                any_carrier="grouping(carrier) = 1",
-            )
-        )
-        .where("(any_origin OR origin_id IS NOT NULL) AND (any_carrier OR carrier IS NOT NULL)")
-    )
+    slots = in_every_scope(slots, ["month_day", "dep_hour"], ["minutes", "n_flights"])
+    slots = slots.withColumn("avg_delay", F.expr("minutes / n_flights"))
     day = F.struct(*_BEST_FIRST, "n_flights", day_number("month_day").alias("number"))
     flightless = f"array_except(sequence(1, {DAYS_IN_LEAP_YEAR}), days.number)"
     places = f"""sort_array(concat(
@@ -69,28 +77,27 @@ def _best_hour_calendars(flights: DataFrame) -> DataFrame:
         transform({flightless}, number -> struct(number AS number, int(NULL) AS place))
     )).place"""
     return (
-        first_per_group(slots, [*scopes[0], "month_day"], _BEST_FIRST)
+        first_per_group(slots, [*SCOPE, "month_day"], _BEST_FIRST)
         .groupBy(*named(scope="struct(origin_id, carrier)"))
         .agg(F.sort_array(F.collect_list(day)).alias("days"))
         .withColumn("places", F.expr(f"flatten(array_repeat({places}, 2))"))
     )
 
 
-def answer_requests(requests: DataFrame, flights: DataFrame) -> DataFrame:
-    """The best day and hour for every request, given its airport, airline and window.
+def with_best_slot(scoped: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add to ``request_scopes`` the ``best`` of the ``slot_totals`` in each one's window, or null.
 
     Each request meets one row, its scope's calendar, so popular airports do not multiply the join.
     """
-    scoped = requests.select(
-        "request_id",
-        F.struct("origin_id", "carrier").alias("scope"),
-        day_number("start_day").alias("first"),
-        day_number("end_day").alias("last"),
-    )
     best_place = f"array_min(slice(places, first, pmod(last - first, {DAYS_IN_LEAP_YEAR}) + 1))"
     return (
-        scoped.join(as_lookup(_best_hour_calendars(flights)), "scope", "left")
+        scoped.join(as_lookup(_best_hour_calendars(slots)), "scope", "left")
         .withColumn("best", F.expr(f"get(days, {best_place})"))
-        .selectExpr("request_id", *(f"best.{name}" for name in _SLOT))
-        .fillna(0, ["n_flights"])
+        .drop("days", "places")
     )
+
+
+def answer_requests(requests: DataFrame, flights: DataFrame) -> DataFrame:
+    """The best day and hour for every request, given its airport, airline and window."""
+    answered = with_best_slot(request_scopes(requests), slot_totals(flights, SCOPE))
+    return answered.selectExpr("request_id", *(f"best.{name}" for name in _SLOT)).fillna(0, ["n_flights"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehold.plans.advice import airports, best_time, expectations, routes
+from gatehold.plans.advice import airports, best_time, expectations, routes, trips
 from gatehold.sources.tables import read_table
 
 
@@ -46,6 +46,17 @@ def best_time_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_time.answer_requests(requests, flights)
 
 
+def trip_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each traveller's typed airport, airline and window: the chance and cause of delay, and when to fly."""
+    tables = (read_table(spark, data_dir, name) for name in ("trip_requests", "airport_lookup", "flights"))
+    return trips.advise_trips(*tables)
+
+
+def chronically_late_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled services that arrived late more often than not in a year."""
+    return routes.chronically_late_flights(read_table(spark, data_dir, "flights"))
+
+
 def best_carrier_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airline that arrives with the least delay on each route."""
     return routes.best_carrier_per_route(read_table(spark, data_dir, "flights"))

@@ -1,12 +1,13 @@
-"""Choosing among the airlines on a route, or among the airport pairs between two cities."""
+"""Choosing among the airlines and services on a route, or among the airport pairs between two cities."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gatehold.functions.dates import flight_year
 from gatehold.functions.measures import named
 from gatehold.operators.filters import complete_rows
-from gatehold.schema import ROUTE
+from gatehold.schema import LATE_MINUTES, ROUTE
 
 
 def _least_delayed(flights: DataFrame, keys: Sequence[str], option: Sequence[str], delay: str) -> DataFrame:
@@ -39,6 +40,18 @@ def best_carrier_per_route(flights: DataFrame) -> DataFrame:
     )
 
 
+def chronically_late_flights(flights: DataFrame, min_flights: int = 5) -> DataFrame:
+    """The services, each a flight number on a route, that arrived late more often than not in a year."""
+    service = ["carrier", "flight_number", *ROUTE]
+    n_late = f"count_if(arr_delay_minutes >= {LATE_MINUTES})"
+    return (
+        complete_rows(flights, [*service, "flight_date", "arr_delay_minutes"])
+        .groupBy(*service, flight_year())
+        .agg(*named(n_flights="count(*)", n_late=n_late, avg_arr_delay="avg(arr_delay_minutes)"))
+        .where(f"n_flights >= {min_flights:d} AND 2 * n_late > n_flights")
+    )
+
+
 def city_market_routes(flights: DataFrame) -> DataFrame:
     """Traffic between city markets, with the airport pair that has the lowest mean departure delay."""
     markets = ["origin_market_id", "dest_market_id"]

@@ -5,7 +5,8 @@ from gatehold.plans.sql_parts import DEP_HOUR, KNOWN_DEPARTURE, clock, known
 
 _SCHEDULED = f"""(
 SELECT origin_id, carrier, month(flight_date)::INT AS flight_month, strftime(flight_date, '%m-%d') AS month_day,
-       {DEP_HOUR} AS dep_hour, dep_delay_minutes
+       {DEP_HOUR} AS dep_hour, dep_delay_minutes,
+       [carrier_delay, weather_delay, nas_delay, security_delay, late_aircraft_delay] AS caused
 FROM flights WHERE {known("flight_date, dep_delay_minutes")} AND {clock()}
 )"""
 
@@ -29,12 +30,15 @@ SELECT * EXCLUDE (slot_rank) FROM ({_best_slots("origin_id", 1, "month_day >= '1
 
 BEST_TIME_BY_CARRIER = _best_slots("carrier, flight_month", 3)
 
+IN_WINDOW = f"""
+if(start_day <= end_day, month_day BETWEEN start_day AND end_day, month_day >= start_day OR month_day <= end_day)
+AND start_day IN ({LEAP_YEAR_DAYS}) AND end_day IN ({LEAP_YEAR_DAYS})
+"""
+
 _MATCHES = f"""(
 SELECT request_id, month_day, dep_hour, dep_delay_minutes
 FROM trip_requests r JOIN {_SCHEDULED} f
-  ON (r.origin_id IS NULL OR r.origin_id = f.origin_id) AND (r.carrier IS NULL OR r.carrier = f.carrier)
- AND if(start_day <= end_day, month_day BETWEEN start_day AND end_day, month_day >= start_day OR month_day <= end_day)
-WHERE start_day IN ({LEAP_YEAR_DAYS}) AND end_day IN ({LEAP_YEAR_DAYS})
+  ON (r.origin_id IS NULL OR r.origin_id = f.origin_id) AND (r.carrier IS NULL OR r.carrier = f.carrier) AND {IN_WINDOW}
 )"""
 
 BEST_TIME_FOR_REQUESTS = f"""
@@ -68,15 +72,50 @@ FROM placed a JOIN placed b ON b.delayed_share < a.delayed_share
 WHERE miles <= 100
 """
 
-AIRPORT_NAME_SEARCH = f"""
-WITH names AS (
-    SELECT airport_id AS id, lower(airport_name) AS name,
-           (SELECT count(*) FROM flights WHERE origin_id = airport_id) AS n_departures
-    FROM airport_lookup WHERE {known("airport_id, airport_name")}
-), searches AS (SELECT request_id, nullif(lower(trim(place_text, ' ')), '') AS wanted FROM trip_requests)
-SELECT request_id, count(DISTINCT id) AS n_matches, first(id ORDER BY n_departures DESC, id) AS airport_id
-FROM searches LEFT JOIN names ON contains(name, wanted)
-GROUP BY ALL
+
+def airport_search_among(flights: str) -> str:
+    """Each request's matches, the busiest being judged by the given flights."""
+    return f"""
+    WITH names AS (
+        SELECT airport_id AS id, lower(airport_name) AS name,
+               (SELECT count(*) FROM {flights} WHERE origin_id = airport_id) AS n_departures
+        FROM airport_lookup WHERE {known("airport_id, airport_name")}
+    ), searches AS (SELECT request_id, nullif(lower(trim(place_text, ' ')), '') AS wanted FROM trip_requests)
+    SELECT request_id, count(DISTINCT id) AS n_matches, first(id ORDER BY n_departures DESC, id) AS airport_id
+    FROM searches LEFT JOIN names ON contains(name, wanted)
+    GROUP BY ALL
+    """
+
+
+AIRPORT_NAME_SEARCH = airport_search_among("flights")
+
+TRIP_ADVICE = f"""
+WITH located AS (
+    SELECT * EXCLUDE (origin_id) FROM trip_requests JOIN ({AIRPORT_NAME_SEARCH}) found USING (request_id)
+), taken AS (
+    SELECT request_id, month_day, dep_hour, dep_delay_minutes, caused
+    FROM located r JOIN {_SCHEDULED} f
+      ON (place_text IS NULL OR airport_id = origin_id) AND (r.carrier IS NULL OR r.carrier = f.carrier) AND {IN_WINDOW}
+), totals AS (
+    SELECT request_id, count(*) AS n, avg((dep_delay_minutes > 0)::INT) AS delay_probability,
+           [sum(caused[1]), sum(caused[2]), sum(caused[3]), sum(caused[4]), sum(caused[5])] AS sums
+    FROM taken GROUP BY ALL
+)
+SELECT request_id, airport_id, coalesce(n, 0) AS n_flights, delay_probability,
+       CASE WHEN list_max(sums) > 0
+            THEN ['carrier', 'weather', 'nas', 'security', 'late_aircraft'][list_position(sums, list_max(sums))]
+       END AS main_cause,
+       month_day AS best_day, dep_hour AS best_hour
+FROM located LEFT JOIN totals USING (request_id)
+LEFT JOIN ({_best_slots("request_id", 1, rows="taken")}) best USING (request_id)
+"""
+
+CHRONICALLY_LATE_FLIGHTS = f"""
+SELECT carrier, flight_number, origin_id, dest_id, year(flight_date)::INT AS flight_year, count(*) AS n_flights,
+       count(*) FILTER (arr_delay_minutes >= 15) AS n_late, avg(arr_delay_minutes) AS avg_arr_delay
+FROM flights WHERE {known("carrier, flight_number, origin_id, dest_id, flight_date, arr_delay_minutes")}
+GROUP BY 1, 2, 3, 4, 5
+HAVING n_flights >= 5 AND n_late > n_flights / 2
 """
 
 BEST_CARRIER_PER_ROUTE = f"""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from gatehold.functions.dates import is_month_day
 from gatehold.functions.measures import named
 from gatehold.functions.text import tokens
-from gatehold.operators.filters import complete_rows, from_airport, on_calendar_day
+from gatehold.operators.filters import complete_rows, from_airport, in_month_folders, is_by_month, on_calendar_day
+from gatehold.operators.joins import as_lookup
 from gatehold.plans.defaults import FORECAST_TIME, FORECAST_YEAR
-from gatehold.plans.forecast.trend import MODEL_KEY, descend, fit_trend, predict, summarise, training_points
+from gatehold.plans.forecast.trend import MODEL_KEY, fit_trend, predict, training_points
 from gatehold.schema import VARIANTS
 
 
@@ -50,10 +51,14 @@ def forecast_days(
     """Both forecasts for every ``month_day`` in ``days``, from one scan of the flights.
 
     If ``days`` has an ``origin_id``, each day is forecast for that airport only; otherwise for all airports.
+    Flights of other days are dropped before anything is aggregated, and folders of other months are not opened.
     """
     keys = [name for name in MODEL_KEY if name in days.columns]
-    wanted = summarise(training_points(flights, year)).join(days.select(*keys).distinct(), keys, "left_semi")
-    return predict(descend(wanted), year, hhmm).selectExpr(*MODEL_KEY, "variant", "n_points", "predicted_delay")
+    wanted = as_lookup(days.where(is_month_day("month_day")).select(*keys).distinct())
+    if is_by_month(flights):
+        flights = in_month_folders(flights, wanted.selectExpr("collect_set(int(left(month_day, 2)))").first()[0])
+    points = training_points(flights, year).join(wanted, keys, "left_semi")
+    return predict(fit_trend(points), year, hhmm).selectExpr(*MODEL_KEY, "variant", "n_points", "predicted_delay")
 
 
 def union_variants(**forecasts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehold.functions.dates import utc_date
+from gatehold.functions.dates import utc_new_year
 from gatehold.plans.profile import calendar_day
 from gatehold.plans.profile.incremental import IncrementalProfile
 from gatehold.plans.profile.report import run_profile_job
@@ -36,8 +36,8 @@ def calendar_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_calendar_profile(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """The profile after each of three loads: the records loaded before, in and after a year."""
     flights = read_table(spark, data_dir, "flights")
-    loaded_in = F.year(utc_date("loaded_at"))
-    loads = {1: loaded_in < year, 2: loaded_in == year, 3: loaded_in > year}
+    begun, ended = (F.col("loaded_at") >= utc_new_year(year + ahead) for ahead in (0, 1))
+    loads = {1: ~begun, 2: begun & ~ended, 3: ended}
     state = IncrementalProfile(spark, scratch_path(spark, "profile-state"))
     for load_no, in_load in loads.items():
         state.add_load(flights.where(in_load), load_no)
