@@ -6,31 +6,36 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatehold.catalog import named_queries
-from gatehold.operators.filters import from_airport
 from gatehold.plans import defaults
+from gatehold.plans.advice.trips import advise_trips, own_request
 from gatehold.plans.boxplots.destinations import TOP_DESTINATIONS
 from gatehold.plans.boxplots.report import run_destination_job, run_route_job
+from gatehold.plans.boxplots.routes import BOXPLOT_COLUMNS
 from gatehold.plans.forecast import jobs as forecast_jobs
 from gatehold.plans.forecast.trend import FORECAST_COLUMNS
 from gatehold.plans.ingest.archive_load import ArchiveStore, archives_to_profile, ingest_archives
 from gatehold.plans.ingest.csv_load import DamagedInputError, load_lines
+from gatehold.plans.ingest.extract_load import load_extracts
+from gatehold.plans.profile.calendar_day import PROFILE_COLUMNS
 from gatehold.plans.profile.incremental import IncrementalProfile
 from gatehold.plans.profile.report import run_profile_job
 from gatehold.plans.quality.audit import audit_records
+from gatehold.plans.upkeep import records
 from gatehold.plans.upkeep.corrections import CorrectedFlights
-from gatehold.plans.upkeep.records import as_records, dedupe_records, republish_months
 from gatehold.session import build_session
-from gatehold.sources.archives import read_archives, stream_archives
+from gatehold.sources.archives import read_archives
 from gatehold.sources.flight_csv import lines_naming, read_lines, read_numbered_lines, stream_lines, typed_flights
+from gatehold.sources.headers import MissingFieldsError
 from gatehold.sources.lookups import read_airports, read_days
 from gatehold.sources.sinks import write_table
 from gatehold.sources.tables import read_table
 from gatehold.streaming.corrections import CorrectionMatch, LatestCorrections
 from gatehold.streaming.departures import DelayBursts, DepartureWindows, OutlierAlerts
 from gatehold.streaming.forecasts import ForecastRefresh
-from gatehold.streaming.loads import ArchiveIngest, DailyTotals
+from gatehold.streaming.loads import ArchiveIngest, DailyTotalsFromFiles
 
 _TABLE_STREAMS = {
     "forecasts": ForecastRefresh,
@@ -72,6 +77,7 @@ def _show_counts(rows: DataFrame, column: str) -> None:
 
 
 _CSV = _argument("csv", "folder or path pattern of headed monthly CSV files")
+_LOOKUP = _argument("lookup", "headed CSV file of airport ids and names")
 _ZIPS = _argument("zips", "folder of monthly ZIP archives")
 _DATA = _argument("data", "folder of Parquet tables")
 _STORE = _argument("store", "folder of the job's tables; give the same one again to carry on")
@@ -79,6 +85,8 @@ _TABLE = _argument("table", "flight table to write")
 _QUARANTINE = _argument("quarantine", "table to write for what is set aside")
 _OUT = _argument("out", "folder under which the job's subfolders are written")
 _ORIGIN = _argument("--origin", "origin airport id", type=int, default=defaults.DENVER)
+_START = _argument("start", "first day as MM-DD", type=calendar_day)
+_END = _argument("end", "last day as MM-DD; before the first for a window over New Year", type=calendar_day)
 _FORECAST_YEAR = _argument("--year", "year to hold out and predict", type=int, default=defaults.FORECAST_YEAR)
 _REPLACE = _argument("--replace", "replace earlier output instead of failing", action="store_true")
 _EVERY = _argument("--every", "keep running and look for input this often, such as '5 minutes'")
@@ -99,7 +107,7 @@ def ingest_and_profile(spark: SparkSession, zips: str, store: str) -> None:
 @_command(_argument("store", "folder that archives were loaded into"), _DATA)
 def export_records(spark: SparkSession, store: str, data: str) -> None:
     """Write the loaded flights as the flights table of a data folder, for the named queries to run on."""
-    write_table(as_records(ArchiveStore(spark, store).flights.read()), f"{data}/flights.parquet")
+    records.export_records(ArchiveStore(spark, store).flights.read(), f"{data}/flights.parquet")
 
 
 @_command(
@@ -114,10 +122,21 @@ def load_csv(spark: SparkSession, csv: str, table: str, quarantine: str, strict:
     _show_counts(load_lines(read_numbered_lines(spark, csv), table, quarantine, strict, trust_layout), "status")
 
 
+@_command(
+    _CSV,
+    _TABLE,
+    _argument("listings", "folder for the tables of header names and of refused files"),
+    _argument("--strict", "fail if any file lacks a needed field", action="store_true"),
+)
+def load_by_header(spark: SparkSession, csv: str, table: str, listings: str, strict: bool) -> None:
+    """Load CSV extracts with any choice and order of columns, refusing those that lack a needed field."""
+    _show_counts(load_extracts(spark, csv, table, listings, strict), "status")
+
+
 @_command(_CSV, _OUT)
 def profile(spark: SparkSession, csv: str, out: str) -> None:
     """Write each airport's delays on each day of the year to out/profile, in place of the last report."""
-    run_profile_job(read_lines(spark, csv), out)
+    run_profile_job(read_lines(spark, csv, PROFILE_COLUMNS), out)
 
 
 @_command(
@@ -130,12 +149,12 @@ def profile(spark: SparkSession, csv: str, out: str) -> None:
 )
 def route_boxplot(spark: SparkSession, csv: str, out: str, origin: int, dest: int, year: int, replace: bool) -> None:
     """Write a year of daily box plots for one route to out/all and out/delayed."""
-    run_route_job(read_lines(spark, csv, year), out, origin, dest, year, replace)
+    run_route_job(read_lines(spark, csv, BOXPLOT_COLUMNS, year), out, origin, dest, year, replace)
 
 
 @_command(
     _CSV,
-    _argument("lookup", "headed CSV file of airport ids and names"),
+    _LOOKUP,
     _OUT,
     _ORIGIN,
     _argument("--date", "flight date", type=dt.date.fromisoformat, default=defaults.REPORT_DATE),
@@ -146,14 +165,14 @@ def destination_boxplot(
     spark: SparkSession, csv: str, lookup: str, out: str, origin: int, date: dt.date, count: int, replace: bool
 ) -> None:
     """Write box plots of one airport's busiest destinations on one date to out/all and out/delayed."""
-    lines, airports = read_lines(spark, csv, date.year), read_airports(spark, lookup)
+    lines, airports = read_lines(spark, csv, BOXPLOT_COLUMNS, date.year), read_airports(spark, lookup)
     run_destination_job(lines, airports, out, origin, date, count, replace)
 
 
 @_command(_CSV, _argument("day", "day as MM-DD", type=calendar_day), _OUT, _ORIGIN, _FORECAST_YEAR, _REPLACE)
 def forecast_day(spark: SparkSession, csv: str, day: str, out: str, origin: int, year: int, replace: bool) -> None:
     """Write one airport's predicted delay at noon on one day under out/MM-DD."""
-    forecast_jobs.run_day_job(read_lines(spark, csv), day, out, origin, year, replace)
+    forecast_jobs.run_day_job(read_lines(spark, csv, FORECAST_COLUMNS), day, out, origin, year, replace)
 
 
 @_command(
@@ -166,8 +185,37 @@ def forecast_day(spark: SparkSession, csv: str, day: str, out: str, origin: int,
 )
 def forecast_days(spark: SparkSession, csv: str, out: str, days: str, origin: int, year: int, resume: bool) -> None:
     """Save one airport's forecasts for a file of days to out/forecasts, in place of the last launch's."""
-    flights = typed_flights(lines_naming(read_lines(spark, csv), origin), FORECAST_COLUMNS)
-    forecast_jobs.run_day_list_job(from_airport(flights, origin), read_days(spark, days), out, year, resume)
+    flights = typed_flights(lines_naming(read_lines(spark, csv, FORECAST_COLUMNS), origin), FORECAST_COLUMNS)
+    wanted = read_days(spark, days).withColumn("origin_id", F.lit(origin).cast("bigint"))
+    forecast_jobs.run_day_list_job(flights, wanted, out, year, resume)
+
+
+@_command(_CSV, _LOOKUP, _OUT, _argument("airport", "part of the airport's name"), _START, _END, _FORECAST_YEAR)
+def forecast_airport(
+    spark: SparkSession, csv: str, lookup: str, out: str, airport: str, start: str, end: str, year: int
+) -> None:
+    """Write both forecasts for every day of a window, at an airport given by name, to out/report."""
+    request = own_request(spark, start, end, airport)
+    if forecast_jobs.run_named_airport_job(request, csv, lookup, out, year).isEmpty():
+        _parser.exit(1, f"gatehold: no airport named '{airport}' has flights on those days\n")
+
+
+@_command(
+    _DATA,
+    _START,
+    _END,
+    _argument("--airport", "part of the airport's name; any airport if left out"),
+    _argument("--carrier", "airline code; any airline if left out"),
+)
+def trip_advice(spark: SparkSession, data: str, start: str, end: str, airport: str | None, carrier: str | None) -> None:
+    """Show the chance and main cause of delay in a window of days, and the best day and hour to fly."""
+    airports, flights = read_table(spark, data, "airport_lookup"), read_table(spark, data, "flights")
+    request = own_request(spark, start, end, airport, carrier)
+    advice = advise_trips(request, airports, flights).drop("request_id").first()
+    if airport is not None and advice.airport_id is None:
+        _parser.exit(1, f"gatehold: no airport is named '{airport}'\n")
+    for name, value in advice.asDict().items():
+        print(f"{name}: {'-' if value is None else value}")
 
 
 @_command(
@@ -193,7 +241,7 @@ def audit(spark: SparkSession, data: str, quarantine: str) -> None:
 @_command(_DATA, _TABLE, _QUARANTINE)
 def dedupe(spark: SparkSession, data: str, table: str, quarantine: str) -> None:
     """Write a table with one record per flight."""
-    dedupe_records(read_table(spark, data, "flights"), table, quarantine)
+    records.dedupe_records(read_table(spark, data, "flights"), table, quarantine)
 
 
 @_command(_DATA, _STORE)
@@ -207,7 +255,7 @@ def merge_corrections(spark: SparkSession, data: str, store: str) -> None:
 @_command(_argument("data", "folder whose flights table holds whole re-issued months"), _TABLE)
 def republish(spark: SparkSession, data: str, table: str) -> None:
     """Put re-issued months in place of those in a table by year and month."""
-    republish_months(read_table(spark, data, "flights"), table)
+    records.republish_months(read_table(spark, data, "flights"), table)
 
 
 @_command(
@@ -227,13 +275,16 @@ def add_load(spark: SparkSession, data: str, store: str, load_no: int, save: str
 @_command(_ZIPS, _STORE, _EVERY)
 def watch_archives(spark: SparkSession, zips: str, store: str, every: str | None) -> None:
     """Load ZIP archives as they are downloaded."""
-    ArchiveIngest(spark, store, zips).start(stream_archives(spark, zips), every).awaitTermination()
+    if every:
+        ArchiveIngest(spark, store).watch(zips, every).awaitTermination()
+    else:
+        ingest_archives(read_archives(spark, zips), store)
 
 
 @_command(_CSV, _STORE, _EVERY)
 def watch_csv(spark: SparkSession, csv: str, store: str, every: str | None) -> None:
     """Keep daily delay totals current as CSV files arrive."""
-    DailyTotals(spark, store).start(stream_lines(spark, csv), every).awaitTermination()
+    DailyTotalsFromFiles(spark, store).start(stream_lines(spark, csv), every).awaitTermination()
 
 
 @_command(_argument("job", "what to keep current", choices=_TABLE_STREAMS), _DATA, _STORE, _EVERY)
@@ -262,5 +313,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     run = arguments.pop("run")
     try:
         run(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (AnalysisException, DamagedInputError, FileExistsError, FileNotFoundError) as error:
+    except (AnalysisException, DamagedInputError, FileExistsError, FileNotFoundError, MissingFieldsError) as error:
         _parser.exit(1, f"gatehold: {error}\n")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gatehold.schema import Kind
 
 _DIGITS = r"^[0-9]+\z"
+_INTEGER = r"^-?[0-9]+\z"
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _DASHED_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _COMPACT_DATE = r"^(?!0000)[0-9]{8}\z"
@@ -18,9 +19,10 @@ _FIELD = f"(?:{_QUOTED_TEXT})?+[^,]*+"
 _PARSER_FIELD_LIMIT = 20_480
 
 
-def value_sql(text: str, kind: Kind) -> str:
+def value_sql(text: str, kind: Kind, signed: bool = False) -> str:
     """SQL that reads a field's text as its type, or gives null if it is unreadable.
 
+    Ids and clock times are plain digits, unless ``signed`` also allows them a minus.
     This returns SQL rather than a column so that all 109 fields reach the JVM in one call.
     """
     if kind is Kind.TEXT:
@@ -31,7 +33,7 @@ def value_sql(text: str, kind: Kind) -> str:
             f"try_cast(CASE WHEN {text} RLIKE r'{_DASHED_DATE}' THEN {text}"
             f" WHEN {text} RLIKE r'{_COMPACT_DATE}' THEN {dashed} END AS date)"
         )
-    pattern = _DECIMAL if kind is Kind.NUMBER else _DIGITS
+    pattern = _DECIMAL if kind is Kind.NUMBER else _INTEGER if signed else _DIGITS
     return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {kind.value}) END"
 
 
@@ -41,6 +43,11 @@ def field_count(line: str) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
+def quoted_fields(line: Column) -> Column:
+    """The fields of a CSV line as they are written, quotes included. One whose quote never closes is left out."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
 def split_fields(line: str, names: Sequence[str]) -> Column:
     """A struct with the unquoted text of a CSV line's first fields; empty and missing ones are null."""
     # One line with more fields than Spark's parser allows would fail the job, so it loses its surplus first.

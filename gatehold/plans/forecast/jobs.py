@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehold.operators.lineage import checkpoint
+from gatehold.functions.dates import window_days
+from gatehold.operators.joins import as_lookup
+from gatehold.operators.lineage import checkpoint, spread, stage
+from gatehold.plans.advice.airports import with_airports
 from gatehold.plans.defaults import FORECAST_TIME, FORECAST_YEAR
 from gatehold.plans.forecast.days import forecast_days, forecast_delay, forecast_report, union_variants
-from gatehold.plans.forecast.trend import FORECAST_COLUMNS, fit_trend, predict, training_points
+from gatehold.plans.forecast.trend import FORECAST_COLUMNS, MODEL_KEY, fit_trend, predict, training_points
 from gatehold.sources.batches import AppendTable
 from gatehold.sources.files import glob_escape
-from gatehold.sources.flight_csv import lines_naming, typed_flights
+from gatehold.sources.flight_csv import lines_naming, read_flights, typed_flights
+from gatehold.sources.lookups import read_airports
 from gatehold.sources.sinks import write_folders, write_single_file, write_table, write_text
 
 # The folder, under its day's, in which a one-day run leaves each variant.
 _DAY_RUN_FOLDERS = {"all": "withZerosStats", "delayed": "withoutZerosStats"}
 
+_REQUEST_SCHEMA = "origin string, month_day string, forecast_year int"
+
 _FORECASTS = "forecasts"
 _FORECAST_FOLDERS = ("month_day", "variant")
 _FORECAST_SCHEMA = "origin_id bigint, n_points bigint, predicted_delay double, month_day string, variant string"
@@ -52,7 +58,7 @@ def read_day_runs(spark: SparkSession, out: str, origin: int) -> DataFrame:
 
 def write_forecasts(forecasts: DataFrame, out: str, replace: bool = False) -> None:
     """Save forecasts under ``out/forecasts``, in one folder per day and variant."""
-    write_folders(forecasts, out, _FORECASTS, _FORECAST_FOLDERS, replace)
+    write_folders(spread(forecasts, _FORECAST_FOLDERS), out, _FORECASTS, _FORECAST_FOLDERS, replace)
 
 
 def read_forecasts(spark: SparkSession, out: str) -> DataFrame:
@@ -62,18 +68,45 @@ def read_forecasts(spark: SparkSession, out: str) -> DataFrame:
 
 def run_day_list_job(
     flights: DataFrame, days: DataFrame, out: str, year: int = FORECAST_YEAR, resume: bool = False
-) -> None:
-    """Save both forecasts for every listed day. Days without points are passed over.
+) -> DataFrame:
+    """Save both forecasts for every listed day, and return them. Days without points are passed over.
 
-    A launch notes its days, commits its forecasts as one table, and only then lays them out by day in place of
-    earlier output. ``resume`` takes up the last launch at the step where it stopped.
+    A launch notes its airports, days and year, commits its forecasts as one table, and only then lays them out
+    by day in place of earlier output. ``resume`` takes up the last launch at the step where it stopped if that
+    launch asked for the same, and otherwise starts a new one.
     """
-    started = AppendTable(flights.sparkSession, f"{out}/launches/days", "month_day string")
+    started = AppendTable(flights.sparkSession, f"{out}/launches/days", _REQUEST_SCHEMA)
     computed = AppendTable(flights.sparkSession, f"{out}/launches/computed", _FORECAST_SCHEMA)
-    launch = max(started.batches(), default=0) if resume else started.next_batch()
-    started.append(days.select("month_day").distinct(), launch)
-    computed.append(forecast_days(flights, days, year), launch)
+    origin = "coalesce(string(origin_id), '')" if "origin_id" in days.columns else "'all'"
+    request = days.selectExpr(f"{origin} AS origin", "month_day", f"{year:d} AS forecast_year").distinct()
+    launch = started.next_batch()
+    if resume and launch:
+        last = started.read_batch(launch - 1)
+        if last.subtract(request).union(request.subtract(last)).isEmpty():
+            launch -= 1
+    started.append(request, launch)
+    if launch not in computed.batches():
+        computed.append(forecast_days(flights, days, year), launch)
     write_forecasts(computed.read_batch(launch), out, replace=True)
+    return computed.read_batch(launch)
+
+
+def run_named_airport_job(requests: DataFrame, csv: str, lookup: str, out: str, year: int = FORECAST_YEAR) -> DataFrame:
+    """Forecast every day of each request's window at the airport that its ``place_text`` names.
+
+    Flights come from the headed CSV files under ``csv`` and names from the file ``lookup``. ``out/report`` gets
+    a line ``request,day,variant,airport,points,prediction`` for each result, in that order.
+    """
+    spark = requests.sparkSession
+    flights = stage(read_flights(spark, csv, FORECAST_COLUMNS))
+    located = with_airports(requests, read_airports(spark, lookup), flights).where("airport_id IS NOT NULL")
+    windows = checkpoint(located.selectExpr("request_id", "airport_id AS origin_id", "start_day", "end_day"))
+    days = windows.select("request_id", "origin_id", F.explode(window_days("start_day", "end_day")).alias("month_day"))
+    forecasts = days.join(as_lookup(forecast_days(flights, days, year)), list(MODEL_KEY)).selectExpr(
+        "request_id", "month_day", "variant", "origin_id AS airport_id", "n_points", "predicted_delay"
+    )
+    write_text(forecasts.orderBy("request_id", "month_day", "variant"), F.to_csv(F.struct("*")), out, "report")
+    return forecasts
 
 
 def run_report_job(saved: DataFrame, out: str) -> DataFrame:

@@ -64,12 +64,18 @@ def forecast_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_day_job(lines, FORECAST_DAY, scratch_path(spark, "day-forecast"), DENVER)
 
 
+def forecast_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default day's forecasts side by side, gathered from the two text folders that its run leaves."""
+    out = scratch_path(spark, "day-forecast")
+    jobs.run_day_job(read_table(spark, data_dir, "flight_lines"), FORECAST_DAY, out, DENVER)
+    return jobs.run_report_job(jobs.read_day_runs(spark, out, DENVER), out)
+
+
 def forecast_day_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both forecasts for every day of every run. Runs that ask for the same airport and day share one fit."""
     requests = days.requested_days(read_table(spark, data_dir, "forecast_runs"))
-    path = scratch_path(spark, "forecasts")
-    jobs.run_day_list_job(read_table(spark, data_dir, "flights"), requests, path)
-    answers = requests.join(jobs.read_forecasts(spark, path), list(trend.MODEL_KEY))
+    saved = jobs.run_day_list_job(read_table(spark, data_dir, "flights"), requests, scratch_path(spark, "forecasts"))
+    answers = requests.join(saved, list(trend.MODEL_KEY))
     return answers.selectExpr("run_id", "month_day", "variant", "origin_id", "n_points", "predicted_delay")
 
 

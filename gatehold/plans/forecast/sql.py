@@ -59,9 +59,14 @@ FORECAST_DELAY_DELAYED = f"{_DEFAULT_DAY_VARIANTS} WHERE variant = 'delayed'"
 
 FORECAST_DAY_JOB = f"SELECT {_FORECAST} FROM {_models(_points(f'({CSV_FLIGHTS})', _DEFAULT_DAY))}"
 
-FORECAST_ALL_AIRPORTS = f"""
-SELECT origin_id, month_day, variant, n_points, n_steps, weight, predicted_delay FROM {_models(_points())}
-"""
+
+def forecasts_from(flights: str) -> str:
+    """The model and forecast of every airport, calendar day and variant among the given flights."""
+    columns = "origin_id, month_day, variant, n_points, n_steps, weight, predicted_delay"
+    return f"SELECT {columns} FROM {_models(_points(flights))}"
+
+
+FORECAST_ALL_AIRPORTS = forecasts_from("flights")
 
 FORECAST_DAYS = f"""
 SELECT origin_id, month_day, variant, n_points, predicted_delay FROM ({FORECAST_ALL_AIRPORTS})
@@ -73,13 +78,13 @@ SELECT DISTINCT run_id, month_day, variant, origin_id, n_points, predicted_delay
 FROM {_TOKENS} t JOIN ({FORECAST_ALL_AIRPORTS}) m USING (origin_id, month_day)
 """
 
-FORECAST_REPORT = f"""
-SELECT origin_id, month_day,
-       max(predicted_delay) FILTER (variant = 'all') AS predicted_all,
-       max(predicted_delay) FILTER (variant = 'delayed') AS predicted_delayed
-FROM ({FORECAST_DAY_LISTS})
-GROUP BY ALL
-"""
+_SIDE_BY_SIDE = """origin_id, month_day,
+max(predicted_delay) FILTER (variant = 'all') AS predicted_all,
+max(predicted_delay) FILTER (variant = 'delayed') AS predicted_delayed"""
+
+FORECAST_REPORT = f"SELECT {_SIDE_BY_SIDE} FROM ({FORECAST_DAY_LISTS}) GROUP BY ALL"
+
+FORECAST_DAY_REPORT = f"SELECT {_SIDE_BY_SIDE} FROM ({FORECAST_DAY_JOB}) GROUP BY ALL"
 
 FORECAST_LEAST_SQUARES = f"""
 SELECT origin_id, month_day, variant, count(*) AS n_points,

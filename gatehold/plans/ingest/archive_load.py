@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.functions.measures import named
+from gatehold.operators.joins import as_lookup
+from gatehold.operators.lineage import checkpoint
 from gatehold.plans.profile.calendar_day import PROFILE_SCHEMA, calendar_day_profile
 from gatehold.schema import parsed_schema
 from gatehold.sources.archives import unpack
@@ -11,9 +13,10 @@ from gatehold.sources.batches import AppendTable
 from gatehold.sources.flight_csv import typed_by_month, typed_flights
 from gatehold.sources.sinks import BY_MONTH
 
+_FLIGHT = f"{parsed_schema()}, archive_id bigint, record_id bigint, loaded_at timestamp"
 _LINE = "archive_id bigint, member string, line_no bigint, line_text string"
 _UNPACKED = (
-    f"kind string, {_LINE}, flight_date date, dep_delay_minutes double,"
+    f"kind string, {_LINE}, record_id bigint, loaded_at timestamp, flight_date date, dep_delay_minutes double,"
     " file_name string, digest string, n_csv_files bigint, damage string, zip_bytes binary"
 )
 _UNREADABLE = "archive_id bigint, digest string, damage string, zip_bytes binary"
@@ -32,7 +35,7 @@ class ArchiveStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.flights = AppendTable(spark, f"{path}/flights", f"{parsed_schema()}, archive_id bigint", BY_MONTH)
+        self.flights = AppendTable(spark, f"{path}/flights", _FLIGHT, BY_MONTH)
         self.rejected_lines = AppendTable(spark, f"{path}/rejected_lines", _LINE)
         self.unreadable_archives = AppendTable(spark, f"{path}/unreadable_archives", _UNREADABLE)
         self.ledger = AppendTable(spark, f"{path}/ledger", _LEDGER)
@@ -44,10 +47,15 @@ class ArchiveStore:
             self._publish(stopped)
         load = self.ledger.next_batch()
         if load:
-            archives = archives.join(self.ledger.read(), "archive_id", "left_anti")
-            if archives.isEmpty():
+            known = self.ledger.read().select("archive_id")
+            new = as_lookup(archives.select("archive_id", "fetched_at").join(known, "archive_id", "left_anti"))
+            n_new, since = new.selectExpr("count(*)", "unix_micros(min(fetched_at))").first()
+            if not n_new:
                 return
-        self._unpack(archives, load)
+            # The time reaches the scan, which then leaves older downloads unread.
+            recent = archives.where(f"fetched_at >= timestamp_micros({since:d})")
+            archives = recent.join(new.select("archive_id"), "archive_id", "left_semi")
+        self._unpacked.append(self._unpack(archives, load), load)
         self._publish(load)
 
     def skipped(self) -> DataFrame:
@@ -57,31 +65,35 @@ class ArchiveStore:
     def _known_contents(self, load: int) -> DataFrame:
         return self.ledger.read(before=load).where("status != 'duplicate'").select("digest", "status").distinct()
 
-    def _unpack(self, archives: DataFrame, load: int) -> None:
-        """Store a row of kind 'arrival' per archive, and what ``unpack`` finds in each new content."""
-        archives = archives.withColumn("digest", F.sha2("zip_bytes", 256))
-        contents = (
-            archives.groupBy("digest")
-            .agg(*named(archive_id="min(archive_id)", zip_bytes="any_value(zip_bytes)"))
-            .join(self._known_contents(load), "digest", "left_anti")
-        )
-        # An archive cannot be split, so its task only inflates it and the parsing is shared out.
-        found = unpack(contents).hint("rebalance")
+    def _unpack(self, archives: DataFrame, load: int) -> DataFrame:
+        """A row of kind 'arrival' per archive, and what ``unpack`` finds in each new content.
+
+        Copies are settled on a table of digests, so an archive's bytes stay in the task that reads them.
+        """
+        # The length keeps a download that has grown since it was hashed from being unpacked under the old digest.
+        archives = archives.withColumn("n_bytes", F.length("zip_bytes"))
+        digest = F.sha2("zip_bytes", 256).alias("digest")
+        arrivals = checkpoint(archives.select("archive_id", "file_name", "n_bytes", digest))
+        firsts = arrivals.groupBy("digest", "n_bytes").agg(*named(archive_id="min(archive_id)"))
+        wanted = as_lookup(firsts.join(self._known_contents(load), "digest", "left_anti"))
+        found = unpack(archives.join(wanted, ["archive_id", "n_bytes"]))
         found = typed_flights(found, ["flight_date", "dep_delay_minutes"], keep=found.columns)
-        arrivals = archives.selectExpr("'arrival' AS kind", "archive_id", "file_name", "digest")
-        self._unpacked.append(found.unionByName(arrivals, allowMissingColumns=True), load)
+        everything = found.unionByName(arrivals.selectExpr("*", "'arrival' AS kind"), allowMissingColumns=True)
+        return everything.withColumn("loaded_at", F.current_timestamp())
 
     def _publish(self, load: int) -> None:
         unpacked = self._unpacked.read_batch(load)
-        lines = unpacked.where("kind = 'line'")
-        accepted = typed_by_month(lines.where("flight_date IS NOT NULL"), keep=["archive_id"])
+        damaged = unpacked.where("damage IS NOT NULL")
+        unusable = as_lookup(damaged.select("archive_id"))
+        lines = unpacked.where("line_text != ''").join(unusable, "archive_id", "left_anti")
+        accepted = typed_by_month(lines.where("flight_date IS NOT NULL"), keep=["archive_id", "record_id", "loaded_at"])
         self.flights.append(accepted, load, arranged=True)
-        self.rejected_lines.append(lines.where("flight_date IS NULL AND line_text != ''"), load)
-        self.unreadable_archives.append(unpacked.where("damage IS NOT NULL"), load)
-        self.ledger.append(_ledger_entries(unpacked, self._known_contents(load)), load)
+        self.rejected_lines.append(lines.where("flight_date IS NULL"), load)
+        self.unreadable_archives.append(damaged, load)
+        self.ledger.append(_ledger_entries(unpacked, lines, self._known_contents(load)), load)
 
 
-def _ledger_entries(unpacked: DataFrame, known_contents: DataFrame) -> DataFrame:
+def _ledger_entries(unpacked: DataFrame, lines: DataFrame, known_contents: DataFrame) -> DataFrame:
     new_contents = unpacked.where("kind = 'content'").selectExpr(
         "digest",
         "CASE WHEN damage IS NOT NULL THEN 'unreadable' WHEN n_csv_files = 0 THEN 'no_csv' ELSE 'loaded' END"
@@ -89,17 +101,13 @@ def _ledger_entries(unpacked: DataFrame, known_contents: DataFrame) -> DataFrame
         "archive_id AS opened_id",
         "n_csv_files",
     )
-    records = (
-        unpacked.where("line_text != ''")
-        .groupBy("archive_id")
-        .agg(
-            *named(
-                n_accepted="count(flight_date)",
-                n_rejected="count_if(flight_date IS NULL)",
-                first_date="min(flight_date)",
-                last_date="max(flight_date)",
-                delay_minutes="sum(CASE WHEN flight_date IS NOT NULL THEN dep_delay_minutes END)",
-            )
+    records = lines.groupBy("archive_id").agg(
+        *named(
+            n_accepted="count(flight_date)",
+            n_rejected="count_if(flight_date IS NULL)",
+            first_date="min(flight_date)",
+            last_date="max(flight_date)",
+            delay_minutes="sum(CASE WHEN flight_date IS NOT NULL THEN dep_delay_minutes END)",
         )
     )
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatehold.functions.measures import summed
 from gatehold.plans.profile.calendar_day import DAILY_SCHEMA, DAY_KEY, DAY_TOTALS, daily_totals, fold_years
 from gatehold.sources.batches import MergeTable
-from gatehold.sources.sinks import BY_YEAR
+from gatehold.sources.sinks import BY_MONTH
 
 
 class IncrementalProfile:
@@ -16,15 +16,19 @@ class IncrementalProfile:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._daily = MergeTable(spark, path, DAILY_SCHEMA, BY_YEAR)
+        self._daily = MergeTable(spark, path, DAILY_SCHEMA, BY_MONTH)
 
     def add_load(self, flights: DataFrame, load_no: int) -> None:
         """Add one load of flights. Load numbers must rise; replaying a finished load changes nothing."""
         self._daily.merge(daily_totals(flights), load_no, _add_totals)
 
+    def totals(self, after_load: int | None = None) -> DataFrame:
+        """The daily totals of all loads, or as they stood after a given one."""
+        return self._daily.read(before=None if after_load is None else after_load + 1)
+
     def profile(self, after_load: int | None = None) -> DataFrame:
         """The profile of all loads, or as it stood after a given one."""
-        return fold_years(self._daily.read(before=None if after_load is None else after_load + 1))
+        return fold_years(self.totals(after_load))
 
 
 def _add_totals(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -13,15 +13,15 @@ from gatehold.sources.sinks import BY_MONTH, replace_partitions, with_layout, wr
 LATE_AFTER_DAYS = 60
 
 
-def as_records(parsed: DataFrame) -> DataFrame:
-    """Shape flights parsed from CSV like the ``flights`` table: whole numbers, an id and a loading time.
+def export_records(loaded: DataFrame, table: str) -> None:
+    """Write flights loaded from archives as a ``flights`` table by year and month, with whole numbers.
 
-    The ids are only fixed once the result has been written.
+    A record keeps the id and the loading time that its load gave it, so it is the same in every export.
     """
     fields = (
         f"try_cast(rint({name}) AS int) AS {name}" if kind is Kind.NUMBER else name for _, name, kind in FIELDS
     )
-    return parsed.selectExpr("monotonically_increasing_id() AS record_id", *fields, "current_timestamp() AS loaded_at")
+    publish_months(loaded.selectExpr("record_id", *fields, "loaded_at"), table)
 
 
 def latest_records(flights: DataFrame) -> DataFrame:
@@ -52,8 +52,8 @@ def repeated_flights(flights: DataFrame) -> DataFrame:
 
 
 def dedupe_records(flights: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Write one record per flight, quarantine rows that name no whole flight, and list the repeated ones."""
-    write_table(latest_records(flights), table)
+    """Write one record per flight by year and month, quarantine keyless rows, and list the repeated flights."""
+    publish_months(latest_records(flights), table)
     write_table(incomplete_rows(flights, FLIGHT_KEY), quarantine)
     return repeated_flights(flights)
 

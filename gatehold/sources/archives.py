@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gatehold.sources.tables import STREAM_OPTIONS
+from gatehold.sources.files import listed_files
 
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,6 +34,7 @@ _UNPACKED = pa.schema(
         "member": pa.string(),
         "line_no": pa.int64(),
         "line_text": pa.string(),
+        "record_id": pa.int64(),
         "digest": pa.string(),
         "n_csv_files": pa.int64(),
         "damage": pa.string(),
@@ -57,35 +58,28 @@ _DAMAGE = (
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ZIP files under a folder, shaped like ``flight_archives``. A file fetched again gets a new id."""
-    return _files(spark, path).selectExpr(*_ARCHIVE_COLUMNS).union(empty_archives(spark, path))
+    """The ZIP files under a folder, shaped like ``flight_archives``.
 
-
-def empty_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The downloads of no bytes under a folder, which Spark lists but gives no row for."""
-    files = _files(spark, path)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    with_rows = files.selectExpr("_metadata.file_path AS uri")
-    listed, with_rows = (uris.selectExpr("regexp_replace(uri, ':/+', ':/') AS path") for uris in (listed, with_rows))
-    empty = ("path", "timestamp(NULL) AS modificationTime", "0L AS length", "binary('') AS content")
-    return listed.subtract(with_rows).selectExpr(*empty).selectExpr(*_ARCHIVE_COLUMNS)
-
-
-def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.load(path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
-
-
-def stream_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_archives``, as a stream that picks up new downloads, though not ``empty_archives``."""
-    reader = spark.readStream.options(**STREAM_OPTIONS)
-    return reader.load(path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS).selectExpr(*_ARCHIVE_COLUMNS)
+    A file gets a new id whenever its length or modification time changes, as it does while it is downloaded.
+    """
+    files = spark.read.load(path, "binaryFile", _FILE_SCHEMA, **_FILE_OPTIONS)
+    # Spark lists a download of no bytes, but gives no row for it.
+    listed, with_rows = (
+        uris.selectExpr("regexp_replace(uri, ':/+', ':/') AS path")
+        for uris in (listed_files(files), files.selectExpr("_metadata.file_path AS uri"))
+    )
+    empty = ("path", "timestamp_seconds(0) AS modificationTime", "0L AS length", "binary('') AS content")
+    return files.union(listed.subtract(with_rows).selectExpr(*empty)).selectExpr(*_ARCHIVE_COLUMNS)
 
 
 def unpack(archives: DataFrame) -> DataFrame:
-    """Unpack archives given as ``archive_id``, ``digest`` and ``zip_bytes``.
+    """Unpack archives given as ``archive_id``, ``digest`` and ``zip_bytes``, inflating each once.
 
-    Each gives one row of ``kind`` 'content', with its number of CSV members or else its ``damage`` and
-    bytes. A sound one also gives a row of ``kind`` 'line' for every line after the header of a CSV member.
+    Each gives a row of ``kind`` 'line' for every line after the header of a CSV member, and then one of ``kind``
+    'content', with its number of CSV members or else its ``damage`` and bytes. Damage may show only after
+    some lines have been given, which then must not be used.
+
+    A line's ``record_id`` counts up from a start that the digest gives, so it depends on the content alone.
     """
     return archives.select("archive_id", "digest", "zip_bytes").mapInArrow(_unpack, from_arrow_schema(_UNPACKED))
 
@@ -93,21 +87,25 @@ def unpack(archives: DataFrame) -> DataFrame:
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in zip(*batch.columns):
-            yield from _unpack_archive(*(cell.as_py() for cell in row))
-
-
-def _unpack_archive(archive_id: int, digest: str, data: bytes) -> Iterator[pa.RecordBatch]:
-    try:
-        archive = _open_verified(data)
-    except _DAMAGE as error:
-        yield _rows(archive_id, "content", digest=[digest], damage=[ascii(error)], zip_bytes=[data])
-        return
-    members = [member for member in archive.infolist() if member.filename.endswith(".csv")]
-    yield _rows(archive_id, "content", digest=[digest], n_csv_files=[len(members)])
-    for member in members:
-        with io.TextIOWrapper(archive.open(member), "utf-8", errors="replace", newline="\n") as text:
+            archive_id, digest, data = (cell.as_py() for cell in row)
+            try:
+                yield from _unpack_archive(archive_id, digest, zipfile.ZipFile(io.BytesIO(data)))
+            except _DAMAGE as error:
+                yield _rows(archive_id, "content", digest=[digest], damage=[ascii(error)], zip_bytes=[data])
+
+
+def _unpack_archive(archive_id: int, digest: str, archive: zipfile.ZipFile) -> Iterator[pa.RecordBatch]:
+    next_id, n_csv_files = int(digest[:16], 16) >> 2, 0
+    for member in archive.infolist():
+        with archive.open(member) as content:
+            if not member.filename.endswith(".csv"):
+                # Reading a member to its end verifies its checksum.
+                while content.read(_CHUNK_BYTES):
+                    pass
+                continue
+            text = io.TextIOWrapper(content, "utf-8", errors="replace", newline="\n")
             text.readline()
-            next_line_no = 2
+            next_line_no, n_csv_files = 2, n_csv_files + 1
             while lines := text.readlines(_CHUNK_BYTES):
                 yield _rows(
                     archive_id,
@@ -115,18 +113,10 @@ def _unpack_archive(archive_id: int, digest: str, data: bytes) -> Iterator[pa.Re
                     member=[member.filename] * len(lines),
                     line_no=range(next_line_no, next_line_no + len(lines)),
                     line_text=[line.removesuffix("\n").removesuffix("\r") for line in lines],
+                    record_id=range(next_id, next_id + len(lines)),
                 )
-                next_line_no += len(lines)
-
-
-def _open_verified(data: bytes) -> zipfile.ZipFile:
-    """Open an archive after reading every member through, so that a bad checksum shows before any line."""
-    archive = zipfile.ZipFile(io.BytesIO(data))
-    for member in archive.infolist():
-        with archive.open(member) as content:
-            while content.read(_CHUNK_BYTES):
-                pass
-    return archive
+                next_line_no, next_id = next_line_no + len(lines), next_id + len(lines)
+    yield _rows(archive_id, "content", digest=[digest], n_csv_files=[n_csv_files])
 
 
 def _rows(archive_id: int, kind: str, **columns) -> pa.RecordBatch:

@@ -32,11 +32,20 @@ class _BatchTable:
     schema: str
     layout: Mapping[str, str] = field(default_factory=dict)
     """Partition columns with the SQL that derives them: calendar periods, as non-null integers."""
+    _listed: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def _contents(self) -> dict[str, list[str]]:
+        """The committed folders, oldest first, with their partitions. These never change, so each is listed once."""
+        folders = find(self.spark, self.path, "batch=*")
+        partitions = "/".join(f"{name}=*" for name in self.layout)
+        for folder in folders:
+            if folder not in self._listed and find(self.spark, f"{self.path}/{folder}", "_SUCCESS"):
+                self._listed[folder] = find(self.spark, f"{self.path}/{folder}", partitions) if partitions else []
+        return {folder: self._listed[folder] for folder in folders if folder in self._listed}
 
     def batches(self) -> dict[int, str]:
         """The committed batch numbers, ascending, each with its folder."""
-        folders = (marker.split("/")[0] for marker in find(self.spark, self.path, "batch=*/_SUCCESS"))
-        return {int(name.removeprefix("batch=").split("-")[0]): name for name in folders}
+        return {int(name.removeprefix("batch=").split("-")[0]): name for name in self._contents()}
 
     def next_batch(self) -> int:
         """The number after the last committed batch."""
@@ -52,10 +61,8 @@ class _BatchTable:
 
     def _copies(self, before: int | None, partitions: Collection[str] | None) -> list[str]:
         """The committed ``<batch folder>/<partition>`` paths of the given or of all partitions, oldest first."""
-        committed = set(self._committed(before))
-        wanted = ["/".join(f"{name}=*" for name in self.layout)] if partitions is None else partitions
-        found = find(self.spark, self.path, *(f"batch=*/{partition}" for partition in wanted)) if committed else []
-        return [copy for copy in found if copy.split("/")[0] in committed]
+        held = ((folder, partition) for folder in self._committed(before) for partition in self._listed[folder])
+        return [f"{folder}/{partition}" for folder, partition in held if partitions is None or partition in partitions]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*StructType.fromDDL(self.schema).names)
@@ -75,7 +82,7 @@ class AppendTable(_BatchTable):
     """A table that holds the rows of all its batches."""
 
     def read(self, before: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table now, or as it was before a batch; optionally only partitions like ``year=2018/month=*``."""
+        """The table now, or as it was before a batch; optionally only partitions like ``year=2018/month=3``."""
         whole = partitions is None or not self.layout
         return self._scan(self._committed(before) if whole else self._copies(before, partitions))
 
@@ -104,7 +111,7 @@ class MergeTable(_BatchTable):
     """A table in which a batch restates the partitions it touches; the newest copy of each is current."""
 
     def read(self, before: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table now, or as it was before a batch; optionally only partitions like ``year=2018/month=*``."""
+        """The table now, or as it was before a batch; optionally only partitions like ``year=2018/month=3``."""
         newest = {copy.split("/", 1)[1]: copy for copy in self._copies(before, partitions)}
         return self._scan(newest.values())
 

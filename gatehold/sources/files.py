@@ -2,7 +2,9 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_SEPARATOR = "\0"
 
 
 def glob_escape(path: str) -> str:
@@ -15,14 +17,23 @@ def _open(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
-def find(spark: SparkSession, folder: str, *patterns: str) -> list[str]:
-    """The paths under a folder that match any of the equally deep wildcard patterns, relative and sorted."""
-    if not patterns:
+def _as_sequence(spark: SparkSession, array):
+    return spark._jvm.scala.Predef.genericWrapArray(array).toSeq()
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched from the JVM as one text rather than one by one."""
+    if not statuses:
         return []
-    file_system, path = _open(spark, f"{glob_escape(folder)}/{{{','.join(patterns)}}}")
-    depth = patterns[0].count("/") + 1
-    matches = (status.getPath().toString() for status in file_system.globStatus(path) or ())
-    return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return _as_sequence(spark, paths).mkString(_SEPARATOR).split(_SEPARATOR)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a wildcard pattern, relative and sorted."""
+    file_system, path = _open(spark, f"{glob_escape(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    return sorted("/".join(match.split("/")[-depth:]) for match in _paths(spark, file_system.globStatus(path)))
 
 
 def entries(spark: SparkSession, path: str) -> list[str]:
@@ -30,4 +41,12 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     file_system, hadoop_path = _open(spark, path)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    return sorted(found.rpartition("/")[2] for found in _paths(spark, file_system.listStatus(hadoop_path)))
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan, as a table that never passes through Python."""
+    spark = rows.sparkSession
+    uris = _as_sequence(spark, rows._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri")

@@ -1,7 +1,8 @@
 """Monthly CSV files, read first as lines (``file_path``, ``line_text``) and then as typed flights.
 
 Keeping the two steps apart lets the same parser serve files, streams, unpacked archives and the
-``flight_lines`` table, and keeps the original text at hand for quarantine. Fields are found by position.
+``flight_lines`` table, and keeps the original text at hand for quarantine. The parser goes by position in
+the standard layout, into which the readers of files bring each line by its own file's header.
 """
 
 from collections.abc import Sequence
@@ -14,44 +15,53 @@ from gatehold.functions.parsing import split_fields, value_sql
 from gatehold.operators.joins import as_lookup
 from gatehold.operators.lineage import stage
 from gatehold.schema import FIELD_KINDS, FIELD_NAMES
+from gatehold.sources.headers import file_layouts, require_fields, standard_records
 from gatehold.sources.sinks import BY_MONTH, by_folder, with_layout
 from gatehold.sources.tables import STREAM_OPTIONS
 
-_LINE_COLUMNS = ("_metadata.file_path AS file_path", "value AS line_text")
+_LINE_COLUMNS = ("_metadata.file_path AS file_path", "_metadata.file_block_start AS split", "value AS line_text")
 
 
 def _file_options(year: int | None = None) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv" if year is None else f"*_{year:d}_*.csv"}
 
 
-def _read_text(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
-    options = _file_options(year)
-    text = spark.read.options(**options).text(path)
+def scan_lines(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    """The lines of the CSV files under a folder or pattern as they are written, each with its file and split."""
+    return spark.read.options(**_file_options(year)).text(path).selectExpr(*_LINE_COLUMNS)
+
+
+def _scan_some_lines(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    lines = scan_lines(spark, path, year)
     # Going on would put an empty report in place of a good one.
-    if text.isEmpty():
-        raise FileNotFoundError(f"no {options['pathGlobFilter']} file with any line under {path}")
-    return text
+    if lines.isEmpty():
+        raise FileNotFoundError(f"no {_file_options(year)['pathGlobFilter']} file with any line under {path}")
+    return lines
+
+
+def by_header(lines: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """The records among scanned lines, in the standard layout. A file that lacks a needed column is an error."""
+    return standard_records(lines, require_fields(file_layouts(lines, needed)))
 
 
-def read_lines(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
-    """The lines of the CSV files under a folder or pattern. With a year, other files are never opened."""
-    return _read_text(spark, path, year).selectExpr(*_LINE_COLUMNS)
+def read_lines(spark: SparkSession, path: str, needed: Sequence[str], year: int | None = None) -> DataFrame:
+    """The records ``by_header`` of the CSV files under a folder or pattern. With a year, others are never opened."""
+    return by_header(_scan_some_lines(spark, path, year), needed)
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the CSV files under a folder, as a stream that picks up new files."""
+    """Like ``scan_lines``, as a stream that picks up new files."""
     reader = spark.readStream.options(**_file_options(), **STREAM_OPTIONS)
     return reader.text(path).selectExpr(*_LINE_COLUMNS)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_lines``, with ``line_no`` counting from 1 in each file.
+    """Like ``scan_lines``, with ``line_no`` counting from 1 in each file.
 
     Large files are still read in parallel splits, whose line counts give every split its offset. The lines
     are staged first, because a second read might be split differently if the cluster has changed size.
     """
-    position = ("_metadata.file_block_start AS split", "monotonically_increasing_id() AS row_id")
-    lines = stage(_read_text(spark, path).selectExpr(*_LINE_COLUMNS, *position))
+    lines = stage(_scan_some_lines(spark, path).withColumn("row_id", F.monotonically_increasing_id()))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split"))
     offsets = (
         lines.groupBy("file_path", "split")
@@ -80,36 +90,40 @@ def with_field_texts(lines: DataFrame, columns: Sequence[str] = FIELD_NAMES) ->
     return lines.withColumn("raw", F.explode(F.array(split_fields("line_text", FIELD_NAMES[:width]))))
 
 
-def typed_fields_sql(columns: Sequence[str]) -> list[str]:
+def typed_fields_sql(columns: Sequence[str], signed: bool = False) -> list[str]:
     """SQL that reads each of the columns from the struct ``raw``."""
-    return [f"{value_sql(f'raw.{name}', FIELD_KINDS[name])} AS {name}" for name in columns]
+    return [f"{value_sql(f'raw.{name}', FIELD_KINDS[name], signed)} AS {name}" for name in columns]
 
 
-def typed_flights(lines: DataFrame, columns: Sequence[str] = FIELD_NAMES, keep: Sequence[str] = ()) -> DataFrame:
+def typed_flights(
+    lines: DataFrame, columns: Sequence[str] = FIELD_NAMES, keep: Sequence[str] = (), signed: bool = False
+) -> DataFrame:
     """Parse lines into typed columns, after the columns to ``keep``.
 
     Empty, missing and unreadable fields are null, so a header has no date and drops out of every analysis.
     """
-    values = typed_fields_sql(columns)
+    values = typed_fields_sql(columns, signed)
     if len(columns) < len(FIELD_NAMES):
         # Chosen columns will all be used, so a generator spares filters from converting them a second time.
         values = [f"inline(array(struct({', '.join(values)})))"]
     return with_field_texts(lines, columns).selectExpr(*keep, *values)
 
 
-def typed_by_month(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def typed_by_month(lines: DataFrame, keep: Sequence[str] = (), signed: bool = False) -> DataFrame:
     """Parse all fields of lines whose ``flight_date`` is known, arranged for writing by year and month.
 
     The rows are shuffled while they are still text, which is less than half their parsed size.
     """
     months = list(BY_MONTH)
     arranged = by_folder(with_layout(lines, BY_MONTH).select(*keep, *months, "line_text"), months)
-    return typed_flights(arranged, keep=[*keep, *months])
+    return typed_flights(arranged, keep=[*keep, *months], signed=signed)
 
 
 def read_flights(
-    spark: SparkSession, path: str, columns: Sequence[str] = FIELD_NAMES, year: int | None = None
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, year: int | None = None
 ) -> DataFrame:
-    """Typed flights from the headed CSV files under a folder or pattern, optionally only one year's files."""
-    records = read_lines(spark, path, year).where("""line_text != '' AND line_text NOT RLIKE '^"?Year"?,'""")
-    return typed_flights(records, columns)
+    """Typed flights from the headed CSV files under a folder or pattern, optionally only one year's files.
+
+    Every file must have the named ``columns``. Without any, all 109 are read, and those a file lacks are null.
+    """
+    return typed_flights(read_lines(spark, path, columns or (), year), columns or FIELD_NAMES)

@@ -10,7 +10,7 @@ from gatehold.schema import Kind
 
 def read_airports(spark: SparkSession, path: str) -> DataFrame:
     """``airport_id`` and ``airport_name`` from the first two columns of a headed CSV, whatever their names."""
-    raw = spark.read.csv(path, schema="id_text string, airport_name string", header=True, escape='"')
+    raw = spark.read.csv(path, schema="id_text string, airport_name string", header=True, escape='"', multiLine=True)
     return raw.selectExpr(f"{value_sql('id_text', Kind.ID)} AS airport_id", "airport_name")
 
 

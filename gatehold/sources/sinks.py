@@ -11,18 +11,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.session import session_settings
 from gatehold.sources.files import entries, glob_escape
 
-# Folder layouts: each partition column with the SQL that derives it.
-BY_YEAR = {"year": "year(flight_date)"}
-BY_MONTH = {**BY_YEAR, "month": "month(flight_date)"}
 
-# A task creates its files one after another, so many small folders should not be left to one task.
-_FOLDERS_IN_PARALLEL = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-}
+def by_month_of(date: str) -> dict[str, str]:
+    """The folder layout by the year and month of a date: each partition column with the SQL that derives it."""
+    return {"year": f"year({date})", "month": f"month({date})"}
+
+
+BY_MONTH = by_month_of("flight_date")
 
 
 def _report_mode(rows: DataFrame, path: str, replace: bool, own_entry: str) -> str:
@@ -50,10 +47,10 @@ def write_single_file(
 
 
 def write_folders(rows: DataFrame, out: str, name: str, partition_by: Sequence[str], replace: bool = False) -> None:
-    """Write results as Parquet in ``out/name``, with one folder per value of the partition columns."""
+    """Write results, already dealt to tasks by the partition columns, as Parquet folders in ``out/name``."""
     path = f"{out}/{name}"
     mode = _report_mode(rows, path, replace, f"{partition_by[0]}=.*")
-    _write_parquet(by_folder(rows, partition_by), path, partition_by, mode, partitionOverwriteMode="static")
+    _write_parquet(rows, path, partition_by, mode, partitionOverwriteMode="static")
 
 
 def with_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
@@ -68,8 +65,7 @@ def by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def _write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options: str) -> None:
     writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    with session_settings(rows.sparkSession, _FOLDERS_IN_PARALLEL if partition_by else {}):
-        writer.parquet(path, mode, list(partition_by))
+    writer.parquet(path, mode, list(partition_by))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), arranged: bool = False) -> None:

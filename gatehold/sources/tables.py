@@ -35,7 +35,7 @@ STREAM_OPTIONS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared schema, followed by the columns of its folders if it has any."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{glob_escape(data_dir)}/{name}.parquet")
 
 
@@ -43,4 +43,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of its files, present and future."""
     # A file stream takes a folder or a pattern. The braces make a pattern, so a one-file table works too.
     pattern = f"{glob_escape(data_dir)}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(pattern, recursiveFileLookup=True)

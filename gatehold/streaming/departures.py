@@ -12,7 +12,7 @@ from gatehold.operators.quantiles import quartiles, value_counts
 from gatehold.plans.defaults import FORECAST_YEAR
 from gatehold.schema import LATE_MINUTES
 from gatehold.sources.batches import AppendTable, MergeTable
-from gatehold.sources.sinks import BY_MONTH
+from gatehold.sources.sinks import BY_MONTH, by_month_of
 from gatehold.sources.tables import read_table
 from gatehold.streaming.job import StreamJob
 
@@ -36,7 +36,7 @@ class DepartureWindows(StreamJob):
         super().__init__(spark, path)
         self._hours = hours
         self._seen = AppendTable(spark, f"{path}/departures", f"{_DEPARTURE}, moment bigint", BY_MONTH)
-        self._windows = MergeTable(spark, f"{path}/windows", _WINDOW, {"year": "year(window_date)"})
+        self._windows = MergeTable(spark, f"{path}/windows", _WINDOW, by_month_of("window_date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _timed_departures(stream)
@@ -89,7 +89,7 @@ class DelayBursts(StreamJob):
         super().__init__(spark, path)
         self._gap = gap
         self._seen = AppendTable(spark, f"{path}/departures", f"{_DEPARTURE}, moment bigint", BY_MONTH)
-        self._runs = MergeTable(spark, f"{path}/runs", _RUN, {"year": "year(month_start)"})
+        self._runs = MergeTable(spark, f"{path}/runs", _RUN, by_month_of("month_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _timed_departures(stream.where(f"dep_delay_minutes >= {LATE_MINUTES}"))

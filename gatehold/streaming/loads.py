@@ -1,33 +1,41 @@
 """Following the monthly downloads: archives into the flight table, and CSV files into daily totals."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from gatehold.functions.dates import flight_month, flight_year
 from gatehold.functions.measures import delay_totals
 from gatehold.plans.ingest.archive_load import ArchiveStore
-from gatehold.plans.profile.calendar_day import DAILY_SCHEMA, DAY_KEY, PROFILE_COLUMNS, daily_totals
-from gatehold.sources.archives import empty_archives
-from gatehold.sources.batches import MergeTable
-from gatehold.sources.flight_csv import typed_flights
-from gatehold.sources.sinks import BY_YEAR
+from gatehold.plans.profile.calendar_day import DAY_KEY, PROFILE_COLUMNS
+from gatehold.plans.profile.incremental import IncrementalProfile
+from gatehold.session import scratch_path
+from gatehold.sources.archives import read_archives
+from gatehold.sources.flight_csv import by_header, typed_flights
 from gatehold.streaming.job import StreamJob
 
 
 class ArchiveIngest(StreamJob):
-    """Loads a stream of archives, each content once. Unreadable ones are quarantined and stop nothing.
-
-    A file stream has no row for a download of no bytes. Name the watched ``folder`` to account for those too.
-    """
+    """Loads a stream of archives, each content once. Unreadable ones are quarantined and stop nothing."""
 
     input_table = "flight_archives"
 
-    def __init__(self, spark: SparkSession, path: str, folder: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._folder = folder
         self.store = ArchiveStore(spark, path)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.store.ingest(rows.union(empty_archives(self.spark, self._folder)) if self._folder else rows)
+        self.store.ingest(rows)
+
+    def watch(self, folder: str, interval: str) -> StreamingQuery:
+        """Follow a folder that ZIP files are downloaded into, comparing it with the ledger every ``interval``.
+
+        A file stream would read each name only once, and so lose an archive that it first saw half-written.
+        Here the stream only keeps time, and the ledger is all the state there is.
+        """
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.option("checkpointLocation", scratch_path(self.spark, "archive-watch"))
+        writer = writer.foreachBatch(lambda _, batch: self.process(read_archives(self.spark, folder), batch))
+        return writer.trigger(processingTime=interval).start()
 
     def result(self) -> DataFrame:
         """Flights, delayed flights and minutes of delay in each month of the stored table."""
@@ -35,20 +43,23 @@ class ArchiveIngest(StreamJob):
 
 
 class DailyTotals(StreamJob):
-    """Keeps each airport's daily delay totals current from a stream of CSV lines."""
+    """Keeps each airport's daily delay totals current from a stream of CSV lines in the standard layout."""
 
     input_table = "flight_lines"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._totals = MergeTable(spark, f"{path}/daily_totals", DAILY_SCHEMA, BY_YEAR)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return daily_totals(typed_flights(stream, PROFILE_COLUMNS))
+        self._state = IncrementalProfile(spark, f"{path}/daily_totals")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._totals.upsert(rows, DAY_KEY, batch)
+        self._state.add_load(typed_flights(rows, PROFILE_COLUMNS), batch)
 
     def result(self) -> DataFrame:
-        return self._totals.read().selectExpr(*DAY_KEY, "n_flights", "n_delayed", "delay_minutes")
+        return self._state.totals().selectExpr(*DAY_KEY, "n_flights", "n_delayed", "delay_minutes")
+
+
+class DailyTotalsFromFiles(DailyTotals):
+    """``DailyTotals`` for ``stream_lines``. A file that lacks a needed field stops the stream until it is mended."""
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        super().process(by_header(rows, PROFILE_COLUMNS), batch)

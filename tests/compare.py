@@ -19,7 +19,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
+            files = path / "**" / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 

@@ -10,3 +10,22 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def _nodes(rows: DataFrame, kind: str) -> list:
+    """The physical operators of one kind, as they are planned before anything has run."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    nodes = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    for node in nodes:
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return [node for node in nodes if node.nodeName().startswith(kind)]
+
+
+def shuffled_columns(rows: DataFrame) -> list[str]:
+    """The columns that each shuffle of a plan carries."""
+    return [name for exchange in _nodes(rows, "Exchange") for name in exchange.schema().fieldNames()]
+
+
+def most_folders_read(rows: DataFrame) -> int:
+    """The largest number of partition folders that any Parquet scan of a plan opens."""
+    return max(scan.selectedPartitions().partitionCount() for scan in _nodes(rows, "Scan parquet"))

@@ -9,6 +9,8 @@ from gatehold.cli import main
 from gatehold.plans.ingest.archive_load import ArchiveStore
 from gatehold.plans.profile.sql import CALENDAR_DAY_PROFILE
 from gatehold.plans.upkeep.corrections import CorrectedFlights
+from gatehold.schema import FIELDS
+from gatehold.sources.tables import read_table
 from gatehold.streaming.departures import DelayBursts
 from gatehold.streaming.loads import DailyTotals
 from gatehold.streaming.sql import STREAM_DELAY_BURSTS
@@ -19,6 +21,8 @@ from tests.made_up import HUB, correction, csv_text, flight, part_lines, write_c
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+_PROFILE_FIELDS = "arr_delay_minutes dep_del15 dep_delay_minutes flight_date origin_id dest_id"
+
 
 def run(*arguments) -> None:
     main([str(argument) for argument in arguments])
@@ -54,6 +58,25 @@ def test_an_input_without_csv_files_is_an_error_that_leaves_the_last_report(tmp_
     assert len(part_lines(tmp_path / "out" / "profile")) == 1
 
 
+def _extract(fields: str, rows: list[dict]) -> dict:
+    """The arguments for writing only the named fields, in that order."""
+    headers = {field.name: field.header for field in FIELDS}
+    lines = [",".join("" if row[name] is None else str(row[name]) for name in fields.split()) for row in rows]
+    return {"rows": lines, "header": ",".join(map(headers.get, fields.split()))}
+
+
+def test_an_extract_gives_the_same_profile_and_one_that_lacks_a_field_leaves_the_last_report(tmp_path, capsys):
+    run("profile", write_csv(tmp_path / "full", "m.csv", PROFILE_EXAMPLE), tmp_path / "expected")
+    write_csv(tmp_path / "in", "a.csv", **_extract(_PROFILE_FIELDS, PROFILE_EXAMPLE[:4]))
+    write_csv(tmp_path / "in", "b.csv", **_extract(f"carrier {_PROFILE_FIELDS}", PROFILE_EXAMPLE[4:]))
+    run("profile", tmp_path / "in", tmp_path / "out")
+    write_csv(tmp_path / "in", "c.csv", **_extract(_PROFILE_FIELDS.removesuffix("dest_id"), [flight()]))
+    with pytest.raises(SystemExit, match="1"):
+        run("profile", tmp_path / "in", tmp_path / "out")
+    assert "c.csv lacks DestAirportID" in capsys.readouterr().err
+    assert part_lines(tmp_path / "out" / "profile") == part_lines(tmp_path / "expected" / "profile") != []
+
+
 def test_route_boxplot(tmp_path):
     rows = [flight("2017-05-01", d, origin_id=7, dest_id=8) for d in (0, 0, 0, 0, 0, 0, 0, 30, 120)]
     write_csv(tmp_path / "in", "m_2017_5.csv", [*rows, flight("2017-05-02", 0, origin_id=7, dest_id=8)])
@@ -103,6 +126,47 @@ def test_a_fresh_launch_replaces_forecasts_and_report(tmp_path):
     assert [march[0], *map(float, march[1:])] == pytest.approx(["03-10", HUB, 16.454767726, 21.887290653])
 
 
+def test_forecasts_for_a_window_at_an_airport_given_by_name(tmp_path, capsys):
+    write_csv(tmp_path / "in", "m.csv", [*FORECAST_EXAMPLE, flight("2016-03-12", 1), flight(delay=9, origin_id=5)])
+    (tmp_path / "names.csv").write_text(f'Code,Name\n5,Hubville Strip\n{HUB},"Hubville, AA: Big Field"\n')
+    paths = [tmp_path / "in", tmp_path / "names.csv"]
+    run("forecast-airport", *paths, tmp_path / "out", "hubville", "12-01", "03-11")
+    lines = [line.rsplit(",", 1) for line in part_lines(tmp_path / "out" / "report")]
+    assert [start for start, _ in lines] == [f"1,03-10,all,{HUB},4", f"1,03-10,delayed,{HUB},3"]
+    assert [float(prediction) for _, prediction in lines] == pytest.approx([16.454767726, 21.887290653])
+    with pytest.raises(SystemExit, match="1"):
+        run("forecast-airport", *paths, tmp_path / "none", "nowhere", "12-01", "03-11")
+    assert "no airport named 'nowhere'" in capsys.readouterr().err
+
+
+def test_trip_advice_for_ones_own_airport_airline_and_window(tmp_path, capsys):
+    flights = [
+        flight("2018-07-03", 30, nas_delay=30),
+        flight("2018-07-04", 2, crs_dep_time=645),
+        flight("2018-07-04", 0, carrier="Q2"),
+        flight("2018-07-04", 0, origin_id=5),
+        flight("2018-07-06", 0),
+    ]
+    lookup = [{"airport_id": HUB, "airport_name": "Hubville, AA: Big Field"}]
+    data = made_up.write_tables(tmp_path, flights=made_up.records(flights), airport_lookup=lookup)
+    run("trip-advice", data, "07-01", "07-05", "--airport", "big field", "--carrier", "Q1")
+    assert capsys.readouterr().out.splitlines() == [
+        f"airport_id: {HUB}",
+        "n_flights: 2",
+        "delay_probability: 1.0",
+        "main_cause: nas",
+        "best_day: 07-04",
+        "best_hour: 6",
+    ]
+
+
+def test_load_by_header(spark, tmp_path, capsys):
+    write_csv(tmp_path / "in", "short.csv", **_extract("flight_date", [flight()]))
+    run("load-by-header", write_csv(tmp_path / "in", "m.csv", [flight()]), tmp_path / "table", tmp_path / "listings")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 1
+    assert "refused" in capsys.readouterr().out
+
+
 def test_load_csv(spark, tmp_path, capsys):
     run("load-csv", write_csv(tmp_path / "in", "m.csv", [flight(), "cut"]), tmp_path / "table", tmp_path / "bad")
     assert spark.read.parquet(f"{tmp_path}/table").count() == 1
@@ -122,10 +186,35 @@ def test_archives_in_a_folder_are_loaded_once(spark, tmp_path, command):
     assert sorted(row.status for row in store.ledger.read().collect()) == ["duplicate", "loaded", "unreadable"]
 
 
-def test_watch_csv_picks_up_new_files_however_old_their_time_stamps(spark, tmp_path):
-    for delay, modified in ((10, 1_700_000_000), (5, 1_000_000_000)):
-        write_csv(tmp_path / "in", f"m{delay}.csv", [flight(delay=delay)])
-        os.utime(tmp_path / "in" / f"m{delay}.csv", (modified, modified))
+def test_an_archive_completed_under_the_same_name_is_loaded_exactly_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    whole = zip_bytes({"m.csv": csv_text([flight()])})
+    for content in (whole[:200], whole, whole):
+        (tmp_path / "in" / "a_2018_3.zip").write_bytes(content)
+        run("watch-archives", tmp_path / "in", tmp_path / "store")
+    store = ArchiveStore(spark, f"{tmp_path}/store")
+    assert store.flights.read().count() == 1
+    assert sorted(row.status for row in store.ledger.read().collect()) == ["duplicate", "loaded", "unreadable"]
+
+
+def test_exports_are_by_month_and_agree_on_every_records_id_and_loading_time(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    exports = []
+    for month in (4, 3):
+        text = csv_text([flight(f"2018-0{month}-01")] * 2)
+        (tmp_path / "in" / f"a_2018_{month}.zip").write_bytes(zip_bytes({"a.csv": text, "b.csv": text}))
+        run("ingest", tmp_path / "in", tmp_path / "store")
+        run("export-records", tmp_path / "store", tmp_path / str(month))
+        exports.append(set(read_table(spark, f"{tmp_path}/{month}", "flights").collect()))
+    assert exports[0] < exports[1] and len({row.record_id for row in exports[1]}) == 8
+    assert {(row.year, row.month) for row in exports[1]} == {(2018, 3), (2018, 4)}
+
+
+def test_watch_csv_picks_up_new_files_of_any_layout_however_old_their_time_stamps(spark, tmp_path):
+    files = {1_700_000_000: {"rows": [flight(delay=10)]}, 1_000_000_000: _extract(_PROFILE_FIELDS, [flight(delay=5)])}
+    for modified, content in files.items():
+        write_csv(tmp_path / "in", f"m{modified}.csv", **content)
+        os.utime(tmp_path / "in" / f"m{modified}.csv", (modified, modified))
         run("watch-csv", tmp_path / "in", tmp_path / "store")
     assert DailyTotals(spark, f"{tmp_path}/store").result().select("n_flights", "delay_minutes").collect() == [(2, 15)]
 

@@ -71,3 +71,19 @@ def test_a_resumed_launch_completes_its_output_and_doubles_nothing(spark, tmp_pa
 
     jobs.run_day_list_job(flights.limit(0) if computed else flights, days, str(tmp_path), resume=True)
     assert_same_rows(jobs.read_forecasts(spark, str(tmp_path)).select(*whole.columns), whole)
+
+
+@pytest.mark.parametrize(
+    ("origin", "month_day", "year"), [(HUB, "03-10", 2019), (5, "11-20", 2019), (HUB, "11-20", 2018)]
+)
+def test_a_resume_never_takes_up_a_launch_that_asked_for_something_else(spark, tmp_path, origin, month_day, year):
+    november = [flight("2017-11-20", 9), flight("2018-11-20", 5), flight("2018-11-20", 7, origin_id=5)]
+    flights = made_up.flights(spark, [*FORECAST_EXAMPLE, *november])
+    earlier, asked = (spark.createDataFrame([day], trend.MODEL_KEY) for day in [(HUB, "11-20"), (origin, month_day)])
+    jobs.run_day_list_job(flights, earlier, str(tmp_path))
+    with stop_at("days", committed=False):
+        jobs.run_day_list_job(flights, asked, str(tmp_path), year)
+
+    jobs.run_day_list_job(flights, asked, str(tmp_path), year, resume=True)
+    whole = forecast_days(flights, asked, year)
+    assert_same_rows(jobs.read_forecasts(spark, str(tmp_path)).select(*whole.columns), whole)

@@ -9,13 +9,18 @@ import pytest
 from gatehold.plans.ingest import archive_load, queries
 from gatehold.plans.ingest.archive_load import ArchiveStore
 from gatehold.plans.ingest.csv_load import DamagedInputError, load_lines
+from gatehold.plans.ingest.extract_load import load_extracts
 from gatehold.plans.profile.sql import CALENDAR_DAY_PROFILE
 from gatehold.schema import FIELD_NAMES
+from gatehold.session import session_settings
+from gatehold.sources import batches
 from gatehold.sources.flight_csv import read_numbered_lines
+from gatehold.sources.headers import MissingFieldsError
 from gatehold.sources.tables import read_table
 from gatehold.streaming.queries import stream_archive_ingest
 from tests import made_up, plain_archives
 from tests.compare import assert_same_tables
+from tests.execution import shuffled_columns
 from tests.made_up import HEADER, csv_line, csv_text, flight, write_csv, zip_bytes
 from tests.stops import stop_at
 
@@ -38,7 +43,8 @@ def test_table_and_quarantine_hold_exactly_what_the_archives_do(spark, awkward_d
     store.ingest(read_table(spark, awkward_dir, "flight_archives"))
 
     accepted = [(*record.values(), i) for i, archive in archives.items() for record in archive.accepted]
-    assert Counter(map(tuple, store.flights.read().collect())) == Counter(accepted)
+    assert Counter(map(tuple, store.flights.read().drop("record_id", "loaded_at").collect())) == Counter(accepted)
+    assert store.flights.read().select("record_id").distinct().count() == len(accepted)
     rejected = [(i, line) for i, archive in archives.items() for line in archive.rejected]
     assert sorted(store.rejected_lines.read().select("archive_id", "line_text").collect()) == sorted(rejected)
     given = read_table(spark, awkward_dir, "flight_archives").collect()
@@ -93,6 +99,40 @@ def test_a_later_load_recognises_earlier_contents(spark, tmp_path):
     assert sorted(store.flights.read().select("dep_delay_minutes").collect()) == [(1,), (2,)]
 
 
+def test_archive_bytes_are_never_shuffled_and_lines_only_once(spark, awkward_dir, tmp_path, monkeypatch):
+    shuffled, write_table = [], batches.write_table
+
+    def note_then_write(rows, *arguments, **options):
+        shuffled.extend(shuffled_columns(rows))
+        write_table(rows, *arguments, **options)
+
+    monkeypatch.setattr(batches, "write_table", note_then_write)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ArchiveStore(spark, str(tmp_path)).ingest(read_table(spark, awkward_dir, "flight_archives"))
+    assert (shuffled.count("zip_bytes"), shuffled.count("line_text")) == (0, 1)
+
+
+def test_extracts_are_loaded_by_header_and_those_that_lack_a_field_are_listed(spark, tmp_path):
+    needed = "ArrDelayMinutes,FlightDate,OriginAirportID,DestAirportID,DepTime,DepDel15"
+    write_csv(tmp_path / "in", "a.csv", [flight(delay=7, tail_number="N1")])
+    write_csv(tmp_path / "in", "b.csv", ["-2,20180401,1,2,-5,0,3", ",,1,2,5,0,4"], header=f"{needed},DepDelayMinutes")
+    write_csv(tmp_path / "in", "c.csv", ["9,20180401,1,2,5,0"], header=needed)
+    paths = [f"{tmp_path}/{name}" for name in ("in", "table", "listings")]
+    assert [row[1:] for row in sorted(load_extracts(spark, *paths).collect())] == [
+        (109, 32, "loaded", 1, 1, 7, 7),
+        (7, 6, "loaded", 2, 1, 7, -2),
+        (6, None, "refused", 0, 0, 0, 0),
+    ]
+    with pytest.raises(MissingFieldsError, match="c.csv lacks DepDelayMinutes"):
+        load_extracts(spark, *paths, strict=True)
+
+    table = spark.read.parquet(f"{tmp_path}/table").select("dep_delay_minutes", "tail_number", "month")
+    assert sorted(table.collect()) == [(3, None, 4), (4, None, None), (7, "N1", 3)]
+    assert [row.lacks for row in spark.read.parquet(f"{tmp_path}/listings/refused").collect()] == [["DepDelayMinutes"]]
+    dates = spark.read.parquet(f"{tmp_path}/listings/fields").where("name = 'FlightDate'")
+    assert [row.position for row in sorted(dates.collect())] == [5, 1, 1]
+
+
 def _load(spark, tmp_path, rows, header=HEADER, **options):
     lines = read_numbered_lines(spark, write_csv(tmp_path / "in", "m_2018_3.csv", rows, header=header) + "/*.csv")
     return load_lines(lines, f"{tmp_path}/table", f"{tmp_path}/quarantine", **options)

@@ -57,6 +57,7 @@ SQL = {
     forecast.forecast_backtest: forecast_sql.FORECAST_BACKTEST,
     forecast.forecast_step_search: forecast_sql.FORECAST_STEP_SEARCH,
     forecast.forecast_day_job: forecast_sql.FORECAST_DAY_JOB,
+    forecast.forecast_day_report: forecast_sql.FORECAST_DAY_REPORT,
     forecast.forecast_day_lists: forecast_sql.FORECAST_DAY_LISTS,
     forecast.forecast_report: forecast_sql.FORECAST_REPORT,
     advice.least_delay_airports: advice_sql.LEAST_DELAY_AIRPORTS,
@@ -66,6 +67,8 @@ SQL = {
     advice.best_time_by_airport: advice_sql.BEST_TIME_BY_AIRPORT,
     advice.best_time_by_carrier: advice_sql.BEST_TIME_BY_CARRIER,
     advice.best_time_for_requests: advice_sql.BEST_TIME_FOR_REQUESTS,
+    advice.trip_advice_job: advice_sql.TRIP_ADVICE,
+    advice.chronically_late_flights: advice_sql.CHRONICALLY_LATE_FLIGHTS,
     advice.best_carrier_per_route: advice_sql.BEST_CARRIER_PER_ROUTE,
     advice.city_market_routes: advice_sql.CITY_MARKET_ROUTES,
     advice.delay_causes: advice_sql.DELAY_CAUSES,
@@ -84,6 +87,7 @@ SQL = {
     quality.airport_lookup_gaps: quality_sql.AIRPORT_LOOKUP_GAPS,
     quality.flight_record_audit: quality_sql.FLIGHT_RECORD_AUDIT,
     trends.carrier_monthly_scorecard: trends_sql.CARRIER_MONTHLY_SCORECARD,
+    trends.schedule_padding: trends_sql.SCHEDULE_PADDING,
     trends.delay_rollup: trends_sql.DELAY_ROLLUP,
     trends.weekday_hour_delays: trends_sql.WEEKDAY_HOUR_DELAYS,
     trends.airport_year_over_year: trends_sql.AIRPORT_YEAR_OVER_YEAR,
@@ -99,6 +103,7 @@ SQL = {
     operations.aircraft_turnarounds: operations_sql.AIRCRAFT_TURNAROUNDS,
     operations.aircraft_delay_chains: operations_sql.AIRCRAFT_DELAY_CHAINS,
     operations.missed_connections: operations_sql.MISSED_CONNECTIONS,
+    operations.cancelled_flight_waits: operations_sql.CANCELLED_FLIGHT_WAITS,
     operations.departure_congestion: operations_sql.DEPARTURE_CONGESTION,
     operations.peak_departure_backlog: operations_sql.PEAK_DEPARTURE_BACKLOG,
     operations.diversion_airports: operations_sql.DIVERSION_AIRPORTS,

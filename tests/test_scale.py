@@ -1,5 +1,8 @@
 """What keeps the jobs viable on large, skewed data: the shape of their plans, and their fallback paths."""
 
+import re
+import shutil
+
 import pytest
 
 from gatehold.operators.joins import BROADCAST_LIMIT_SETTING
@@ -11,14 +14,18 @@ from gatehold.plans.network import queries as network
 from gatehold.plans.operations import queries as operations
 from gatehold.plans.operations.connections import missed_connections
 from gatehold.plans.profile import queries as profile
+from gatehold.plans.profile.incremental import IncrementalProfile
 from gatehold.plans.quality import queries as quality
 from gatehold.plans.trends.correlation import airport_delay_correlation
 from gatehold.plans.trends.sql import AIRPORT_DELAY_CORRELATION
 from gatehold.plans.upkeep import queries as upkeep
+from gatehold.plans.upkeep.records import publish_months
 from gatehold.session import session_settings
 from gatehold.sources.tables import read_table
+from gatehold.streaming.queries import stream_outlier_alerts
+from tests import made_up
 from tests.compare import assert_matches_sql
-from tests.execution import KEEP_PARTITIONS, final_plan
+from tests.execution import KEEP_PARTITIONS, final_plan, most_folders_read
 from tests.test_queries import SQL
 
 NOTHING_IS_SMALL = {
@@ -34,6 +41,7 @@ NOTHING_IS_SMALL = {
     [
         advice.airport_name_search,
         advice.best_time_for_requests,
+        advice.trip_advice_job,
         boxplots.outlier_flights,
         forecast.forecast_backtest,
         network.daily_delay_clusters,
@@ -41,6 +49,7 @@ NOTHING_IS_SMALL = {
         network.propagation_rank,
         operations.aircraft_delay_chains,
         operations.aircraft_turnarounds,
+        operations.cancelled_flight_waits,
         upkeep.correction_history,
     ],
     ids=lambda query: query.__name__,
@@ -84,6 +93,55 @@ def test_route_and_year_reach_the_scan(spark, sample_dir):
     assert "EqualTo(origin_id,11292)" in plan and "LessThan(flight_date,2019-01-01)" in plan
 
 
+@pytest.fixture(scope="module")
+def by_month_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    """The awkward flights laid out by year and month, with one run that asks for days in two months."""
+    folder = tmp_path_factory.mktemp("by-month")
+    publish_months(read_table(spark, awkward_dir, "flights"), f"{folder}/flights.parquet")
+    shutil.copy(f"{awkward_dir}/airport_lookup.parquet", folder)
+    runs = made_up.table(spark, "forecast_runs", [{"run_id": 1, "origin_id": 1, "days_text": "03-10 11-20 07-32"}])
+    runs.write.parquet(f"{folder}/forecast_runs.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "folders"),
+    [
+        (advice.best_time_by_airport, 2),
+        (boxplots.destination_boxplot, 1),
+        (boxplots.route_boxplot, 5),
+        (forecast.forecast_days, 6),
+        (forecast.forecast_delay, 5),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_only_the_needed_of_thirteen_months_are_opened(spark, by_month_dir, query, folders):
+    result = query(spark, by_month_dir)
+    assert_matches_sql(result, SQL[query], by_month_dir)
+    assert most_folders_read(result) == folders
+
+
+def test_unlisted_days_are_dropped_before_flights_are_aggregated(spark, sample_dir):
+    plan = final_plan(forecast.forecast_days(spark, sample_dir))
+    assert plan.index("partial_avg") < plan.index("LeftSemi") < plan.index("FileScan")
+
+
+def test_a_table_by_month_can_be_followed_as_a_stream(spark, by_month_dir):
+    assert_matches_sql(stream_outlier_alerts(spark, by_month_dir), SQL[stream_outlier_alerts], by_month_dir)
+
+
+def test_each_load_of_the_incremental_profile_pushes_its_time_range_to_the_scan(spark, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(IncrementalProfile, "add_load", lambda _, rows, n: plans.append(final_plan(rows[["carrier"]])))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        profile.incremental_calendar_profile(spark, sample_dir)
+    assert [re.findall(r"(\w+)\(loaded_at,", plan) for plan in plans] == [
+        ["LessThan"],
+        ["GreaterThanOrEqual", "LessThan"],
+        ["GreaterThanOrEqual"],
+    ]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,5 +1,6 @@
 """Readers, writers, batch tables and the shared folder."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,11 +8,13 @@ import pytest
 
 from gatehold.schema import FIELD_NAMES, FIELDS, Kind
 from gatehold.session import SHARED_FOLDER_SETTING, scratch_path, session_settings, shared_folder
+from gatehold.sources import batches
 from gatehold.sources.batches import AppendTable, MergeTable
 from gatehold.sources.flight_csv import read_flights, read_numbered_lines
+from gatehold.sources.headers import MissingFieldsError
 from gatehold.sources.lookups import read_airports, read_days
 from gatehold.sources.sinks import write_table, write_text
-from tests.made_up import day, flight, part_lines, write_csv
+from tests.made_up import HEADER, csv_line, day, flight, part_lines, write_csv
 from tests.stops import stop_at
 
 
@@ -23,6 +26,22 @@ def test_all_109_fields_survive_a_trip_through_csv(spark, tmp_path):
     assert [read.asDict() for read in flights.collect()] == [row, dict.fromkeys(FIELD_NAMES)]
 
 
+def test_fields_are_found_by_each_files_own_header_in_all_its_splits(spark, tmp_path):
+    write_csv(tmp_path, "standard.csv", [flight(delay=1, origin_city="A")])
+    header = '\ufeffDepDelayMinutes,Unknown,"OriginCityName",FlightDate'
+    write_csv(tmp_path, "extract.csv", ['2,x,"B, ""b""",2018-03-10'] * 500 + [header, '3,x,"cut, sh'], header=header)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        flights = read_flights(spark, str(tmp_path), ["flight_date", "origin_city", "dep_delay_minutes"]).collect()
+    date = day("2018-03-10")
+    assert Counter(flights) == {(date, "A", 1): 1, (date, 'B, "b"', 2): 500, (None, None, 3): 1}
+
+
+def test_a_file_without_a_header_is_an_error_even_if_one_follows_later(spark, tmp_path):
+    write_csv(tmp_path, "m.csv", [HEADER, flight()], header=csv_line(flight()))
+    with pytest.raises(MissingFieldsError, match="m.csv lacks FlightDate"):
+        read_flights(spark, str(tmp_path))
+
+
 def test_one_year_is_chosen_by_file_name(spark, tmp_path):
     write_csv(tmp_path / "a_2018_b", "m_2017_12.csv", [flight(delay=1)])
     write_csv(tmp_path / "deep" / "er", "m_(1987_present)_2018_1.csv", [flight(delay=2)])
@@ -103,7 +122,18 @@ def test_an_append_table_takes_each_id_once(spark, tmp_path):
     for _ in range(2):
         assert table.append_unseen(_rows(spark, (1, "a"), (2, "c")), "id", 1).rows.collect() == [(2, "c")]
     assert sorted(table.read().collect()) == [(1, "a"), (2, "c"), (11, "b")]
-    assert table.read(partitions=["tens=1*"]).collect() == [(11, "b")]
+    assert table.read(partitions=["tens=1"]).collect() == [(11, "b")]
+
+
+def test_a_batch_does_not_list_the_folders_of_earlier_batches_again(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), "id int, value string", {"tens": "id DIV 10"})
+    for batch in range(3):
+        table.append_unseen(_rows(spark, (batch, "a")), "id", batch)
+    earlier = {f"{tmp_path}/{folder}" for folder in table.batches().values()}
+    listed, find = [], batches.find
+    monkeypatch.setattr(batches, "find", lambda *arguments: listed.append(arguments[1]) or find(*arguments))
+    assert table.append_unseen(_rows(spark, (0, "a"), (3, "a")), "id", 3).rows.collect() == [(3, "a")]
+    assert listed and earlier.isdisjoint(listed)
 
 
 def test_scratch_paths_are_fresh_and_lie_in_the_configured_folder(spark):

@@ -1,6 +1,7 @@
 """Streaming jobs fed in shuffled instalments and stopped midway must end up with the batch answer."""
 
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from gatehold.streaming.loads import ArchiveIngest, DailyTotals
 from gatehold.streaming.queries import stream_archive_ingest
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.made_up import HUB, correction, flight
+from tests.made_up import HUB, correction, csv_text, flight, zip_bytes
 from tests.stops import stop_at
 
 
@@ -99,3 +100,53 @@ def test_a_keyless_correction_is_quarantined_once_while_the_stream_keeps_running
         query.stop()
     assert [row.correction_id for row in job.result().collect()] == [2]
     assert [row.correction_id for row in job.quarantine.read().collect()] == [9]
+
+
+def test_a_running_watch_loads_an_archive_that_it_first_saw_half_written(spark, tmp_path):
+    whole, job = zip_bytes({"m.csv": csv_text([flight(delay=7)])}), ArchiveIngest(spark, f"{tmp_path}/job")
+    (tmp_path / "a_2018_3.zip").write_bytes(whole[:200])
+    query = job.watch(f"{tmp_path}/*.zip", "200 milliseconds")
+
+    def await_status(status: str) -> None:
+        deadline = time.monotonic() + 120
+        while job.store.ledger.read().where(f"status = '{status}'").isEmpty():
+            assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+
+    try:
+        await_status("unreadable")
+        with (tmp_path / "a_2018_3.zip").open("ab") as download:
+            download.write(whole[200:])
+        await_status("loaded")
+    finally:
+        query.stop()
+    assert job.result().collect() == [(2018, 3, 1, 1, 7)]
+
+
+def test_one_new_record_rewrites_only_the_months_of_its_windows(spark, tmp_path):
+    rows = made_up.records(flight(f"2018-{month:02d}-01", crs_dep_time=30) for month in (2, 5, 8, 11, 5))
+    job = DepartureWindows(spark, f"{tmp_path}/job")
+    for instalment in (rows[:4], rows[4:]):
+        deliver(tmp_path, "flights", made_up.arrow_table("flights", instalment))
+        job.follow(str(tmp_path))
+    assert sorted(path.name for path in tmp_path.glob("job/windows/batch=*01-*/*/month=*")) == ["month=4", "month=5"]
+
+
+def test_ten_billion_near_misses_on_one_flight_are_never_compared(spark, tmp_path):
+    # Every correction but the last is issued just before the first record is loaded.
+    rows = spark.range(-100_000, 100_000).selectExpr(
+        "DATE '2018-03-10' AS flight_date",
+        "'Q1' AS carrier",
+        "1L AS flight_number",
+        "1L AS origin_id",
+        "if(id >= 0, id, NULL) AS record_id",
+        "if(id < 0, -id, NULL) AS correction_id",
+        "timestamp_seconds(1550000000 + id) AS loaded_at",
+        "timestamp_seconds(1550000001 + id) AS issued_at",
+        "false AS withdrawn",
+        "1 AS reported_delay",
+        "2 AS corrected_delay",
+    )
+    job, began = CorrectionMatch(spark, str(tmp_path)), time.monotonic()
+    job.process(rows, 0)
+    assert job.result().collect() == [(0, 1, False, 1, 2)]
+    assert time.monotonic() - began < 90
