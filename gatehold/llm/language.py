@@ -101,7 +101,7 @@ def with_page_content(pages: DataFrame) -> DataFrame:
 
 
 def _evidence(rows: DataFrame, model: LanguageModel, ids: Sequence[str]) -> DataFrame:
-    """Per row: its ``ids``, host and declaration, and its text's ``log_likelihoods`` and ``votes`` (summing to 1 or 0)."""
+    """Each row's ids, host and declaration, and its text's ``log_likelihoods`` and ``votes``, which sum to 1 or 0."""
 
     @F.arrow_udf("log_likelihoods array<double>, votes array<double>")
     def read(texts: pa.Array) -> pa.Array:

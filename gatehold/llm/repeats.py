@@ -31,7 +31,6 @@ from gatehold.llm.suffix_array import permuted_common_prefixes, suffix_array
 from gatehold.llm.tables import shard_count, stage, stage_measured
 
 _SEGMENTS = "key binary, start long, length long, anchor long, digest long, periodic boolean"
-_SPANS = "key binary, start long, end long"
 _SEGMENT_ID = ["anchor", "digest"]
 
 _WORD_BYTES = 8
@@ -118,14 +117,15 @@ def _sort_shards(segments: DataFrame, n_shards: int, window: int) -> DataFrame:
         if batches := list(batches):
             shard = pa.concat_batches(batches)
             segment, low, high = repeats_in_shard(shard["bytes"], window)
-            yield pa.record_batch({name: shard[name].take(segment) for name in _SEGMENT_ID} | {"low": low, "high": high})
+            ids = {name: shard[name].take(segment) for name in _SEGMENT_ID}
+            yield pa.record_batch({**ids, "low": low, "high": high})
 
     shards = segments.select(*_SEGMENT_ID, "bytes").repartition(n_shards, "anchor")
     return shards.mapInArrow(search, "anchor long, digest long, low long, high long")
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_length: int, shard_bytes: int) -> DataFrame:
-    """Overlapping ``_SPANS`` that cover exactly the repeated windows of rows of ``key`` and ``bytes``."""
+    """Spans (``key``, ``start``, ``end``) that cover exactly the repeated windows of texts (``key``, ``bytes``)."""
     segments = stage(_cut_segments(texts, window, anchor_length), "segments")
     common = segments.groupBy("anchor").agg(*named(n="sum(if(periodic, 2, 1))")).where("n > 1").select("anchor")
     segments = stage(segments.join(stage(common, "anchors"), "anchor", "left_semi"), "shared-segments")
@@ -150,7 +150,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_length: int, shard_byt
         n_shards = shard_count(texts.sparkSession, load["to_sort"], shard_bytes)
         found = found.union(_sort_shards(fetched.where("NOT crowded"), n_shards, window))
     if load["n_crowded"]:
-        crowded = fetched.where("crowded").withColumn("key", F.expr("unhex(format_string('%016x%016x', anchor, digest))"))
+        crowded = fetched.where("crowded").withColumn("key", F.unhex(F.format_string("%016x%016x", *_SEGMENT_ID)))
         longer = window - (window - anchor_length) // _NARROWING
         inner = _repeated_spans(crowded.select("key", "bytes"), window, longer, shard_bytes)
         found = found.union(inner.join(crowded, "key").select(*_SEGMENT_ID, "start", "end"))

@@ -98,7 +98,8 @@ def _matching_rule(rules: Sequence[Rule]) -> Column:
         if rule.verdict not in ("allow", "block"):
             raise ValueError(f"a rule's verdict is allow or block, not {rule.verdict}")
         fits = ((host == rule.host) | host.endswith("." + rule.host)) & F.col("path").startswith(rule.path)
-        match = match.when(fits, F.struct(F.lit(rule.host + rule.path).alias("text"), F.lit(rule.verdict).alias("verdict")))
+        text, verdict = F.lit(rule.host + rule.path).alias("text"), F.lit(rule.verdict).alias("verdict")
+        match = match.when(fits, F.struct(text, verdict))
     return match
 
 

@@ -2,7 +2,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gatehold.llm import queries
 from gatehold.llm.language import identify_languages, smoothed_prior, train_language_model, with_page_content
@@ -38,7 +37,8 @@ def test_each_level_of_the_prior_counts_only_votes_from_outside_the_next():
 def test_each_kind_of_evidence_decides_where_stronger_ones_are_missing(spark, model):
     crawl = [(0, f"http://site{i}.com/", _page(_ENGLISH, "en")) for i in range(40)]
     crawl += [(0, f"http://seite{i}.at/", _page(_GERMAN, "de")) for i in range(20)]
-    crawl += [(0, "http://www.zeitung.com/", _page(_GERMAN))] * 20 + [(0, "http://en.zeitung.com/", _page(_ENGLISH))] * 9
+    crawl += [(0, "http://www.zeitung.com/", _page(_GERMAN))] * 20
+    crawl += [(0, "http://en.zeitung.com/", _page(_ENGLISH))] * 9
     asked = {
         (1, "http://www.zeitung.com/", _page(_ENGLISH, "de")): "en",
         (2, "http://unknown.org/", _page("123", "DE-at")): "de",
@@ -73,7 +73,8 @@ def test_empty_tables(spark, model):
 
 def test_held_out_documents_are_identified_by_their_text(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
-    unseen = docs.where("doc_id % 3 = 0").selectExpr("lang AS truth", "text", "source AS host", "string(NULL) AS declared_lang")
+    columns = "lang AS truth", "text", "source AS host", "string(NULL) AS declared_lang"
+    unseen = docs.where("doc_id % 3 = 0").selectExpr(*columns)
     found = identify_languages(unseen, train_language_model(docs.where("doc_id % 3 > 0")), ["truth"]).collect()
     assert np.mean([row.lang == row.truth for row in found]) > 0.98
 

@@ -39,7 +39,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     taken, largest = Counter(), max(len(words_of(row.text)) for row in cut)
     for row in mixed:
         taken[row.source] += len(words_of(row.text))
-    assert dict(taken) == pytest.approx(plain_targets((row.doc_id, row.text, row.source) for row in cut)[1], abs=largest / 2)
+    _, targets = plain_targets((row.doc_id, row.text, row.source) for row in cut)
+    assert dict(taken) == pytest.approx(targets, abs=largest / 2)
 
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row.doc_id for row in mixed)
     assert sum(sequence_fills(pieces, 1024)) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)
