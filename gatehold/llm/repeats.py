@@ -113,15 +113,12 @@ def repeats_in_shard(segments: pa.Array, window: int) -> tuple[np.ndarray, np.nd
 def _sort_shards(segments: DataFrame, n_shards: int, window: int) -> DataFrame:
     """The repeated bytes ``low`` to ``high`` of distinct segments, found by sorting each shard's suffixes."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            shard = pa.concat_batches(batches)
-            segment, low, high = repeats_in_shard(shard["bytes"], window)
-            ids = {name: shard[name].take(segment) for name in _SEGMENT_ID}
-            yield pa.record_batch({**ids, "low": low, "high": high})
+    def search(shard: pa.Table) -> pa.Table:
+        segment, low, high = repeats_in_shard(shard["bytes"].combine_chunks(), window)
+        return pa.table({**{name: shard[name].take(segment) for name in _SEGMENT_ID}, "low": low, "high": high})
 
-    shards = segments.select(*_SEGMENT_ID, "bytes").repartition(n_shards, "anchor")
-    return shards.mapInArrow(search, "anchor long, digest long, low long, high long")
+    shards = segments.select(*_SEGMENT_ID, "bytes", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"))
+    return shards.groupBy("shard").applyInArrow(search, "anchor long, digest long, low long, high long")
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_length: int, shard_bytes: int) -> DataFrame:
@@ -200,8 +197,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = 1
     All occurrences go, the first included, and whether in one document or several. Matches never cross
     documents, and are judged on the input. Adds ``spans`` (``start`` and ``end`` of each maximal removed run of
     UTF-8 bytes), ``kept_bytes`` and ``clean_text``, replacing columns of those names. A task sorts about
-    ``shard_bytes``, for which it needs some 70 times as much memory. Segments that agree in anchor and hash,
-    about 120 bits, are taken to be identical.
+    ``shard_bytes`` at a time, for which it needs some 70 times as much memory. Segments that agree in anchor
+    and hash, about 120 bits, are taken to be identical.
 
     Null, empty and short texts have no spans and stay as they are; long ones are searched whole. Ids may be
     null or reused. Repeated rows are copies like any other, so each loses its text. No rows give no rows.
