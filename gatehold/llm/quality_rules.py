@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gatehold.functions.measures import named
 from gatehold.llm.documents import WORD, attach, document_key, unused_name, whole_text, word_count
 from gatehold.llm.tables import stage
+from gatehold.operators.joins import as_lookup
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -99,7 +100,7 @@ def _boilerplate(docs: DataFrame, host: str, limits: Limits) -> DataFrame:
         lines.groupBy("host", "line")
         .agg(F.count_distinct("key").alias("n"))
         .where(F.col("n") >= min(limits.min_line_documents, limits.max_line_documents + 1))
-        .join(hosts, "host")
+        .join(as_lookup(hosts), "host")
         .where(f"n > {limits.max_line_documents:d} OR 100 * n > {limits.max_line_percent:d} * n_host")
     )
     common = stage(common.select("host", "line"), "common-lines")
