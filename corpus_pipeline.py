@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 last return the columns they were given. No rows in give no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from gatehold.llm.quality_classifier import score_quality
 from gatehold.llm.queries import PACKING_TOKENIZER, QUALITY_THRESHOLD, SOURCE_WEIGHTS, quality_model
 from gatehold.llm.repeats import without_repeats
 from gatehold.llm.tables import read_table, stage
+from gatehold.session import build_session
+
+# A repeat counts from the length of fifty short words.
+MIN_PASSAGE_BYTES = 250
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +37,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts and recount ``n_chars``. A document that loses everything goes."""
-    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return without_repeats(docs, MIN_PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in earlier:
         docs = stage(function(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("data", help="folder with the tables documents.parquet and labels.parquet")
+    parser.add_argument("table", help="Parquet table of pieces to write")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.table)
+
+
+if __name__ == "__main__":
+    main()
