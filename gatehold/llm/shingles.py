@@ -12,13 +12,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehold.llm.arrays import binary_array, byte_slices, flat_bytes, hash_each, hash_ngrams, run_starts, sorted_distinct
+from gatehold.llm.arrays import (
+    binary_array,
+    byte_slices,
+    flat_bytes,
+    hash_each,
+    hash_ngrams,
+    run_starts,
+    sorted_distinct,
+)
 from gatehold.llm.documents import document_key, text_bytes
 from gatehold.llm.tables import shard_count, stage
 from gatehold.operators.joins import as_lookup
 
-_BATCH_BYTES = 8 << 20
-_FIELDS = {"tokens": np.uint32, "owners": np.int64, "weights": np.int64}
+SHARD_BYTES = 16 << 20
+
+_BATCH_BYTES = 4 << 20
+_FIELDS = {"tokens": np.uint32, "owners": np.int64, "weights": np.int32, "sums": np.int64}
 # An entry with this token is passed on whether or not another has it too.
 _CARRIED = 0
 
@@ -41,7 +51,7 @@ def _occurs_twice(values: np.ndarray) -> np.ndarray:
 def _sum_by_owner(owners: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = owners.argsort()
     firsts = run_starts(owners[order])
-    return owners[order[firsts]], np.add.reduceat(weights[order], firsts)
+    return owners[order[firsts]], np.add.reduceat(weights[order], firsts, dtype=np.int64)
 
 
 def _deal(hashes: np.ndarray, n_shards: int, **fields: np.ndarray) -> pa.RecordBatch:
@@ -49,18 +59,18 @@ def _deal(hashes: np.ndarray, n_shards: int, **fields: np.ndarray) -> pa.RecordB
     shards = (hashes % n_shards).astype(np.min_scalar_type(n_shards))
     order = shards.argsort(kind="stable")
     firsts = run_starts(shards[order])
-    bounds = np.append(firsts, len(order))
-    packed = {name: binary_array(values.astype(_FIELDS[name], copy=False)[order], bounds) for name, values in fields.items()}
-    return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), **packed})
+    columns = {"shard": shards[order[firsts]].astype(np.int32)}
+    for name, values in fields.items():
+        columns[name] = binary_array(values.astype(_FIELDS[name], copy=False)[order], np.append(firsts, len(order)))
+    return pa.record_batch(columns)
 
 
-def _gather(batches: Iterator[pa.RecordBatch], *names: str) -> list[np.ndarray]:
-    """The named fields of all entries that were dealt to one shard."""
-    buffers = {name: bytearray() for name in names}
-    for batch in batches:
-        for name, buffer in buffers.items():
-            buffer += memoryview(flat_bytes(batch[name])[0])
-    return [np.frombuffer(buffer, _FIELDS[name]) for name, buffer in buffers.items()]
+def _gather(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[np.ndarray]:
+    """The named fields of all entries that were dealt to one shard, each put together only when it is asked for."""
+    batches = list(batches)
+    for name in names:
+        parts = [flat_bytes(batch[name])[0] for batch in batches]
+        yield np.concatenate([np.empty(0, np.uint8), *parts]).view(_FIELDS[name])
 
 
 def _screen(texts: DataFrame, width: int, percent: int, shard_bytes: int) -> DataFrame:
@@ -89,26 +99,27 @@ def _screen(texts: DataFrame, width: int, percent: int, shard_bytes: int) -> Dat
                 yield _deal(tokens >> np.uint64(32), n_shards, tokens=tokens, owners=owners, weights=weights)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, owners, weights = _gather(batches, "tokens", "owners", "weights")
+        fields = _gather(batches, "tokens", "owners", "weights")
+        tokens = next(fields)
         counted = _occurs_twice(tokens) | (tokens == _CARRIED)
-        owners, weights = _sum_by_owner(owners[counted], weights[counted])
-        yield _deal(owners, n_shards, owners=owners, weights=weights)
+        owners, sums = _sum_by_owner(*(field[counted] for field in fields))
+        yield _deal(owners, n_shards, owners=owners, sums=sums)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, balance = _sum_by_owner(*_gather(batches, "owners", "weights"))
+        owners, balance = _sum_by_owner(*_gather(batches, "owners", "sums"))
         yield pa.record_batch({"owner": owners[balance >= 0]})
 
     return (
         texts.select("owner", "text")
         .mapInArrow(send, "shard int, tokens binary, owners binary, weights binary")
         .repartitionById(n_shards, "shard")
-        .mapInArrow(match, "shard int, owners binary, weights binary")
+        .mapInArrow(match, "shard int, owners binary, sums binary")
         .repartitionById(n_shards, "shard")
         .mapInArrow(settle, "owner long")
     )
 
 
-def shingle_documents(docs: DataFrame, width: int, percent: int, shard_bytes: int = 16 << 20) -> DataFrame:
+def shingle_documents(docs: DataFrame, width: int, percent: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Each row's ``key``, ``doc_id`` and ``n_shingles``, as a stored table.
 
     Rows that pass the screen for ``percent`` also have their ``shingles`` and a hash of them, ``set_id``.
@@ -116,7 +127,7 @@ def shingle_documents(docs: DataFrame, width: int, percent: int, shard_bytes: in
     """
     texts = docs.select(document_key("text").alias("key"), F.col("doc_id").cast("long"), text_bytes().alias("text"))
     texts = texts.withColumn("owner", F.xxhash64("text"))
-    passed = as_lookup(stage(_screen(texts, width, percent, shard_bytes), "screened")).withColumn("passed", F.lit(True))
+    passed = as_lookup(stage(_screen(texts, width, percent, shard_bytes), "screened").withColumn("passed", F.lit(True)))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
