@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gatehold.functions.measures import named
 from gatehold.llm.components import connected_components
 from gatehold.llm.documents import columns_of, document_key, unused_name
-from gatehold.llm.shingles import shingle_documents
+from gatehold.llm.shingles import SHARD_BYTES, shingle_documents
 from gatehold.llm.tables import stage, stage_measured
 from gatehold.operators.ranking import first_per_group
 
@@ -49,11 +49,13 @@ def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
             "needed": F.expr(f"({percent:d} * n + 99) DIV 100"),
         }
     )
-    # The entry at level m ends the prefix that guarantees m matches, which at most scanned / m partners can have.
-    prefixes = ranked.selectExpr("*", "shared - rank AS rest", "needed - shared + rank AS level")
-    prefixes = prefixes.where(f"shared >= needed AND level <= {MAX_MATCHES}")
-    cost = F.expr(f"if(level > 0, struct(scanned * (1 + n / level / {_SHINGLES_PER_ENTRY}) AS cost, level), NULL)")
-    matches = F.min(cost).over(whole)["level"].alias("matches")
+    prefixes = ranked.selectExpr("*", "shared - rank AS rest").where(f"least(shared, rest + {MAX_MATCHES}) >= needed")
+    # Against a partner of its own size, a set needs its entries up to the one at level m to demand m matches.
+    # That joins the lists scanned so far, and leaves at most an m-th of their entries as candidates.
+    level = F.expr(f"({2 * percent:d} * n + {99 + percent:d}) DIV {100 + percent:d} - rest")
+    cost = F.col("scanned") * (1 + F.col("n") / level / _SHINGLES_PER_ENTRY)
+    option = F.when(level.between(1, F.least("needed", "rank", F.lit(MAX_MATCHES))), F.struct(cost, level.alias("m")))
+    matches = F.coalesce(F.min(option).over(whole)["m"], F.lit(1)).alias("matches")
     reach, typical = F.col("shared").alias("reach"), F.col("typical").cast("float")
     return prefixes.select("token", "set_id", "n", "rest", matches, reach, typical)
 
@@ -137,15 +139,15 @@ def similar_set_components(sets: DataFrame, percent: int) -> DataFrame:
             entries = entries.withColumn("component", F.coalesce("label", "set_id")).drop("label")
 
 
-def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _grouped(docs: DataFrame, width: int, percent: int, shard_bytes: int) -> DataFrame:
     """The result of ``near_duplicate_groups``, with each row's ``key`` and whether it is its group's ``first``."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
-    rows = shingle_documents(docs, width, percent)
+    rows = shingle_documents(docs, width, percent, shard_bytes)
     members = rows.where("set_id IS NOT NULL")
     sets = stage(members.groupBy("set_id").agg(F.any_value("shingles").alias("shingles")), "sets")
     labels = similar_set_components(sets, percent).withColumnRenamed("node", "set_id")
-    members = members.drop("shingles").join(labels, "set_id", "left").withColumn("label", F.coalesce("component", "set_id"))
+    members = members.join(labels, "set_id", "left").withColumn("label", F.coalesce("component", "set_id"))
     groups = members.groupBy("label").agg(*named(least="min(struct(doc_id IS NULL, doc_id, key))", size="count(*)"))
     common = ["key", "doc_id", "n_shingles"]
     linked = members.join(stage(groups, "groups"), "label").selectExpr(
@@ -154,27 +156,32 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return linked.union(rows.where("set_id IS NULL").selectExpr(*common, "doc_id", "1L", "true"))
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, width: int = 5, percent: int = 75, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Group documents that are linked, directly or not, by a Jaccard similarity of ``percent`` or more.
 
     A document is its set of distinct ``width``-word shingles, with A-Z lower-cased. Returns one row per input
     row: ``doc_id``, ``n_shingles``, ``component_id`` (the group's least ``doc_id``) and ``component_size``. Shingles,
-    texts and sets are compared by 64-bit hashes; nothing else is approximate.
+    texts and sets are compared by 64-bit hashes; nothing else is approximate. Shingles are first screened in one
+    task per ``shard_bytes`` of text, which takes about six times that in memory; raise it for a very large corpus.
 
     A text that is null or has no words is linked with nothing, one of fewer words is a single shingle, and
     a long one is compared whole. Repeated rows are copies like any other. A null ``doc_id`` takes part, but
     names no group that has another. Other columns are ignored, and no rows give no rows.
     """
-    return _grouped(docs, width, percent).drop("key", "first")
+    return _grouped(docs, width, percent, shard_bytes).drop("key", "first")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 75, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_groups``, the one that names it, with all its columns.
 
     Of rows with the same id and text, even an empty one, only one stays, and the same in every run.
     """
     key = unused_name(docs, "_key")
-    losers = _grouped(docs, width, percent).where("NOT first").select(F.col("key").alias(key)).distinct()
+    losers = _grouped(docs, width, percent, shard_bytes).where("NOT first").select(F.col("key").alias(key)).distinct()
     tie_break = F.to_json(F.struct(*columns_of(docs.drop("text"))))
     once = first_per_group(docs.withColumn(key, document_key("text")), [key], [tie_break])
     return once.join(losers, key, "left_anti").drop(key)
