@@ -60,25 +60,37 @@ def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return prefixes.select("token", "set_id", "n", "rest", matches, reach, typical)
 
 
+def _suffices(overlap: str, size: str, other_size: str, percent: int) -> str:
+    """SQL for whether two sets of these sizes are linked by this overlap."""
+    return f"{100 + percent:d}L * ({overlap}) >= {percent:d}L * ({size} + {other_size})"
+
+
 def _can_be_smaller(percent: int) -> str:
     """SQL for whether an entry is in the shorter prefix that suffices against partners at least as large."""
-    return f"{100 + percent:d} * least(rest + {MAX_MATCHES}, reach) >= {2 * percent:d} * n"
+    return _suffices(f"least(rest + {MAX_MATCHES}, reach)", "n", "n", percent)
 
 
 def _contested(entries: DataFrame, percent: int, quota: int) -> DataFrame:
     """The entries whose lists span several components, with whether their set ``seeks`` partners in this round.
 
     Every pair on a list has an outsider, a set that is not in its largest component. An outsider seeks if it is
-    the most typical one, or one of about ``quota`` drawn, on the list where there are most.
+    the most typical one, or one of about ``quota`` drawn, on the list where there are most. Each entry also gets
+    the size of the ``shortest`` set on its list.
     """
     sides = entries.groupBy("token", "component").agg(
-        *named(size="count(*)", first="max(struct(typical, set_id))", low=f"bool_or({_can_be_smaller(percent)})")
+        *named(
+            size="count(*)",
+            first="max(struct(typical, set_id))",
+            shortest="min(n)",
+            low=f"bool_or({_can_be_smaller(percent)})",
+        )
     )
     lists = sides.groupBy("token").agg(
         *named(
             outsiders="sum(size) - max(size)",
             inside="min(struct(-size, first, component)).component",
             leader="max(first).set_id",
+            shortest="min(shortest)",
             low="bool_or(low)",
         )
     )
@@ -94,19 +106,24 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` from different components that share as many prefix shingles as the seeking one demands."""
     role = f"explode(if({_can_be_smaller(percent)}, array(true, false), array(false))) AS smaller"
     roles = entries.selectExpr("*", role)
-    seekers = roles.where(f"seeks AND 100 * (rest + matches) >= {percent:d} * n")
     partners = roles.selectExpr(
         "token", "NOT smaller AS smaller", "component AS other", "struct(set_id, n, rest, reach) AS b"
     )
     # Going through a list's components passes over the seeker's own, and those out of reach, without meeting members.
     cell = ["token", "smaller", "other"]
-    cells = partners.groupBy(*cell).agg(*named(least_n="min(b.n)", most_reach="max(b.reach)"))
-    foreign = seekers.join(cells, cell[:2]).where(
-        f"component != other AND {100 + percent:d} * least(reach, most_reach) >= {percent:d} * (n + least_n)"
-    )
-    met = foreign.join(partners, cell).where(
-        f"""smaller = (n < b.n OR n = b.n AND set_id < b.set_id)
-        AND {100 + percent:d} * least(least(rest, b.rest) + matches, reach, b.reach) >= {percent:d} * (n + b.n)"""
+    best_case = "struct(min(b.n) AS n, max(b.rest) AS rest, max(b.reach) AS reach)"
+    cells = partners.groupBy(*cell).agg(*named(best=best_case))
+
+    def in_both_prefixes(partner: str) -> str:
+        overlap = f"least(least(rest, {partner}.rest) + matches, reach, {partner}.reach)"
+        return _suffices(overlap, "n", f"{partner}.n", percent)
+
+    met = (
+        roles.where(f"seeks AND {_suffices('least(rest + matches, reach)', 'n', 'shortest', percent)}")
+        .join(cells, cell[:2])
+        .where(f"component != other AND {in_both_prefixes('best')}")
+        .join(partners, cell)
+        .where(f"smaller = (n < b.n OR n = b.n AND set_id < b.set_id) AND {in_both_prefixes('b')}")
     )
     enough = met.groupBy("set_id", "matches", F.col("b.set_id").alias("partner")).count().where("count >= matches")
     return enough.selectExpr("least(set_id, partner) AS a", "greatest(set_id, partner) AS b").distinct()
@@ -115,7 +132,7 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(sets.selectExpr(f"set_id AS {side}", f"shingles AS of_{side}"), side)
-    similar = f"{100 + percent:d}L * size(array_intersect(of_a, of_b)) >= {percent:d}L * (size(of_a) + size(of_b))"
+    similar = _suffices("size(array_intersect(of_a, of_b))", "size(of_a)", "size(of_b)", percent)
     return pairs.where(similar).select("a", "b")
 
 
@@ -131,7 +148,7 @@ def similar_set_components(sets: DataFrame, percent: int) -> DataFrame:
         pairs = stage(_candidates(entries, percent), "candidates")
         links, found = stage_measured(_verified(pairs, sets, percent), "links", n="count(*)")
         # A set that has sought has met every partner that matters, so nobody needs to find it any more.
-        entries = entries.where("NOT seeks").drop("seeks")
+        entries = entries.where("NOT seeks").drop("seeks", "shortest")
         if found["n"]:
             components = connected_components(links.union(components))
             labels = components.selectExpr("node AS set_id", "component AS label")
@@ -139,15 +156,32 @@ def similar_set_components(sets: DataFrame, percent: int) -> DataFrame:
             entries = entries.withColumn("component", F.coalesce("label", "set_id")).drop("label")
 
 
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    members = rows.where("set_id IS NOT NULL")
+    return stage(members.groupBy("set_id").agg(F.any_value("shingles").alias("shingles")), "sets")
+
+
+def jaccard_links(
+    docs: DataFrame, width: int = 5, percent: int = 75, shard_bytes: int = SHARD_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind ``near_duplicate_groups``: pairs of sets (``a``, ``b``), and members (``doc_id``, ``set_id``).
+
+    Documents with equal shingles are one set, and those that can have no partner may be in none. All links are
+    listed, so the result grows with the square of a group of near copies; to deduplicate, ask for the groups.
+    """
+    rows = shingle_documents(docs, width, percent, shard_bytes)
+    sets = _distinct_sets(rows)
+    entries = stage(adaptive_prefixes(sets, percent), "prefixes")
+    pairs = _candidates(entries.selectExpr("*", "set_id AS component", "true AS seeks", "1 AS shortest"), percent)
+    return _verified(pairs, sets, percent), rows.where("set_id IS NOT NULL").select("doc_id", "set_id")
+
+
 def _grouped(docs: DataFrame, width: int, percent: int, shard_bytes: int) -> DataFrame:
     """The result of ``near_duplicate_groups``, with each row's ``key`` and whether it is its group's ``first``."""
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
     rows = shingle_documents(docs, width, percent, shard_bytes)
-    members = rows.where("set_id IS NOT NULL")
-    sets = stage(members.groupBy("set_id").agg(F.any_value("shingles").alias("shingles")), "sets")
-    labels = similar_set_components(sets, percent).withColumnRenamed("node", "set_id")
-    members = members.join(labels, "set_id", "left").withColumn("label", F.coalesce("component", "set_id"))
+    labels = similar_set_components(_distinct_sets(rows), percent).withColumnRenamed("node", "set_id")
+    members = rows.where("set_id IS NOT NULL").join(labels, "set_id", "left")
+    members = members.withColumn("label", F.coalesce("component", "set_id"))
     groups = members.groupBy("label").agg(*named(least="min(struct(doc_id IS NULL, doc_id, key))", size="count(*)"))
     common = ["key", "doc_id", "n_shingles"]
     linked = members.join(stage(groups, "groups"), "label").selectExpr(

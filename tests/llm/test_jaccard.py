@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from gatehold.llm import jaccard, queries
 from gatehold.llm.components import connected_components
-from gatehold.llm.jaccard import adaptive_prefixes, drop_near_duplicates, near_duplicate_groups
+from gatehold.llm.jaccard import adaptive_prefixes, drop_near_duplicates, jaccard_links, near_duplicate_groups
 from gatehold.llm.shingles import shingle_documents
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, edited, numbered, prose, stored, words_of
 
@@ -44,6 +45,15 @@ def test_random_sets_of_frequent_words(spark, percent, universe):
     assert bag(near_duplicate_groups(documents(spark, rows), 1, percent)) == expected
 
 
+def test_all_links_are_listed_between_the_sets_of_their_documents(spark):
+    draw = random.Random(2)
+    sets = [frozenset(draw.sample(range(40), draw.randint(24, 40))) for _ in range(80)] * 2
+    links, members = jaccard_links(documents(spark, numbered(" ".join(map(str, one)) for one in sets)), width=1)
+    set_of = {row.set_id: sets[row.doc_id - 100] for row in members.collect()}
+    expected = [frozenset([a, b]) for a, b in combinations(set(sets), 2) if 4 * len(a & b) >= 3 * len(a | b)]
+    assert Counter(frozenset(map(set_of.get, link)) for link in links.collect()) == Counter(expected)
+
+
 def test_a_large_group_costs_few_comparisons_and_loses_no_straggler(spark, monkeypatch):
     base = prose(0, 200)
     # Most of these are similar to the base but not to one another, and the last only to one of them.
@@ -56,12 +66,15 @@ def test_a_large_group_costs_few_comparisons_and_loses_no_straggler(spark, monke
 
 
 def test_prefixes_grow_only_while_their_lists_are_short(spark):
-    rare, frequent = list(range(100)), list(range(1000, 1074))
-    sets = [(0, rare), (1, rare), *((i, list(range(200, 226)) + frequent) for i in (2, 3))]
-    sets += [(i, frequent) for i in range(4, 300)]
+    # Sets of 100 that are similar share one of their first 15 shingles. Each further rare one allows one more match.
+    def with_rare(n):
+        return [*range(1000 * n, 1001 * n), *range(-100 + n, 0)]
+
+    sets = [(sign * n, with_rare(n)) for n in (15, 18, 100) for sign in (1, -1)]
+    sets += [(i, with_rare(0)) for i in range(200, 500)]
     entries = adaptive_prefixes(spark.createDataFrame(sets, "set_id long, shingles array<long>"), 75)
     matches = dict(entries.select("set_id", "matches").distinct().collect())
-    assert (matches[0], matches[2]) == (jaccard.MAX_MATCHES, 1)
+    assert (matches[15], matches[18], matches[100]) == (1, 4, jaccard.MAX_MATCHES)
 
 
 def test_the_screen_passes_only_texts_with_enough_shared_shingles(spark):
