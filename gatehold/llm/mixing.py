@@ -80,19 +80,21 @@ def _rounded_up(fractions: DataFrame, n_leaves: int, fan_in: int, seed: int) ->
     """The keys whose fraction becomes a whole copy, from rows of ``source``, ``node`` (a leaf) and ``unit``.
 
     Every node of a source's tree settles its units and hands one residual to its parent. No task sees more
-    than about ``fan_in`` units of a node, however large the source. The root's residual goes to the nearer end.
+    than about ``fan_in`` units of a node, however large the source. The largest go first, so that the residual
+    tends to be a small one. The root's goes to the nearer end.
     """
     raised = []
     for level in count():
         units = F.col("units")
         first = F.struct(units[0].alias("holder"), F.array().cast("array<binary>").alias("raised"))
-        state_type = "struct<holder:struct<key:binary,capacity:double,mass:double>,raised:array<binary>>"
+        state_type = "struct<holder:struct<capacity:double,key:binary,mass:double>,raised:array<binary>>"
         settled = F.aggregate(
             F.slice(units, 2, F.size(units)),
             first.cast(state_type),
             lambda state, unit: _duel(state, unit, f"{seed}:{level}"),
         )
-        nodes = fractions.groupBy("source", "node").agg(F.sort_array(F.collect_list("unit")).alias("units"))
+        largest_first = F.sort_array(F.collect_list("unit"), asc=False)
+        nodes = fractions.groupBy("source", "node").agg(largest_first.alias("units"))
         nodes = stage(nodes.select("source", "node", F.inline(F.array(settled))), "mix-level")
         raised.append(nodes.select(F.explode("raised").alias("key")))
         if fan_in**level >= n_leaves:
@@ -120,7 +122,7 @@ def _plan(docs: DataFrame, weights: Weights, volume: float, max_copies: int, see
     fractions = units.where("rate > floor(rate)").selectExpr(
         "source",
         f"pmod(xxhash64({seed:d}, key), n_leaves) AS node",
-        "struct(key, double(words) AS capacity, (rate - floor(rate)) * words AS mass) AS unit",
+        "struct(double(words) AS capacity, key, (rate - floor(rate)) * words AS mass) AS unit",
     )
     raised = _rounded_up(fractions, totals["n_leaves"], fan_in, seed).withColumn("extra", F.lit(1))
     copies = "int(floor(rate) + coalesce(extra, 0)) AS copies"
