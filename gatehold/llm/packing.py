@@ -1,23 +1,33 @@
 """Packing tokenized documents into training sequences by the sum-of-squares rule (Csirik et al., 2006)."""
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
-
-from gatehold.llm.arrays import binary_array, byte_slices, expand, offsets_of
-from gatehold.llm.documents import text_bytes
-from gatehold.llm.vocabulary import BATCH_BYTES, build_tokenizer, distinct_chunks, read_tokenizer
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer, decoders
+
+from gatehold.llm.arrays import binary_array, byte_slices, expand, flat_bytes, offsets_of
+from gatehold.llm.documents import whole_text
+from gatehold.llm.vocabulary import (
+    BATCH_BYTES,
+    Block,
+    build_tokenizer,
+    decoded,
+    distinct_chunks,
+    read_tokenizer,
+    safe_cuts,
+)
 
 PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 _ID = np.dtype("<u4")
 _SEQUENCES_PER_PARTITION = 1 << 32
-_CHUNKS_PER_CALL = 4096
+_CHUNKS_PER_TEXT = 128
 
 
 class SumOfSquaresPacker:
@@ -69,29 +79,40 @@ class SumOfSquaresPacker:
         return length, self._add(level, length)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, each followed by ``end_id``, and how many each text has."""
-    distinct, order, bounds = distinct_chunks(texts)
-    id_lists = pa.list_(pa.uint32())
-    encoded = [pa.array([], id_lists)]
-    for first in range(0, len(distinct), _CHUNKS_PER_CALL):
-        encodings = tokenizer.encode_batch_fast(distinct[first : first + _CHUNKS_PER_CALL], add_special_tokens=False)
-        encoded.append(pa.array([encoding.ids for encoding in encodings], id_lists))
-    chunks = pa.concat_arrays(encoded).take(order)
-    offsets = chunks.offsets.to_numpy()[bounds].astype(np.int64)
-    return np.insert(chunks.values.to_numpy(), offsets[1:], end_id).astype(_ID, copy=False), np.diff(offsets) + 1
-
-
-def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int) -> pa.RecordBatch:
-    """The pieces of encoded documents: as many full windows as each has, and a remainder."""
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for, given a byte-level tokenizer that changes nothing."""
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.decoder, decoders.ByteLevel):
+        raise ValueError("packing needs a byte-level tokenizer without a normaliser")
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+
+def _encode_chunks(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> pa.ListArray:
+    """The ids of each chunk. A call costs as much as a word, so chunks go in joined and are parted by length."""
+    data, offsets = flat_bytes(chunks)
+    apart = ~safe_cuts(data)[offsets]
+    apart[::_CHUNKS_PER_TEXT] = apart[-1] = True
+    ids = array("I")
+    for text in decoded(binary_array(data, offsets[apart])):
+        ids.extend(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+    ids = np.array(ids, _ID)
+    return pa.ListArray.from_arrays(offsets_of(token_bytes[ids]).searchsorted(offsets).astype(np.int32), ids)
+
+
+def _pieces(doc_ids: pa.Array, block: Block, chunk_ids: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
+    """The pieces of a block's documents: as many full windows as each has, and a remainder."""
+    chunks = chunk_ids.take(block.order)
+    offsets = chunks.offsets.to_numpy()[block.bounds].astype(np.int64)
+    ids, doc_tokens = np.insert(chunks.values.to_numpy(), offsets[1:], end_id), np.diff(offsets) + 1
     doc, number = expand(-(-doc_tokens // capacity))
     lengths = np.minimum(doc_tokens[doc] - number * capacity, capacity)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(doc),
+            "doc_id": doc_ids[block.rows].take(doc),
             "start": number * capacity,
             "length": lengths,
-            "token_ids": binary_array(ids, offsets_of(lengths)),
+            "token_ids": binary_array(ids.astype(_ID, copy=False), offsets_of(lengths)),
             "doc_tokens": doc_tokens[doc],
         }
     )
@@ -137,11 +158,12 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize the documents, end each with ``end_id``, and pack them into sequences of at most ``capacity`` ids.
 
-    A document longer than a sequence is cut into full sequences and one remainder. Only the last few of a
-    partition are cut further, to fill the gaps of ``min_gap`` or more that would otherwise be padding; with
-    ``min_gap=capacity`` none is. Partitions are packed as they stream by, so nothing is shuffled. Sequence ids
-    are unique but not consecutive. They follow the order of the rows, so pack a stored table, for which a
-    repeated task gives the same result.
+    The tokenizer must be a byte-level one that spells the text exactly. A document longer than a sequence is
+    cut into full sequences and one remainder. Only the last few of a partition are cut further, to fill the
+    gaps of ``min_gap`` or more that would otherwise be padding; with ``min_gap=capacity`` none is.
+
+    Partitions are packed as they stream by, so nothing is shuffled. Sequence ids are unique but not consecutive.
+    They follow the order of the rows, so pack a stored table, for which a repeated task gives the same result.
 
     Returns one row per piece (``PIECES``): ``start`` counts its document's ids before it, ``token_ids`` holds
     its ids as little-endian unsigned 32-bit integers, and ``offset`` is its place in the sequence.
@@ -152,17 +174,21 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     definition = read_tokenizer(tokenizer_path)
+    token_bytes = _token_bytes(build_tokenizer(definition))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = build_tokenizer(definition)
-        pieces = (
-            _cut(batch["doc_id"][part], *_encode(tokenizer, batch["text"][part], end_id), capacity)
-            for batch in batches
-            for part in byte_slices(batch["text"], BATCH_BYTES)
-        )
+        for batch in batches:
+            for part in byte_slices(batch["text"], BATCH_BYTES):
+                distinct, blocks = distinct_chunks(batch["text"][part])
+                chunk_ids = _encode_chunks(tokenizer, token_bytes, distinct)
+                yield from (_pieces(batch["doc_id"][part], block, chunk_ids, end_id, capacity) for block in blocks)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_window = TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION
-        return _place_all(pieces, SumOfSquaresPacker(capacity, min_gap, first_window))
+        return _place_all(cut(batches), SumOfSquaresPacker(capacity, min_gap, first_window))
 
-    return docs.select(docs["doc_id"].cast("long"), text_bytes().alias("text")).mapInArrow(pack, PIECES)
+    text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
+    return docs.select(docs["doc_id"].cast("long"), text).mapInArrow(pack, PIECES)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gatehold.llm.arrays import byte_slices, offsets_of
 from gatehold.llm.documents import text_bytes
-from gatehold.llm.vocabulary import BATCH_BYTES, build_tokenizer, distinct_chunks, read_tokenizer
+from gatehold.llm.vocabulary import BATCH_BYTES, build_tokenizer, decoded, distinct_chunks, read_tokenizer
 
 _REMEMBERED_WORDS = 1 << 18
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -89,9 +89,11 @@ class TokenCounter:
 
     def count_each(self, texts: pa.Array) -> np.ndarray:
         """The tokens of each UTF-8 text of a batch."""
-        distinct, order, bounds = distinct_chunks(texts)
-        counts = np.fromiter(map(self.count, distinct), np.int32, len(distinct))
-        return np.diff(offsets_of(counts[order])[bounds])
+        distinct, blocks = distinct_chunks(texts)
+        counts, totals = np.fromiter(map(self.count, decoded(distinct)), np.int32), np.empty(len(texts), np.int64)
+        for rows, order, bounds in blocks:
+            totals[rows] = np.diff(offsets_of(counts[order])[bounds])
+        return totals
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:

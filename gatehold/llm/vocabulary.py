@@ -5,17 +5,27 @@ Most chunks of a batch are repeats, so tokenizing each distinct one once saves n
 
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from gatehold.llm.arrays import binary_array, flat_bytes
+from gatehold.llm.arrays import binary_array, byte_slices, flat_bytes
 
 BATCH_BYTES = 32 << 20
 
+_BLOCK_BYTES = 2 << 20
 # Made-up text with the places where tokenizers differ: contractions, runs of white space, digits and marks.
-_PROBE = "It's  A \n\n test. \t 12 345 , café ́x 'll y  "
+_PROBE = "It's  A \n\n test. \t 12 345 , café \u0301x 'll y  "
+
+
+class Block(NamedTuple):
+    """Some ``rows`` of a batch: which distinct chunk stands at each place, and the places that bound each text."""
+
+    rows: slice
+    order: np.ndarray
+    bounds: np.ndarray
 
 
 def read_tokenizer(path: str) -> str:
@@ -26,8 +36,8 @@ def read_tokenizer(path: str) -> str:
     """
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
     tokenizer = build_tokenizer(definition)
-    distinct, order, _ = distinct_chunks(pa.array([_PROBE.encode()]))
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *distinct])
+    distinct, [(_, order, _)] = distinct_chunks(pa.array([_PROBE.encode()]))
+    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *decoded(distinct)])
     spanning = any(" " in token.content or token.rstrip for token in tokenizer.get_added_tokens_decoder().values())
     if spanning or tokenizer.pre_tokenizer is None or whole != [token for i in order for token in parts[i]]:
         raise ValueError(f"{path} does not tokenize word by word")
@@ -42,20 +52,31 @@ def build_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def distinct_chunks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Cut UTF-8 texts before each space that follows a visible character of one or two bytes.
-
-    Returns the distinct chunks, which of them stands at each place in the batch, and the offsets that bound
-    each text among those places.
-    """
-    data, offsets = flat_bytes(texts)
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether UTF-8 may be cut at each offset: before a space that follows a visible character of one or two bytes."""
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:] = data.view(np.int8) > 0x20
     # These lead bytes begin U+00C0 to U+07FF, among which there is no white space.
     cuts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cuts[:-1] &= data == 0x20
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    chunks = binary_array(data, bounds).dictionary_encode()
-    distinct = [chunk.decode(errors="replace") for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)]
-    return distinct, chunks.indices.to_numpy(), np.searchsorted(bounds, offsets)
+    return cuts
+
+
+def decoded(texts: pa.Array) -> list[str]:
+    """Binary values as strings."""
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+
+
+def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, list[Block]]:
+    """Cut texts at all ``safe_cuts``. Returns the distinct chunks, and the texts in terms of them, block by block."""
+    parts, chunks, bounds = list(byte_slices(texts, _BLOCK_BYTES)), [], []
+    for part in parts:
+        data, offsets = flat_bytes(texts[part])
+        cuts = safe_cuts(data)
+        cuts[offsets] = True
+        places = np.flatnonzero(cuts)
+        chunks.append(binary_array(data, places))
+        bounds.append(places.searchsorted(offsets))
+    encoded = pa.chunked_array(chunks, pa.binary()).dictionary_encode().combine_chunks()
+    orders = np.split(encoded.indices.to_numpy(), np.cumsum([len(block) for block in chunks], dtype=int))
+    return encoded.dictionary, list(map(Block, parts, orders, bounds))
