@@ -19,7 +19,7 @@ from gatehold.llm.components import connected_components
 from gatehold.llm.documents import columns_of, document_key, unused_name
 from gatehold.llm.shingles import SHARD_BYTES, shingle_documents
 from gatehold.llm.tables import stage, stage_measured
-from gatehold.operators.ranking import first_per_group
+from gatehold.operators.ranking import top_per_group
 
 MAX_MATCHES = 8
 
@@ -214,8 +214,8 @@ def drop_near_duplicates(
 
     Of rows with the same id and text, even an empty one, only one stays, and the same in every run.
     """
-    key = unused_name(docs, "_key")
+    key, rank = unused_name(docs, "_key"), unused_name(docs, "_rank")
     losers = _grouped(docs, width, percent, shard_bytes).where("NOT first").select(F.col("key").alias(key)).distinct()
     tie_break = F.to_json(F.struct(*columns_of(docs.drop("text"))))
-    once = first_per_group(docs.withColumn(key, document_key("text")), [key], [tie_break])
-    return once.join(losers, key, "left_anti").drop(key)
+    once = top_per_group(docs.withColumn(key, document_key("text")), [key], [tie_break], 1, rank)
+    return once.join(losers, key, "left_anti").drop(key, rank)
