@@ -123,7 +123,7 @@ def train_quality_model(
     fitting = F.col("draw") <= draws[n_fitting - 1].as_py() if n_fitting else F.lit(False)
     chosen = examples.where(fitting).toArrow()
     order = np.argsort(chosen["draw"].to_numpy())
-    rows, classes = chosen["features"].to_numpy()[order], chosen["label"].to_numpy()[order]
+    rows, classes = [chosen["features"][i].values.to_numpy() for i in order], chosen["label"].to_numpy()[order]
     return fit_hinge(rows, classes, log_count_ratios(rows, classes), cost)
 
 
