@@ -44,7 +44,7 @@ def by_header(lines: DataFrame, needed: Sequence[str]) -> DataFrame:
     return standard_records(lines, require_fields(file_layouts(lines, needed)))
 
 
-def read_lines(spark: SparkSession, path: str, needed: Sequence[str], year: int | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, needed: Sequence[str] = (), year: int | None = None) -> DataFrame:
     """The records ``by_header`` of the CSV files under a folder or pattern. With a year, others are never opened."""
     return by_header(_scan_some_lines(spark, path, year), needed)
 
