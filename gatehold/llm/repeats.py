@@ -37,6 +37,7 @@ _WORD_BYTES = 8
 # Hashing works through this many bytes at a time, which keeps its arrays in the processor's cache.
 _BLOCK_BYTES = 1 << 15
 _BATCH_BYTES = 1 << 21
+_SHARDS_PER_TASK = 64
 # Each division of crowded anchors leaves this many times fewer places for the anchor within a window.
 _NARROWING = 16
 
@@ -118,6 +119,8 @@ def _sort_shards(segments: DataFrame, n_shards: int, window: int) -> DataFrame:
         return pa.table({**{name: shard[name].take(segment) for name in _SEGMENT_ID}, "low": low, "high": high})
 
     shards = segments.select(*_SEGMENT_ID, "bytes", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"))
+    # Sorting is heavy for its bytes, so the number of tasks is not left to adaptive execution.
+    shards = shards.repartition(shard_count(segments.sparkSession, n_shards, _SHARDS_PER_TASK), "shard")
     return shards.groupBy("shard").applyInArrow(search, "anchor long, digest long, low long, high long")
 
 
