@@ -31,7 +31,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     names = {component for _, _, component, _ in plain_groups(good)}
     assert bag(unique) == bag(row for row in good if row.doc_id in names) != bag(good)
 
-    left = (kept.decode(errors="ignore") for _, kept in plain_removal((row.text for row in unique), 400))
+    removals = plain_removal((row.text for row in unique), corpus_pipeline.MIN_PASSAGE_BYTES)
+    left = (remaining.decode(errors="ignore") for _, remaining in removals)
     expected = [(row.doc_id, text, row.lang, row.source, len(text)) for row, text in zip(unique, left) if text]
     assert bag(cut) == bag(expected) != bag(unique)
 
