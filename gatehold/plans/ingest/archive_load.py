@@ -11,6 +11,7 @@ from gatehold.schema import parsed_schema
 from gatehold.sources.archives import unpack
 from gatehold.sources.batches import AppendTable
 from gatehold.sources.flight_csv import typed_by_month, typed_flights
+from gatehold.sources.headers import standard_line
 from gatehold.sources.sinks import BY_MONTH
 
 _FLIGHT = f"{parsed_schema()}, archive_id bigint, record_id bigint, loaded_at timestamp"
@@ -76,8 +77,7 @@ class ArchiveStore:
         arrivals = checkpoint(archives.select("archive_id", "file_name", "n_bytes", digest))
         firsts = arrivals.groupBy("digest", "n_bytes").agg(*named(archive_id="min(archive_id)"))
         wanted = as_lookup(firsts.join(self._known_contents(load), "digest", "left_anti"))
-        found = unpack(archives.join(wanted, ["archive_id", "n_bytes"]))
-        found = typed_flights(found, ["flight_date", "dep_delay_minutes"], keep=found.columns)
+        found = _dated(unpack(archives.join(wanted, ["archive_id", "n_bytes"])))
         everything = found.unionByName(arrivals.selectExpr("*", "'arrival' AS kind"), allowMissingColumns=True)
         return everything.withColumn("loaded_at", F.current_timestamp())
 
@@ -93,6 +93,13 @@ class ArchiveStore:
         self.ledger.append(_ledger_entries(unpacked, lines, self._known_contents(load)), load)
 
 
+def _dated(unpacked: DataFrame) -> DataFrame:
+    """Add each line's date and delay. Lines with a date come in the standard layout, the others as written."""
+    lines = unpacked.withColumns({"written": F.col("line_text"), "line_text": standard_line()}).drop("places")
+    lines = typed_flights(lines, ["flight_date", "dep_delay_minutes"], keep=lines.columns)
+    return lines.withColumn("line_text", F.expr("if(flight_date IS NULL, written, line_text)")).drop("written")
+
+
 def _ledger_entries(unpacked: DataFrame, lines: DataFrame, known_contents: DataFrame) -> DataFrame:
     new_contents = unpacked.where("kind = 'content'").selectExpr(
         "digest",

@@ -2,6 +2,7 @@
 
 import io
 import lzma
+import re
 import struct
 import sys
 import zipfile
@@ -13,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gatehold.schema import FIELDS
 from gatehold.sources.files import listed_files
 
 # The task code travels with the job, so executors need no copy of this package.
@@ -34,6 +36,7 @@ _UNPACKED = pa.schema(
         "member": pa.string(),
         "line_no": pa.int64(),
         "line_text": pa.string(),
+        "places": pa.list_(pa.int32()),
         "record_id": pa.int64(),
         "digest": pa.string(),
         "n_csv_files": pa.int64(),
@@ -42,6 +45,7 @@ _UNPACKED = pa.schema(
     }
 )
 _CHUNK_BYTES = 4 * 1024 * 1024
+_HEADERS = [field.header for field in FIELDS]
 
 # What the standard library raises on cut, garbled, encrypted or unsupported archives.
 _DAMAGE = (
@@ -80,6 +84,7 @@ def unpack(archives: DataFrame) -> DataFrame:
     some lines have been given, which then must not be used.
 
     A line's ``record_id`` counts up from a start that the digest gives, so it depends on the content alone.
+    Its ``places`` say where its member's header puts each standard field, and are null in the standard layout.
     """
     return archives.select("archive_id", "digest", "zip_bytes").mapInArrow(_unpack, from_arrow_schema(_UNPACKED))
 
@@ -104,7 +109,7 @@ def _unpack_archive(archive_id: int, digest: str, archive: zipfile.ZipFile) -> I
                     pass
                 continue
             text = io.TextIOWrapper(content, "utf-8", errors="replace", newline="\n")
-            text.readline()
+            places = _field_places(text.readline())
             next_line_no, n_csv_files = 2, n_csv_files + 1
             while lines := text.readlines(_CHUNK_BYTES):
                 yield _rows(
@@ -113,12 +118,21 @@ def _unpack_archive(archive_id: int, digest: str, archive: zipfile.ZipFile) -> I
                     member=[member.filename] * len(lines),
                     line_no=range(next_line_no, next_line_no + len(lines)),
                     line_text=[line.removesuffix("\n").removesuffix("\r") for line in lines],
+                    places=[places] * len(lines),
                     record_id=range(next_id, next_id + len(lines)),
                 )
                 next_line_no, next_id = next_line_no + len(lines), next_id + len(lines)
     yield _rows(archive_id, "content", digest=[digest], n_csv_files=[n_csv_files])
 
 
+def _field_places(header: str) -> list[int] | None:
+    """Where a header names each standard field, or -1. Nothing if it names none out of its usual place."""
+    without_quoted_commas = re.sub('"[^"]*"', lambda quoted: quoted[0].replace(",", " "), header)
+    names = [name.strip('\ufeff "\r\n') for name in without_quoted_commas.split(",")]
+    places = [names.index(name) if name in names else -1 for name in _HEADERS]
+    return None if all(place in (usual, -1) for usual, place in enumerate(places)) else places
+
+
 def _rows(archive_id: int, kind: str, **columns) -> pa.RecordBatch:
     n = len(next(iter(columns.values())))
     columns.update(archive_id=[archive_id] * n, kind=[kind] * n)

@@ -6,7 +6,7 @@ by position, serves them all. Files that already have the standard layout pass t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.measures import named
@@ -51,6 +51,16 @@ def require_fields(layouts: DataFrame) -> DataFrame:
     return layouts
 
 
+def standard_line() -> Column:
+    """``line_text`` in the standard layout, given the ``places`` of the standard fields in it, -1 for those it lacks.
+
+    A line whose ``places`` are null has that layout already.
+    """
+    fields = F.array(quoted_fields(F.col("line_text")))
+    moved = F.transform(fields, lambda own: F.array_join(F.transform("places", lambda i: F.get(own, i)), ",", ""))[0]
+    return F.when(F.col("places").isNull(), F.col("line_text")).otherwise(moved)
+
+
 def standard_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The ``file_path`` and ``line_text``, in the standard layout, of the records of the files that lack nothing."""
     records = lines.where(f"line_text != '' AND NOT contains(line_text, '{_DATE_HEADER}')").drop("split")
@@ -60,7 +70,5 @@ def standard_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         return records
     places = F.transform(standard, lambda name: (F.array_position("names", name) - 1).cast("int"))
     others = as_lookup(others.select("file_path", "lacks", places.alias("places")))
-    fields = F.array(quoted_fields(F.col("line_text")))
-    moved = F.transform(fields, lambda own: F.array_join(F.transform("places", lambda i: F.get(own, i)), ",", ""))[0]
-    line = F.when(F.col("places").isNull(), F.col("line_text")).otherwise(moved).alias("line_text")
+    line = standard_line().alias("line_text")
     return records.join(others, "file_path", "left").where("lacks IS NULL OR size(lacks) = 0").select("file_path", line)

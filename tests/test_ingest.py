@@ -90,6 +90,22 @@ def test_a_stopped_load_is_finished_without_unpacking_again(spark, tmp_path, mon
     assert skipped.collect() == [(2, "unreadable")]
 
 
+def test_each_member_of_an_archive_is_read_by_its_own_header(spark, tmp_path):
+    extract = '\ufeffDepDelayMinutes,"Note, if any",OriginCityName,FlightDate'
+    members = {
+        "extract.csv": csv_text(['12.00,"a, b","Town, ST",20180401', "", "5.00,,,soon"], "\r\n", extract),
+        "undated.csv": csv_text(["3.00,2018-04-01"], header="DepDelayMinutes,Day"),
+        "full.csv": csv_text([flight(delay=7, origin_city="Other, ST")]),
+    }
+    store = ArchiveStore(spark, str(tmp_path))
+    store.ingest(made_up.table(spark, "flight_archives", made_up.archives([zip_bytes(members)])))
+    loaded = store.flights.read().selectExpr("dep_delay_minutes", "origin_city", "month(flight_date)")
+    assert sorted(loaded.collect()) == [(7, "Other, ST", 3), (12, "Town, ST", 4)]
+    rejected = store.rejected_lines.read().select("member", "line_no", "line_text")
+    assert sorted(rejected.collect()) == [("extract.csv", 4, "5.00,,,soon"), ("undated.csv", 2, "3.00,2018-04-01")]
+    assert store.ledger.read().select("n_accepted", "n_rejected", "delay_minutes").collect() == [(2, 2, 19.0)]
+
+
 def test_a_later_load_recognises_earlier_contents(spark, tmp_path):
     store = ArchiveStore(spark, str(tmp_path))
     for contents in ([_archive(1), b"cut"], [_archive(1), b"cut", _archive(1), b"cut", _archive(2)]):
