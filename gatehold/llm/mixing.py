@@ -13,15 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehold.functions.measures import named
-from gatehold.llm.documents import attach, document_key, unused_name, whole_text, word_count
+from gatehold.llm.documents import attach, columns_of, document_key, unused_name, whole_text, word_count
 from gatehold.llm.tables import stage, stage_measured
 from gatehold.operators.joins import as_lookup
+from gatehold.operators.lineage import checkpoint
 from gatehold.operators.ranking import number_rows
 
 # By source name, with 0 for those not named; or a cycle dealt to the sources in code-point order, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
+def _key() -> Column:
+    return document_key("source", "text")
+
+
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:
@@ -103,14 +108,10 @@ def _rounded_up(fractions: DataFrame, n_leaves: int, fan_in: int, seed: int) ->
         fractions = nodes.selectExpr("source", f"node DIV {fan_in:d} AS node", "holder AS unit")
 
 
-def _plan(docs: DataFrame, weights: Weights, volume: float, max_copies: int, seed: int, fan_in: int) -> DataFrame:
-    """``key``, ``size``, ``source_size``, ``target`` and ``copies`` of each distinct document."""
-    if volume < 0 or max_copies < 0 or fan_in < 2:
-        raise ValueError("volume and max_copies must not be negative, and fan_in must be 2 or more")
-    sized = docs.select(document_key("source", "text").alias("key"), "source", word_count(whole_text()).alias("size"))
-    units = stage(sized.groupBy("key", "source", "size").agg(F.sum("size").alias("words")), "mix-units")
+def _plan(units: DataFrame, weights: Weights, volume: float, max_copies: int, seed: int, fan_in: int) -> DataFrame:
+    """Per ``key`` of a distinct document, its ``plan``, whose ``copies`` are those of all its ``n_rows`` together."""
     sources, totals = stage_measured(
-        units.groupBy("source").agg(*named(source_size="sum(words)", n_leaves=f"ceil(count(*) / {fan_in:d})")),
+        units.groupBy("source").agg(*named(source_size="sum(size * n_rows)", n_leaves=f"ceil(count(*) / {fan_in:d})")),
         "mix-sources",
         words="coalesce(sum(source_size), 0)",
         n_leaves="coalesce(max(n_leaves), 0)",
@@ -118,15 +119,44 @@ def _plan(docs: DataFrame, weights: Weights, volume: float, max_copies: int, see
     targets = source_targets(_with_weights(sources, weights), volume * totals["words"], max_copies)
     targets = as_lookup(targets.withColumnRenamed("source", "name"))
     units = units.join(targets, F.col("source").eqNullSafe(F.col("name")))
-    units = units.withColumn("rate", F.expr("if(size = 0, 0, target / source_size)"))
-    fractions = units.where("rate > floor(rate)").selectExpr(
+    units = units.withColumn("wanted", F.expr("if(size = 0, 0, target / source_size) * n_rows"))
+    fractions = units.where("wanted > floor(wanted)").selectExpr(
         "source",
         f"pmod(xxhash64({seed:d}, key), n_leaves) AS node",
-        "struct(double(words) AS capacity, key, (rate - floor(rate)) * words AS mass) AS unit",
+        "struct(double(size) AS capacity, key, (wanted - floor(wanted)) * size AS mass) AS unit",
     )
     raised = _rounded_up(fractions, totals["n_leaves"], fan_in, seed).withColumn("extra", F.lit(1))
-    copies = "int(floor(rate) + coalesce(extra, 0)) AS copies"
-    return units.join(raised, "key", "left").selectExpr("key", "size", "source_size", "target", copies)
+    plan = "struct(size, source_size, target, n_rows, floor(wanted) + coalesce(extra, 0) AS copies) AS plan"
+    return units.join(raised, "key", "left").selectExpr("key", plan)
+
+
+def _shared_out(docs: DataFrame, plans: DataFrame, name: str) -> DataFrame:
+    """The rows that the plans are for, each with its plan under ``name`` and an even share of the ``copies``.
+
+    A document's rows are numbered consecutively, so that each has another remainder by ``n_rows``.
+    """
+    others = F.xxhash64(F.to_json(F.struct(*columns_of(docs.drop("text"))))).alias("others")
+    rows = docs.select(_key().alias("key"), others, F.struct(*columns_of(docs)).alias("row"))
+    # The serial number lets the sort cut the rows of even a single document into ranges.
+    rows = checkpoint(rows.join(as_lookup(plans), "key").withColumn("serial", F.monotonically_increasing_id()))
+    share = F.col("plan").withField("copies", F.expr("(plan.copies + turn % plan.n_rows) DIV plan.n_rows"))
+    return number_rows(rows, ["key", "others", "serial"], "turn").select("row.*", share.alias(name))
+
+
+def _with_plan(
+    docs: DataFrame, name: str, weights: Weights, volume: float, max_copies: int, seed: int, fan_in: int
+) -> DataFrame:
+    """Add the struct ``name`` with each row's ``size``, ``source_size``, ``target`` and ``copies``."""
+    if volume < 0 or max_copies < 0 or fan_in < 2:
+        raise ValueError("volume and max_copies must not be negative, and fan_in must be 2 or more")
+    sized = docs.select(_key().alias("key"), "source", word_count(whole_text()).alias("size"))
+    units = sized.groupBy("key", "source", "size").agg(F.count("*").alias("n_rows"))
+    units, found = stage_measured(units, "mix-units", repeated="count_if(n_rows > 1)")
+    plans = _plan(units, weights, volume, max_copies, seed, fan_in)
+    planned = attach(docs, _key(), plans.withColumnRenamed("plan", name))
+    if not found["repeated"]:
+        return planned
+    return planned.where(F.col(name)["n_rows"] == 1).union(_shared_out(docs, plans.where("plan.n_rows > 1"), name))
 
 
 def plan_mix(
@@ -139,17 +169,20 @@ def plan_mix(
     document of its target. Draws are hashes of the seed and the documents, so reruns agree on any partitioning.
 
     A null source is a source like any other. A text that is null or has no words is not taken; a long one is
-    taken whole or not at all. Ids may be null or reused. Repeated rows all count, and are rounded together
-    as if they were one document. No rows give no rows.
+    taken whole or not at all. Ids may be null or reused. Repeated rows all count, and share their copies
+    evenly, so that no number of them takes a source further from its target. No rows give no rows.
     """
-    return attach(docs, document_key("source", "text"), _plan(docs, weights, volume, max_copies, seed, fan_in))
+    name = unused_name(docs, "_plan")
+    planned = _with_plan(docs, name, weights, volume, max_copies, seed, fan_in)
+    fields = {field: F.col(name)[field] for field in ("size", "source_size", "target")}
+    return planned.withColumns({**fields, "copies": F.col(name)["copies"].cast("int")}).drop(name)
 
 
 def mix_sources(
     docs: DataFrame, weights: Weights, volume: float = 1.5, max_copies: int = 2, seed: int = 0, fan_in: int = 64
 ) -> DataFrame:
     """The mix itself: each row, with all its columns unchanged, as many times as ``plan_mix`` takes it."""
-    copies = unused_name(docs, "_copies")
-    plan = _plan(docs, weights, volume, max_copies, seed, fan_in).select("key", F.col("copies").alias(copies))
-    planned = attach(docs, document_key("source", "text"), plan)
-    return planned.withColumn(copies, F.explode(F.array_repeat(F.lit(True), F.col(copies)))).drop(copies)
+    name = unused_name(docs, "_plan")
+    planned = _with_plan(docs, name, weights, volume, max_copies, seed, fan_in)
+    repeats = F.array_repeat(F.lit(True), F.col(name)["copies"].cast("int"))
+    return planned.withColumn(name, F.explode(repeats)).drop(name)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 Document = tuple[int | None, str | None, str | None]
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = "key size start _key _result _rank _score _spans _copies _signals _features a.b".split()
+CLASHING = "key size start _key _result _rank _score _spans _plan _id row _signals _features a.b".split()
 
 _SYLLABLES = ("ka", "lo", "mi", "nu", "pe", "ra", "si", "to", "vu", "zé", "ßo", "an")
 

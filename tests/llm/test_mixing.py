@@ -37,7 +37,7 @@ def assert_follows_targets(plan, rows):
         rate = row.target / row.source_size if row.size else 0
         assert math.floor(rate) <= row.copies <= math.ceil(rate) <= 2
     for source, members in by_source.items():
-        largest = max(size * n for (_, size), n in Counter((row.doc_id, row.size) for row in members).items())
+        largest = max(row.size for row in members)
         assert abs(sum(row.size * row.copies for row in members) - targets[source]) <= largest / 2 + 1e-6
 
 
@@ -68,6 +68,15 @@ def test_a_deep_tree_keeps_the_total_and_favours_no_size(spark):
     assert plan[plan.source == "other"].copies.tolist() == [0]
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_taken_in_part(spark):
+    rows = [(i, "w " * (1 + i % 9), "a") for i in range(600)] + [(-1, "w " * 20, "a")] * 301
+    docs = documents(spark, rows)
+    plan = plan_mix(docs, (3, 1, 2)).collect()
+    assert_follows_targets(plan, rows)
+    assert sum(row.copies for row in plan if row.doc_id == -1) in (451, 452)
+    assert bag(plan_mix(docs.repartition(7), (3, 1, 2))) == bag(plan)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]], ids=["no rows", "no words"])
 def test_nothing_to_take_gives_an_empty_mix(spark, rows):
     assert mix_sources(documents(spark, rows), (3, 1, 2)).collect() == []
