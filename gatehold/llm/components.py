@@ -1,6 +1,7 @@
 """Connected components by hooking nodes to their least neighbours and moving edges up (Liu and Tarjan, 2019)."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatehold.functions.measures import named
 from gatehold.llm.tables import stage, stage_measured
@@ -28,3 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         # The edge to a node's parent moves on to its grandparent. Any other moves to the parents of both ends.
         moved = hooked.selectExpr("if(low = of_high, high, of_high) AS a", "coalesce(of_low, low) AS b")
         edges = stage(_ordered(moved).distinct(), "edges")
+
+
+def relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """The rows with their ``component`` brought up to date, given the ``connected_components`` of components."""
+    joined = rows.join(merges.toDF("component", "merged"), "component", "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")

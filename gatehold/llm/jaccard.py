@@ -5,8 +5,8 @@ and ``m`` shingles if the prefixes are ``m - 1`` longer. Each set chooses the ``
 and verifying fewer candidates is estimated to cost least.
 
 Sets look for partners in rounds, and only in other components. In a large group of near copies the most
-typical member goes first and usually connects all, which leaves nothing to compare. Rounds go on until no
-prefix shingle is shared between two components, so no link that would join them is missed.
+typical member goes first and usually connects all, which leaves nothing to compare. Rounds go on until every
+pair that shares a prefix shingle across two components has been looked at, so no link that would join them is missed.
 """
 
 from itertools import count
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehold.functions.measures import named
-from gatehold.llm.components import connected_components
+from gatehold.llm.components import connected_components, relabelled
 from gatehold.llm.documents import columns_of, document_key, unused_name
 from gatehold.llm.shingles import SHARD_BYTES, shingle_documents
 from gatehold.llm.tables import stage, stage_measured
@@ -74,8 +74,8 @@ def _contested(entries: DataFrame, percent: int, quota: int) -> DataFrame:
     """The entries whose lists span several components, with whether their set ``seeks`` partners in this round.
 
     Every pair on a list has an outsider, a set that is not in its largest component. An outsider seeks if it is
-    the most typical one, or one of about ``quota`` drawn, on the list where there are most. Each entry also gets
-    the size of the ``shortest`` set on its list.
+    the most typical one, or one of about ``quota`` drawn, on the list where there are most, and otherwise ``waits``.
+    Each entry also gets the size of the ``shortest`` set on its list.
     """
     sides = entries.groupBy("token", "component").agg(
         *named(
@@ -98,12 +98,16 @@ def _contested(entries: DataFrame, percent: int, quota: int) -> DataFrame:
     chosen = f"set_id = leader OR (set_id / pow(2, 64) + 0.5) * outsiders < {quota:d}D"
     turn = F.expr(f"if(component != inside, struct(outsiders, {chosen} AS seeks), NULL)")
     own = Window.partitionBy("set_id")
-    updates = {"seeks": F.max(turn).over(own)["seeks"].eqNullSafe(True), "reach": F.max("rest").over(own) + 1}
+    seeks = F.max(turn).over(own)["seeks"]
+    updates = {"seeks": seeks.eqNullSafe(True), "waits": seeks.eqNullSafe(False), "reach": F.max("rest").over(own) + 1}
     return entries.withColumns(updates).where(f"100 * reach >= {percent:d} * n").drop("outsiders", "inside", "leader")
 
 
 def _candidates(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` from different components that share as many prefix shingles as the seeking one demands."""
+    """Pairs ``a``, ``b`` that share as many prefix shingles as the seeking one demands.
+
+    The two sets lie in different components, ``low`` and ``high``.
+    """
     role = f"explode(if({_can_be_smaller(percent)}, array(true, false), array(false))) AS smaller"
     roles = entries.selectExpr("*", role)
     partners = roles.selectExpr(
@@ -125,15 +129,23 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
         .join(partners, cell)
         .where(f"smaller = (n < b.n OR n = b.n AND set_id < b.set_id) AND {in_both_prefixes('b')}")
     )
-    enough = met.groupBy("set_id", "matches", F.col("b.set_id").alias("partner")).count().where("count >= matches")
-    return enough.selectExpr("least(set_id, partner) AS a", "greatest(set_id, partner) AS b").distinct()
+    pair = named(
+        a="least(set_id, b.set_id)",
+        b="greatest(set_id, b.set_id)",
+        low="least(component, other)",
+        high="greatest(component, other)",
+    )
+    # Where both sets seek, each counts the shingles that it found against its own demand.
+    enough = " OR ".join(f"count_if({side}) >= max(if({side}, matches, NULL))" for side in ("smaller", "NOT smaller"))
+    return met.groupBy(*pair).agg(*named(enough=enough)).where("enough").drop("enough")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar."""
     for side in "ab":
         pairs = pairs.join(sets.selectExpr(f"set_id AS {side}", f"shingles AS of_{side}"), side)
     similar = _suffices("size(array_intersect(of_a, of_b))", "size(of_a)", "size(of_b)", percent)
-    return pairs.where(similar).select("a", "b")
+    return pairs.where(similar).drop("of_a", "of_b")
 
 
 def similar_set_components(sets: DataFrame, percent: int) -> DataFrame:
@@ -142,18 +154,18 @@ def similar_set_components(sets: DataFrame, percent: int) -> DataFrame:
     entries = stage(adaptive_prefixes(sets, percent), "prefixes").withColumn("component", F.col("set_id"))
     for done in count():
         contested = _contested(entries, percent, _QUOTA_GROWTH**done if done else 0)
-        entries, left = stage_measured(contested, "contested", n="count(*)")
-        if not left["n"]:
+        entries, turns = stage_measured(contested, "contested", now="count_if(seeks)", later="count_if(waits)")
+        if turns["now"]:
+            # Links are kept between components, so a round never goes over those of earlier rounds again.
+            bridges = _verified(_candidates(entries, percent), sets, percent).selectExpr("low AS a", "high AS b")
+            bridges, found = stage_measured(bridges, "links", n="count(*)")
+            if found["n"]:
+                merges = connected_components(bridges)
+                entries, components = relabelled(entries, merges), relabelled(components, merges).unionByName(merges)
+        if not turns["later"]:
             return components
-        pairs = stage(_candidates(entries, percent), "candidates")
-        links, found = stage_measured(_verified(pairs, sets, percent), "links", n="count(*)")
         # A set that has sought has met every partner that matters, so nobody needs to find it any more.
-        entries = entries.where("NOT seeks").drop("seeks", "shortest")
-        if found["n"]:
-            components = connected_components(links.union(components))
-            labels = components.selectExpr("node AS set_id", "component AS label")
-            entries = entries.join(labels, "set_id", "left")
-            entries = entries.withColumn("component", F.coalesce("label", "set_id")).drop("label")
+        entries = entries.where("NOT seeks").drop("seeks", "waits", "shortest")
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
@@ -173,7 +185,7 @@ def jaccard_links(
     sets = _distinct_sets(rows)
     entries = stage(adaptive_prefixes(sets, percent), "prefixes")
     pairs = _candidates(entries.selectExpr("*", "set_id AS component", "true AS seeks", "1 AS shortest"), percent)
-    return _verified(pairs, sets, percent), rows.where("set_id IS NOT NULL").select("doc_id", "set_id")
+    return _verified(pairs, sets, percent).select("a", "b"), rows.where("set_id IS NOT NULL").select("doc_id", "set_id")
 
 
 def _grouped(docs: DataFrame, width: int, percent: int, shard_bytes: int) -> DataFrame:
