@@ -1,12 +1,14 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gatehold.llm import queries
+from gatehold.llm import queries, search
 from gatehold.llm.ball_tree import build_tree, search_tree
 from gatehold.llm.search import quantise, top_inner_products
+from tests.execution import final_plan
 from tests.llm.corpus import bag, stored, with_clashing
 
 _VECTORS = "vec_id long, vector array<long>"
@@ -54,6 +56,37 @@ def test_many_shards_and_blocks_with_a_third_of_all_vectors_equal(spark):
     assert bag(found) == bag(plain_top(rows, rows, 3))
 
 
+@pytest.mark.parametrize("size", [126, 127, 2000, 5000, 2**15 - 1, 2**25, 2**30])
+def test_scores_that_differ_by_one_are_told_apart_at_any_size(spark, size):
+    rows = [(0, [size + 1, 1]), (1, [-size - 2, -1]), *((i, [size, i]) for i in range(2, 40))]
+    vectors = spark.createDataFrame(rows, _VECTORS)
+    assert bag(top_inner_products(vectors, vectors.where("vec_id < 2"), 2)) == bag(plain_top(rows, rows[:2], 2))
+
+
+def test_a_large_block_searches_a_leaf_of_ties_in_little_memory():
+    ids, points = np.arange(2000)[::-1], np.ones((2000, 2), np.int64)
+    tree = build_tree(ids, points, leaf_size=2000)
+    tracemalloc.start()
+    query_ids, found, _ = search_tree(tree, ids, points, 2, *_no_floors(2000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert bag(zip(query_ids, found)) == bag((i, j) for i in ids for j in [j for j in range(3) if j != i][:2])
+    assert peak < 16_000_000
+
+
+def test_blocks_are_not_copied_for_each_shard_before_they_are_shuffled(spark, monkeypatch):
+    plans, search_tiles = [], search._search_tiles
+
+    def watched(tiles, *settings):
+        plans.append(final_plan(tiles))
+        return search_tiles(tiles, *settings)
+
+    monkeypatch.setattr(search, "_search_tiles", watched)
+    vectors = spark.createDataFrame([(i, [i]) for i in range(100)], _VECTORS)
+    assert top_inner_products(vectors, vectors, 1, block_values=40).count() == 100
+    assert plans and not any("Generate" in plan or "BroadcastNestedLoopJoin" in plan for plan in plans)
+
+
 def test_odd_rows(spark):
     usable = [(0, [1, -1]), (1, [256, 0, 9]), (2, []), (3, [-2, 128])]
     rows = [
