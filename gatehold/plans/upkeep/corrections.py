@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehold.operators.filters import complete_rows, incomplete_rows, project
+from gatehold.operators.joins import mark_possible_matches
 from gatehold.operators.ranking import first_per_group
 from gatehold.operators.sequences import following, position, previous, scan, split_hot_groups
-from gatehold.plans.upkeep.records import latest_records
+from gatehold.plans.upkeep.records import SMALL_SPLITS, latest_records
 from gatehold.schema import FIELD_NAMES, FLIGHT_KEY, record_schema
+from gatehold.session import session_settings
 from gatehold.sources.batches import AppendTable, MergeTable
-from gatehold.sources.sinks import BY_MONTH
+from gatehold.sources.sinks import BY_MONTH, by_folder, with_layout
 from gatehold.sources.tables import SCHEMAS
 
 CORRECTED_VALUES = ("dest_id", "dep_delay_minutes", "dep_del15", "arr_delay_minutes")
 
 _CORRECTION = ("correction_id", "issued_at", "withdrawn")
 _BASE_BATCH = 0
+# A merge gathers the files below this size into new ones, so that a month's files do not multiply.
+_SMALL_FILE_BYTES = 128 * 1024
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -42,15 +46,19 @@ class CorrectedFlights:
     def create(self, flights: DataFrame) -> None:
         """Store each flight's latest record as the base, unless that has been done already."""
         self.keyless_records.append(incomplete_rows(flights, FLIGHT_KEY), _BASE_BATCH)
-        base = latest_records(flights).selectExpr(*FIELD_NAMES, "true AS in_base")
-        self._table.merge(base, _BASE_BATCH, lambda empty, rows: empty.unionByName(rows, allowMissingColumns=True))
+        if _BASE_BATCH in self._table.batches():
+            return
+        with session_settings(flights.sparkSession, SMALL_SPLITS):
+            base = latest_records(flights).selectExpr(*FIELD_NAMES, "true AS in_base")
+            self._table.merge(base, _BASE_BATCH, _with_stored_columns, arranged=True)
 
     def merge(self, corrections: DataFrame) -> None:
         """Update, insert and withdraw flights; corrections that name no whole flight are quarantined."""
         keyless = incomplete_rows(corrections, FLIGHT_KEY)
         self.keyless_corrections.append_unseen(keyless, "correction_id", self.keyless_corrections.next_batch())
         batch = max(self._table.next_batch(), _BASE_BATCH + 1)
-        self._table.merge(latest_corrections(corrections), batch, _apply_corrections)
+        with session_settings(corrections.sparkSession, SMALL_SPLITS):
+            self._table.merge(latest_corrections(corrections), batch, _restate_months, arranged=True)
 
     def read(self) -> DataFrame:
         """The current flights, each with its ``outcome``: 'kept', 'updated' or 'inserted'."""
@@ -58,6 +66,20 @@ class CorrectedFlights:
         return self._table.read().where("withdrawn IS NOT TRUE").selectExpr(*FIELD_NAMES, f"{outcome} AS outcome")
 
 
+def _with_stored_columns(empty: DataFrame, base: DataFrame) -> DataFrame:
+    return empty.unionByName(base, allowMissingColumns=True)
+
+
+def _restate_months(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The stored months as corrected. A flight that no correction can concern is copied without being shuffled."""
+    sized = stored.withColumn("in_small_file", F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+    marked = mark_possible_matches(sized, corrections, FLIGHT_KEY, "may_change")
+    moves = F.col("may_change") | F.col("in_small_file")
+    corrected = _apply_corrections(marked.where(moves).select(stored.columns), corrections)
+    gathered = by_folder(with_layout(corrected.select(stored.columns), BY_MONTH), list(BY_MONTH))
+    return marked.where(~moves).select(stored.columns).union(gathered.select(stored.columns))
+
+
 def _apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     restated = (*_CORRECTION, *CORRECTED_VALUES)
     incoming = corrections.select(*FLIGHT_KEY, F.struct(*restated).alias("new"))

@@ -115,10 +115,17 @@ class MergeTable(_BatchTable):
         newest = {copy.split("/", 1)[1]: copy for copy in self._copies(before, partitions)}
         return self._scan(newest.values())
 
-    def merge(self, changes: DataFrame, batch: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        batch: int,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        arranged: bool = False,
+    ) -> None:
         """Restate the touched partitions as ``combine(stored, changes)``, unless the batch is committed.
 
         ``combine`` must leave rows in every touched partition, so a deletion has to be kept as a marked row.
+        ``arranged`` says that it leaves few partitions in each task, so that its rows are written without a shuffle.
         """
         committed = self.batches()
         if batch in committed:
@@ -126,7 +133,7 @@ class MergeTable(_BatchTable):
         if batch < max(committed, default=batch):
             raise ValueError(f"batch {batch} cannot follow batch {max(committed)} in {self.path}")
         changes, partitions = self._locate(changes) if committed else Located(changes, set())
-        self._write(combine(self.read(batch, partitions), changes), batch)
+        self._write(combine(self.read(batch, partitions), changes), batch, arranged)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: int) -> None:
         """Put the rows in place of stored rows with the same keys, and add the others."""

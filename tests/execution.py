@@ -26,6 +26,29 @@ def shuffled_columns(rows: DataFrame) -> list[str]:
     return [name for exchange in _nodes(rows, "Exchange") for name in exchange.schema().fieldNames()]
 
 
+def _shuffles_run(rows: DataFrame) -> list:
+    """Run a query and return the shuffles that it took."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    nodes = [plan]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return [node for node in nodes if node.nodeName() == "Exchange"]
+
+
+def _rows_written(shuffle) -> int:
+    return shuffle.metrics().apply("shuffleRecordsWritten").value()
+
+
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Run a query and count the rows of all its shuffles that carry a column."""
+    return sum(_rows_written(shuffle) for shuffle in _shuffles_run(rows) if column in shuffle.schema().fieldNames())
+
+
 def most_folders_read(rows: DataFrame) -> int:
     """The largest number of partition folders that any Parquet scan of a plan opens."""
     return max(scan.selectedPartitions().partitionCount() for scan in _nodes(rows, "Scan parquet"))
