@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gatehold.functions.clock import moment
 from gatehold.functions.measures import named
 from gatehold.operators.filters import complete_rows, with_valid_schedule
-from gatehold.operators.lineage import checkpoint
 from gatehold.operators.sequences import latest, scan, split_hot_groups
 from gatehold.schema import ROUTE
 
@@ -18,27 +17,25 @@ _AIRLINES = "explode(array(struct(string(NULL) AS code), struct(carrier AS code)
 def cancelled_flight_waits(flights: DataFrame) -> DataFrame:
     """For each cancelled record, the first flight to leave at or after its scheduled time, of any airline and its own.
 
-    Flights are reduced to one event per route and minute. One pass backwards in time then hands each
-    cancellation the departure seen last, however many days lie between, so nothing is joined by range.
+    Departures and cancellations are events on their route. One pass backwards in time hands each cancellation
+    the departure seen last, however many days lie between, so nothing is joined by range.
     """
-    known = complete_rows(flights, ["flight_date", "carrier", *ROUTE])
-    scheduled = with_valid_schedule(known).withColumn("due", moment())
-    cancelled = scheduled.where("cancelled = 1").selectExpr("record_id", *ROUTE, _AIRLINES, "-due AS backwards")
-    operated = scheduled.where("cancelled = 0 AND diverted = 0 AND dep_delay IS NOT NULL")
-    departures = operated.selectExpr("record_id", *ROUTE, _AIRLINES, "-(due + dep_delay) AS backwards")
-    order = ["backwards", "waits"]
-    events = (
-        departures.withColumn("waits", F.lit(False))
-        .union(cancelled.withColumn("waits", F.lit(True)))
-        .groupBy(*_SEARCH, *order)
-        .agg(*named(first_id="min(record_id)"))
+    known = with_valid_schedule(complete_rows(flights, ["flight_date", "carrier", *ROUTE]))
+    counted = known.where("cancelled = 1 OR (cancelled = 0 AND diverted = 0 AND dep_delay IS NOT NULL)")
+    events = counted.withColumn("due", moment()).selectExpr(
+        *ROUTE,
+        _AIRLINES,
+        "-(due + if(cancelled = 1, 0, dep_delay)) AS backwards",
+        "cancelled = 1 AS waits",
+        "~record_id AS falling_id",
     )
-    departure = F.expr("if(waits, NULL, struct(first_id, backwards))")
-    events = scan(split_hot_groups(checkpoint(events), _SEARCH, order), _SEARCH, order, next=latest(departure))
-    wait = "backwards - next.backwards AS wait"
-    answers = events.where("waits").selectExpr(*_SEARCH, "backwards", "next.first_id", wait)
+    # Within a minute the departures come first, and last among them the one with the lowest id.
+    order = ["backwards", "waits", "falling_id"]
+    departure = F.expr("if(waits, NULL, struct(~falling_id AS first_id, backwards))")
+    events = scan(split_hot_groups(events, _SEARCH, order), _SEARCH, order, next=latest(departure))
     return (
-        cancelled.join(answers, [*_SEARCH, "backwards"])
+        events.where("waits")
+        .selectExpr("~falling_id AS record_id", "airline", "next.first_id", "backwards - next.backwards AS wait")
         .groupBy("record_id")
         .agg(
             *named(

@@ -49,6 +49,11 @@ def shuffled_rows(rows: DataFrame, column: str) -> int:
     return sum(_rows_written(shuffle) for shuffle in _shuffles_run(rows) if column in shuffle.schema().fieldNames())
 
 
+def most_rows_per_task(rows: DataFrame) -> float:
+    """Run a query and return the highest mean size of partition among its shuffles."""
+    return max(_rows_written(shuffle) / shuffle.numPartitions() for shuffle in _shuffles_run(rows))
+
+
 def most_folders_read(rows: DataFrame) -> int:
     """The largest number of partition folders that any Parquet scan of a plan opens."""
     return max(scan.selectedPartitions().partitionCount() for scan in _nodes(rows, "Scan parquet"))

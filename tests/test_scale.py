@@ -6,12 +6,15 @@ import shutil
 import pytest
 
 from gatehold.operators.joins import BROADCAST_LIMIT_SETTING
+from gatehold.operators.lineage import stage
 from gatehold.operators.sequences import GROUP_LIMIT_SETTING
+from gatehold.operators.sizing import TASK_ROWS_SETTING
 from gatehold.plans.advice import queries as advice
 from gatehold.plans.boxplots import queries as boxplots
 from gatehold.plans.forecast import queries as forecast
 from gatehold.plans.network import queries as network
 from gatehold.plans.operations import queries as operations
+from gatehold.plans.operations.cancellations import cancelled_flight_waits
 from gatehold.plans.operations.connections import missed_connections
 from gatehold.plans.profile import queries as profile
 from gatehold.plans.profile.incremental import IncrementalProfile
@@ -25,7 +28,7 @@ from gatehold.sources.tables import read_table
 from gatehold.streaming.queries import stream_outlier_alerts
 from tests import made_up
 from tests.compare import assert_matches_sql
-from tests.execution import KEEP_PARTITIONS, final_plan, most_folders_read
+from tests.execution import KEEP_PARTITIONS, final_plan, most_folders_read, most_rows_per_task
 from tests.test_queries import SQL
 
 NOTHING_IS_SMALL = {
@@ -80,6 +83,27 @@ def test_ten_billion_connections_are_counted_without_being_listed(spark):
     assert missed_connections(flights).collect() == [(2, "Q1", 10**10, 495 * 10**7, 49.5)]
 
 
+@pytest.mark.parametrize("group_limit", ["250000", "100"])
+def test_more_flights_give_the_wait_search_more_tasks_not_larger_ones(spark, group_limit):
+    flights = spark.range(40_000).selectExpr(
+        "id AS record_id",
+        "date_add(DATE '2018-01-01', int(id DIV 200)) AS flight_date",
+        "'Q1' AS carrier",
+        "id % 200 AS origin_id",
+        "1L AS dest_id",
+        "1200 AS crs_dep_time",
+        "int(id < 200) AS cancelled",
+        "0 AS diverted",
+        "5 AS dep_delay",
+    )
+    with session_settings(spark, {TASK_ROWS_SETTING: "2000", GROUP_LIMIT_SETTING: group_limit}):
+        stored = stage(flights)
+        assert most_rows_per_task(cancelled_flight_waits(stored)) <= 2000
+        # Spark plans other shuffles when it knows that a key is constant.
+        for waits in map(cancelled_flight_waits, (stored, flights)):
+            assert sorted(waits.collect()) == [(i, i + 200, 1445, i + 200, 1445) for i in range(200)]
+
+
 def test_the_profile_reads_six_columns_and_shuffles_twice(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(profile.calendar_day_profile(spark, sample_dir))
