@@ -17,6 +17,7 @@ _COMPACT_DATE = r"^(?!0000)[0-9]{8}\z"
 _QUOTED_TEXT = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"?'
 _FIELD = f"(?:{_QUOTED_TEXT})?+[^,]*+"
 _PARSER_FIELD_LIMIT = 20_480
+_FEW_FIELDS = 16
 
 
 def value_sql(text: str, kind: Kind, signed: bool = False) -> str:
@@ -34,7 +35,9 @@ def value_sql(text: str, kind: Kind, signed: bool = False) -> str:
             f" WHEN {text} RLIKE r'{_COMPACT_DATE}' THEN {dashed} END AS date)"
         )
     pattern = _DECIMAL if kind is Kind.NUMBER else _INTEGER if signed else _DIGITS
-    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {kind.value}) END"
+    # Plain digits suit every pattern, and are recognised several times faster without one.
+    readable = f"trim(LEADING '0123456789' FROM {text}) = '' OR {text} RLIKE r'{pattern}'"
+    return f"CASE WHEN {text} IS NOT NULL AND ({readable}) THEN try_cast({text} AS {kind.value}) END"
 
 
 def field_count(line: str) -> Column:
@@ -53,4 +56,8 @@ def split_fields(line: str, names: Sequence[str]) -> Column:
     # One line with more fields than Spark's parser allows would fail the job, so it loses its surplus first.
     wanted = F.regexp_extract(line, f"^(?:{_FIELD},?+){{0,{len(names)}}}", 0)
     parsable = F.when(F.octet_length(line) < _PARSER_FIELD_LIMIT, F.col(line)).otherwise(wanted)
+    if 1 < len(names) <= _FEW_FIELDS:
+        # The parser reads to the end of the line. Up to the first quote, commas alone show where it may stop.
+        start = F.substring_index(line, ",", len(names))
+        parsable = F.when(start.contains('"'), parsable).otherwise(start)
     return F.from_csv(parsable, ", ".join(f"{name} string" for name in names), {"escape": '"'})

@@ -2,6 +2,7 @@
 
 import csv
 import datetime as dt
+import itertools
 
 import pytest
 from hypothesis import given, settings
@@ -85,6 +86,13 @@ def test_lines_of_any_length_are_split(spark):
     assert evaluate(spark, parsing.split_fields("v", ["first", "second"]), "string", lines) == expected
 
 
+def test_the_first_fields_are_the_same_however_many_are_asked_for(spark):
+    lines = ["".join(characters) for n in range(7) for characters in itertools.product('a," ', repeat=n)]
+    names = [f"field{i}" for i in range(20)]
+    few, many = (evaluate(spark, parsing.split_fields("v", names[:n]), "string", lines) for n in (2, 20))
+    assert few == [fields[:2] for fields in many]
+
+
 def test_number_formats(spark):
     assert_maps(spark, text.two_decimals("v"), "double", {1.005: "1.01", 0.125: "0.13", 1234567.0: "1234567.00"})
     assert evaluate(spark, text.outlier_text("v"), "array<double>", [[30.0, 120.0], []]) == ["30.0 120.0", ""]
