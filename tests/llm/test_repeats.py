@@ -30,6 +30,13 @@ def plain_removal(texts, window):
         yield spans, bytes(byte for byte, gone in zip(text, marks) if not gone)
 
 
+def plain_text(text, spans):
+    """The characters of a text that no span touches."""
+    owners = [place for place, character in enumerate(text) for _ in character.encode()]
+    gone = {place for start, end in spans for place in owners[start:end]}
+    return "".join(character for place, character in enumerate(text) if place not in gone)
+
+
 def assert_matches_plain(spark, rows, window, **options):
     result = remove_repeats(documents(spark, rows, clashing=True), window, **options).collect()
     expected = plain_removal((text for _, text, _ in rows), window)
@@ -97,7 +104,25 @@ def test_no_rows_give_no_rows_and_tiny_windows_are_refused(spark):
 def test_the_query_equals_a_count_of_all_windows_on_the_sample(spark, sample_dir):
     ids, texts = zip(*stored(sample_dir, "documents", "doc_id", "text"))
     expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            len(text.encode()),
+            len(text.encode()) - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+            plain_text(text, spans),
+        )
         for doc_id, text, (spans, kept) in zip(ids, texts, plain_removal(texts, 400))
     ]
     assert bag(queries.repeated_passages(spark, sample_dir)) == bag(expected)
+
+
+def test_the_query_returns_the_text_that_each_document_keeps(spark, tmp_path):
+    passage, unique = prose(1, 100), prose(2, 100)
+    rows = numbered([f"a{passage}1", f"b{passage}2", passage, unique, "", None])
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_passages(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "clean_text"]
+    cut = len(passage.encode())
+    expected = [(100, cut, "a1"), (101, cut, "b2"), (102, cut, ""), (103, 0, unique), (104, 0, ""), (105, 0, None)]
+    assert bag(result.select("doc_id", "n_removed", "clean_text")) == bag(expected)
