missed_connections: deal whole airline days to tasks sized by the input

Symptom: Each task held more as flights grew, until its hash tables and sorts spilled to disk.
Evidence: 2 million flights became 7.5 million events, which were aggregated and sorted in a fixed 12 partitions; the largest task went from 38 MB at 200,000 flights to 122 MB.
Fix: Count the flights of each date and airline, and deal whole days to as many tasks as they need before making events, so that no event is shuffled. A day too large for one task is still folded and spread by bank and tile, in shuffles sized by its rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1137 -> 652 s, shuffle 7.17 -> 1.05 GB, spill 1.19 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 839 -> 114 MB; at 6 GB of input CPU 6422 -> 3300 s, shuffle 48.08 -> 6.24 GB, spill 7.16 -> 0.00 GB, read 0.90 -> 1.01 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 1242 -> 369 MB; with hot keys, at 1 GB of input CPU 991 -> 632 s, shuffle 7.17 -> 1.05 GB, spill 1.19 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 28 -> 4 s, peak JVM execution memory of a task 839 -> 114 MB.

@@ -16,10 +16,14 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def task_count(rows: DataFrame) -> int:
-    """Enough tasks for the rows, which are counted now, and no fewer than there are cores."""
+def task_count(rows: DataFrame, weight: str | None = None) -> int:
+    """Enough tasks for the rows, which are counted now, and no fewer than there are cores.
+
+    In a table of counts, the column ``weight`` says how many rows each one stands for.
+    """
     spark = rows.sparkSession
-    return max(-(-rows.count() // task_rows(spark)), spark.sparkContext.defaultParallelism)
+    n_rows = rows.count() if weight is None else (rows.groupBy().sum(weight).first()[0] or 0)
+    return max(-(-n_rows // task_rows(spark)), spark.sparkContext.defaultParallelism)
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:

@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from gatehold.functions.clock import clock_minutes, is_clock
 from gatehold.functions.measures import named, percent
 from gatehold.operators.filters import complete_rows, distinct_records
+from gatehold.operators.joins import as_lookup
+from gatehold.operators.lineage import checkpoint, checkpoint_measured
+from gatehold.operators.sizing import task_count, task_rows
 from gatehold.schema import ROUTE
+from gatehold.session import session_settings
 
 MIN_LAYOVER = 30
 MAX_LAYOVER = 180
@@ -24,25 +28,29 @@ MAX_LAYOVER = 180
 # Tile lengths in minutes, each a multiple of the next.
 _TILE_WIDTHS = (25, 5, 1)
 
+# No connection reaches from one airline's day into another.
+_AIRLINE_DAY = ("flight_date", "carrier")
+_NEEDED = (*_AIRLINE_DAY, *ROUTE, "dep_delay", "arr_delay", "crs_dep_time", "crs_arr_time")
+
 # Events are counted together with far_end null, and again per far end to take out trips straight back home.
-_BANK = ("flight_date", "carrier", "airport_id", "far_end")
+_BANK = (*_AIRLINE_DAY, "airport_id", "far_end")
+_EVENT = (*_BANK, "departs", "planned", "actual")
+_EVENTS_PER_FLIGHT = 4
+_TILE = ("bank_hash", *_BANK, "start", "width")
 
 
-def _events(flights: DataFrame, min_layover: int) -> DataFrame:
-    """The number ``n`` of equal events in each bank, which bounds a bank by the clock and not by traffic."""
-    needed = ["flight_date", "carrier", *ROUTE, "dep_delay", "arr_delay", "crs_dep_time", "crs_arr_time"]
-    timed = complete_rows(flights, needed).where(is_clock("crs_dep_time") & is_clock("crs_arr_time"))
+def _events(records: DataFrame, min_layover: int) -> DataFrame:
+    """Each record's departure and same-day arrival, in both of their banks."""
     both_ends = """stack(2,
         true, origin_id, dest_id, leaves, leaves + dep_delay,
         false, dest_id, origin_id, ready, ready + arr_delay) AS (departs, airport_id, far_end, planned, actual)"""
     return (
-        distinct_records(timed, needed)
-        .withColumns({"leaves": clock_minutes("crs_dep_time"), "ready": clock_minutes("crs_arr_time") + min_layover})
+        records.withColumn("leaves", clock_minutes("crs_dep_time"))
+        .withColumn("ready", clock_minutes("crs_arr_time") + min_layover)
         .selectExpr("*", both_ends)
         .where("departs OR crs_arr_time >= crs_dep_time")
         .withColumn("far_end", F.expr("explode(array(NULL, far_end))"))
-        .groupBy(*_BANK, "departs", "planned", "actual")
-        .agg(*named(n="count(*)"))
+        .select(*_EVENT)
     )
 
 
@@ -77,28 +85,73 @@ def _tiles(span: int) -> Column:
     return table[F.col("departs").cast("int")][F.expr(f"int(planned % {period})")]
 
 
-def missed_connections(flights: DataFrame, min_layover: int = MIN_LAYOVER, max_layover: int = MAX_LAYOVER) -> DataFrame:
-    """Per airport and airline: possible same-day connections, and those left under the minimum layover."""
-    span = max_layover - min_layover + 1
-    tile = ["bank_hash", *_BANK, "start", "width"]
-    # At equal minutes an arrival sorts first, so a departure at that very minute is still caught.
-    by_actual = Window.partitionBy(*tile).orderBy("actual", "departs").rowsBetween(Window.unboundedPreceding, 0)
-    sign = "if(far_end IS NULL, 1, -1)"
+def _tiled(events: DataFrame, span: int) -> DataFrame:
+    """The events at risk, once for each of their tiles, and the other arrivals with onward flights once."""
     return (
-        _with_partners(_events(flights, min_layover), span)
+        _with_partners(events, span)
         .where("if(departs, at_risk, n_onward > 0)")
         .select("*", F.posexplode_outer(F.when(F.col("at_risk"), _tiles(span))).alias("tile_no", "tile"))
         .selectExpr("*", f"planned - planned % {_TILE_WIDTHS[0]} + tile.start AS start", "tile.width")
-        .repartition(*tile)
-        .withColumn("n_gone", F.expr("sum(if(departs, n, 0))").over(by_actual))
+    )
+
+
+def _shares(tiled: DataFrame) -> DataFrame:
+    """What each tile of an arrival adds to the counts of its airport and airline."""
+    # At equal minutes an arrival sorts first, so a departure at that very minute is still caught.
+    by_actual = Window.partitionBy(*_TILE).orderBy("actual", "departs").rowsBetween(Window.unboundedPreceding, 0)
+    sign = "if(far_end IS NULL, 1, -1)"
+    return (
+        tiled.withColumn("n_gone", F.expr("sum(if(departs, n, 0))").over(by_actual))
         .where("NOT departs")
-        .groupBy("airport_id", "carrier")
-        .agg(
-            *named(
-                n_connections=f"sum({sign} * n * if(tile_no > 0, 0, n_onward))",
-                n_missed=f"sum({sign} * n * n_gone)",
-            )
+        .selectExpr(
+            "airport_id",
+            "carrier",
+            f"{sign} * n * if(tile_no > 0, 0, n_onward) AS n_connections",
+            f"{sign} * n * n_gone AS n_missed",
         )
-        .where("n_connections > 0")
-        .withColumn("pct_missed", percent("n_missed", "n_connections"))
     )
+
+
+def _totals(shares: DataFrame) -> DataFrame:
+    sums = named(n_connections="sum(n_connections)", n_missed="sum(n_missed)")
+    return shares.groupBy("airport_id", "carrier").agg(*sums)
+
+
+def _ordinary_days(timed: DataFrame, sizes: DataFrame, min_layover: int, span: int) -> DataFrame:
+    """The shares of the days that fit a task. Every step groups within a day, so no event is shuffled."""
+    n_tasks = task_count(sizes, "n_flights")
+    records = distinct_records(timed.repartition(n_tasks, *_AIRLINE_DAY), _NEEDED)
+    events = _events(records.repartition(_EVENTS_PER_FLIGHT * n_tasks, *_AIRLINE_DAY), min_layover)
+    return _shares(_tiled(events.withColumn("n", F.lit(1)), span))
+
+
+def _crowded_days(timed: DataFrame, sizes: DataFrame, min_layover: int, span: int) -> DataFrame:
+    """The totals of the days too large for a task, which are spread out by bank and then by tile."""
+    # Folding equal events into their number bounds a bank by the clock and not by traffic.
+    events = _events(distinct_records(timed, _NEEDED), min_layover).groupBy(*_EVENT).agg(*named(n="count(*)"))
+    # Unlike a repartition, settings size the shuffles and still let equal rows be folded before each one.
+    sized = {
+        "spark.sql.shuffle.partitions": str(_EVENTS_PER_FLIGHT * task_count(sizes, "n_flights")),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(timed.sparkSession, sized):
+        return checkpoint(_totals(_shares(_tiled(events, span).repartition(*_TILE))))
+
+
+def missed_connections(flights: DataFrame, min_layover: int = MIN_LAYOVER, max_layover: int = MAX_LAYOVER) -> DataFrame:
+    """Per airport and airline: possible same-day connections, and those left under the minimum layover.
+
+    The flights of each airline's day are counted first, so that more flights make more tasks and not larger ones.
+    """
+    day, span = list(_AIRLINE_DAY), max_layover - min_layover + 1
+    timed = complete_rows(flights, _NEEDED).where(is_clock("crs_dep_time") & is_clock("crs_arr_time"))
+    fits = f"{_EVENTS_PER_FLIGHT} * n_flights <= {task_rows(flights.sparkSession):d}"
+    sizes = complete_rows(flights, day).groupBy(*day).agg(*named(n_flights="count(*)"))
+    sizes, found = checkpoint_measured(sizes, n_crowded=f"count_if(NOT {fits})")
+    if found["n_crowded"]:
+        crowded = as_lookup(sizes.where(f"NOT {fits}"))
+        shares = _ordinary_days(timed.join(crowded, day, "left_anti"), sizes.where(fits), min_layover, span)
+        shares = shares.unionByName(_crowded_days(timed.join(crowded, day, "left_semi"), crowded, min_layover, span))
+    else:
+        shares = _ordinary_days(timed, sizes, min_layover, span)
+    return _totals(shares).where("n_connections > 0").withColumn("pct_missed", percent("n_missed", "n_connections"))

@@ -28,7 +28,7 @@ from gatehold.sources.tables import read_table
 from gatehold.streaming.queries import stream_outlier_alerts
 from tests import made_up
 from tests.compare import assert_matches_sql
-from tests.execution import KEEP_PARTITIONS, final_plan, most_folders_read, most_rows_per_task
+from tests.execution import KEEP_PARTITIONS, final_plan, most_folders_read, most_rows_per_task, shuffled_rows
 from tests.test_queries import SQL
 
 NOTHING_IS_SMALL = {
@@ -83,6 +83,41 @@ def test_ten_billion_connections_are_counted_without_being_listed(spark):
     assert missed_connections(flights).collect() == [(2, "Q1", 10**10, 495 * 10**7, 49.5)]
 
 
+def test_more_flights_give_the_connection_count_more_tasks_and_no_event_is_shuffled(spark):
+    flights = spark.range(40_000).selectExpr(
+        "id AS record_id",
+        "date_add(DATE '2018-01-01', int(id DIV 100)) AS flight_date",
+        "'Q1' AS carrier",
+        "id % 100 AS origin_id",
+        "id % 100 + 1 AS dest_id",
+        "if(id % 2 = 0, 800, 1030) AS crs_dep_time",
+        "if(id % 2 = 0, 1000, 1200) AS crs_arr_time",
+        "0 AS dep_delay",
+        "int(id < 10000) AS arr_delay",
+    )
+    with session_settings(spark, {TASK_ROWS_SETTING: "4000"}):
+        counts = missed_connections(stage(flights))
+        assert most_rows_per_task(counts) <= 4000 and shuffled_rows(counts, "departs") == 0
+        assert sorted(counts.collect()) == [(airport, "Q1", 400, 100, 25.0) for airport in range(1, 100, 2)]
+
+
+@pytest.mark.parametrize("task_rows", ["125000", "12", "1"], ids=["no day crowded", "one day", "every day"])
+def test_connections_count_copies_once_and_skip_odd_rows_on_days_of_any_size(spark, task_rows):
+    def leg(origin, dest, leaves, lands, date="2018-03-10", **values):
+        route = {"origin_id": origin, "dest_id": dest, "crs_dep_time": leaves, "crs_arr_time": lands}
+        return made_up.flight(date, dep_delay=0, arr_delay=0, **route) | values
+
+    inbound, tight = leg(1, 2, 800, 1000, arr_delay=1, record_id=99), leg(2, 3, 1030, 1200)
+    onward = [tight, tight, leg(2, 3, 1300, 1400), leg(2, 3, 1301, 1400), leg(2, 1, 1100, 1200)]
+    nulls = [tight | {name: None} for name in ("flight_date", "carrier", "dest_id", "dep_delay", "crs_arr_time")]
+    odd = [leg(2, 3, 1075, 1200), leg(4, 2, 2300, 1000)]
+    next_day = [leg(1, 2, 800, 1000, "2018-03-11"), leg(2, 3, 1030, 1200, "2018-03-11")]
+    flights = made_up.flights(spark, [inbound, inbound, *onward, *nulls, *odd, *next_day])
+    with session_settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        assert missed_connections(flights).collect() == [(2, "Q1", 4, 2, 50.0)]
+        assert missed_connections(made_up.flights(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("group_limit", ["250000", "100"])
 def test_more_flights_give_the_wait_search_more_tasks_not_larger_ones(spark, group_limit):
     flights = spark.range(40_000).selectExpr(
