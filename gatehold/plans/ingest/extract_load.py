load_csv_by_header: read only the first line of a file to find its header

Symptom: Every CSV file was read in full twice, once for its header and once for its records.
Evidence: The header stage scanned 1,998,659 lines and 473 MB to keep 135 of those lines.
Fix: The header scan gives each file a task of its own and stops it at the first line with any text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1834 -> 1828 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 10.23 -> 5.48 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 9793 -> 7359 s, shuffle 15.11 -> 15.11 GB, spill 1.06 -> 1.06 GB, read 61.38 -> 32.79 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2092 -> 1410 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 10.23 -> 5.49 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -9,7 +9,7 @@ from gatehold.schema import parsed_schema
 from gatehold.session import session_settings
 from gatehold.sources.files import glob_escape
 from gatehold.sources.flight_csv import scan_lines, typed_by_month, typed_flights
-from gatehold.sources.headers import file_layouts, require_fields, standard_records
+from gatehold.sources.headers import peek_layouts, require_fields, standard_records
 from gatehold.sources.sinks import BY_MONTH, write_table
 
 # The fields that the profile, the box plots and the forecasts read between them.
@@ -37,7 +37,7 @@ def load_extracts(spark: SparkSession, folder: str, table: str, listings: str, s
     Extracts come from typed tables, so a negative id or clock time is loaded as it is, for the audit to find.
     """
     lines = scan_lines(spark, folder)
-    layouts = file_layouts(lines, NEEDED_FIELDS)
+    layouts = peek_layouts(lines, NEEDED_FIELDS)
     records = standard_records(lines, require_fields(layouts) if strict else layouts)
     dated = typed_flights(records, ["flight_date"], keep=records.columns)
     with session_settings(spark, _SMALL_TASKS):

@@ -14,10 +14,18 @@ from gatehold.functions.parsing import quoted_fields
 from gatehold.operators.joins import as_lookup
 from gatehold.operators.lineage import checkpoint
 from gatehold.schema import FIELDS
+from gatehold.session import session_settings
 
 _HEADERS = {field.name: field.header for field in FIELDS}
 _DATE_HEADER = _HEADERS["flight_date"]
 
+# Opening a file counts as a whole task's work and tasks are never merged, so no two files share one.
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "64g",
+    "spark.sql.files.openCostInBytes": "64g",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
 
 class MissingFieldsError(ValueError):
     """A file's header lacks a field that the job needs."""
@@ -44,6 +52,23 @@ def file_layouts(lines: DataFrame, needed: Sequence[str]) -> DataFrame:
     return checkpoint(layouts.withColumn("lacks", F.array_except(wanted, "names")))
 
 
+def _first_of_each_task(rows: DataFrame) -> DataFrame:
+    """Stop every task at its first row."""
+    spark = rows.sparkSession
+    # Spark plans a limit as one for each task beneath one for all of them, and has no method for the former alone.
+    per_task = rows.limit(1)._jdf.logicalPlan().child()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, per_task), spark)
+
+
+def peek_layouts(lines: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """The ``file_layouts`` of a scan of files, reading each only as far as its header.
+
+    This does not suit a micro-batch of a stream, whose files have been dealt to tasks already.
+    """
+    with session_settings(lines.sparkSession, _TASK_PER_FILE):
+        return file_layouts(_first_of_each_task(lines.where("line_text != ''")), needed)
+
+
 def require_fields(layouts: DataFrame) -> DataFrame:
     """The layouts as they are, or an error that names the first file to lack a needed field."""
     if lacking := layouts.where("size(lacks) > 0").orderBy("file_path").first():

@@ -149,6 +149,43 @@ def test_extracts_are_loaded_by_header_and_those_that_lack_a_field_are_listed(sp
     assert [row.position for row in sorted(dates.collect())] == [5, 1, 1]
 
 
+def test_the_records_of_extracts_are_read_once(spark, tmp_path):
+    def bytes_read() -> int:
+        return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    for name in ("a.csv", "b.csv"):
+        write_csv(tmp_path / "in", name, [csv_line(flight())] * 10_000)
+    size, before = sum(file.stat().st_size for file in (tmp_path / "in").iterdir()), bytes_read()
+    files = load_extracts(spark, *(f"{tmp_path}/{name}" for name in ("in", "table", "listings")))
+    assert [file.n_records for file in files.collect()] == [10_000, 10_000]
+    assert size <= bytes_read() - before < 1.3 * size
+
+
+@pytest.mark.parametrize(("setting", "value"), [("maxPartitionNum", "1"), ("maxPartitionBytes", "500")])
+def test_the_header_of_an_extract_is_its_first_line_with_any_text(spark, tmp_path, setting, value):
+    header = "FlightDate,OriginAirportID,DestAirportID,DepTime,DepDelayMinutes,DepDel15,ArrDelayMinutes"
+    record = "20180401,1,2,5,3,0,4"
+    texts = {
+        "a_blank_lines_first": f"\ufeff\r\n\r\n{header}\r\n{record}\r\n,,,,,,\r\n",
+        "b_repeats": f"{header}\n{record}\n" * 50,
+        "c_header_only": header,
+        "d_header_too_late": f"{record}\n{header}\n{record}\n",
+        "e_blank": "\n\n",
+        "f_empty": "",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / f"{name}.csv").write_bytes(text.encode())
+    with session_settings(spark, {f"spark.sql.files.{setting}": value}):
+        files = load_extracts(spark, *(f"{tmp_path}/{name}" for name in ("in", "table", "listings"))).collect()
+    assert [file[1:] for file in sorted(files)] == [
+        (7, 4, "loaded", 2, 1, 3, 4),
+        (7, 4, "loaded", 50, 50, 150, 200),
+        (7, 4, "loaded", 0, 0, 0, 0),
+        (0, None, "refused", 0, 0, 0, 0),
+    ]
+
+
 def _load(spark, tmp_path, rows, header=HEADER, **options):
     lines = read_numbered_lines(spark, write_csv(tmp_path / "in", "m_2018_3.csv", rows, header=header) + "/*.csv")
     return load_lines(lines, f"{tmp_path}/table", f"{tmp_path}/quarantine", **options)
